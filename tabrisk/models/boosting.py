@@ -1,0 +1,353 @@
+"""Boosted trees under log-loss, grown from histograms that the tasks add up.
+
+``GradientBoosting`` follows Friedman (2001) and ``RegularizedBoosting`` Chen and Guestrin (2016). MLlib's
+boosting has neither Newton leaf values nor a leaf penalty, and takes several jobs per tree level.
+
+A tree normally needs a pass per level, because a level's histograms depend on the splits above it. To save
+passes, each pass also measures drafts of the next few trees. A draft becomes a tree only when histograms taken
+at the exact gradients, with every earlier tree final, confirm all its splits. So the model is the one that
+growing level by level gives, in far fewer passes.
+"""
+
+from __future__ import annotations
+
+import math
+from abc import abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial
+from typing import NamedTuple
+
+import numpy as np
+
+from tabrisk.models.base import ArrayModel, SharedPassLearner, TrainingSet
+from tabrisk.models.blocks import Block, measure_all
+from tabrisk.models.logistic import expit
+from tabrisk.models.thresholds import bin_counts, candidate_thresholds, to_bins
+
+# Gradients are summed as whole multiples of 1 / _UNIT. Such sums are exact, so the trees do not depend on how
+# the rows are partitioned.
+_UNIT = 1 << 20
+
+_MAX_DEPTH = 7
+
+# Finished trees travel with each pass until this many are folded into the rows' cached log-odds.
+_TREES_PER_UPDATE = 12
+
+
+class Tree(NamedTuple):
+    """Rows of node i whose bin of ``splits[i][0]`` exceeds ``splits[i][1]`` go to 2i + 1, the others to 2i."""
+
+    splits: dict[int, tuple[int, int]]
+    values: np.ndarray
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        leaf = np.ones(bins.shape[1], np.uint8)
+        for node, (feature, split) in self.splits.items():
+            leaf += (leaf == node).view(np.uint8) * ((bins[feature] > split).view(np.uint8) + np.uint8(node))
+        return leaf
+
+
+class _Draft(NamedTuple):
+    """A guess at a tree. Histograms are wanted for ``probes``, which between them hold all its rows."""
+
+    tree: Tree
+    probes: tuple[int, ...]
+
+
+_BLANK = _Draft(Tree({}, np.zeros(2, np.float32)), (1,))
+
+
+class _Bundles:
+    """Predictors with few bins share one byte, so that a single count serves all of them."""
+
+    def __init__(self, n_bins: tuple[int, ...]):
+        self.n_bins, self.groups = n_bins, []
+        for feature in sorted(range(len(n_bins)), key=lambda index: -n_bins[index]):
+            roomy = [group for group in self.groups if self._size([*group, feature]) <= 256]
+            if roomy:
+                roomy[0].append(feature)
+            else:
+                self.groups.append([feature])
+        # The first candidate sends every row left, and so yields a node's total.
+        self.candidates, self.goes_left = [(0, 255)], []
+        for group in self.groups:
+            bins_of_code = dict(zip(group, np.indices([n_bins[feature] for feature in group])))
+            splits = [(feature, split) for feature in group for split in range(n_bins[feature] - 1)]
+            sides = [bins_of_code[feature].ravel() <= split for feature, split in splits]
+            everything = [] if self.goes_left else [np.ones(self._size(group))]
+            self.goes_left.append(np.array(everything + sides, float).reshape(-1, self._size(group)).T)
+            self.candidates += splits
+        self.features = np.array([feature for feature, _ in self.candidates])
+
+    def _size(self, group: Sequence[int]) -> int:
+        return math.prod(self.n_bins[feature] for feature in group)
+
+    def codes(self, bins: np.ndarray) -> np.ndarray:
+        codes = [np.ravel_multi_index(bins[group], [self.n_bins[f] for f in group]) for group in self.groups]
+        return np.array(codes, np.uint8)
+
+    def left_sums(self, codes: np.ndarray, slot: np.ndarray, n_slots: int, weights: list) -> np.ndarray:
+        """For each weight, slot and candidate split, the summed weight of the slot's rows that go left."""
+        offsets, parts = slot.astype(np.intp) << 8, []
+        for code, goes_left in zip(codes, self.goes_left):
+            cell = offsets + code
+            counts = np.array([np.bincount(cell, weight, n_slots << 8) for weight in weights])
+            parts.append(counts.reshape(-1, 256)[:, : len(goes_left)] @ goes_left)
+        return np.hstack(parts).astype(np.int64).reshape(len(weights), n_slots, -1)
+
+
+_bundles = lru_cache(maxsize=8)(_Bundles)
+
+
+class _Inputs(NamedTuple):
+    """A block's binned predictors, the same bundled, and its log-odds so far in each fit."""
+
+    bins: np.ndarray
+    codes: np.ndarray
+    log_odds: list[np.ndarray]
+
+
+def _with_trees(log_odds: np.ndarray, trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    for tree in trees:
+        log_odds = log_odds + tree.values.take(tree.leaves(bins))
+    return log_odds
+
+
+def _encode(thresholds: np.ndarray, starts: Sequence[float], block: Block) -> Block:
+    bins = to_bins(thresholds, block.inputs)
+    codes = _bundles(tuple(bin_counts(thresholds).tolist())).codes(bins)
+    return replace(block, inputs=_Inputs(bins, codes, [np.full(bins.shape[1], s, np.float32) for s in starts]))
+
+
+def _fold_in(trees_by_fit: Sequence[Sequence[Tree]], block: Block) -> Block:
+    bins, codes, log_odds = block.inputs
+    updated = [_with_trees(of_fit, trees, bins) for of_fit, trees in zip(log_odds, trees_by_fit)]
+    return replace(block, inputs=_Inputs(bins, codes, updated))
+
+
+def _class_sizes(held_out: int | None, block: Block) -> np.ndarray:
+    return np.bincount(block.label[block.outside(held_out)], minlength=2)
+
+
+class Rule(NamedTuple):
+    """How trees are grown. A node's weight is its summed second derivative, or else its number of rows."""
+
+    n_trees: int
+    learning_rate: float
+    max_depth: int
+    max_splits: int
+    row_share: float
+    column_share: float
+    weighs_by_curvature: bool
+    min_child_weight: float
+    leaf_penalty: float
+
+
+@dataclass(frozen=True)
+class _Measurement:
+    """What one fit asks of every block in one pass."""
+
+    fit_no: int
+    held_out: int | None
+    rule: Rule
+    n_bins: tuple[int, ...]
+    recent_trees: Sequence[Tree]
+    drafts: Sequence[_Draft]
+    salts: Sequence[int]
+
+    def __call__(self, block: Block) -> list[np.ndarray]:
+        bins, codes, cached = block.inputs
+        log_odds, used = _with_trees(cached[self.fit_no], self.recent_trees, bins), block.outside(self.held_out)
+        sums = []
+        for (tree, probes), salt in zip(self.drafts, self.salts):
+            rows = np.flatnonzero(used & (block.chance(salt) <= int(self.rule.row_share * 0xFFFFFFFF)))
+            prob, leaves = expit(log_odds.take(rows)), tree.leaves(bins)
+            derivatives = (prob - block.label.take(rows), prob * (1 - prob))
+            weights = [np.rint(derivative * _UNIT).astype(float) for derivative in derivatives]
+            if not self.rule.weighs_by_curvature:
+                weights.append(None)
+            slot_of = np.zeros(len(tree.values), np.uint8)
+            slot_of[list(probes)] = range(len(probes))
+            for node in tree.splits.keys() & set(probes):
+                slot_of[2 * node : 2 * node + 2] = slot_of[node]
+            slots = slot_of.take(leaves.take(rows))
+            sums.append(_bundles(self.n_bins).left_sums(codes.take(rows, axis=1), slots, len(probes), weights))
+            log_odds = log_odds + tree.values.take(leaves)
+        return sums
+
+
+class _Fit:
+    """One model in the making: its finished trees and its drafts of the next ones."""
+
+    def __init__(self, number: int, rule: Rule, held_out: int | None, training: TrainingSet, n_bins: tuple):
+        self.number, self.rule, self.held_out, self.bundles = number, rule, held_out, _bundles(n_bins)
+        self.trees: list[Tree] = []
+        self.drafts = [_BLANK]
+        self.n_folded_in = 0
+        # Columns are drawn from the design matrix, in which the first flag has a column for each level.
+        columns = np.array([0] * bool(training.roles.flags) + list(range(len(n_bins))))
+        n_drawn = max(1, int(rule.column_share * len(columns)))
+        random = np.random.default_rng(training.seed)
+        draws = [(int(random.integers(1 << 32)), random.permutation(columns)) for _ in range(rule.n_trees)]
+        self.salts = [salt for salt, _ in draws]
+        self.allowed = [np.isin(self.bundles.features, order[:n_drawn]) for _, order in draws]
+
+    @property
+    def recent_trees(self) -> list[Tree]:
+        return self.trees[self.n_folded_in :]
+
+    def measurement(self) -> _Measurement:
+        salts = self.salts[len(self.trees) : len(self.trees) + len(self.drafts)]
+        n_bins = self.bundles.n_bins
+        return _Measurement(self.number, self.held_out, self.rule, n_bins, self.recent_trees, self.drafts, salts)
+
+    def advance(self, sums: Sequence[np.ndarray], n_drafts: int) -> None:
+        """Revise every draft by its histograms, and accept the first if they confirm it."""
+        revised = list(map(self._revise, self.drafts, sums, self.allowed[len(self.trees) :]))
+        self.drafts = [draft for draft, _ in revised]
+        if revised[0][1]:
+            self.trees.append(self.drafts.pop(0).tree)
+        self.drafts = [*self.drafts, _BLANK][: min(n_drafts, self.rule.n_trees - len(self.trees))]
+
+    def _best_splits(self, left: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best candidate of each node and its gain, from ``left[node, statistic, candidate]``."""
+        rule = self.rule
+        gradient, weight = left[:, 0] / _UNIT, left[:, 1] / _UNIT if rule.weighs_by_curvature else left[:, 2]
+        other_gradient, other_weight = gradient[:, :1] - gradient, weight[:, :1] - weight
+        score = gradient**2 / (weight + (rule.leaf_penalty or 1e-12))
+        gains = score + other_gradient**2 / (other_weight + (rule.leaf_penalty or 1e-12)) - score[:, :1]
+        gains *= allowed & (np.minimum(weight, other_weight) >= max(rule.min_child_weight, 1e-9))
+        return gains.argmax(axis=1), gains.max(axis=1)
+
+    def _revise(self, draft: _Draft, sums: np.ndarray, allowed: np.ndarray) -> tuple[_Draft, bool]:
+        """Grow the tree, best split first, as far as the draft's histograms go; say if they went all the way."""
+        rule = self.rule
+        left = {node: sums[:, slot] for slot, node in enumerate(draft.probes)}
+        for node in sorted(draft.tree.splits.keys() - left.keys(), reverse=True):
+            left[node] = left[2 * node] + left[2 * node + 1]
+        choices, gains = self._best_splits(np.array(list(left.values())), allowed)
+        choice_of, gain_of = dict(zip(left, choices.tolist())), dict(zip(left, gains.tolist()))
+
+        totals = np.zeros((2 << rule.max_depth, len(sums)))
+        totals[1] = left[1][:, 0]
+        splits, probes, measured, is_confirmed = {}, {1}, [1], True
+        while measured and len(splits) < rule.max_splits:
+            node = max(measured, key=gain_of.get)
+            if gain_of[node] <= 1e-9:
+                break
+            measured.remove(node)
+            splits[node], children = self.bundles.candidates[choice_of[node]], [2 * node, 2 * node + 1]
+            totals[2 * node] = left[node][:, choice_of[node]]
+            totals[2 * node + 1] = totals[node] - totals[2 * node]
+            if node.bit_length() < rule.max_depth and len(splits) < rule.max_splits:
+                probes = probes - {node} | set(children)
+                if splits[node] == draft.tree.splits.get(node) and 2 * node in left:
+                    measured += children
+                else:
+                    is_confirmed = False
+        values = -rule.learning_rate * totals[:, 0] / np.maximum(totals[:, 1] + rule.leaf_penalty * _UNIT, 1)
+        return _Draft(Tree(splits, values.astype(np.float32)), tuple(sorted(probes))), is_confirmed
+
+
+@dataclass(frozen=True)
+class BoostedModel(ArrayModel):
+    """``splits`` has a row (tree, node, predictor, bin) per split, and ``values`` a row of nodes per tree."""
+
+    predictors: tuple[str, ...]
+    thresholds: np.ndarray
+    start: float
+    splits: np.ndarray
+    values: np.ndarray
+
+    def trees(self) -> list[Tree]:
+        trees = [Tree({}, values) for values in self.values]
+        for tree, node, feature, split in self.splits.tolist():
+            trees[tree].splits[node] = (feature, split)
+        return trees
+
+    def first(self, n_trees: int) -> BoostedModel:
+        """The model as it stood after ``n_trees``, which is what fitting only that many gives."""
+        return replace(self, splits=self.splits[self.splits[:, 0] < n_trees], values=self.values[:n_trees])
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        start = np.full(inputs.shape[1], self.start)
+        return expit(_with_trees(start, self.trees(), to_bins(self.thresholds, inputs)))
+
+
+def boost(
+    training: TrainingSet, jobs: Sequence[tuple[Rule, int | None]], look_ahead: bool = True
+) -> list[BoostedModel]:
+    """Fit one model per (rule, held-out fold), all in the same passes."""
+    if any(rule.n_trees < 1 or not 1 <= rule.max_depth <= _MAX_DEPTH for rule, _ in jobs):
+        raise ValueError(f"Boosting needs at least one tree, of depth 1 to {_MAX_DEPTH}.")
+    thresholds = candidate_thresholds(training)
+    n_bins = tuple(bin_counts(thresholds).tolist())
+    sizes = training.blocks.total(partial(measure_all, [partial(_class_sizes, fold) for _, fold in jobs]))
+    starts = [math.log(max(n_yes, 0.5) / max(n_no, 0.5)) for n_no, n_yes in sizes]
+    fits = [_Fit(number, rule, fold, training, n_bins) for number, (rule, fold) in enumerate(jobs)]
+
+    with training.blocks.encoded(partial(_encode, thresholds, starts)) as blocks:
+        while growing := [fit for fit in fits if fit.drafts]:
+            if max(len(fit.recent_trees) for fit in growing) >= _TREES_PER_UPDATE:
+                blocks.update(partial(_fold_in, [fit.recent_trees for fit in fits]))
+                for fit in fits:
+                    fit.n_folded_in = len(fit.trees)
+            totals = blocks.total(partial(measure_all, [fit.measurement() for fit in growing]))
+            for fit, sums in zip(growing, totals):
+                fit.advance(sums, fit.rule.max_depth if look_ahead else 1)
+
+    models = []
+    for fit, start in zip(fits, starts):
+        splits = [(t, node, *split) for t, tree in enumerate(fit.trees) for node, split in tree.splits.items()]
+        arrays = np.array(splits, np.int32).reshape(-1, 4), np.array([tree.values for tree in fit.trees])
+        models.append(BoostedModel(training.roles.predictors, thresholds, start, *arrays))
+    return models
+
+
+class Booster(SharedPassLearner):
+    @abstractmethod
+    def rule(self) -> Rule: ...
+
+    def fit_each(self, training: TrainingSet, held_out: Sequence[int | None]) -> list[BoostedModel]:
+        return boost(training, [(self.rule(), fold) for fold in held_out])
+
+
+@dataclass(frozen=True)
+class GradientBoosting(Booster):
+    """Small least-squares trees on the residuals, each leaf set by a Newton step."""
+
+    n_trees: int = 500
+    learning_rate: float = 0.05
+    max_splits: int = 3
+    row_share: float = 0.5
+    min_rows_per_leaf: int = 10
+
+    def rule(self) -> Rule:
+        return Rule(
+            n_trees=self.n_trees,
+            learning_rate=self.learning_rate,
+            max_depth=min(self.max_splits, _MAX_DEPTH),
+            max_splits=self.max_splits,
+            row_share=self.row_share,
+            column_share=1.0,
+            weighs_by_curvature=False,
+            min_child_weight=self.min_rows_per_leaf,
+            leaf_penalty=0.0,
+        )
+
+
+@dataclass(frozen=True)
+class RegularizedBoosting(Booster):
+    """Second-order trees with an L2 penalty on their leaves, each on a sample of rows and of columns."""
+
+    n_trees: int = 400
+    learning_rate: float = 0.05
+    max_depth: int = 4
+    row_share: float = 0.8
+    column_share: float = 0.8
+    min_child_weight: float = 1.0
+    leaf_penalty: float = 1.0
+
+    def rule(self) -> Rule:
+        return Rule(**vars(self), max_splits=1 << self.max_depth, weighs_by_curvature=True)
