@@ -19,7 +19,8 @@ def _finite_test(name: str) -> str:
 
 
 def _level_test(name: str) -> str:
-    return f"{quoted(name)} IN (0, 1)"
+    # IN compiles to so much code that a filter on all flags would exceed what the JVM is willing to optimise.
+    return f"({quoted(name)} = 0 OR {quoted(name)} = 1)"
 
 
 def is_finite(name: str) -> Column:
@@ -52,15 +53,19 @@ def normalised_answers(roles: Roles) -> list[Column]:
 
 
 def _all_valid(coded: tuple[str, ...], measures: tuple[str, ...]) -> Column:
-    tests = [*map(_level_test, coded), *map(_finite_test, measures)]
-    return F.expr(f"coalesce({' AND '.join(tests)}, false)")
+    return F.expr(" AND ".join([*map(_level_test, coded), *map(_finite_test, measures)]))
 
 
 def is_scorable(roles: Roles) -> Column:
-    """Whether all flags are 0 or 1 and all measures finite; never null."""
+    """True if all flags are 0 or 1 and all measures finite; otherwise false or null."""
     return _all_valid(roles.flags, roles.measures)
 
 
 def is_complete(roles: Roles) -> Column:
-    """Whether a row is scorable and has label 0 or 1; never null."""
+    """True if a row is scorable and has label 0 or 1; otherwise false or null."""
     return _all_valid(roles.coded, roles.measures)
+
+
+def holds(test: Column) -> Column:
+    """``test`` with null as false, for when it is negated or stored."""
+    return F.coalesce(test, F.lit(False))

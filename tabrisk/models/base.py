@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.models.blocks import Blocks
-from tabrisk.operators.sampling import deal_folds, ticket
+from tabrisk.operators.sampling import ticket
 from tabrisk.roles import DEFAULT_SEED, Roles
 from tabrisk.runtime import ship_library
 
+log = logging.getLogger(__name__)
+
 N_FOLDS = 5
 
 
@@ -37,8 +40,8 @@ class TrainingSet:
     def of(
         cls, rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS
     ) -> TrainingSet:
-        dealt = deal_folds(rows, ids, n_folds, seed).withColumn("ticket", ticket(ids, seed, "training"))
-        return cls(dealt, roles, seed, n_folds)
+        draws = {"fold": F.pmod(ticket(ids, seed, "fold"), n_folds), "ticket": ticket(ids, seed, "training")}
+        return cls(rows.withColumns(draws), roles, seed, n_folds)
 
     def derived(self, rows: DataFrame, roles: Roles) -> TrainingSet:
         """A training set of other predictors for the same rows."""
@@ -64,8 +67,8 @@ class TrainingSet:
         """The rows in the form that iterative fits pass over; made once and shared between learners."""
         with self._lock:
             if self._blocks is None:
-                if not self.size:
-                    raise ValueError("Cannot train: there are no complete rows.")
+                if not self.has_both_classes:
+                    log.warning("Training without both classes; rows per label: %s", self.class_sizes)
                 self._blocks = Blocks.of(self.rows, self.roles.predictors, self.size)
         return self._blocks
 

@@ -31,6 +31,9 @@ Result = TypeVar("Result")
 # A fit written as a generator: it yields what to measure on each block and is sent the totals.
 Solver = Generator[Callable[["Block"], Any], Any, Result]
 
+# The fold or folds that a fit must not learn from.
+HeldOut = int | frozenset[int] | None
+
 ROWS_PER_BLOCK = 50_000
 MIN_ROWS_PER_TASK = 4000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -50,13 +53,19 @@ class Block:
     fold: np.ndarray
     ticket: np.ndarray
 
+    @classmethod
+    def of(cls, label: np.ndarray, fold: np.ndarray, ticket: np.ndarray, *inputs: np.ndarray) -> Block:
+        return cls(list(map(_compact, inputs)), label.astype(np.uint8), fold.astype(np.int8), ticket.astype(np.uint32))
+
     @cached_property
     def design(self) -> np.ndarray:
         """A row of ones and a row per predictor; made once per pass, however many fits share the pass."""
         return np.stack([np.ones(len(self.label)), *self.inputs])
 
-    def outside(self, held_out: int | None) -> np.ndarray:
-        """Which rows a fit that holds out the given fold may learn from."""
+    def outside(self, held_out: HeldOut) -> np.ndarray:
+        """Which rows a fit may learn from."""
+        if isinstance(held_out, frozenset):
+            return reduce(np.logical_and, map(self.outside, held_out), self.outside(None))
         return self.fold != (-1 if held_out is None else held_out)
 
     def chance(self, salt: int) -> np.ndarray:
@@ -72,16 +81,15 @@ def _compact(values: np.ndarray) -> np.ndarray:
     return as_bytes if np.array_equal(as_bytes, values) else values.astype(np.float64)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(rows_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
-        label, fold, ticket, *inputs = (column.to_numpy() for column in pa.Table.from_batches(gathered).columns)
-        keys = label.astype(np.uint8), fold.astype(np.int8), ticket.astype(np.uint32)
-        return pa.record_batch({"block": [pickle.dumps(Block(list(map(_compact, inputs)), *keys))]})
+        block = Block.of(*[column.to_numpy() for column in pa.Table.from_batches(gathered).columns])
+        return pa.record_batch({"block": [pickle.dumps(block)]})
 
     gathered: list[pa.RecordBatch] = []
     for batch in batches:
         gathered.append(batch)
-        if sum(map(len, gathered)) >= ROWS_PER_BLOCK:
+        if sum(map(len, gathered)) >= rows_per_block:
             yield packed(gathered)
             gathered = []
     if gathered:
@@ -115,6 +123,10 @@ def measure_all(measures: Sequence[Callable[[Block], Any]], block: Block) -> lis
     return [measure(block) for measure in measures]
 
 
+def class_sizes(held_out: HeldOut, block: Block) -> np.ndarray:
+    return np.bincount(block.label[block.outside(held_out)], minlength=2)
+
+
 class Blocks:
     """Cached blocks. Spark frees them once this object is gone, or at the end of a ``with`` block."""
 
@@ -130,10 +142,13 @@ class Blocks:
         spark = rows.sparkSession
         ship_library(spark)
         shared_folder(spark)
+        if not n_rows:
+            no_rows = Block.of(*np.empty((3 + len(predictors), 0)))
+            return cls(spark.sparkContext.parallelize([no_rows], 2))
         busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
         n_tasks = max(2, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         dealt = rows.select("label", "fold", "ticket", *predictors).repartition(n_tasks, "ticket")
-        packed = dealt.sortWithinPartitions("ticket").mapInArrow(_pack, "block binary")
+        packed = dealt.sortWithinPartitions("ticket").mapInArrow(partial(_pack, ROWS_PER_BLOCK), "block binary")
         return cls(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
     def __enter__(self) -> Blocks:

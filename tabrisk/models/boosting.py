@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tabrisk.models.base import ArrayModel, SharedPassLearner, TrainingSet
-from tabrisk.models.blocks import Block, measure_all
+from tabrisk.models.blocks import Block, class_sizes, measure_all
 from tabrisk.models.logistic import expit
 from tabrisk.models.thresholds import bin_counts, candidate_thresholds, to_bins
 
@@ -126,10 +126,6 @@ def _fold_in(trees_by_fit: Sequence[Sequence[Tree]], block: Block) -> Block:
     return replace(block, inputs=_Inputs(bins, codes, updated))
 
 
-def _class_sizes(held_out: int | None, block: Block) -> np.ndarray:
-    return np.bincount(block.label[block.outside(held_out)], minlength=2)
-
-
 class Rule(NamedTuple):
     """How trees are grown. A node's weight is its summed second derivative, or else its number of rows."""
 
@@ -283,7 +279,7 @@ def boost(
         raise ValueError(f"Boosting needs at least one tree, of depth 1 to {_MAX_DEPTH}.")
     thresholds = candidate_thresholds(training)
     n_bins = tuple(bin_counts(thresholds).tolist())
-    sizes = training.blocks.total(partial(measure_all, [partial(_class_sizes, fold) for _, fold in jobs]))
+    sizes = training.blocks.total(partial(measure_all, [partial(class_sizes, fold) for _, fold in jobs]))
     starts = [math.log(max(n_yes, 0.5) / max(n_no, 0.5)) for n_no, n_yes in sizes]
     fits = [_Fit(number, rule, fold, training, n_bins) for number, (rule, fold) in enumerate(jobs)]
 

@@ -29,7 +29,7 @@ _COPIES = np.searchsorted(
 ).astype(np.uint8)
 
 
-def _bootstrap_copies(seed: int, tree: int, block: Block) -> np.ndarray:
+def bootstrap_copies(seed: int, tree: int, block: Block) -> np.ndarray:
     return _COPIES.take(block.chance(int(np.random.SeedSequence([seed, tree]).generate_state(1)[0])) >> 16)
 
 
@@ -84,10 +84,10 @@ class ForestModel(ArrayModel):
 
     def _lost_votes(self, block: Block) -> list[np.ndarray]:
         bins = _binned_by_row(self.thresholds, block.inputs)
-        random = np.random.default_rng([self.seed, int(block.ticket[0])])
+        random = np.random.default_rng([self.seed, int(block.ticket.sum())])
         n_rows, lost = np.zeros(len(self.votes), int), np.zeros((len(self.votes), bins.shape[1]), int)
         for tree in range(len(self.votes)):
-            unseen = _bootstrap_copies(self.seed, tree, block) == 0
+            unseen = bootstrap_copies(self.seed, tree, block) == 0
             rows, labels = bins[unseen], block.label[unseen]
             donors, was_right = rows[random.permutation(len(rows))], self._votes(tree, rows) == labels
             n_rows[tree] = len(rows)
@@ -137,7 +137,7 @@ class _Level:
             firsts, slot_of = edges[:-1].reshape(tried.shape), np.cumsum(self.is_open[tree]) - 1
             counts = np.zeros(2 * edges[-1])
             for block in blocks:
-                bins, copies = block.inputs, _bootstrap_copies(self.seed, tree, block)
+                bins, copies = block.inputs, bootstrap_copies(self.seed, tree, block)
                 rows = np.flatnonzero(copies > 0)
                 starts = rows * bins.shape[1]
                 node = _descend(self.features[tree], self.splits[tree], bins, starts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.answers import quoted
 from tabrisk.functions.classes import sigmoid
 from tabrisk.models.base import Model, SharedPassLearner, TrainingSet
-from tabrisk.models.blocks import Block, Solver
+from tabrisk.models.blocks import Block, HeldOut, Solver
 
 log = logging.getLogger(__name__)
 
@@ -69,13 +69,13 @@ class Standardised(NamedTuple):
         return start
 
 
-def _moments(held_out: int | None, centre: np.ndarray | float, block: Block) -> list:
+def _moments(held_out: HeldOut, centre: np.ndarray | float, block: Block) -> list:
     used = block.outside(held_out)
     deviations = block.design[1:] - centre
     return [used.sum(), block.label[used].sum(dtype=int), deviations @ used, deviations**2 @ used]
 
 
-def standardise(held_out: int | None) -> Solver[Standardised]:
+def standardise(held_out: HeldOut) -> Solver[Standardised]:
     """Two passes for the mean and population standard deviation. Constant predictors get no weight."""
     n, n_yes, sums, _ = yield partial(_moments, held_out, 0.0)
     mean = sums / max(n, 1)
@@ -120,7 +120,7 @@ def maximise_likelihood(
     return basis @ kept, False
 
 
-def _terms(held_out: int | None, class_weights: np.ndarray, at: np.ndarray, block: Block) -> list:
+def _terms(held_out: HeldOut, class_weights: np.ndarray, at: np.ndarray, block: Block) -> list:
     return likelihood_terms(block.design, block.label, class_weights[block.label] * block.outside(held_out), at)
 
 
@@ -133,7 +133,7 @@ class LogisticRegression(SharedPassLearner):
     def fit_each(self, training: TrainingSet, held_out: Sequence[int | None]) -> list[LogisticModel]:
         return training.blocks.solve([self._solve(training.roles.predictors, fold) for fold in held_out])
 
-    def _solve(self, predictors: tuple[str, ...], held_out: int | None) -> Solver[LogisticModel]:
+    def _solve(self, predictors: tuple[str, ...], held_out: HeldOut) -> Solver[LogisticModel]:
         rows = yield from standardise(held_out)
         sizes = np.maximum([rows.n - rows.n_yes, rows.n_yes], 1)
         weights = sizes.mean() / sizes if self.balanced else np.ones(2)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.classes import sigmoid
 from tabrisk.operators.roc import score_counts
 from tabrisk.operators.running import ValueRanges
-from tabrisk.runtime import checkpointed, join_side, ship_library
+from tabrisk.runtime import checkpointed, join_side, ship_library, staged
 
 log = logging.getLogger(__name__)
 
@@ -83,15 +83,15 @@ def calibrate_sigmoid(pairs: DataFrame, by: Sequence[str], prevalence: float) ->
     The results are null where no finite maximum exists: with one class, or classes that do not overlap.
     """
     # A struct is the join key because its null fields compare equal, so a null group is a group too.
-    counts = checkpointed(score_counts(pairs, by).select(F.struct(*by).alias("key"), "prob", "yes", "no"))
+    counts = staged(score_counts(pairs, by).select(F.struct(*by).alias("key"), "prob", "yes", "no"))
     of_yes, of_no = (F.when(F.col(side) > 0, F.col("prob")) for side in ("yes", "no"))
     overlap = (F.min(of_yes) < F.max(of_no)) & (F.min(of_no) < F.max(of_yes))
     size, base_log_odds = F.col("yes") + F.col("no"), math.log(prevalence / (1 - prevalence))
     start = {"a": base_log_odds, "b": 0.0, "kept_a": base_log_odds, "kept_b": 0.0, "kept_loss": math.inf}
     fits = counts.groupBy("key").agg(
         F.sum(size).alias("n"),
-        F.try_divide(F.lit(prevalence), F.sum("yes")).alias("weight_yes"),
-        F.try_divide(F.lit(1 - prevalence), F.sum("no")).alias("weight_no"),
+        (prevalence / F.when(overlap, F.sum("yes"))).alias("weight_yes"),
+        ((1 - prevalence) / F.when(overlap, F.sum("no"))).alias("weight_no"),
         (F.sum(size * F.col("prob")) / F.sum(size)).alias("centre"),
         *[F.when(overlap, value).alias(name) for name, value in start.items()],
     )
@@ -129,7 +129,7 @@ def calibrate_isotonic(pairs: DataFrame, by: Sequence[str], prevalence: float) -
     Groups that lack a class give no rows.
     """
     ship_library(pairs.sparkSession)
-    counts = checkpointed(score_counts(pairs, by))
+    counts = staged(score_counts(pairs, by))
     ranges = ValueRanges.fit(counts, "prob")
     points = ranges.assign(counts, "prob")
 

@@ -11,14 +11,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.runtime import checkpointed
+from tabrisk.runtime import staged
 
-ROWS_PER_RANGE = 250_000
+ROWS_PER_RANGE = 100_000
 _MAX_RANGES = 20_000
+_SAMPLE_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,13 @@ class ValueRanges:
     @classmethod
     def fit(cls, counts: DataFrame, value: str) -> ValueRanges:
         """Cut at quantiles, so that values which crowd together are spread as evenly as any others."""
-        n_ranges = min(math.ceil(counts.count() / ROWS_PER_RANGE), _MAX_RANGES)
+        size = counts.count()
+        n_ranges = min(math.ceil(size / ROWS_PER_RANGE), _MAX_RANGES)
         if n_ranges <= 1:
             return cls(())
-        shares = [step / n_ranges for step in range(1, n_ranges)]
-        return cls(tuple(sorted(set(counts.approxQuantile(value, shares, 0.1 / n_ranges)))))
+        sample = counts.select(value).sample(min(_SAMPLE_PER_RANGE * n_ranges / size, 1.0), seed=0).toArrow()
+        edges = np.quantile(sample[value].to_numpy(), np.arange(1, n_ranges) / n_ranges)
+        return cls(tuple(np.unique(edges).tolist()))
 
     def assign(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``range_no``, which counts from 0 and never falls as ``value`` rises."""
@@ -59,7 +63,7 @@ def running_totals(
     the group. ``previous`` is the value in the row before. Without ``ranges``, they are fitted here.
     """
     if ranges is None:
-        counts = checkpointed(counts)
+        counts = staged(counts)
         ranges = ValueRanges.fit(counts, value)
     direction, last_of = (F.desc, F.min) if descending else (F.asc, F.max)
     rows = ranges.assign(counts, value).withColumn("is_opening", F.lit(False))

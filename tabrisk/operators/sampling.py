@@ -7,6 +7,7 @@ ticket is found by counting tickets per leading bits; after that, the draw is a
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
@@ -21,12 +22,13 @@ SUBSAMPLE_SHARE = 0.1
 
 # Each counting pass narrows a cut down by this many bits, until so few tickets are left that they are listed.
 _BITS_PER_PASS = 10
-_MAX_LISTED = 4096
+MAX_LISTED = 4096
 
 
 def ticket(ids: Sequence[str], seed: int, purpose: str) -> Column:
     """A uniformly random 64-bit number per id. Different purposes give independent numbers."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *ids)
+    salt = int.from_bytes(hashlib.sha256(f"{purpose}:{seed}".encode()).digest()[:8], signed=True)
+    return F.xxhash64(F.lit(salt), *ids)
 
 
 def wins_by_chance(tickets: Column, wanted: int, total: int) -> Column:
@@ -47,7 +49,7 @@ def per_class(values: Mapping[int, int]) -> Column:
 
 
 def _at_most(columns: Sequence[Column], limits: Sequence) -> Column:
-    if len(columns) == 1:
+    if len(limits) == 1:
         return columns[0] <= limits[0]
     return (columns[0] < limits[0]) | ((columns[0] == limits[0]) & _at_most(columns[1:], limits[1:]))
 
@@ -67,16 +69,14 @@ class Lottery:
 
     def draws(self, quotas: Sequence[Mapping[int, int]]) -> list[Column]:
         """For each quota of rows per label, whether a row is drawn. Smaller draws lie inside larger ones."""
-        partial = {(label, n) for quota in quotas for label, n in quota.items()}
-        cuts = self._locate({(label, n) for label, n in partial if 0 < n < self.class_sizes[label]})
+        places = {(label, n) for quota in quotas for label, n in quota.items()}
+        cuts = self._locate({(label, n) for label, n in places if 0 < n < self.class_sizes[label]})
 
         def drawn(label: int, n: int) -> Column:
             return _at_most(self._order, cuts[label, n]) if (label, n) in cuts else F.lit(n > 0)
 
-        return [
-            F.when(self._label == 1, drawn(1, quota.get(1, 0))).otherwise(drawn(0, quota.get(0, 0)))
-            for quota in quotas
-        ]
+        is_yes = self._label == 1
+        return [F.when(is_yes, drawn(1, quota.get(1, 0))).otherwise(drawn(0, quota.get(0, 0))) for quota in quotas]
 
     @staticmethod
     def _count(tickets: DataFrame, shift: int) -> dict[int, dict[int, int]]:
@@ -91,7 +91,7 @@ class Lottery:
         return self._tickets.where(F.shiftright("ticket", shift).isin(sorted(set(prefixes))))
 
     def _locate(self, places: set[tuple[int, int]]) -> dict[tuple[int, int], tuple]:
-        """The ticket and ids of the row at each (label, place in that class's order)."""
+        """The ticket at each (label, place in that class's order); with the ids too if other rows share it."""
         if not places:
             return {}
         shift, counts = 64 - _BITS_PER_PASS, self._top_counts
@@ -108,7 +108,7 @@ class Lottery:
                     remaining[place] -= n
             near_cuts = self._starting_with(prefixes.values(), shift)
             crowd = max(of.get(prefix, 0) for of in counts.values() for prefix in prefixes.values())
-            if crowd <= _MAX_LISTED:
+            if crowd <= MAX_LISTED:
                 break
             shift -= _BITS_PER_PASS
             if shift < 0:
@@ -118,7 +118,11 @@ class Lottery:
         listed: dict[tuple[int, int], list[tuple]] = {}
         for label, *key in sorted(near_cuts.collect()):
             listed.setdefault((label, key[0] >> shift), []).append(tuple(key))
-        return {place: listed[place[0], prefixes[place]][remaining[place] - 1] for place in places}
+        cuts = {}
+        for place, prefix in prefixes.items():
+            cut, *later = listed[place[0], prefix][remaining[place] - 1 :]
+            cuts[place] = cut if later and later[0][0] == cut[0] else cut[:1]
+        return cuts
 
 
 def split_sizes(
@@ -170,21 +174,6 @@ def stratified_split(
     )
 
 
-def deal_folds(rows: DataFrame, ids: Sequence[str], n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``, from 0. Folds differ by at most one row, overall and within each class."""
-    lottery = Lottery(rows, ids, seed, "fold")
-    # Rows are dealt in turn, and the Yes rows carry on at the fold where the No rows stopped.
-    first_fold = {0: 0, 1: lottery.class_sizes.get(0, 0) % n_folds}
-
-    def dealt_to_first(folds: int, label: int) -> int:
-        turns, rest = divmod(lottery.class_sizes[label], n_folds)
-        return turns * folds + sum((first_fold[label] + extra) % n_folds < folds for extra in range(rest))
-
-    labels = list(lottery.class_sizes)
-    quotas = [{label: dealt_to_first(folds, label) for label in labels} for folds in range(1, n_folds)]
-    return rows.withColumn("fold", sum(((~drawn).cast("int") for drawn in lottery.draws(quotas)), F.lit(0)))
-
-
 def sample_n(rows: DataFrame, ids: Sequence[str], n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` of the ``n_eligible`` rows, or all if fewer, numbered from 1 by ``draw_no``."""
     lottery = Lottery(rows, ids, seed, "sample", stratified=False)

@@ -59,9 +59,10 @@ class Scaling:
         return rows.withColumns({name: self.z(name) for name in self.spreads})
 
     def model_inputs(self, rows: DataFrame) -> DataFrame:
-        """Like ``apply``, but a column that did not vary becomes 0, so that models can ignore it."""
-        inputs = {name: self.z(name) if self.varies(name) else F.lit(0.0) for name in self.spreads}
-        return rows.withColumns(inputs)
+        """Z-scores for rows without missing values. A column that did not vary becomes 0, which models ignore."""
+        return rows.withColumns(
+            {name: self.in_z_units(name, F.col(name)) if self.varies(name) else F.lit(0.0) for name in self.spreads}
+        )
 
     def count_outside(self) -> Column:
         """How many of a row's finite raw values lie outside the range seen when fitting."""

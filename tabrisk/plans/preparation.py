@@ -10,10 +10,10 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.answers import is_complete
+from tabrisk.functions.answers import holds, is_complete
 from tabrisk.functions.classes import class_name
 from tabrisk.models.base import TrainingSet
-from tabrisk.operators.cleaning import complete, deduplicate
+from tabrisk.operators.cleaning import deduplicate, labelled
 from tabrisk.operators.sampling import split_sizes, stratified_split
 from tabrisk.operators.scaling import Scaling
 from tabrisk.roles import DEFAULT_SEED, Roles
@@ -36,6 +36,10 @@ _STAGE_SOURCES = {
 }
 
 
+class MissingClassError(ValueError):
+    """There is nothing to tell apart, because the usable rows lack one of the two classes."""
+
+
 class Stage(NamedTuple):
     stage: str
     n_rows: int
@@ -44,9 +48,14 @@ class Stage(NamedTuple):
     n_removed: int
 
 
+def distinct_rows(rows: DataFrame, roles: Roles, ids: Sequence[str]) -> DataFrame:
+    """The deduplicated rows, marked with whether each ``is_complete``."""
+    return deduplicate(rows, roles, ids).withColumn("is_complete", holds(is_complete(roles)))
+
+
 def count_stages(distinct: DataFrame, roles: Roles) -> list[Stage]:
-    """The size of every stage, from one aggregate over deduplicated rows. No size depends on the draws."""
-    weights = {"raw": F.col("n_copies"), "dedup": F.lit(1), "complete": is_complete(roles).cast("int")}
+    """The size of every stage, from one aggregate over ``distinct_rows``. No size depends on the draws."""
+    weights = {"raw": F.col("n_copies"), "dedup": F.lit(1), "complete": F.col("is_complete").cast("int")}
     groups = (F.lit(True), F.col(roles.label) == 0, F.col(roles.label) == 1)
     sums = [F.array(*[F.sum(F.when(group, weight)) for group in groups]) for weight in weights.values()]
     sizes = {stage: [n or 0 for n in counted] for stage, counted in zip(weights, distinct.agg(*sums).first())}
@@ -109,24 +118,28 @@ class Prepared:
     def require_both_classes(self) -> None:
         usable = self.stage("complete")
         if not (usable.n_no and usable.n_yes):
-            raise ValueError(
+            raise MissingClassError(
                 f"Both classes are needed, but the complete rows hold {usable.n_no} No and {usable.n_yes} Yes."
             )
 
 
-def prepare(rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED) -> Prepared:
+def prepare(
+    rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED, scale_on_train_only: bool = False
+) -> Prepared:
     """Keep the first copy of each complete row, balance the classes, and split them 70/30.
 
     Deduplication comes first so that no row can be both trained and tested on. It is the only shuffle; the
-    draws are filters over its result. The scaling is fitted on the train and test rows together.
+    draws are filters over its result. The scaling is fitted on the train and test rows together, unless
+    ``scale_on_train_only`` keeps the test rows out of it.
     """
-    distinct = staged(deduplicate(rows, roles, ids))
+    distinct = staged(distinct_rows(rows, roles, ids))
     stages = count_stages(distinct, roles)
     for stage in stages:
         log.info("%-9s %d rows (No %d, Yes %d; %d removed)", *stage)
-    usable = complete(distinct, roles).drop("n_copies")
+    usable = labelled(distinct.where("is_complete"), roles).drop("n_copies", "is_complete")
     drawn = stratified_split(usable, ids, seed, balance=True).drop("n_train", "n_subsample")
-    scaling = Scaling.fit(drawn.where(F.col("split") != "unused"), roles.measures)
+    scaled_on = ["train"] if scale_on_train_only else ["train", "test"]
+    scaling = Scaling.fit(drawn.where(F.col("split").isin(scaled_on)), roles.measures)
     return Prepared(drawn, roles, ids, seed, scaling, stages)
 
 
@@ -137,7 +150,7 @@ def prepare_survey(
     prepared = prepare(rows, roles, ids, seed)
     tables = {
         **{part: prepared.table(part) for part in ("train", "test", "subsample")},
-        "incomplete": rows.where(~is_complete(roles)).select(*ids, *roles.answers),
+        "incomplete": rows.where(~holds(is_complete(roles))).select(*ids, *roles.answers),
         "scaling": prepared.scaling.to_table(prepared.spark),
         "stage_audit": stage_table(prepared.spark, prepared.stages),
     }

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.answers import is_scorable
+from tabrisk.functions.answers import holds, is_scorable
 from tabrisk.functions.classes import at_prevalence, predicted_class
 from tabrisk.models.base import Learner
 from tabrisk.models.store import SavedModel
@@ -32,7 +32,7 @@ def screen(screenings: DataFrame, saved: SavedModel, roles: Roles) -> DataFrame:
     scorable = F.col("scorable")
     # Unscorable rows pass through the model with stand-in answers, which saves splitting and rejoining them.
     stand_ins = {name: F.when(scorable, F.col(name)).otherwise(0) for name in roles.predictors}
-    scored = saved.score(screenings.withColumn("scorable", is_scorable(roles)).withColumns(stand_ins))
+    scored = saved.score(screenings.withColumn("scorable", holds(is_scorable(roles))).withColumns(stand_ins))
     prob = F.when(scorable, F.col("prob"))
     return scored.select("screening_id", scorable, prob.alias("prob"), predicted_class(prob).alias("predicted"))
 

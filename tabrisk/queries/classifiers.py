@@ -95,7 +95,7 @@ def linear_svm(spark: SparkSession, tables: str) -> DataFrame:
     """The weights of the soft-margin linear classifier; no rows without both classes."""
     training, rows = _training_set(_standardised(complete_responses(spark, tables))), []
     if training.has_both_classes:
-        weights, objective = LinearSvm().separator(training)
+        ((weights, objective),) = LinearSvm().separators(training)
         rows = [(term, weight, objective, training.size) for term, weight in zip(_TERMS, weights)]
     return small_table(spark, rows, "term string, weight double, objective double, n bigint")
 

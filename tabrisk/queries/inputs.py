@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabrisk.operators.cleaning import complete, labelled
 from tabrisk.operators.scores import usable_pairs
 from tabrisk.plans.preparation import Prepared, prepare
-from tabrisk.roles import HEALTH_SURVEY
+from tabrisk.roles import DEFAULT_SEED, HEALTH_SURVEY
 from tabrisk.sources.tables import read_table
 
 RESPONSE_ID = ("response_id",)
@@ -25,8 +25,8 @@ def complete_responses(spark: SparkSession, tables: str) -> DataFrame:
     return complete(responses(spark, tables), HEALTH_SURVEY)
 
 
-def prepared_responses(spark: SparkSession, tables: str) -> Prepared:
-    return prepare(responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID)
+def prepared_responses(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> Prepared:
+    return prepare(responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID, seed)
 
 
 def score_pairs(spark: SparkSession, tables: str, *carry: str) -> DataFrame:

@@ -30,7 +30,8 @@ def prepare_survey(spark: SparkSession, tables: str) -> DataFrame:
 
 def stage_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The rows kept and lost at each of the seven stages of preparation."""
-    return preparation.stage_table(spark, preparation.count_stages(dedup_rows(spark, tables), HEALTH_SURVEY))
+    distinct = preparation.distinct_rows(responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID)
+    return preparation.stage_table(spark, preparation.count_stages(distinct, HEALTH_SURVEY))
 
 
 def dedup_rows(spark: SparkSession, tables: str) -> DataFrame:

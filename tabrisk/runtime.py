@@ -58,7 +58,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: for wide rows that later steps read a few columns of."""
+    """Like ``checkpointed``, but as Parquet: for many rows that later steps count or read a few columns of."""
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

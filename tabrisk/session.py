@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The JVM never optimises a longer method, so a stage over many columns is better off in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark drop a checkpoint once nothing in the application can read it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression triples the time to build wide plans.
