@@ -34,7 +34,7 @@ Solver = Generator[Callable[["Block"], Any], Any, Result]
 # The fold or folds that a fit must not learn from.
 HeldOut = int | frozenset[int] | None
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 40_000
 MIN_ROWS_PER_TASK = 4000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -107,13 +107,16 @@ def _add_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _exempt_loaded_modules_from_collection() -> None:
-    """Workers run a full garbage collection after each task, which would be half the cost of a short pass."""
+def _settle_worker() -> None:
+    """Once per Python worker, remove two fixed costs that would otherwise be half the time of a pass."""
+    # Workers run a full garbage collection after each task; the modules loaded by now need not be part of it.
     gc.freeze()
+    # Freeing one large array makes glibc keep freed memory, rather than page every temporary array in anew.
+    np.empty(30 << 20, np.uint8)
 
 
 def _measure_partition(measure: Callable[[Block], Any], blocks: Iterator[Block]) -> Iterator[Any]:
-    _exempt_loaded_modules_from_collection()
+    _settle_worker()
     first = next(blocks, None)
     if first is not None:
         yield reduce(_add, map(measure, blocks), measure(first))
@@ -208,6 +211,7 @@ class Blocks:
         """
 
         def keyed(task: int, blocks: Iterator[Block]) -> Iterator[tuple]:
+            _settle_worker()
             if held := list(blocks):
                 for key, counts in count(held):
                     yield (key, task), counts.astype(np.min_scalar_type(int(counts.max())))

@@ -23,7 +23,7 @@ import numpy as np
 from tabrisk.models.base import ArrayModel, SharedPassLearner, TrainingSet
 from tabrisk.models.blocks import Block, class_sizes, measure_all
 from tabrisk.models.logistic import expit
-from tabrisk.models.thresholds import bin_counts, candidate_thresholds, to_bins
+from tabrisk.models.thresholds import bin_counts, candidate_thresholds, pick, to_bins
 
 # Gradients are summed as whole multiples of 1 / _UNIT. Such sums are exact, so the trees do not depend on how
 # the rows are partitioned.
@@ -89,9 +89,9 @@ class _Bundles:
 
     def left_sums(self, codes: np.ndarray, slot: np.ndarray, n_slots: int, weights: list) -> np.ndarray:
         """For each weight, slot and candidate split, the summed weight of the slot's rows that go left."""
-        offsets, parts = slot.astype(np.intp) << 8, []
+        offsets, parts = slot.astype(np.uint16) << 8, []
         for code, goes_left in zip(codes, self.goes_left):
-            cell = offsets + code
+            cell = (offsets + code).astype(np.intp)
             counts = np.array([np.bincount(cell, weight, n_slots << 8) for weight in weights])
             parts.append(counts.reshape(-1, 256)[:, : len(goes_left)] @ goes_left)
         return np.hstack(parts).astype(np.int64).reshape(len(weights), n_slots, -1)
@@ -110,7 +110,7 @@ class _Inputs(NamedTuple):
 
 def _with_trees(log_odds: np.ndarray, trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     for tree in trees:
-        log_odds = log_odds + tree.values.take(tree.leaves(bins))
+        log_odds = log_odds + pick(tree.values, tree.leaves(bins))
     return log_odds
 
 
@@ -158,8 +158,8 @@ class _Measurement:
         sums = []
         for (tree, probes), salt in zip(self.drafts, self.salts):
             rows = np.flatnonzero(used & (block.chance(salt) <= int(self.rule.row_share * 0xFFFFFFFF)))
-            prob, leaves = expit(log_odds.take(rows)), tree.leaves(bins)
-            derivatives = (prob - block.label.take(rows), prob * (1 - prob))
+            prob, leaves = expit(pick(log_odds, rows)), tree.leaves(bins).astype(np.intp)
+            derivatives = (prob - pick(block.label, rows), prob * (1 - prob))
             weights = [np.rint(derivative * _UNIT).astype(float) for derivative in derivatives]
             if not self.rule.weighs_by_curvature:
                 weights.append(None)
@@ -167,9 +167,9 @@ class _Measurement:
             slot_of[list(probes)] = range(len(probes))
             for node in tree.splits.keys() & set(probes):
                 slot_of[2 * node : 2 * node + 2] = slot_of[node]
-            slots = slot_of.take(leaves.take(rows))
-            sums.append(_bundles(self.n_bins).left_sums(codes.take(rows, axis=1), slots, len(probes), weights))
-            log_odds = log_odds + tree.values.take(leaves)
+            slots = pick(slot_of, pick(leaves, rows))
+            sums.append(_bundles(self.n_bins).left_sums(pick(codes, rows), slots, len(probes), weights))
+            log_odds = log_odds + pick(tree.values, leaves)
         return sums
 
 

@@ -18,7 +18,7 @@ import numpy as np
 
 from tabrisk.models.base import ArrayModel, Learner, TrainingSet
 from tabrisk.models.blocks import Block
-from tabrisk.models.thresholds import MAX_BINS, bin_counts, candidate_thresholds, to_bins
+from tabrisk.models.thresholds import MAX_BINS, bin_counts, candidate_thresholds, pick, to_bins
 
 # The split of a leaf: no bin exceeds it, so its rows go left, level after level, and keep their vote.
 _NO_SPLIT = 255
@@ -30,7 +30,8 @@ _COPIES = np.searchsorted(
 
 
 def bootstrap_copies(seed: int, tree: int, block: Block) -> np.ndarray:
-    return _COPIES.take(block.chance(int(np.random.SeedSequence([seed, tree]).generate_state(1)[0])) >> 16)
+    """How often each row of the block is in the tree's bootstrap sample."""
+    return pick(_COPIES, block.chance(int(np.random.SeedSequence([seed, tree]).generate_state(1)[0])) >> 16)
 
 
 def _binned_by_row(thresholds: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -39,9 +40,11 @@ def _binned_by_row(thresholds: np.ndarray, inputs: np.ndarray) -> np.ndarray:
 
 def _descend(features: np.ndarray, splits: np.ndarray, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where the rows at ``starts`` in the flat ``bins`` leave a tree, counted from the left of its last level."""
-    node = np.ones(len(starts), np.intp)
+    node, features = np.ones(len(starts), np.intp), features.astype(np.intp)
     for _ in range(len(features).bit_length() - 1):
-        goes_right = bins.take(starts + features.take(node)) > splits.take(node)
+        places = pick(features, node)
+        places += starts
+        goes_right = pick(bins.ravel(), places) > pick(splits, node)
         node += node
         node += goes_right
     return node - len(features)
@@ -61,7 +64,7 @@ class ForestModel(ArrayModel):
 
     def _votes(self, tree: int, bins: np.ndarray) -> np.ndarray:
         starts = np.arange(0, bins.size, bins.shape[1])
-        return self.votes[tree].take(_descend(self.features[tree], self.splits[tree], bins, starts))
+        return pick(self.votes[tree], _descend(self.features[tree], self.splits[tree], bins, starts))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         bins, yes_votes = _binned_by_row(self.thresholds, inputs), np.zeros(inputs.shape[1], int)
@@ -141,9 +144,11 @@ class _Level:
                 rows = np.flatnonzero(copies > 0)
                 starts = rows * bins.shape[1]
                 node = _descend(self.features[tree], self.splits[tree], bins, starts)
-                slot, weight = slot_of.take(node), copies.take(rows) * self.is_open[tree].take(node)
-                cells = firsts.T.take(slot, axis=1) + bins.take(tried.T.take(slot, axis=1) + starts)
-                cells += block.label.take(rows) * edges[-1]
+                slot, weight = pick(slot_of, node), pick(copies, rows) * pick(self.is_open[tree], node)
+                places, cells = pick(tried.T, slot), pick(firsts.T, slot)
+                places += starts
+                cells += pick(bins.ravel(), places)
+                cells += pick(block.label, rows) * edges[-1]
                 counts += np.bincount(cells.ravel(), np.tile(weight, len(cells)), len(counts))
             yield tree, counts
 

@@ -45,3 +45,8 @@ def bin_counts(thresholds: np.ndarray) -> np.ndarray:
 def to_bins(thresholds: np.ndarray, inputs: Sequence[np.ndarray]) -> np.ndarray:
     """For each predictor and row, how many thresholds the value exceeds."""
     return np.array([np.searchsorted(cuts[np.isfinite(cuts)], x) for cuts, x in zip(thresholds, inputs)], np.uint8)
+
+
+def pick(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``values[..., at]`` for indices that are known to be valid; skipping the check halves the time."""
+    return values.take(at, axis=-1, mode="wrap")

@@ -12,10 +12,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.functions.classes import sigmoid
 from tabrisk.operators.roc import score_counts
 from tabrisk.operators.running import ValueRanges
 from tabrisk.runtime import checkpointed, join_side, ship_library, staged
@@ -33,32 +32,29 @@ def _newton_step(counts: DataFrame, fits: DataFrame) -> DataFrame:
 
     A trial has log-odds ``a + b (prob - centre)``; the ``kept`` columns hold the best trial so far.
     """
-    yes, no = F.col("yes") * F.col("weight_yes"), F.col("no") * F.col("weight_no")
-    x, log_odds, p = F.col("x"), F.col("log_odds"), F.col("p")
-    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-    residual, curvature = yes * (1 - p) - no * p, (yes + no) * p * (1 - p)
-
-    def brier(prob: Column) -> Column:
-        return F.sum(yes * (1 - prob) * (1 - prob) + no * prob * prob)
-
     state = ["key", "n", "weight_yes", "weight_no", "centre", "a", "b", "kept_a", "kept_b", "kept_loss"]
-    measured = (
-        counts.join(fits, "key")
-        .withColumn("x", F.col("prob") - F.col("centre"))
-        .withColumn("log_odds", F.col("a") + F.col("b") * x)
-        .withColumn("p", sigmoid(log_odds))
-        .groupBy(*state)
-        .agg(
-            F.sum((yes + no) * softplus - yes * log_odds).alias("loss"),
-            F.sum(residual).alias("g_a"),
-            F.sum(residual * x).alias("g_b"),
-            F.sum(curvature).alias("h_aa"),
-            F.sum(curvature * x).alias("h_ab"),
-            F.sum(curvature * x * x).alias("h_bb"),
-            brier(F.col("prob")).alias("brier_before"),
-            brier(p).alias("brier_after"),
-        )
+    terms = counts.join(fits, "key").selectExpr(
+        *state,
+        "prob",
+        "yes * weight_yes AS w_yes",
+        "no * weight_no AS w_no",
+        "prob - centre AS x",
+        "a + b * x AS log_odds",
+        "1 / (1 + exp(-log_odds)) AS p",
+        "w_yes * (1 - p) - w_no * p AS residual",
+        "(w_yes + w_no) * p * (1 - p) AS curvature",
     )
+    sums = {
+        "loss": "(w_yes + w_no) * (greatest(log_odds, 0) + log1p(exp(-abs(log_odds)))) - w_yes * log_odds",
+        "g_a": "residual",
+        "g_b": "residual * x",
+        "h_aa": "curvature",
+        "h_ab": "curvature * x",
+        "h_bb": "curvature * x * x",
+        "brier_before": "w_yes * (1 - prob) * (1 - prob) + w_no * prob * prob",
+        "brier_after": "w_yes * (1 - p) * (1 - p) + w_no * p * p",
+    }
+    measured = terms.groupBy(*state).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
     solved = measured.selectExpr(
         "*",
         "try_divide(h_bb * g_a - h_ab * g_b, h_aa * h_bb - h_ab * h_ab) AS step_a",

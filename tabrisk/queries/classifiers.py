@@ -67,7 +67,7 @@ def lasso_path(spark: SparkSession, tables: str) -> DataFrame:
     """The standardised lasso coefficients at each of 100 falling penalties; no rows without both classes."""
     training, rows = _training_set(_standardised(complete_responses(spark, tables))), []
     if training.has_both_classes:
-        (path,) = Lasso().paths(training)
+        path = Lasso().path(training)
         for step, (penalty, values, objective) in enumerate(zip(path.penalties, path.standardised, path.objectives)):
             rows += [(step + 1, term, penalty, value, objective) for term, value in zip(_TERMS, values)]
     return small_table(spark, rows, "step int, term string, lambda double, coefficient double, objective double")
