@@ -64,12 +64,12 @@ class TrainingSet:
 
     @property
     def blocks(self) -> Blocks:
-        """The rows in the form that iterative fits pass over; made once and shared between learners."""
+        """The rows in the form that long fits pass over; made once and shared between learners."""
         with self._lock:
             if self._blocks is None:
                 if not self.has_both_classes:
                     log.warning("Training without both classes; rows per label: %s", self.class_sizes)
-                self._blocks = Blocks.of(self.rows, self.roles.predictors, self.size)
+                self._blocks = Blocks.dealt(self.rows, self.size)
         return self._blocks
 
 

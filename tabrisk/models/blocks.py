@@ -22,7 +22,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tabrisk.runtime import shared_folder, ship_library
 
@@ -96,6 +96,13 @@ def _pack(rows_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield packed(gathered)
 
 
+def _unpack(stand_in: Block, task: int, packed: Iterator[Row]) -> Iterator[Block]:
+    blocks = (pickle.loads(row.block) for row in packed)
+    if task == 0:
+        yield next(blocks, stand_in)
+    yield from blocks
+
+
 def _add(left: Any, right: Any) -> Any:
     if isinstance(left, (list, tuple)):
         return [_add(a, b) for a, b in zip(left, right)]
@@ -135,24 +142,28 @@ class Blocks:
 
     def __init__(self, rdd: RDD):
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._n_tasks = rdd.getNumPartitions()
+        self.n_tasks = rdd.getNumPartitions()
         self._superseded: list[RDD] = []
         self._updates = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, predictors: Sequence[str], n_rows: int) -> Blocks:
-        """Deal rows with ``label``, ``fold`` and a random ``ticket`` into even, randomly mixed blocks."""
+    def in_place(cls, rows: DataFrame) -> Blocks:
+        """Pack rows of ``label``, ``fold``, ``ticket`` and the predictors where they lie, without a shuffle."""
         spark = rows.sparkSession
         ship_library(spark)
         shared_folder(spark)
-        if not n_rows:
-            no_rows = Block.of(*np.empty((3 + len(predictors), 0)))
-            return cls(spark.sparkContext.parallelize([no_rows], 2))
-        busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        packed = rows.mapInArrow(partial(_pack, ROWS_PER_BLOCK), "block binary").rdd
+        # The first task always has a block, if only an empty one, so that a total exists even without rows.
+        unpack = partial(_unpack, Block.of(*np.empty((len(rows.columns), 0))))
+        tasks = packed if packed.getNumPartitions() else spark.sparkContext.parallelize([], 1)
+        return cls(tasks.mapPartitionsWithIndex(unpack))
+
+    @classmethod
+    def dealt(cls, rows: DataFrame, n_rows: int) -> Blocks:
+        """Deal the rows by their tickets into even, randomly mixed blocks: one shuffle that many passes repay."""
+        busy = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
         n_tasks = max(2, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        dealt = rows.select("label", "fold", "ticket", *predictors).repartition(n_tasks, "ticket")
-        packed = dealt.sortWithinPartitions("ticket").mapInArrow(partial(_pack, ROWS_PER_BLOCK), "block binary")
-        return cls(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        return cls.in_place(rows.repartition(n_tasks, "ticket").sortWithinPartitions("ticket"))
 
     def __enter__(self) -> Blocks:
         return self
@@ -179,7 +190,7 @@ class Blocks:
 
     def total(self, measure: Callable[[Block], Any]) -> Any:
         """One pass: the sum over all blocks of ``measure``, which gives numbers, arrays or lists of them."""
-        depth = math.ceil(math.log(self._n_tasks, FAN_IN))
+        depth = max(1, math.ceil(math.log(self.n_tasks, FAN_IN)))
         total = self._rdd.mapPartitions(partial(_measure_partition, measure)).treeReduce(_add, depth)
         self._release()
         return total
@@ -220,7 +231,7 @@ class Blocks:
             (key, _), counts = item
             return key, conclude(key, counts.astype(float))
 
-        totals, groups, fan_in = self._rdd.mapPartitionsWithIndex(keyed), self._n_tasks, FAN_IN
+        totals, groups, fan_in = self._rdd.mapPartitionsWithIndex(keyed), self.n_tasks, FAN_IN
         while groups > 1:
             groups = math.ceil(groups / fan_in)
             regrouped = totals.map(lambda item: ((item[0][0], item[0][1] // fan_in), item[1]))

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tabrisk.models.base import ArrayModel, SharedPassLearner, TrainingSet
-from tabrisk.models.blocks import Block, class_sizes, measure_all
+from tabrisk.models.blocks import Block, HeldOut, class_sizes, measure_all
 from tabrisk.models.logistic import expit
 from tabrisk.models.thresholds import bin_counts, candidate_thresholds, pick, to_bins
 
@@ -31,8 +31,17 @@ _UNIT = 1 << 20
 
 _MAX_DEPTH = 7
 
-# Finished trees travel with each pass until this many are folded into the rows' cached log-odds.
-_TREES_PER_UPDATE = 12
+
+class Pace(NamedTuple):
+    """How many trees a pass drafts, and how many finished ones travel with it before rows' log-odds absorb them."""
+
+    n_drafts: int
+    trees_per_update: int
+
+    @classmethod
+    def suiting(cls, rows_per_task: float) -> Pace:
+        """Short tasks mostly wait for Spark and should draft far ahead; long ones should waste no work."""
+        return cls(_MAX_DEPTH, 12) if rows_per_task < 250_000 else cls(2, 4)
 
 
 class Tree(NamedTuple):
@@ -145,7 +154,7 @@ class _Measurement:
     """What one fit asks of every block in one pass."""
 
     fit_no: int
-    held_out: int | None
+    held_out: HeldOut
     rule: Rule
     n_bins: tuple[int, ...]
     recent_trees: Sequence[Tree]
@@ -176,7 +185,7 @@ class _Measurement:
 class _Fit:
     """One model in the making: its finished trees and its drafts of the next ones."""
 
-    def __init__(self, number: int, rule: Rule, held_out: int | None, training: TrainingSet, n_bins: tuple):
+    def __init__(self, number: int, rule: Rule, held_out: HeldOut, training: TrainingSet, n_bins: tuple):
         self.number, self.rule, self.held_out, self.bundles = number, rule, held_out, _bundles(n_bins)
         self.trees: list[Tree] = []
         self.drafts = [_BLANK]
@@ -271,10 +280,8 @@ class BoostedModel(ArrayModel):
         return expit(_with_trees(start, self.trees(), to_bins(self.thresholds, inputs)))
 
 
-def boost(
-    training: TrainingSet, jobs: Sequence[tuple[Rule, int | None]], look_ahead: bool = True
-) -> list[BoostedModel]:
-    """Fit one model per (rule, held-out fold), all in the same passes."""
+def boost(training: TrainingSet, jobs: Sequence[tuple[Rule, HeldOut]], pace: Pace | None = None) -> list[BoostedModel]:
+    """Fit one model per (rule, held-out fold), all in the same passes. The pace never changes the result."""
     if any(rule.n_trees < 1 or not 1 <= rule.max_depth <= _MAX_DEPTH for rule, _ in jobs):
         raise ValueError(f"Boosting needs at least one tree, of depth 1 to {_MAX_DEPTH}.")
     thresholds = candidate_thresholds(training)
@@ -284,14 +291,15 @@ def boost(
     fits = [_Fit(number, rule, fold, training, n_bins) for number, (rule, fold) in enumerate(jobs)]
 
     with training.blocks.encoded(partial(_encode, thresholds, starts)) as blocks:
+        pace = pace or Pace.suiting(len(fits) * training.size / blocks.n_tasks)
         while growing := [fit for fit in fits if fit.drafts]:
-            if max(len(fit.recent_trees) for fit in growing) >= _TREES_PER_UPDATE:
+            if max(len(fit.recent_trees) for fit in growing) >= pace.trees_per_update:
                 blocks.update(partial(_fold_in, [fit.recent_trees for fit in fits]))
                 for fit in fits:
                     fit.n_folded_in = len(fit.trees)
             totals = blocks.total(partial(measure_all, [fit.measurement() for fit in growing]))
             for fit, sums in zip(growing, totals):
-                fit.advance(sums, fit.rule.max_depth if look_ahead else 1)
+                fit.advance(sums, min(pace.n_drafts, fit.rule.max_depth))
 
     models = []
     for fit, start in zip(fits, starts):

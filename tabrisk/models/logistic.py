@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.answers import quoted
 from tabrisk.functions.classes import sigmoid
 from tabrisk.models.base import Model, SharedPassLearner, TrainingSet
-from tabrisk.models.blocks import Block, HeldOut, Solver
+from tabrisk.models.blocks import Block, Blocks, HeldOut, Solver
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +131,8 @@ class LogisticRegression(SharedPassLearner):
     balanced: bool = False
 
     def fit_each(self, training: TrainingSet, held_out: Sequence[int | None]) -> list[LogisticModel]:
-        return training.blocks.solve([self._solve(training.roles.predictors, fold) for fold in held_out])
+        with Blocks.in_place(training.rows) as blocks:
+            return blocks.solve([self._solve(training.roles.predictors, fold) for fold in held_out])
 
     def _solve(self, predictors: tuple[str, ...], held_out: HeldOut) -> Solver[LogisticModel]:
         rows = yield from standardise(held_out)

@@ -11,7 +11,7 @@ from tabrisk.functions.classes import class_indicator
 from tabrisk.operators import metrics
 from tabrisk.operators.scores import attach_truth
 from tabrisk.roles import HEALTH_SURVEY, Roles
-from tabrisk.runtime import checkpointed
+from tabrisk.runtime import staged
 from tabrisk.sources.results import write_result
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ def publish_leaderboard(
     score_log: DataFrame, responses: DataFrame, models: DataFrame, output: str, roles: Roles = HEALTH_SURVEY
 ) -> DataFrame:
     """Write the leaderboard as Parquet and as CSV, and how many scores were usable. A rerun replaces all three."""
-    judged = checkpointed(
+    judged = staged(
         attach_truth(score_log, responses, roles).select(
             "model_id", class_indicator(F.col("actual")).alias("label"), "prob", "status"
         )

@@ -37,15 +37,12 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start with the given trigger, such as ``processingTime="1 minute"``. The session's own settings win."""
-        # By default, Spark checks each new file in a task of its own.
-        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        settings = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         with _start_lock:
-            unset = [key for key in settings if self.spark.conf.get(key, None) is None]
+            unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
             try:
                 for key in unset:
-                    self.spark.conf.set(key, settings[key])
+                    self.spark.conf.set(key, _STATE_SETTINGS[key])
                 return writer.start()
             finally:
                 for key in unset:

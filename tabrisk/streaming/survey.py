@@ -23,6 +23,16 @@ def quarantine(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/quarantine", "file_id bigint, line_no bigint, text string, reason string")
 
 
+def _session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A twin of the session that checks a batch's new files in one task per core, not one task per file."""
+    twin = spark.newSession()
+    twin.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            twin.conf.set(key, value)
+    return twin
+
+
 def ingest_csv(
     spark: SparkSession, csv_folder: str, folder: str, roles: Roles = HEALTH_SURVEY, files_per_batch: int = 10_000
 ) -> StreamJob:
@@ -40,8 +50,9 @@ def ingest_csv(
         finally:
             records.unpersist()
 
-    text = spark.readStream.load(csv_folder, "text", maxFilesPerTrigger=files_per_batch, **deliveries.TEXT_OPTIONS)
-    return StreamJob(spark, folder, deliveries.with_origin(text).writeStream.foreachBatch(load), table.read)
+    session = _session_for_many_files(spark)
+    text = session.readStream.load(csv_folder, "text", maxFilesPerTrigger=files_per_batch, **deliveries.TEXT_OPTIONS)
+    return StreamJob(session, folder, deliveries.with_origin(text).writeStream.foreachBatch(load), table.read)
 
 
 def dedup_responses(responses: DataFrame, folder: str, roles: Roles = HEALTH_SURVEY) -> StreamJob:

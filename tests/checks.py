@@ -43,6 +43,10 @@ def rows_of(result: DataFrame, *order: str) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
+def tuples(result: DataFrame) -> list[tuple]:
+    return sorted(map(tuple, result.collect()), key=str)
+
+
 def auc(labels, scores) -> float:
     """The share of all Yes-No pairs that the scores order rightly, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)

@@ -3,16 +3,15 @@ import os
 import pytest
 
 from tabrisk import get_session
-from tabrisk.models import blocks
-from tabrisk.operators import calibration, neighbours, running
-from tabrisk.sources import deliveries, merged
 from tests import made_up
+from tests.limits import cut_work_small
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving and small Arrow batches, on neither of which any result may depend.
@@ -22,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -40,15 +39,4 @@ def awkward_tables(tmp_path_factory):
 
 @pytest.fixture
 def tiny_tasks(monkeypatch):
-    """Lower the limits on a task's share of the work, so that small inputs take the paths of large ones."""
-    monkeypatch.setattr(running, "ROWS_PER_RANGE", 40)
-    monkeypatch.setattr(calibration, "POOLING_FAN_IN", 4)
-    monkeypatch.setattr(neighbours, "MIN_REGION_ROWS", 100)
-    monkeypatch.setattr(neighbours, "MAX_SHARD_ROWS", 70)
-    monkeypatch.setattr(neighbours, "MAX_LANE_ROWS", 40)
-    monkeypatch.setattr(deliveries, "LINES_PER_PIECE", 7)
-    monkeypatch.setattr(merged, "MAX_PARTS", 2)
-    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
-    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 500)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 1)
+    cut_work_small(monkeypatch)

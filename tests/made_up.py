@@ -1,5 +1,6 @@
 """Rows and tables that are made up for the tests. They describe nobody, and their damage is deliberate."""
 
+from csv import QUOTE_ALL
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 from tabrisk.roles import HEALTH_SURVEY, Roles
 from tabrisk.sources.tables import SCHEMAS
 
-SMALL_ROLES = Roles("outcome", flags=("strong_flag", "noise_flag", "constant_flag"), measures=("dose", "grade", "noise"))
+SMALL_ROLES = Roles("outcome", ("strong_flag", "noise_flag", "constant_flag"), ("dose", "grade", "noise"))
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -141,10 +142,11 @@ def _followups(screenings: pd.DataFrame, random: np.random.Generator, n: int = 1
 
 def _survey_files(random: np.random.Generator) -> pd.DataFrame:
     clean = survey_answers(1200).iloc[:60].to_csv(index=False)
+    reversed_and_quoted = survey_answers(20, seed=2).iloc[:, ::-1].astype(float).to_csv(index=False, quoting=QUOTE_ALL)
     texts = [
         clean,
         clean,
-        "﻿" + survey_answers(20, seed=2).iloc[:, ::-1].astype(float).to_csv(index=False, quoting=1).upper(),
+        "\N{BYTE ORDER MARK}" + reversed_and_quoted.upper(),
         survey_answers(20, seed=3).to_csv(index=False, lineterminator="\r\n").replace(",", ", ").rstrip(),
         None,
         "",
@@ -157,7 +159,8 @@ def _survey_files(random: np.random.Generator) -> pd.DataFrame:
         + '1,"' + '"", ' * 20_000 + '",,,2\n' + "junk, " * 20_000,
     ]
     ids = np.arange(len(texts)) * 5 - 5
-    return pd.DataFrame({"file_id": ids, "file_name": "../x.csv", "received_at": _times(random, len(ids)), "csv_text": texts})
+    files = pd.DataFrame({"file_id": ids, "file_name": "../x.csv", "csv_text": texts})
+    return files.assign(received_at=_times(random, len(ids)))
 
 
 def awkward_tables() -> dict[str, pd.DataFrame]:
@@ -165,6 +168,7 @@ def awkward_tables() -> dict[str, pd.DataFrame]:
     random = np.random.default_rng(7)
     responses, screenings = _responses(random), _screenings(random)
     names = [f'model {number}, "é"' for number in range(2, 13)]
+    site_names = ["a", "A", "a ", '"b",\nc', "d"]
     return {
         "responses": responses,
         "survey_files": _survey_files(random),
@@ -173,7 +177,7 @@ def awkward_tables() -> dict[str, pd.DataFrame]:
         "followups": _followups(screenings, random),
         "models": pd.DataFrame({"model_id": range(2, 13), "model_name": names, "model_family": [None] + ["f"] * 10}),
         "sites": pd.DataFrame(
-            {"site_id": range(1, 6), "site_name": ["a", "A", "a ", '"b",\nc', "d"], "district": ["n", "n", "n ", None, "s"]}
+            {"site_id": range(1, 6), "site_name": site_names, "district": ["n", "n", "n ", None, "s"]}
         ),
     }
 

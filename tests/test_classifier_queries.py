@@ -55,7 +55,8 @@ def test_margin_weights_give_the_reported_objective(spark, tables, rows):
 
 
 def test_the_retained_lasso_features_lie_on_the_path(spark, tables, logistic_auc):
-    path, kept = rows_of(classifiers.lasso_path(spark, tables)), rows_of(classifiers.lasso_retained_features(spark, tables))
+    path = rows_of(classifiers.lasso_path(spark, tables))
+    kept = rows_of(classifiers.lasso_retained_features(spark, tables))
     on_path = path[np.isclose(path["lambda"], kept["lambda"][0], rtol=1e-9, atol=0)].set_index("term")
     assert len(path) == 2200 and (kept.retained == (kept.coefficient != 0)).all()
     np.testing.assert_allclose(kept.coefficient, on_path.coefficient[kept.feature], atol=1e-5)

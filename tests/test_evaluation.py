@@ -28,7 +28,8 @@ def population_weights(labels):
 
 
 def test_counts_curve_and_area_of_eight_pairs(eight_pairs):
-    assert tuple(metrics.tally(eight_pairs, []).select(*metrics.CELLS, *metrics.exact("auc")).first()) == (3, 2, 1, 2, 0.75)
+    summary = metrics.tally(eight_pairs, []).select(*metrics.CELLS, *metrics.exact("auc"))
+    assert tuple(summary.first()) == (3, 2, 1, 2, 0.75)
     curve = rows_of(roc.roc_curve(roc.operating_points(eight_pairs, []), []), "point_no")
     assert curve.sensitivity.tolist() == [0, 0.25, 0.5, 0.75, 1, 1, 1]
     assert curve.specificity.tolist() == [1, 1, 0.75, 0.5, 0.5, 0.25, 0]
@@ -68,7 +69,8 @@ def test_sigmoid_calibration_maximises_the_weighted_likelihood(spark, awkward_ta
         weights, z = population_weights(label), (prob - prob.mean()) / prob.std()
         calibrated = logistic_probability(z, logistic_fit(z, label, weights))
         np.testing.assert_allclose(logistic_probability(prob, np.array([row.intercept, row.slope])), calibrated, 1e-6)
-        assert (row.brier_before, row.brier_after) == pytest.approx([weights @ (p - label) ** 2 for p in (prob, calibrated)])
+        assert row.brier_before == pytest.approx(weights @ (prob - label) ** 2)
+        assert row.brier_after == pytest.approx(weights @ (calibrated - label) ** 2)
 
 
 def test_classes_that_only_touch_have_no_sigmoid_and_a_null_group_is_kept(spark):
@@ -120,6 +122,7 @@ def test_approximate_score_density_is_close_to_the_full_sum(spark, awkward_table
     for (model, label), curve in curves:
         scores = pairs_by_model[model].query(f"label == {int(label == 'Yes')}").prob.to_numpy()
         np.testing.assert_allclose(curve.x, np.arange(512) / 511)
-        exact = np.exp(-(((curve.x.to_numpy()[:, None] - scores) / 0.02) ** 2) / 2).mean(axis=1) / (0.02 * np.sqrt(2 * np.pi))
+        distances = (curve.x.to_numpy()[:, None] - scores) / 0.02
+        exact = np.exp(-(distances**2) / 2).mean(axis=1) / (0.02 * np.sqrt(2 * np.pi))
         assert (curve.n == len(scores)).all()
         assert np.abs(curve.density - exact).max() <= 0.002 * exact.max()

@@ -42,7 +42,8 @@ def test_roles_can_skip_absent_predictors():
 
 def test_exactly_one_half_is_yes(spark):
     predicted = classes.predicted_class(classes.valid_probability(F.col("x")))
-    assert evaluate(spark, [0.5, 0.4999, 1.0, 1.01, math.nan, None], predicted) == ["Yes", "No", "Yes", None, None, None]
+    scores = [0.5, 0.4999, 1.0, 1.01, math.nan, None]
+    assert evaluate(spark, scores, predicted) == ["Yes", "No", "Yes", None, None, None]
 
 
 def test_prevalence_adjustment_scales_the_odds(spark):

@@ -31,6 +31,8 @@ from tests.made_up import SMALL_ROLES, planted_rows, survey_answers
 
 LABEL, PREDICTORS, MEASURES = HEALTH_SURVEY.label, list(HEALTH_SURVEY.predictors), list(HEALTH_SURVEY.measures)
 
+SCORABLE_SCREENINGS = f"(SELECT DISTINCT ON (screening_id) * FROM screenings WHERE {SCORABLE} ORDER BY screening_id)"
+
 SHORTER = {
     "lasso_cv": {"n_penalties": 8},
     "decision_tree": {"max_depth": 2},
@@ -64,7 +66,8 @@ def test_prepared_rows_are_distinct_balanced_and_standardised(spark, awkward_tab
     np.testing.assert_allclose(table[MEASURES], (raw[MEASURES] - used.mean()) / used.std(), atol=1e-12)
 
     stages = {row.stage: row for row in read_result(spark, f"{output}/stage_audit").collect()}
-    for part, chosen in {"train": table.split == "train", "test": table.split == "test", "subsample": table.in_subsample}.items():
+    parts = {"train": table.split == "train", "test": table.split == "test", "subsample": table.in_subsample}
+    for part, chosen in parts.items():
         written = rows_of(read_result(spark, f"{output}/{part}"), "response_id")
         assert written.response_id.tolist() == table[chosen].response_id.tolist()
         assert (written.label == "Yes").sum() == stages[part].n_yes == stages[part].n_no == len(written) / 2
@@ -80,9 +83,11 @@ def test_exploration_describes_the_prepared_train_rows(spark, awkward_tables, pr
     assert len(list(tmp_path.iterdir())) == 12
 
     by_age, span = rows_of(read_result(spark, f"{tmp_path}/rate_by_age_bin"), "bin"), np.ptp(train.age)
-    assert by_age.n.tolist() == np.bincount(np.ceil(8 * (train.age - train.age.min()) / span - 1e-9).clip(1).astype(int))[1:].tolist()
+    bins = np.ceil(8 * (train.age - train.age.min()) / span - 1e-9).clip(1)
+    assert by_age.n.tolist() == bins.value_counts().sort_index().tolist()
     assert by_age.lo[0] == pytest.approx(train.age.min() - span / 1000)
-    medians = rows_of(read_result(spark, f"{tmp_path}/boxplot_stats")).pivot(index="label", columns="feature", values="median")
+    boxes = rows_of(read_result(spark, f"{tmp_path}/boxplot_stats"))
+    medians = boxes.pivot(index="label", columns="feature", values="median")
     np.testing.assert_allclose(medians[MEASURES], train.groupby("label")[MEASURES].median())
 
 
@@ -100,7 +105,7 @@ def test_the_whole_study_ranks_nine_classifiers_on_the_same_test_rows(spark, tmp
         assert row.tp == (own.label * (own.prob >= 0.5)).sum() and row.tp + row.fn == row.fp + row.tn == row.n_test / 2
         assert (row.n_train < row.n_test) == (LINE_UP[row.model].part == "subsample")
     assert set(rows_of(read_result(spark, f"{out}/best_model_confusion")).model) == {board.model[0]}
-    sizes = {"random_forest_importance": 20, "metric_comparison": 27, "stage_audit": 7, "exploration/correlation_matrix": 484}
+    sizes = {"random_forest_importance": 20, "metric_comparison": 27, "stage_audit": 7, "exploration/class_balance": 2}
     assert {name: read_result(spark, f"{out}/{name}").count() for name in sizes} == sizes
 
 
@@ -133,7 +138,7 @@ def test_a_restart_fits_only_unfinished_or_changed_models(prepared, tmp_path):
     with pytest.raises(InterruptedError):
         training.train_models(prepared, str(tmp_path), line_up(Interrupted()))
     assert versions() == {"first": 1}
-    report = rows_of(training.training_report(prepared, str(tmp_path), line_up(Mllib(DecisionTreeClassifier()))), "model_order")
+    report = rows_of(training.training_report(prepared, str(tmp_path), line_up(Mllib(DecisionTreeClassifier()))))
     training.train_models(prepared, str(tmp_path), line_up(Mllib(DecisionTreeClassifier())))
     assert versions() == {"first": 1, "second": 1}
     training.train_models(replace(prepared, seed=1), str(tmp_path), line_up(GradientBoosting(n_trees=1)))
@@ -141,14 +146,16 @@ def test_a_restart_fits_only_unfinished_or_changed_models(prepared, tmp_path):
 
     train = rows_of(prepared.raw("train"))
     fitted = logistic_probability(train[PREDICTORS], logistic_fit(train[PREDICTORS], train.label))
+    report = report.sort_values("model_order", ignore_index=True)
     assert report.n_train.tolist() == [len(train), train.in_subsample.sum()]
     assert report.train_auc[0] == pytest.approx(auc(train.label, fitted), abs=1e-4)
 
 
 def test_screenings_are_scored_from_the_saved_model_with_its_scaling(spark, awkward_tables, prepared, tmp_path):
     screenings = read_table(spark, awkward_tables, "screenings")
-    scored = rows_of(screening.score_screenings(prepared, screenings, str(tmp_path), "logistic_regression"), "screening_id")
-    usable = run_sql(f"SELECT DISTINCT ON (screening_id) * FROM screenings WHERE {SCORABLE} ORDER BY 1", awkward_tables).to_pandas()
+    scored = screening.score_screenings(prepared, screenings, str(tmp_path), "logistic_regression")
+    scored = rows_of(scored, "screening_id")
+    usable = run_sql(SCORABLE_SCREENINGS, awkward_tables).to_pandas()
     train = rows_of(prepared.raw("train")).assign(cholcheck=0)
     expected = logistic_probability(usable[PREDICTORS], logistic_fit(train[PREDICTORS], train.label))
     assert scored.screening_id.tolist() == list(range(90))
@@ -157,8 +164,13 @@ def test_screenings_are_scored_from_the_saved_model_with_its_scaling(spark, awkw
     np.testing.assert_allclose(scored[scored.scorable].risk, 0.14 * expected / (0.86 - 0.72 * expected), atol=1e-9)
 
 
-def test_validation_and_streamed_scores_equal_local_logistic_fits(spark, awkward_tables):
-    rows = run_sql(f"FROM responses WHERE {COMPLETE}", awkward_tables).to_pandas().assign(cholcheck=0)
+@pytest.fixture(scope="module")
+def rows(awkward_tables):
+    """The complete responses, with the constant flag zeroed so that a local fit gives it no weight."""
+    return run_sql(f"FROM responses WHERE {COMPLETE}", awkward_tables).to_pandas().assign(cholcheck=0)
+
+
+def test_later_years_are_judged_by_a_fit_on_the_earlier_ones(spark, awkward_tables, rows):
     earlier = rows[rows.survey_year < 2020]
     by_year = studies.validate_later_years(spark, awkward_tables).collect()
     assert sorted(row.survey_year for row in by_year) == [2020, 2021, 2022]
@@ -168,19 +180,25 @@ def test_validation_and_streamed_scores_equal_local_logistic_fits(spark, awkward
         expected = len(year), prob.mean(), auc(year[LABEL], prob), (prob[year[LABEL] == 1] >= 0.5).mean()
         assert (row.n, row.mean_prob, row.auc, row.sensitivity) == pytest.approx(expected)
 
-    usable = f"(SELECT DISTINCT ON (screening_id) * FROM screenings WHERE {SCORABLE} ORDER BY screening_id)"
+
+def test_screenings_are_judged_by_their_latest_follow_up(spark, awkward_tables, rows):
     latest = "(SELECT DISTINCT ON (screening_id) * FROM followups ORDER BY followup_id DESC)"
-    cases = run_sql(f"SELECT s.*, {LABEL} FROM {usable} s JOIN {latest} USING (screening_id) WHERE {LABEL} IN (0, 1)", awkward_tables).to_pandas()
+    matched = f"SELECT s.*, {LABEL} FROM {SCORABLE_SCREENINGS} s JOIN {latest} USING (screening_id)"
+    cases = run_sql(f"{matched} WHERE {LABEL} IN (0, 1)", awkward_tables).to_pandas()
     weights = 1 / rows.groupby(LABEL)[LABEL].transform("size").to_numpy()
     balanced = logistic_probability(cases[PREDICTORS], logistic_fit(rows[PREDICTORS], rows[LABEL], weights))
     variants = {"balanced": balanced, "adjusted": 0.14 * balanced / (0.86 - 0.72 * balanced)}
     for variant, *measured in studies.validate_on_screenings(spark, awkward_tables).collect():
         prob, label = variants.pop(variant), cases[LABEL]
-        assert measured == pytest.approx([len(cases), label.sum(), prob.mean(), ((prob - label) ** 2).mean(), auc(label, prob)])
+        brier = ((prob - label) ** 2).mean()
+        assert measured == pytest.approx([len(cases), label.sum(), prob.mean(), brier, auc(label, prob)])
     assert not variants
 
+
+def test_streamed_scores_equal_a_local_logistic_fit(spark, awkward_tables, rows):
     streamed = rows_of(streams.stream_score_screenings(spark, awkward_tables), "screening_id")
-    expected = logistic_probability(run_sql(usable, awkward_tables).to_pandas()[PREDICTORS], logistic_fit(rows[PREDICTORS], rows[LABEL]))
+    usable = run_sql(SCORABLE_SCREENINGS, awkward_tables).to_pandas()
+    expected = logistic_probability(usable[PREDICTORS], logistic_fit(rows[PREDICTORS], rows[LABEL]))
     assert streamed.screening_id.tolist() == list(range(90))
     np.testing.assert_allclose(streamed[streamed.scorable].prob, expected, atol=1e-9)
 
@@ -200,7 +218,8 @@ def test_a_stack_combines_out_of_fold_scores_and_reloads_unchanged(spark, tmp_pa
     stack = Stack({"line": LogisticRegression(), "trees": GradientBoosting(n_trees=5, learning_rate=0.5)})
     saved = SavedModel.fit(stack, training_set, scaling)
     saved.save(spark, str(tmp_path))
-    pd.testing.assert_frame_equal(*(rows_of(s.score(rows), "id") for s in (saved, SavedModel.load(spark, str(tmp_path)))), check_exact=True)
+    before, after = (rows_of(copy.score(rows), "id") for copy in (saved, SavedModel.load(spark, str(tmp_path))))
+    pd.testing.assert_frame_equal(before, after, check_exact=True)
 
     local, opinions = rows_of(training_set.rows), np.zeros((800, 2))
     inputs = local[list(SMALL_ROLES.predictors)].to_numpy(float)
@@ -213,8 +232,8 @@ def test_a_stack_combines_out_of_fold_scores_and_reloads_unchanged(spark, tmp_pa
 
 def test_grid_search_equals_separate_cross_validation_and_saves_the_best(spark, tmp_path):
     rows = spark.createDataFrame(planted_rows(800))
-    grid = rows_of(tuning.tune_boosting_grid(rows, SMALL_ROLES, ["id"], str(tmp_path), depths=(1, 3), tree_counts=(2, 6)))
-    grid = grid.set_index(["max_depth", "rounds"])
+    grid = tuning.tune_boosting_grid(rows, SMALL_ROLES, ["id"], str(tmp_path), depths=(1, 3), tree_counts=(2, 6))
+    grid = rows_of(grid).set_index(["max_depth", "rounds"])
     for n_trees in (2, 6):
         alone = cross_validate(RegularizedBoosting(n_trees, max_depth=3), TrainingSet.of(rows, SMALL_ROLES, ["id"]))
         assert grid.loc[(3, n_trees), ["mean_auc", "min_auc", "max_auc"]].tolist() == pytest.approx(alone.summary)
@@ -231,7 +250,8 @@ def test_bayesian_search_homes_in_on_a_known_peak(monkeypatch):
     space = {"learning_rate": Span(1e-4, 1.0, logarithmic=True)}
     trials = bayesian_search(GradientBoosting(), space, SimpleNamespace(seed=1), n_trials=8)
     assert max(trials, key=lambda trial: trial.mean_auc).learner.learning_rate == pytest.approx(0.02, rel=0.15)
-    assert len(bayesian_search(GradientBoosting(), {"max_splits": Span(1, 4)}, SimpleNamespace(seed=1), n_trials=8)) == 4
+    four_settings = {"max_splits": Span(1, 4)}
+    assert len(bayesian_search(GradientBoosting(), four_settings, SimpleNamespace(seed=1), n_trials=8)) == 4
 
 
 def test_bayesian_tuning_reports_every_trial_and_saves_each_best(spark, tmp_path):
@@ -240,4 +260,5 @@ def test_bayesian_tuning_reports_every_trial_and_saves_each_best(spark, tmp_path
     trials = rows_of(tuning.tune_bayesian_search(rows, SMALL_ROLES, ["id"], str(tmp_path), spaces=spaces, n_trials=4))
     (chosen,) = trials[trials.chosen].itertuples()
     assert sorted(trials.trial_no) == [1, 2, 3, 4] and chosen.mean_auc == trials.mean_auc.max()
-    assert SavedModel.load(spark, f"{tmp_path}/models/stumps").settings == repr(GradientBoosting(**json.loads(chosen.settings)))
+    saved = SavedModel.load(spark, f"{tmp_path}/models/stumps")
+    assert saved.settings == repr(GradientBoosting(**json.loads(chosen.settings)))

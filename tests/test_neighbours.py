@@ -69,9 +69,10 @@ def test_approximate_join_measures_how_much_it_may_skip(spark, monkeypatch, capl
     monkeypatch.setattr(neighbours, "MAX_LANE_ROWS", 1000)
     axes, random = list("abcde"), np.random.default_rng(3)
     points, queries = (pd.DataFrame(random.normal(size=(n, 5)), columns=axes) for n in (3000, 800))
-    index = neighbours.NeighbourIndex(spark.createDataFrame(points.reset_index()), list(map(F.col, axes)), ["index"], 10)
+    candidates, asked = (spark.createDataFrame(rows) for rows in (points.reset_index(), queries.reset_index(names="q")))
+    index = neighbours.NeighbourIndex(candidates, list(map(F.col, axes)), ["index"], 10)
     with caplog.at_level(logging.INFO, "tabrisk"):
-        found = rows_of(index.approx_join(spark.createDataFrame(queries.reset_index(names="q")), "q"), "q", "neighbour_no")
+        found = rows_of(index.approx_join(asked, "q"), "q", "neighbour_no")
     distances = all_distances(queries.to_numpy(), points.to_numpy())
     assert "Recall by share" in caplog.text
     assert found.neighbour_no.tolist() == list(range(1, 11)) * 800 and not found.duplicated(["q", "index"]).any()

@@ -55,7 +55,8 @@ def test_absent_columns_are_named(spark):
 def test_running_totals_carry_over_between_ranges(spark, descending):
     random = np.random.default_rng(0)
     crowded = np.append(0.5 + random.random(400) * 1e-9, random.normal(size=100))
-    counts = pd.DataFrame({"g": random.choice(["a", "a", "b", None], 500), "v": crowded, "n": random.integers(0, 9, 500)})
+    groups = random.choice(["a", "a", "b", None], 500)
+    counts = pd.DataFrame({"g": groups, "v": crowded, "n": random.integers(0, 9, 500)})
     totals = running.running_totals(spark.createDataFrame(counts), ["g"], "v", ["n"], descending=descending)
     totals = rows_of(totals).sort_values("v", ascending=not descending)
     groups = totals.groupby("g", dropna=False)
@@ -146,4 +147,5 @@ def test_distinct_estimate_on_many_rows_tells_which_column_is_missing(spark):
 
 def test_distinct_estimate_treats_missing_values_as_equal(spark, awkward_tables):
     overall = profiling.approx_distinct_responses(spark, awkward_tables).where("scope = 'all'").first()
-    assert abs(overall.n_distinct - len(run_sql(f"SELECT DISTINCT {FINITE_ANSWERS} FROM responses", awkward_tables))) <= 2
+    distinct = run_sql(f"SELECT DISTINCT {FINITE_ANSWERS} FROM responses", awkward_tables)
+    assert abs(overall.n_distinct - len(distinct)) <= 2

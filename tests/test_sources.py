@@ -10,15 +10,11 @@ from tabrisk.runtime import small_table
 from tabrisk.sources import deliveries, merged
 from tabrisk.sources.results import current_version, read_result, write_result
 from tabrisk.sources.tables import read_csv, read_table
-from tests.checks import rows_of
+from tests.checks import rows_of, tuples
 
 ROLES = Roles("y", ("flag",), ("x",))
 
 
-def tuples(rows):
-    return sorted(map(tuple, rows.collect()), key=str)
-
-
 def test_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="folder of CSV deliveries does not exist"):
         ingest_csv_folder(spark, f"{tmp_path}/absent", f"{tmp_path}/out")
@@ -55,7 +51,8 @@ def test_bad_records_are_quarantined_with_their_reason_and_reruns_add_nothing(sp
     (folder / "notes.txt").write_text("not a delivery\nat all\n")
     for _ in range(2):
         records = ingest_csv_folder(spark, str(folder), f"{tmp_path}/out", ROLES)
-    assert tuples(records.withColumn("file_id", F.col("file_id") == 7)) == [(False, 2, None, 1, None), (True, 2, 1, None, 1.5)]
+    by_origin = records.withColumn("file_id", F.col("file_id") == 7)
+    assert tuples(by_origin) == [(False, 2, None, 1, None), (True, 2, 1, None, 1.5)]
     assert tuples(read_result(spark, f"{tmp_path}/out/quarantine")) == [
         (7, 4, "2", "field_count"),
         (7, 5, '"3,0', "open_quote"),
@@ -66,11 +63,12 @@ def test_bad_records_are_quarantined_with_their_reason_and_reruns_add_nothing(sp
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_one_large_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_limit)
-    (tmp_path / "large.csv").write_text("﻿y,x\r\n" + "".join(f"1,{line}\r\n" for line in range(2, 5001)))
+    body = "".join(f"1,{line}\r\n" for line in range(2, 5001))
+    (tmp_path / "large.csv").write_text(f"y,x\r\n{body}", encoding="utf-8-sig")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4001")
     try:
-        lines = deliveries.lines_of_folder(spark, f"{tmp_path}/large.csv", ROLES).withColumn("task", F.spark_partition_id())
-        assert rows_of(lines).task.nunique() > 1 or not broadcast_limit
+        lines = deliveries.lines_of_folder(spark, f"{tmp_path}/large.csv", ROLES)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1 or not broadcast_limit
         records = rows_of(deliveries.parse_records(lines, ROLES), "line_no")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -115,8 +113,7 @@ def test_archive_ignores_repeated_files_and_survives_a_stop(spark, tmp_path, mon
 
 
 def test_intermediates_go_to_the_configured_shared_folder(spark, tmp_path, monkeypatch):
-    setting = spark.conf.get
-    monkeypatch.setattr(spark.conf, "get", lambda key, *rest: str(tmp_path) if key == "spark.checkpoint.dir" else setting(key, *rest))
+    monkeypatch.setattr(spark.conf, "get", {**spark.conf.getAll, "spark.checkpoint.dir": str(tmp_path)}.get)
     assert all(str(tmp_path) in path for path in runtime.staged(spark.range(3)).inputFiles())
 
 

@@ -9,14 +9,11 @@ from tabrisk.roles import Roles
 from tabrisk.sources.tables import read_table
 from tabrisk.streaming import scores, survey
 from tabrisk.streaming.replay import N_WAVES, replay
+from tests.checks import tuples
 
 ROLES = Roles("y", (), ("x",))
 
 
-def tuples(rows):
-    return sorted(map(tuple, rows.collect()), key=str)
-
-
 def forget_commit(folder: Path, batch_id: int) -> None:
     """Leave the checkpoint as a crash just after the batch's output would."""
     for record in (folder / "checkpoint" / "commits").iterdir():

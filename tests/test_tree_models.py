@@ -7,7 +7,7 @@ import pytest
 
 from tabrisk.models.base import TrainingSet
 from tabrisk.models.blocks import Block, Blocks
-from tabrisk.models.boosting import GradientBoosting, RegularizedBoosting, boost
+from tabrisk.models.boosting import GradientBoosting, Pace, RegularizedBoosting, boost
 from tabrisk.models.forest import RandomForest, bootstrap_copies
 from tabrisk.models.tree import DecisionTree
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of
@@ -107,7 +107,7 @@ def test_drafting_ahead_changes_nothing_but_the_number_of_passes(training, monke
     monkeypatch.setattr(Blocks, "total", lambda *arguments: passes.append(1) or total(*arguments))
     jobs = [(RegularizedBoosting(n_trees=15).rule(), None), (GradientBoosting(n_trees=15).rule(), 2)]
     drafted, drafted_passes = boost(training, jobs), len(passes)
-    for one, other in zip(drafted, boost(training, jobs, look_ahead=False)):
+    for one, other in zip(drafted, boost(training, jobs, Pace(n_drafts=1, trees_per_update=4))):
         assert_same_trees(one, other)
     assert drafted_passes < 0.6 * (len(passes) - drafted_passes)
 
