@@ -93,7 +93,8 @@ def _tune_bayesian(spark: SparkSession, tables: str, output: str, seed: int) ->
 
 def _leaderboard(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Publish the ranking of the models in the score log."""
-    log, models = read_table(spark, tables, "model_scores"), read_table(spark, tables, "models")
+    log = read_table(spark, tables, "model_scores")
+    models = read_table(spark, tables, "models")
     return monitoring.publish_leaderboard(log, responses(spark, tables), models, output).orderBy("rank")
 
 

@@ -19,8 +19,10 @@ def wide(count: Column) -> Column:
 
 def ratio_units(numerator: Column, denominator: Column, places: int) -> Column:
     """A non-negative ratio as a whole number of units of its last decimal place."""
-    scaled, divisor = wide(numerator) * 10**places, F.when(denominator != 0, wide(denominator))
-    units, twice_remainder = F.call_function("div", scaled, divisor), scaled % divisor * 2
+    scaled = wide(numerator) * 10**places
+    divisor = F.when(denominator != 0, wide(denominator))
+    units = F.call_function("div", scaled, divisor)
+    twice_remainder = scaled % divisor * 2
     goes_up = (twice_remainder > divisor) | ((twice_remainder == divisor) & (units % 2 == 1))
     return units + goes_up.cast("bigint")
 

@@ -32,7 +32,9 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, roles: Roles, seed: int, n_folds: int):
         self.rows = rows.select("label", "fold", "ticket", *roles.predictors)
-        self.roles, self.seed, self.folds = roles, seed, range(n_folds)
+        self.roles = roles
+        self.seed = seed
+        self.folds = range(n_folds)
         self._blocks: Blocks | None = None
         self._lock = threading.Lock()
 

@@ -231,7 +231,9 @@ class Blocks:
             (key, _), counts = item
             return key, conclude(key, counts.astype(float))
 
-        totals, groups, fan_in = self._rdd.mapPartitionsWithIndex(keyed), self.n_tasks, FAN_IN
+        totals = self._rdd.mapPartitionsWithIndex(keyed)
+        groups = self.n_tasks
+        fan_in = FAN_IN
         while groups > 1:
             groups = math.ceil(groups / fan_in)
             regrouped = totals.map(lambda item: ((item[0][0], item[0][1] // fan_in), item[1]))

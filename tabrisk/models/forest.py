@@ -67,7 +67,8 @@ class ForestModel(ArrayModel):
         return pick(self.votes[tree], _descend(self.features[tree], self.splits[tree], bins, starts))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        bins, yes_votes = _binned_by_row(self.thresholds, inputs), np.zeros(inputs.shape[1], int)
+        bins = _binned_by_row(self.thresholds, inputs)
+        yes_votes = np.zeros(inputs.shape[1], int)
         for tree in range(len(self.votes)):
             yes_votes += self._votes(tree, bins)
         return yes_votes / len(self.votes)
@@ -88,11 +89,13 @@ class ForestModel(ArrayModel):
     def _lost_votes(self, block: Block) -> list[np.ndarray]:
         bins = _binned_by_row(self.thresholds, block.inputs)
         random = np.random.default_rng([self.seed, int(block.ticket.sum())])
-        n_rows, lost = np.zeros(len(self.votes), int), np.zeros((len(self.votes), bins.shape[1]), int)
+        n_rows = np.zeros(len(self.votes), int)
+        lost = np.zeros((len(self.votes), bins.shape[1]), int)
         for tree in range(len(self.votes)):
             unseen = bootstrap_copies(self.seed, tree, block) == 0
             rows, labels = bins[unseen], block.label[unseen]
-            donors, was_right = rows[random.permutation(len(rows))], self._votes(tree, rows) == labels
+            donors = rows[random.permutation(len(rows))]
+            was_right = self._votes(tree, rows) == labels
             n_rows[tree] = len(rows)
             for feature in range(bins.shape[1]):
                 changed = np.flatnonzero(rows[:, feature] != donors[:, feature])
@@ -137,14 +140,17 @@ class _Level:
         """Per tree, the bootstrap rows of each class in each bin that an open node tries."""
         for tree in np.flatnonzero(self.is_open.any(axis=1)).tolist():
             _, tried, edges = self._layout(tree)
-            firsts, slot_of = edges[:-1].reshape(tried.shape), np.cumsum(self.is_open[tree]) - 1
+            firsts = edges[:-1].reshape(tried.shape)
+            slot_of = np.cumsum(self.is_open[tree]) - 1
             counts = np.zeros(2 * edges[-1])
             for block in blocks:
-                bins, copies = block.inputs, bootstrap_copies(self.seed, tree, block)
+                bins = block.inputs
+                copies = bootstrap_copies(self.seed, tree, block)
                 rows = np.flatnonzero(copies > 0)
                 starts = rows * bins.shape[1]
                 node = _descend(self.features[tree], self.splits[tree], bins, starts)
-                slot, weight = pick(slot_of, node), pick(copies, rows) * pick(self.is_open[tree], node)
+                slot = pick(slot_of, node)
+                weight = pick(copies, rows) * pick(self.is_open[tree], node)
                 places, cells = pick(tried.T, slot), pick(firsts.T, slot)
                 places += starts
                 cells += pick(bins.ravel(), places)
@@ -203,10 +209,12 @@ class RandomForest(Learner):
             raise ValueError("The forest would be too large to send to every task; use fewer or lower trees.")
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        predictors, thresholds = training.roles.predictors, candidate_thresholds(training, self.max_bins)
+        predictors = training.roles.predictors
+        thresholds = candidate_thresholds(training, self.max_bins)
         features = np.zeros((self.n_trees, 1 << self.max_depth), np.min_scalar_type(len(predictors)))
         splits = np.full(features.shape, _NO_SPLIT, np.uint8)
-        is_open, votes = np.ones((self.n_trees, 1), bool), np.zeros((self.n_trees, 1), bool)
+        is_open = np.ones((self.n_trees, 1), bool)
+        votes = np.zeros((self.n_trees, 1), bool)
         impurity_decrease = np.zeros(len(predictors))
         with training.blocks.encoded(partial(_encode, thresholds)) as blocks:
             for depth in range(self.max_depth):
@@ -221,6 +229,7 @@ class RandomForest(Learner):
                     features[tree, width + growth.nodes] = growth.features
                     splits[tree, width + growth.nodes] = growth.splits
                     children = 2 * growth.nodes[:, None] + (0, 1)
-                    votes[tree, children], is_open[tree, children] = growth.child_votes, growth.child_is_mixed
+                    votes[tree, children] = growth.child_votes
+                    is_open[tree, children] = growth.child_is_mixed
                     impurity_decrease += growth.impurity_decrease
         return ForestModel(predictors, thresholds, features, splits, votes, impurity_decrease, training.seed)

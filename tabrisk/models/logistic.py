@@ -1,4 +1,9 @@
-"""Unpenalised logistic regression by Newton's method: about seven passes, to full precision."""
+"""Unpenalised logistic regression by Newton's method.
+
+With a few dozen predictors the Hessian is cheap, and gives full precision in about seven passes, which all folds
+share. It also shows when the classes are separated and no maximum exists. For thousands of predictors, wrap
+MLlib's first-order solver with ``mllib.Mllib`` instead.
+"""
 
 from __future__ import annotations
 

@@ -82,7 +82,8 @@ def calibrate_sigmoid(pairs: DataFrame, by: Sequence[str], prevalence: float) ->
     counts = staged(score_counts(pairs, by).select(F.struct(*by).alias("key"), "prob", "yes", "no"))
     of_yes, of_no = (F.when(F.col(side) > 0, F.col("prob")) for side in ("yes", "no"))
     overlap = (F.min(of_yes) < F.max(of_no)) & (F.min(of_no) < F.max(of_yes))
-    size, base_log_odds = F.col("yes") + F.col("no"), math.log(prevalence / (1 - prevalence))
+    size = F.col("yes") + F.col("no")
+    base_log_odds = math.log(prevalence / (1 - prevalence))
     start = {"a": base_log_odds, "b": 0.0, "kept_a": base_log_odds, "kept_b": 0.0, "kept_loss": math.inf}
     fits = counts.groupBy("key").agg(
         F.sum(size).alias("n"),
@@ -105,13 +106,16 @@ def calibrate_sigmoid(pairs: DataFrame, by: Sequence[str], prevalence: float) ->
 def _pool_adjacent_violators(pools: pa.Table) -> pa.Table:
     """Merge neighbouring pools until their Yes shares rise strictly. A pool is named by its lowest score."""
     pools = pools.sort_by("prob")
-    yes, no, starts = pools["yes"].to_numpy(), pools["no"].to_numpy(), np.arange(len(pools))
+    yes = pools["yes"].to_numpy()
+    no = pools["no"].to_numpy()
+    starts = np.arange(len(pools))
     while True:
         rises = np.flatnonzero(np.diff(yes / (yes + no), prepend=-1.0) > 0)
         if len(rises) == len(starts):
             break
         yes, no, starts = np.add.reduceat(yes, rises), np.add.reduceat(no, rises), starts[rises]
-    firsts, last_range = pools.take(starts), pools["last_range"].take(np.append(starts[1:], len(pools)) - 1)
+    firsts = pools.take(starts)
+    last_range = pools["last_range"].take(np.append(starts[1:], len(pools)) - 1)
     merged = {"yes": yes, "no": no, "last_range": last_range}
     return pa.table({name: merged.get(name, firsts[name]) for name in pools.column_names})
 

@@ -59,7 +59,8 @@ def _with_sizes(counts: DataFrame) -> DataFrame:
 
 def confusion_counts(pairs: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The four cells and the sizes ``n``, ``n_yes`` and ``n_no`` per group. Works on streams too."""
-    flagged, is_yes = F.col("prob") >= threshold, F.col("label") == 1
+    flagged = F.col("prob") >= threshold
+    is_yes = F.col("label") == 1
     tests = (flagged & is_yes, flagged & ~is_yes, ~flagged & is_yes, ~flagged & ~is_yes)
     cells = [F.count_if(test).alias(name) for name, test in zip(CELLS, tests)]
     return _with_sizes(pairs.groupBy(*by).agg(*cells))

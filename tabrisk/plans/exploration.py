@@ -21,7 +21,9 @@ SCATTER_ROWS = 3000
 
 def write_summaries(prepared: Prepared, output: str) -> dict[str, DataFrame]:
     """Write the ten summaries, the box-plot outliers and the scatter rows, all in z-scores, a table each."""
-    roles, scaling, raw = prepared.roles, prepared.scaling, prepared.raw("train")
+    roles = prepared.roles
+    scaling = prepared.scaling
+    raw = prepared.raw("train")
     train = scaling.apply(raw)
     scatter = sample_n(train, prepared.ids, SCATTER_ROWS, prepared.seed)
 

@@ -79,17 +79,20 @@ def train_models(prepared: Prepared, folder: str, line_up: LineUp = NINE_CLASSIF
     restart after a stop does only the work that is left.
     """
     prepared.require_both_classes()
-    spark, fingerprint = prepared.spark, prepared.fingerprint()
+    spark = prepared.spark
+    fingerprint = prepared.fingerprint()
 
     def is_finished(name: str) -> bool:
-        saved, (learner, part) = SavedModel.find(spark, f"{folder}/{name}"), line_up[name]
+        saved = SavedModel.find(spark, f"{folder}/{name}")
+        (learner, part) = line_up[name]
         return saved is not None and (saved.settings, saved.trained_on) == (repr(learner), f"{part} of {fingerprint}")
 
     unfinished = [name for name in line_up if not is_finished(name)]
     training_sets = {part: prepared.training_set(part) for part in {line_up[name].part for name in unfinished}}
 
     def fit_and_save(name: str) -> None:
-        started, (learner, part) = time.monotonic(), line_up[name]
+        started = time.monotonic()
+        (learner, part) = line_up[name]
         saved = SavedModel.fit(learner, training_sets[part], prepared.scaling, f"{part} of {fingerprint}")
         saved.save(spark, f"{folder}/{name}")
         log.info("Fitted %s in %.1f s", name, time.monotonic() - started)

@@ -65,7 +65,8 @@ def logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 def lasso_path(spark: SparkSession, tables: str) -> DataFrame:
     """The standardised lasso coefficients at each of 100 falling penalties; no rows without both classes."""
-    training, rows = _training_set(_standardised(complete_responses(spark, tables))), []
+    training = _training_set(_standardised(complete_responses(spark, tables)))
+    rows = []
     if training.has_both_classes:
         path = Lasso().path(training)
         for step, (penalty, values, objective) in enumerate(zip(path.penalties, path.standardised, path.objectives)):
@@ -93,7 +94,8 @@ def lasso_retained_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def linear_svm(spark: SparkSession, tables: str) -> DataFrame:
     """The weights of the soft-margin linear classifier; no rows without both classes."""
-    training, rows = _training_set(_standardised(complete_responses(spark, tables))), []
+    training = _training_set(_standardised(complete_responses(spark, tables)))
+    rows = []
     if training.has_both_classes:
         ((weights, objective),) = LinearSvm().separators(training)
         rows = [(term, weight, objective, training.size) for term, weight in zip(_TERMS, weights)]

@@ -39,7 +39,8 @@ def _with_model_details(rows: DataFrame, tables: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """The published table of six metrics per model, ranked by AUC."""
-    log, models = read_table(spark, tables, "model_scores"), read_table(spark, tables, "models")
+    log = read_table(spark, tables, "model_scores")
+    models = read_table(spark, tables, "models")
     return publish_leaderboard(log, responses(spark, tables), models, scratch_folder(spark, "leaderboard"))
 
 
@@ -86,7 +87,7 @@ def roc_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Each model's ROC curve thinned to 200 points that can be drawn."""
-    return roc.thinned_roc_curve(_points(spark, tables), _BY_MODEL)
+    return roc.approx_roc_curve(score_pairs(spark, tables), _BY_MODEL)
 
 
 def roc_auc(spark: SparkSession, tables: str) -> DataFrame:

@@ -96,13 +96,6 @@ MISS_RATE_RANKING = f"""
 
 ROC_CURVES = f"SELECT model_id, point_no, threshold, sensitivity, specificity FROM {_POINTS}"
 
-THINNED_ROC_CURVES = f"""
-    SELECT model_id, step, n_yes + n_no AS n, threshold, sensitivity, specificity
-    FROM (SELECT *, unnest(range(1, 201))::INT AS step FROM {_POINTS} WHERE n_yes > 0 AND n_no > 0)
-    WHERE 200 * (tp + fp) >= step * (n_yes + n_no)
-    QUALIFY row_number() OVER (PARTITION BY model_id, step ORDER BY point_no) = 1
-"""
-
 AUCS_WITH_LEGEND = f"""
     SELECT model_id, n_yes, n_no, exact_auc AS auc,
         printf('%s (%.3f)', model_name, {rounded("half_wins", "2 * n_yes * n_no", 3)}) AS legend

@@ -6,8 +6,12 @@ from collections.abc import Iterable
 
 from tabrisk.roles import HEALTH_SURVEY
 
-LABEL, FLAGS, MEASURES = HEALTH_SURVEY.label, HEALTH_SURVEY.flags, HEALTH_SURVEY.measures
-CODED, PREDICTORS, ANSWERS = HEALTH_SURVEY.coded, HEALTH_SURVEY.predictors, HEALTH_SURVEY.answers
+LABEL = HEALTH_SURVEY.label
+FLAGS = HEALTH_SURVEY.flags
+MEASURES = HEALTH_SURVEY.measures
+CODED = HEALTH_SURVEY.coded
+PREDICTORS = HEALTH_SURVEY.predictors
+ANSWERS = HEALTH_SURVEY.answers
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
@@ -21,7 +25,8 @@ def class_name(label: str) -> str:
 
 def units(numerator: str, denominator: str, places: int) -> str:
     """A ratio in units of its last decimal place: rounded half up, less one where that made a half odd."""
-    doubled, divisor = f"(2 * {10**places} * ({numerator})::HUGEINT)", f"nullif({denominator}, 0)::HUGEINT"
+    doubled = f"(2 * {10**places} * ({numerator})::HUGEINT)"
+    divisor = f"nullif({denominator}, 0)::HUGEINT"
     return f"(({doubled} + {divisor}) // (2 * {divisor}) - ({doubled} % (4 * {divisor}) = {divisor})::INT)::BIGINT"
 
 

@@ -20,7 +20,8 @@ _Z_SCORES = each("(# - avg(#) OVER ()) / nullif(stddev_samp(#) OVER (), 0) AS #"
 
 
 def bin_number(name: str, count: int) -> str:
-    low, high = f"min({name}) OVER ()", f"max({name}) OVER ()"
+    low = f"min({name}) OVER ()"
+    high = f"max({name}) OVER ()"
     return f"CASE WHEN {name} = {low} THEN 1 ELSE ceil(({name} - {low}) * {count} / ({high} - {low}))::INT END"
 
 

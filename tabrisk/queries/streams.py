@@ -20,8 +20,10 @@ from tabrisk.streaming.replay import RUNS, arrival_wave, replay
 
 def stream_ingest_csv(spark: SparkSession, tables: str) -> DataFrame:
     """All records, good and bad, of the survey files as they land in a watched folder."""
-    deliveries, folder = read_table(spark, tables, "survey_files"), scratch_folder(spark, "ingest-stream")
-    arrived_in, landing = arrival_wave(deliveries), f"{folder}/landing"
+    deliveries = read_table(spark, tables, "survey_files")
+    folder = scratch_folder(spark, "ingest-stream")
+    arrived_in = arrival_wave(deliveries)
+    landing = f"{folder}/landing"
     for waves in RUNS:
         n_files = export_files(deliveries.where(arrived_in.isin(*waves)), landing)
         job = survey.ingest_csv(spark, landing, folder, files_per_batch=max(1, math.ceil(n_files / len(waves))))

@@ -51,7 +51,8 @@ class MergedTable:
         return self._manifest()["progress"]
 
     def read(self) -> DataFrame:
-        return self._folded(self._scan(self._manifest()["parts"]))
+        parts = self._manifest()["parts"]
+        return self._folded(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def merge(self, changes: DataFrame, progress: dict) -> None:
         sizes: dict[str, int] = self._manifest()["parts"]
@@ -64,10 +65,7 @@ class MergedTable:
             version.manifest.update(parts=parts, progress=progress)
 
     def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a stream's batch unless it is in already; made to be given to ``foreachBatch``."""
+        """Merge a stream's batch unless it is in already, as it is when the stream replays it after a crash."""
         progress = self.progress()
         if progress is None or batch_id > progress["batch_id"]:
             self.merge(changes, {"batch_id": batch_id})
-        else:
-            # A replayed batch must still be read to its end, or the stream's own state is not saved.
-            changes.write.format("noop").mode("append").save()

@@ -67,7 +67,8 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
 
 
 def _read(spark: SparkSession, version: Version) -> DataFrame:
-    file_format, schema = version.manifest["format"], StructType.fromJson(version.manifest["schema"])
+    file_format = version.manifest["format"]
+    schema = StructType.fromJson(version.manifest["schema"])
     return spark.read.load(version.folder, file_format, schema, **_FORMAT_OPTIONS[file_format])
 
 

@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabrisk.runtime import ship_library
+from tabrisk.runtime import checkpointed, ship_library
 from tabrisk.sources.merged import MergedTable
 from tabrisk.sources.results import current_version, read_result, write_result
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Rows may be late without limit, so no state is ever dropped, and it must be free to outgrow the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,10 +62,15 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
-def upserting(changes: DataFrame, folder: str, combine: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    """Merge each batch of a stream into ``<folder>/table``; a replayed batch changes nothing."""
-    table = MergedTable(changes.sparkSession, f"{folder}/table", changes.schema, combine)
-    return StreamJob(changes.sparkSession, folder, changes.writeStream.foreachBatch(table.merge_batch), table.read)
+def upserting(stream: DataFrame, folder: str, to_changes: Transform, combine: Transform) -> StreamJob:
+    """Merge the changes that each batch makes into ``<folder>/table``; a replayed batch changes nothing."""
+    table = MergedTable(stream.sparkSession, f"{folder}/table", to_changes(stream).schema, combine)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The stream saves its state only if the batch is read in full, which a replay or a join may not do.
+        table.merge_batch(to_changes(checkpointed(batch)), batch_id)
+
+    return StreamJob(stream.sparkSession, folder, stream.writeStream.foreachBatch(merge), table.read)
 
 
 def republishing(totals: DataFrame, folder: str) -> StreamJob:

@@ -28,7 +28,9 @@ class _Feed:
     """A table's waves, held back in a staging folder until each is moved to where the stream looks."""
 
     def __init__(self, rows: DataFrame, folder: str):
-        self._spark, self._staging, self._landing = rows.sparkSession, f"{folder}/staging", f"{folder}/landing"
+        self._spark = rows.sparkSession
+        self._staging = f"{folder}/staging"
+        self._landing = f"{folder}/landing"
         self._schema = rows.drop("received_at").schema
         rows.withColumn("wave", arrival_wave(rows)).drop("received_at").write.parquet(self._staging, partitionBy="wave")
         files.make_folder(self._spark, self._landing)

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.classes import valid_probability
+from tabrisk.functions.classes import DEFAULT_THRESHOLD, valid_probability
 from tabrisk.operators import metrics
 from tabrisk.operators.cleaning import labelled
 from tabrisk.operators.scores import SCORE_KEY
 from tabrisk.roles import HEALTH_SURVEY, Roles
-from tabrisk.streaming.job import StreamJob, first_copies, republishing, upserting
+from tabrisk.streaming.job import StreamJob, first_copies, upserting
 from tabrisk.streaming.survey import month_of
 
+_MONTHLY_KEY = ("model_id", "month")
+
+
+def _as_single_versions(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("n_versions", F.lit(1).cast("bigint"))
+
 
 def _latest_per_key(scores: DataFrame) -> DataFrame:
     return scores.groupBy(*SCORE_KEY).agg(
@@ -25,14 +31,27 @@ def _latest_per_key(scores: DataFrame) -> DataFrame:
 def upsert_scores(scores: DataFrame, folder: str) -> StreamJob:
     """Keep the highest score per model and response, and how many distinct scores the pair has had."""
     cleaned = scores.select(*SCORE_KEY, "score_id", valid_probability(F.col("prob")).alias("prob"))
-    versions = first_copies(cleaned, ["score_id"]).withColumn("n_versions", F.lit(1).cast("bigint"))
-    return upserting(versions, folder, _latest_per_key)
+    return upserting(first_copies(cleaned, ["score_id"]), folder, _as_single_versions, _latest_per_key)
+
+
+def _monthly_totals(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_MONTHLY_KEY).agg(*[F.sum(cell).alias(cell) for cell in metrics.CELLS])
+    return totals.select("*", *metrics.exact("sensitivity", "specificity"))
 
 
 def confusion_by_month(scores: DataFrame, responses: DataFrame, folder: str, roles: Roles = HEALTH_SURVEY) -> StreamJob:
     """Keep each model's confusion counts per month of scoring, against a fixed table of responses."""
-    valid = scores.where(valid_probability(F.col("prob")).isNotNull())
-    distinct = first_copies(valid.select("score_id", *SCORE_KEY, "prob", month_of("scored_at")), ["score_id"])
-    pairs = distinct.join(labelled(responses, roles).select("response_id", "label"), "response_id")
-    key, rates = ["model_id", "month"], metrics.exact("sensitivity", "specificity")
-    return republishing(metrics.confusion_counts(pairs, key).select(*key, *metrics.CELLS, *rates), folder)
+    truth = labelled(responses, roles).select("response_id", "label")
+
+    def batch_counts(batch: DataFrame) -> DataFrame:
+        # Counting before the join keeps a response that is rescored again and again from flooding one task.
+        calls = batch.groupBy(*_MONTHLY_KEY, "response_id").agg(
+            F.count_if("flagged").alias("said_yes"), F.count_if(~F.col("flagged")).alias("said_no")
+        )
+        cells = "said_yes * label AS tp", "said_yes - tp AS fp", "said_no * label AS fn", "said_no - fn AS tn"
+        return _monthly_totals(calls.join(truth, "response_id").selectExpr(*_MONTHLY_KEY, *cells))
+
+    flagged = valid_probability(F.col("prob")) >= DEFAULT_THRESHOLD
+    valid = scores.where(flagged.isNotNull())
+    calls = valid.select("score_id", *SCORE_KEY, month_of("scored_at"), flagged.alias("flagged"))
+    return upserting(first_copies(calls, ["score_id"]), folder, batch_counts, _monthly_totals)

@@ -63,7 +63,8 @@ def logistic_probability(inputs, coefficients: np.ndarray) -> np.ndarray:
 
 def logistic_fit(inputs, targets, weights=1.0) -> np.ndarray:
     """Maximum-likelihood coefficients, intercept first, by plain Newton steps on one machine."""
-    design, coefficients = with_intercept(inputs), np.zeros(with_intercept(inputs).shape[1])
+    design = with_intercept(inputs)
+    coefficients = np.zeros(with_intercept(inputs).shape[1])
     for _ in range(25):
         prob = logistic_probability(inputs, coefficients)
         hessian = design.T @ (design * (weights * prob * (1 - prob))[:, None])

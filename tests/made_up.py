@@ -77,7 +77,8 @@ def _with_late_copies(rows: pd.DataFrame, random: np.random.Generator) -> pd.Dat
 def _responses(random: np.random.Generator, n: int = 1200) -> pd.DataFrame:
     rows = survey_answers(n)
     rows.iloc[::3] = rows.iloc[0]
-    rows.iloc[4], rows.loc[4, HEALTH_SURVEY.label] = rows.iloc[5], 1 - rows.loc[5, HEALTH_SURVEY.label]
+    rows.iloc[4] = rows.iloc[5]
+    rows.loc[4, HEALTH_SURVEY.label] = 1 - rows.loc[5, HEALTH_SURVEY.label]
     rows = rows.assign(
         response_id=random.permutation(n) * 2 - 10,
         site_id=random.choice([1, 1, 1, 2, 3, 4, 99], n),
@@ -95,7 +96,8 @@ def _responses(random: np.random.Generator, n: int = 1200) -> pd.DataFrame:
 
 def _model_scores(responses: pd.DataFrame, random: np.random.Generator) -> pd.DataFrame:
     scored = responses.iloc[:160]
-    is_yes, ids = (scored[HEALTH_SURVEY.label] == 1).to_numpy(), scored.response_id.to_numpy()
+    is_yes = (scored[HEALTH_SURVEY.label] == 1).to_numpy()
+    ids = scored.response_id.to_numpy()
     smooth = 1 / (1 + np.exp(1 - 2 * is_yes - 1.5 * random.normal(size=len(ids))))
     by_model = {
         1: (ids, smooth),

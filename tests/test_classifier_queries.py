@@ -14,7 +14,9 @@ from tabrisk.queries.inputs_sql import COMPLETE
 from tabrisk.roles import HEALTH_SURVEY
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of, run_sql, with_intercept
 
-LABEL, PREDICTORS, MEASURES = HEALTH_SURVEY.label, list(HEALTH_SURVEY.predictors), list(HEALTH_SURVEY.measures)
+LABEL = HEALTH_SURVEY.label
+PREDICTORS = list(HEALTH_SURVEY.predictors)
+MEASURES = list(HEALTH_SURVEY.measures)
 
 full_size = pytest.mark.full_size
 
@@ -37,7 +39,8 @@ def logistic_auc(rows):
 
 
 def assert_log_odds_are_linear_in(scored, columns):
-    log_odds, design = np.log(scored.prob / (1 - scored.prob)), with_intercept(scored[columns])
+    log_odds = np.log(scored.prob / (1 - scored.prob))
+    design = with_intercept(scored[columns])
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, log_odds)[0], log_odds, atol=1e-8)
 
 

@@ -116,6 +116,30 @@ def test_approximate_area_with_ties_and_crowding(spark):
         assert row.auc == pytest.approx((mean_rank - (row.n_yes + 1) / 2) / row.n_no, abs=0.002)
 
 
+def assert_evenly_spaced_on_the_true_curve(curve, pairs):
+    flagged = pairs.prob.to_numpy() >= curve.threshold.to_numpy()[:, None]
+    first_position = (pairs.prob.to_numpy() > curve.threshold.to_numpy()[:, None]).sum(axis=1) + 1
+    wanted = len(pairs) * curve.step / 200
+    assert curve.step.tolist() == list(range(1, 201)) and (curve.n == len(pairs)).all()
+    assert curve.threshold.is_monotonic_decreasing and curve.threshold.isin(pairs.prob).all() and flagged[-1].all()
+    assert np.abs(wanted.clip(first_position, flagged.sum(axis=1)) - wanted).max() <= 0.001 * len(pairs) + 1
+    np.testing.assert_allclose(curve.sensitivity, flagged[:, pairs.label == 1].mean(axis=1))
+    np.testing.assert_allclose(curve.specificity, (~flagged[:, pairs.label == 0]).mean(axis=1))
+
+
+def test_thinned_curves_of_small_groups(spark, awkward_tables, pairs_by_model):
+    curves = rows_of(evaluation.approx_roc_curve(spark, awkward_tables), "step")
+    assert set(curves.model_id) == {model for model, pairs in pairs_by_model.items() if pairs.label.nunique() == 2}
+    for model, curve in curves.groupby("model_id"):
+        assert_evenly_spaced_on_the_true_curve(curve, pairs_by_model[model])
+
+
+def test_thinned_curve_of_many_crowded_scores(spark):
+    columns = "string(NULL) AS model", "int(id % 2) AS label", "pow(rand(1), 30 - 20 * label) AS prob"
+    pairs = spark.range(60_000, numPartitions=9).selectExpr(*columns)
+    assert_evenly_spaced_on_the_true_curve(rows_of(roc.approx_roc_curve(pairs, ["model"]), "step"), rows_of(pairs))
+
+
 def test_approximate_score_density_is_close_to_the_full_sum(spark, awkward_tables, pairs_by_model):
     curves = rows_of(evaluation.approx_score_density(spark, awkward_tables), "point_no").groupby(["model_id", "label"])
     assert len(curves) == sum(pairs.label.nunique() for pairs in pairs_by_model.values())

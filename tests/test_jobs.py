@@ -29,7 +29,9 @@ from tabrisk.sources.tables import read_table
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of, run_sql
 from tests.made_up import SMALL_ROLES, planted_rows, survey_answers
 
-LABEL, PREDICTORS, MEASURES = HEALTH_SURVEY.label, list(HEALTH_SURVEY.predictors), list(HEALTH_SURVEY.measures)
+LABEL = HEALTH_SURVEY.label
+PREDICTORS = list(HEALTH_SURVEY.predictors)
+MEASURES = list(HEALTH_SURVEY.measures)
 
 SCORABLE_SCREENINGS = f"(SELECT DISTINCT ON (screening_id) * FROM screenings WHERE {SCORABLE} ORDER BY screening_id)"
 
@@ -82,7 +84,8 @@ def test_exploration_describes_the_prepared_train_rows(spark, awkward_tables, pr
     assert dict(zip(leading.feature, leading.r)) == expected.to_dict() and set(leading.n_train) == {len(train)}
     assert len(list(tmp_path.iterdir())) == 12
 
-    by_age, span = rows_of(read_result(spark, f"{tmp_path}/rate_by_age_bin"), "bin"), np.ptp(train.age)
+    by_age = rows_of(read_result(spark, f"{tmp_path}/rate_by_age_bin"), "bin")
+    span = np.ptp(train.age)
     bins = np.ceil(8 * (train.age - train.age.min()) / span - 1e-9).clip(1)
     assert by_age.n.tolist() == bins.value_counts().sort_index().tolist()
     assert by_age.lo[0] == pytest.approx(train.age.min() - span / 1000)

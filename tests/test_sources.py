@@ -60,7 +60,16 @@ def test_bad_records_are_quarantined_with_their_reason_and_reruns_add_nothing(sp
     ]
 
 
+def test_a_file_has_the_same_id_wherever_it_lies(spark, tmp_path):
+    for folder in ("here", "over/there"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "survey.csv").write_text("y\n1\n")
+    ways_to_it = ("here", "here/", "over/there", "over/there/survey.csv")
+    assert len({deliveries.lines_of_folder(spark, f"{tmp_path}/{at}", ROLES).first().file_id for at in ways_to_it}) == 1
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.usefixtures("tiny_tasks")
 def test_one_large_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_limit)
     body = "".join(f"1,{line}\r\n" for line in range(2, 5001))
@@ -68,10 +77,11 @@ def test_one_large_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, tm
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4001")
     try:
         lines = deliveries.lines_of_folder(spark, f"{tmp_path}/large.csv", ROLES)
-        assert lines.select(F.spark_partition_id()).distinct().count() > 1 or not broadcast_limit
-        records = rows_of(deliveries.parse_records(lines, ROLES), "line_no")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # By now Spark would cut the file differently, as it does when a cluster grows or shrinks.
+    records = rows_of(deliveries.parse_records(lines, ROLES), "line_no")
     assert records.line_no.tolist() == records.x.tolist() == list(range(2, 5001))
     assert (records.y == 1).all()
 

@@ -34,7 +34,8 @@ def grow_and_prune(rows, leaf_cost, node_id=1):
     """The cost and nodes of the pruned tree, trying every midpoint of every predictor in exact fractions."""
     labels = rows.label.to_numpy()
     node = (node_id, len(labels), labels.sum())
-    as_leaf, options = (min(labels.sum(), len(labels) - labels.sum()) + leaf_cost, [(*node, None, None)]), []
+    as_leaf = (min(labels.sum(), len(labels) - labels.sum()) + leaf_cost, [(*node, None, None)])
+    options = []
     for position, name in enumerate(PREDICTORS if len(rows) >= 20 and node_id < 64 else []):
         values = np.unique(rows[name])
         for threshold in (values[:-1] + values[1:]) / 2:
@@ -145,7 +146,8 @@ def test_bootstrap_samples_are_poisson_and_independent():
 
 
 def test_forest_nodes_take_the_best_gini_split_of_their_bootstrap_sample(training):
-    model, rows = RandomForest(n_trees=3, n_tried=len(PREDICTORS), max_depth=3).fit(training), rows_of(training.rows)
+    model = RandomForest(n_trees=3, n_tried=len(PREDICTORS), max_depth=3).fit(training)
+    rows = rows_of(training.rows)
     inputs, labels = rows[PREDICTORS].to_numpy(float), rows.label.to_numpy()
     decrease = np.zeros(len(PREDICTORS))
 
@@ -170,7 +172,8 @@ def test_forest_nodes_take_the_best_gini_split_of_their_bootstrap_sample(trainin
 
 
 def test_forest_votes_generalise_and_find_the_planted_predictors(spark, training):
-    model, unseen = RandomForest(n_trees=60, n_tried=2, max_depth=7).fit(training), planted_rows(2000, seed=1)
+    model = RandomForest(n_trees=60, n_tried=2, max_depth=7).fit(training)
+    unseen = planted_rows(2000, seed=1)
     scored = rows_of(model.score(spark.createDataFrame(unseen)))
     linear = logistic_probability(unseen[PREDICTORS], logistic_fit(ROWS[PREDICTORS], ROWS.label))
     assert auc(scored.label, scored.prob) > auc(unseen.label, linear)
@@ -193,3 +196,9 @@ def test_forest_ignores_the_layout(spark, training, request):
 def test_a_single_class_is_predicted_as_such(spark, learner):
     rows = ROWS[:40].assign(label=1)
     assert rows_of(learner.fit(training_set(spark, rows)).score(spark.createDataFrame(rows))).prob.min() > 0.98
+
+
+@pytest.mark.parametrize(("n", "n_nodes"), [(19, 1), (20, 3)])
+def test_the_root_too_needs_twenty_rows_to_split(spark, n, n_nodes):
+    rows = spark.range(n).selectExpr("id AS x", "int(id >= 10) AS label")
+    assert len(DecisionTree().grow(rows, ["x"]).nodes) == n_nodes
