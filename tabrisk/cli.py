@@ -24,7 +24,7 @@ _OPTIONS = {
     "tables": {"required": True, "help": "folder that holds responses.parquet and the other tables"},
     "output": {"required": True, "help": "folder that results are written under"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws (default: %(default)s)"},
-    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of those below"},
     "every": {"help": "keep watching at this interval, like '1 minute', instead of stopping when caught up"},
 }
 
@@ -127,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in list(inspect.signature(run).parameters)[1:]:
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+    purposes = [f"  {name:27} {query.__doc__}" for name, query in all_queries().items()]
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    commands.choices["query"].epilog = "\n".join(["queries:", *purposes])
     return parser
 
 

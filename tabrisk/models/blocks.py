@@ -25,6 +25,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from tabrisk.runtime import shared_folder, ship_library
+from tabrisk.sources import files
 
 Result = TypeVar("Result")
 
@@ -41,7 +42,8 @@ MAX_ROWS_PER_TASK = 2_000_000
 # No task, and not the application either, adds up more partial results than this.
 FAN_IN = 32
 
-UPDATES_PER_CHECKPOINT = 12
+# Rebuilding a lost block takes one Python worker per update since the last checkpoint, all at the same time.
+UPDATES_PER_CHECKPOINT = 6
 
 
 @dataclass
@@ -144,6 +146,7 @@ class Blocks:
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self.n_tasks = rdd.getNumPartitions()
         self._superseded: list[RDD] = []
+        self._checkpoints: list[RDD] = []
         self._updates = 0
 
     @classmethod
@@ -170,11 +173,14 @@ class Blocks:
 
     def __exit__(self, *_: object) -> None:
         self._superseded.append(self._rdd)
-        self._release()
+        self._release(checkpoints_kept=0)
 
-    def _release(self) -> None:
+    def _release(self, checkpoints_kept: int = 1) -> None:
+        """Free the caches and the checkpoints of earlier updates, which no block depends on any more."""
         while self._superseded:
             self._superseded.pop().unpersist()
+        while len(self._checkpoints) > checkpoints_kept:
+            files.remove_checkpoint(self._checkpoints.pop(0))
 
     def encoded(self, encode: Callable[[Block], Block]) -> Blocks:
         """A separately cached copy in a learner's own encoding."""
@@ -187,6 +193,7 @@ class Blocks:
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._rdd.checkpoint()
+            self._checkpoints.append(self._rdd)
 
     def total(self, measure: Callable[[Block], Any]) -> Any:
         """One pass: the sum over all blocks of ``measure``, which gives numbers, arrays or lists of them."""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabrisk.functions.arrays import double_array, with_entries_before
 from tabrisk.functions.classes import DEFAULT_THRESHOLD
 from tabrisk.operators.running import running_totals
 from tabrisk.runtime import checkpointed, join_side, ship_library, staged
@@ -53,20 +54,6 @@ def roc_curve(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return _with_origin(points).select(*by, "point_no", "threshold", *_coordinates())
 
 
-def _double_array(values: Iterable[float]) -> Column:
-    """A long array literal, in one call to Spark rather than one per value."""
-    return F.expr("array(" + ", ".join(f"{value!r}D" for value in values) + ")")
-
-
-def _first_step_that_flags(pairs: DataFrame, steps: int) -> DataFrame:
-    """Add ``step``: the first of the falling ``thresholds`` that ``prob`` reaches, by an unrolled binary search."""
-    searched = pairs.withColumn("step", F.lit(1))
-    for stride in (1 << bit for bit in reversed(range(steps.bit_length()))):
-        onwards = F.expr(f"if(try_element_at(thresholds, step + {stride - 1}) > prob, step + {stride}, step)")
-        searched = searched.withColumn("step", onwards)
-    return searched
-
-
 def approx_roc_curve(pairs: DataFrame, by: Sequence[str], steps: int = 200, rank_error: float = 0.001) -> DataFrame:
     """``steps`` points of each curve that has both classes, without ordering or shuffling the scores.
 
@@ -74,7 +61,7 @@ def approx_roc_curve(pairs: DataFrame, by: Sequence[str], steps: int = 200, rank
     second pass counts exactly what each flags, so every point lies on the true curve.
     """
     keyed = staged(pairs.select(F.struct(*by).alias("key"), "label", "prob"))
-    shares = _double_array(1 - step / steps for step in range(1, steps + 1))
+    shares = double_array(1 - step / steps for step in range(1, steps + 1))
     sketched = keyed.groupBy("key").agg(
         F.sum("label").alias("n_yes"),
         F.sum(1 - F.col("label")).alias("n_no"),
@@ -82,18 +69,18 @@ def approx_roc_curve(pairs: DataFrame, by: Sequence[str], steps: int = 200, rank
     )
     groups = checkpointed(sketched.where("n_yes > 0 AND n_no > 0"))
     cuts = join_side(groups.select("key", "thresholds"), groups.count() * steps)
-    placed = _first_step_that_flags(keyed.join(cuts, "key"), steps)
-    added = placed.groupBy("key", "step").agg(F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no"))
+    placed = with_entries_before(keyed.join(cuts, "key"), "index", "thresholds", steps, "prob", descending=True)
+    added = placed.groupBy("key", "index").agg(F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no"))
 
-    grid = groups.select("key", "n_yes", "n_no", F.posexplode("thresholds").alias("index", "threshold"))
-    so_far = Window.partitionBy("key").orderBy("step")
+    so_far = Window.partitionBy("key").orderBy("index")
     points = (
-        grid.withColumn("step", F.col("index") + 1)
-        .join(added, ["key", "step"], "left")
+        groups.select("key", "n_yes", "n_no", F.posexplode("thresholds").alias("index", "threshold"))
+        .join(added, ["key", "index"], "left")
         .fillna(0, ["yes", "no"])
         .withColumns({"tp": F.sum("yes").over(so_far), "fp": F.sum("no").over(so_far)})
+        .withColumns({"step": F.col("index") + 1, "n": F.col("n_yes") + F.col("n_no")})
     )
-    return points.select("key.*", "step", (F.col("n_yes") + F.col("n_no")).alias("n"), "threshold", *_coordinates())
+    return points.select("key.*", "step", "n", "threshold", *_coordinates())
 
 
 def threshold_for_sensitivity(
@@ -143,7 +130,7 @@ def approx_auc(pairs: DataFrame, by: Sequence[str], max_error: float = 0.002) ->
     ship_library(pairs.sparkSession)
     size = math.ceil(2 / max_error)
     accuracy = math.ceil(10 / max_error)
-    shares = _double_array((step + 0.5) / size for step in range(size))
+    shares = double_array((step + 0.5) / size for step in range(size))
     yes, no = (F.when(F.col("label") == code, F.col("prob")) for code in (1, 0))
     summaries = pairs.groupBy(*by).agg(
         F.count(yes).alias("n_yes"),

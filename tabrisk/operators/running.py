@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabrisk.functions.arrays import double_array, with_entries_before
 from tabrisk.runtime import staged
 
 ROWS_PER_RANGE = 100_000
@@ -42,10 +42,8 @@ class ValueRanges:
 
     def assign(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``range_no``, which counts from 0 and never falls as ``value`` rises."""
-        if not self.edges:
-            return rows.withColumn("range_no", F.lit(0))
-        cutter = Bucketizer(splits=[-math.inf, *self.edges, math.inf], inputCol=value, outputCol="range_no")
-        return cutter.transform(rows).withColumn("range_no", F.col("range_no").cast("int"))
+        with_edges = rows.withColumn("range_edges", double_array(self.edges))
+        return with_entries_before(with_edges, "range_no", "range_edges", len(self.edges), value).drop("range_edges")
 
 
 def running_totals(

@@ -130,8 +130,9 @@ def prepare(
 
     Deduplication comes first so that no row can be both trained and tested on. It is the only shuffle; the
     draws are filters over its result. The scaling is fitted on the train and test rows together, unless
-    ``scale_on_train_only`` keeps the test rows out of it.
+    ``scale_on_train_only`` keeps the test rows out of it. Predictors that the table lacks are left out.
     """
+    roles = roles.present_in(rows.columns)
     distinct = staged(distinct_rows(rows, roles, ids))
     stages = count_stages(distinct, roles)
     for stage in stages:
@@ -150,7 +151,7 @@ def prepare_survey(
     prepared = prepare(rows, roles, ids, seed)
     tables = {
         **{part: prepared.table(part) for part in ("train", "test", "subsample")},
-        "incomplete": rows.where(~holds(is_complete(roles))).select(*ids, *roles.answers),
+        "incomplete": rows.where(~holds(is_complete(prepared.roles))).select(*ids, *prepared.roles.answers),
         "scaling": prepared.scaling.to_table(prepared.spark),
         "stage_audit": stage_table(prepared.spark, prepared.stages),
     }

@@ -28,11 +28,12 @@ class Roles:
         return (self.label, *self.flags)
 
     def present_in(self, columns: Collection[str]) -> Roles:
-        """These roles without the predictors that a table lacks."""
+        """These roles without the predictors that a table lacks. Like Spark, it ignores the case of names."""
+        present = {name.lower() for name in columns}
         return Roles(
             self.label,
-            tuple(name for name in self.flags if name in columns),
-            tuple(name for name in self.measures if name in columns),
+            tuple(name for name in self.flags if name.lower() in present),
+            tuple(name for name in self.measures if name.lower() in present),
         )
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import RDD, SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession | SparkContext, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -70,3 +71,10 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def remove_checkpoint(rdd: RDD) -> None:
+    """Remove the checkpoint that this run wrote for ``rdd``. It is the only thing the library ever removes."""
+    if folder := rdd.getCheckpointFile():
+        system, location = _locate(rdd.context, folder)
+        system.delete(location, True)

@@ -215,6 +215,24 @@ def test_the_leaderboard_is_also_a_csv_file_with_an_account_of_unusable_scores(s
     assert statuses.pop("ok") == board.n.sum() and set(statuses) == {"no_response", "no_label", "bad_prob"}
 
 
+@pytest.mark.parametrize("name", LINE_UP)
+def test_a_reloaded_model_gives_the_same_probabilities(spark, tmp_path, name):
+    rows = spark.createDataFrame(planted_rows(150))
+    saved = training.fit_standardised(LINE_UP[name].learner, rows, SMALL_ROLES, ["id"])
+    saved.save(spark, str(tmp_path))
+    reloaded = SavedModel.load(spark, str(tmp_path))
+    assert (reloaded.settings, reloaded.scaling, reloaded.n_train) == (repr(LINE_UP[name].learner), saved.scaling, 150)
+    assert rows_of(reloaded.score(rows), "id").prob.tolist() == rows_of(saved.score(rows), "id").prob.tolist()
+
+
+def test_any_table_can_be_prepared_with_scaling_from_its_train_rows_alone(spark):
+    rows = spark.createDataFrame(planted_rows(200).drop(columns=["label", "noise"]).rename(columns=str.title))
+    prepared = preparation.prepare(rows, SMALL_ROLES, ["id"], scale_on_train_only=True)
+    train = rows_of(prepared.table("train"))
+    assert prepared.roles.measures == ("dose", "grade")
+    assert (train.dose.mean(), train.dose.std()) == pytest.approx((0, 1))
+
+
 def test_a_stack_combines_out_of_fold_scores_and_reloads_unchanged(spark, tmp_path):
     rows = spark.createDataFrame(planted_rows(800))
     training_set, scaling = training.standardised_training_set(rows, SMALL_ROLES, ["id"])

@@ -10,6 +10,7 @@ from tabrisk.models.blocks import Block, Blocks
 from tabrisk.models.boosting import GradientBoosting, Pace, RegularizedBoosting, boost
 from tabrisk.models.forest import RandomForest, bootstrap_copies
 from tabrisk.models.tree import DecisionTree
+from tabrisk.sources import files
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of
 from tests.made_up import SMALL_ROLES, planted_rows
 
@@ -128,7 +129,9 @@ def test_boosting_survives_losing_its_cache_and_ignores_the_layout(spark, traini
         return total(*arguments)
 
     monkeypatch.setattr(Blocks, "total", forgetful_total)
+    checkpoints = files.child_names(spark, spark.sparkContext.getCheckpointDir())
     assert_same_trees(learner.fit(training_set(spark, ROWS[::-1])), expected)
+    assert set(files.child_names(spark, spark.sparkContext.getCheckpointDir())) <= set(checkpoints)
 
 
 def test_a_held_out_fold_has_no_say_in_boosting(training):
