@@ -11,7 +11,7 @@ from tabrisk.operators import cleaning, correlation, density, quality, quantiles
 from tabrisk.operators.binning import fit_bins
 from tabrisk.operators.scaling import Scaling
 from tabrisk.queries import profiling
-from tabrisk.queries.inputs_sql import FINITE_ANSWERS
+from tabrisk.queries.inputs_sql import FINITE_ANSWERS, LABELLED
 from tabrisk.roles import Roles
 from tabrisk.runtime import small_table
 from tests.checks import rows_of, run_sql
@@ -126,15 +126,28 @@ def test_too_few_groups_give_no_curve(spark, awkward_tables):
     assert profiling.loess_smooth(spark, awkward_tables).isEmpty()
 
 
-def test_approximate_quartiles_keep_their_rank_error(spark):
-    rows = spark.range(60_000, numPartitions=9).selectExpr("int(id % 2) AS label", "exp(randn(1)) AS x")
+def assert_within_rank_error(row, values):
+    ordered = np.sort(values[np.isfinite(values)])
+    assert (row.n, row.min_value, row.max_value) == (len(ordered), ordered[0], ordered[-1])
+    for name, share in quantiles.QUARTILES.items():
+        positions = np.flatnonzero(ordered == row[name]) + 1
+        assert np.abs(positions - share * row.n).min() <= 0.001 * row.n + 1
+
+
+def test_approximate_quartiles_of_many_distinct_values(spark):
+    rows = spark.range(600_000, numPartitions=9).selectExpr("int(id % 2) AS label", "exp(randn(1)) AS x")
     values = rows_of(rows)
     for row in quantiles.approx_quartiles(rows, ["x"]).collect():
-        ordered = np.sort(values[values.label == (row.label == "Yes")].x)
-        assert (row.n, row.min_value, row.max_value) == (len(ordered), ordered[0], ordered[-1])
-        for name, share in quantiles.QUARTILES.items():
-            (position,) = np.flatnonzero(ordered == row[name]) + 1
-            assert abs(position - share * row.n) <= 0.001 * row.n + 1
+        assert_within_rank_error(row, values[values.label == (row.label == "Yes")].x)
+
+
+def test_approximate_quartiles_of_small_groups_with_missing_values(spark, awkward_tables):
+    values = run_sql(LABELLED, awkward_tables).to_pandas().fillna({"survey_year": 0}).groupby(["survey_year", "label"])
+    estimates = profiling.approx_quartiles(spark, awkward_tables).collect()
+    assert {(row.survey_year or 0, row.label) for row in estimates} == set(values.groups)
+    for row in estimates:
+        assert_within_rank_error(row, values.get_group((row.survey_year or 0, row.label))[row.feature])
+    assert quantiles.approx_quartiles(column(spark, [None, math.nan]), ["x"]).isEmpty()
 
 
 def test_distinct_estimate_on_many_rows_tells_which_column_is_missing(spark):
