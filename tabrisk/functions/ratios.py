@@ -28,6 +28,7 @@ def ratio_units(numerator: Column, denominator: Column, places: int) -> Column:
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """The ratio as the double nearest to its exactly rounded value."""
     return ratio_units(numerator, denominator, places) / float(10**places)
 
 

@@ -42,6 +42,7 @@ class TrainingSet:
     def of(
         cls, rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS
     ) -> TrainingSet:
+        """Deal complete rows with a 0/1 ``label`` and unique ``ids`` into random folds."""
         draws = {"fold": F.pmod(ticket(ids, seed, "fold"), n_folds), "ticket": ticket(ids, seed, "training")}
         return cls(rows.withColumns(draws), roles, seed, n_folds)
 
@@ -50,6 +51,7 @@ class TrainingSet:
         return TrainingSet(rows, roles, self.seed, len(self.folds))
 
     def without(self, fold: int | None) -> TrainingSet:
+        """The rows outside one fold; all of them for ``None``."""
         return self if fold is None else self.derived(self.rows.where(F.col("fold") != fold), self.roles)
 
     @cached_property

@@ -132,10 +132,12 @@ def _measure_partition(measure: Callable[[Block], Any], blocks: Iterator[Block])
 
 
 def measure_all(measures: Sequence[Callable[[Block], Any]], block: Block) -> list:
+    """Several measures in the same pass."""
     return [measure(block) for measure in measures]
 
 
 def class_sizes(held_out: HeldOut, block: Block) -> np.ndarray:
+    """The numbers of No and Yes rows that a fit may learn from."""
     return np.bincount(block.label[block.outside(held_out)], minlength=2)
 
 

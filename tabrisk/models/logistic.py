@@ -29,6 +29,7 @@ _TOLERANCE = 1e-7
 
 
 def expit(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
@@ -69,6 +70,7 @@ class Standardised(NamedTuple):
 
     @property
     def intercept_only(self) -> np.ndarray:
+        """The best coefficients that use no predictor; finite even with one class."""
         start = np.zeros(len(self.basis))
         start[0] = np.log(max(self.n_yes, 0.5) / max(self.n - self.n_yes, 0.5))
         return start
@@ -107,7 +109,8 @@ def maximise_likelihood(
 ) -> Solver[tuple[np.ndarray, bool]]:
     """Newton's method with step halving over the coefficients ``basis @ x``; also says if it converged."""
     kept = trial = np.zeros(len(basis))
-    kept_loss, ranks = np.inf, set()
+    kept_loss = np.inf
+    ranks = []
     for _ in range(_MAX_PASSES):
         loss, gradient, curvature = yield partial(terms, basis @ trial)
         if loss > kept_loss * (1 + 1e-12):
@@ -116,12 +119,12 @@ def maximise_likelihood(
         # Least squares picks the shortest step where predictors are collinear and many steps would do.
         step, _, rank, _ = np.linalg.lstsq(basis.T @ curvature @ basis, basis.T @ gradient, rcond=1e-12)
         kept, kept_loss, trial = trial, loss, trial - step
-        ranks.add(rank)
+        ranks.append(rank)
         # Separated classes drive the loss, or the curvature in some direction, to nothing.
-        if loss < 1e-6 or len(ranks) > 1:
+        if loss < 1e-6:
             break
         if np.abs(step).max() < _TOLERANCE:
-            return basis @ trial, True
+            return basis @ trial, bool(ranks[-1] >= ranks[0])
     return basis @ kept, False
 
 

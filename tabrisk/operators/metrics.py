@@ -44,6 +44,7 @@ def ratio(metric: str) -> tuple[Column, Column]:
 
 
 def exact(*metrics: str) -> list[Column]:
+    """The metrics, unrounded, each under its own name."""
     return [F.try_divide(*[part.cast("double") for part in ratio(name)]).alias(name) for name in metrics]
 
 

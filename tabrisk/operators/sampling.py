@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabrisk.roles import DEFAULT_SEED
@@ -54,6 +55,30 @@ def _at_most(columns: Sequence[Column], limits: Sequence) -> Column:
     return (columns[0] < limits[0]) | ((columns[0] == limits[0]) & _at_most(columns[1:], limits[1:]))
 
 
+class _Search(NamedTuple):
+    """What is known of a wanted ticket: it is the ``rank``-th of its class among those that start with ``prefix``."""
+
+    label: int
+    prefix: int | None
+    rank: int
+
+    def narrowed(self, counts: Mapping[int, Mapping[int, int]]) -> _Search:
+        """The same, with a longer prefix, from the tickets counted per label and longer prefix."""
+        passed = 0
+        for prefix, n in counts[self.label].items():
+            if self.prefix in (None, prefix >> _BITS_PER_PASS):
+                if passed + n >= self.rank:
+                    return _Search(self.label, prefix, self.rank - passed)
+                passed += n
+        raise RuntimeError("The rows changed while they were being drawn from.")
+
+    def cut(self, listed: Sequence[Row], shift: int) -> tuple:
+        """Pick the ticket from sorted rows of label, ticket and ids."""
+        keys = [row[1:] for row in listed if (row[0], row[1] >> shift) == (self.label, self.prefix)]
+        key, *later = keys[self.rank - 1 :]
+        return key if later and later[0][0] == key[0] else key[:1]
+
+
 class Lottery:
     """A random order of each class of ``rows``, which have a 0/1 ``label`` and unique ``ids``.
 
@@ -87,43 +112,25 @@ class Lottery:
             counts.setdefault(label, {})[prefix] = n
         return counts
 
-    def _starting_with(self, prefixes: Iterable[int], shift: int) -> DataFrame:
-        return self._tickets.where(F.shiftright("ticket", shift).isin(sorted(set(prefixes))))
-
     def _locate(self, places: set[tuple[int, int]]) -> dict[tuple[int, int], tuple]:
         """The ticket at each (label, place in that class's order); with the ids too if other rows share it."""
         if not places:
             return {}
-        shift, counts = 64 - _BITS_PER_PASS, self._top_counts
-        prefixes: dict[tuple[int, int], int | None] = dict.fromkeys(places)
-        remaining = {place: place[1] for place in places}
+        shift = 64 - _BITS_PER_PASS
+        counts = self._top_counts
+        searches = {(label, rank): _Search(label, None, rank) for label, rank in places}
         while True:
-            for place, parent in prefixes.items():
-                for prefix, n in counts[place[0]].items():
-                    if parent is not None and prefix >> _BITS_PER_PASS != parent:
-                        continue
-                    if remaining[place] <= n:
-                        prefixes[place] = prefix
-                        break
-                    remaining[place] -= n
-            near_cuts = self._starting_with(prefixes.values(), shift)
-            crowd = max(of.get(prefix, 0) for of in counts.values() for prefix in prefixes.values())
-            if crowd <= MAX_LISTED:
-                break
+            searches = {place: search.narrowed(counts) for place, search in searches.items()}
+            prefixes = {search.prefix for search in searches.values()}
+            near_cuts = self._tickets.where(F.shiftright("ticket", shift).isin(sorted(prefixes)))
+            if all(of_class.get(prefix, 0) <= MAX_LISTED for of_class in counts.values() for prefix in prefixes):
+                listed = sorted(near_cuts.collect())
+                return {place: search.cut(listed, shift) for place, search in searches.items()}
             shift -= _BITS_PER_PASS
             if shift < 0:
                 raise ValueError("A draw of exact size needs ids that are unique.")
             counts = self._count(near_cuts, shift)
 
-        listed: dict[tuple[int, int], list[tuple]] = {}
-        for label, *key in sorted(near_cuts.collect()):
-            listed.setdefault((label, key[0] >> shift), []).append(tuple(key))
-        cuts = {}
-        for place, prefix in prefixes.items():
-            cut, *later = listed[place[0], prefix][remaining[place] - 1 :]
-            cuts[place] = cut if later and later[0][0] == cut[0] else cut[:1]
-        return cuts
-
 
 def split_sizes(
     class_sizes: Mapping[int, int],

@@ -30,6 +30,8 @@ class Spread(NamedTuple):
 
 @dataclass(frozen=True)
 class Scaling:
+    """The statistics that each column is standardised by."""
+
     spreads: Mapping[str, Spread]
 
     @classmethod
@@ -74,6 +76,7 @@ class Scaling:
         return sum(outside, F.lit(0))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per column, to be stored and given to ``from_table`` later."""
         rows = [(name, *spread) for name, spread in self.spreads.items()]
         schema = "feature string, mean double, sd double, min_value double, max_value double"
         return small_table(spark, rows, schema)

@@ -41,6 +41,8 @@ class MissingClassError(ValueError):
 
 
 class Stage(NamedTuple):
+    """The rows in one stage of preparation, and how many of its source stage it left out."""
+
     stage: str
     n_rows: int
     n_no: int
@@ -91,9 +93,11 @@ class Prepared:
         return next(stage for stage in self.stages if stage.stage == name)
 
     def raw(self, part: Part) -> DataFrame:
+        """One part in the units it came in."""
         return self.rows.where(F.col("in_subsample") if part == "subsample" else F.col("split") == part)
 
     def model_inputs(self, part: Part) -> DataFrame:
+        """One part as models take it, with standardised measures."""
         return self.scaling.model_inputs(self.raw(part))
 
     def training_set(self, part: Part) -> TrainingSet:

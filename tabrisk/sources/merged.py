@@ -51,10 +51,12 @@ class MergedTable:
         return self._manifest()["progress"]
 
     def read(self) -> DataFrame:
+        """The current rows, one per key."""
         parts = self._manifest()["parts"]
         return self._folded(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def merge(self, changes: DataFrame, progress: dict) -> None:
+        """Insert new keys and update known ones, all or nothing."""
         sizes: dict[str, int] = self._manifest()["parts"]
         absorbed = _parts_to_absorb(sizes)
         rows = changes.unionByName(self._scan(absorbed)) if absorbed else changes

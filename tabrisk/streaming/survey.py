@@ -51,7 +51,9 @@ def ingest_csv(
             records.unpersist()
 
     session = _session_for_many_files(spark)
-    text = session.readStream.load(csv_folder, "text", maxFilesPerTrigger=files_per_batch, **deliveries.TEXT_OPTIONS)
+    # By default Spark would pass over a file that lands with a modification time more than a week old.
+    options = {**deliveries.TEXT_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    text = session.readStream.load(csv_folder, "text", **options)
     return StreamJob(session, folder, deliveries.with_origin(text).writeStream.foreachBatch(load), table.read)
 
 

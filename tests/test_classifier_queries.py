@@ -10,7 +10,8 @@ import pytest
 
 from tabrisk.plans.training import NINE_CLASSIFIERS
 from tabrisk.queries import classifiers, deliveries, studies
-from tabrisk.queries.inputs_sql import COMPLETE
+from tabrisk.queries.inputs import prepared_responses
+from tabrisk.queries.inputs_sql import COMPLETE, SCORABLE
 from tabrisk.roles import HEALTH_SURVEY
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of, run_sql, with_intercept
 
@@ -111,6 +112,16 @@ def test_all_nine_classifiers_score_the_test_rows_well(spark, tables):
     assert all(aucs[name] >= aucs["logistic_regression"] - allowed.get(name, 0.1) for name in NINE_CLASSIFIERS)
 
 
+@full_size
+def test_the_deployed_model_agrees_with_a_logistic_fit(spark, tables):
+    scored = rows_of(studies.score_screenings(spark, tables)).dropna()
+    answers = run_sql(f"SELECT DISTINCT ON (screening_id) * FROM screenings WHERE {SCORABLE}", tables).to_pandas()
+    train = rows_of(prepared_responses(spark, tables).raw("train"))
+    both = scored.merge(answers, on="screening_id")
+    linear = logistic_probability(both[PREDICTORS], logistic_fit(train[PREDICTORS], train.label))
+    assert len(both) == len(scored) == len(answers) and np.corrcoef(both.prob, linear)[0, 1] >= 0.9
+
+
 @full_size
 def test_the_study_of_the_delivered_files(spark, tables):
     aucs = rows_of(deliveries.compare_classifiers(spark, tables)).set_index("model").auc

@@ -1,5 +1,6 @@
 """Streaming jobs lose and repeat nothing when they stop between writing a batch and recording it."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ def test_a_replayed_batch_of_scores_changes_nothing(spark, tmp_path):
     assert arrive("late", [(4, 1, 1, 0.4), (5, 1, 1, 0.5), (7, 1, 2, 7.0)]) == [(1, 1, 5, 0.5, 2), (1, 2, 7, None, 2)]
 
 
-def test_each_landed_file_is_loaded_once_across_a_crash(spark, tmp_path):
+def test_each_landed_file_is_loaded_once_across_a_crash_however_old_it_is(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     job = survey.ingest_csv(spark, str(landing), str(tmp_path), ROLES)
@@ -46,6 +47,7 @@ def test_each_landed_file_is_loaded_once_across_a_crash(spark, tmp_path):
     job.catch_up()
     forget_commit(tmp_path, 0)
     (landing / "2.csv").write_text("x,y\n2,1\n")
+    os.utime(landing / "2.csv", (1e9, 1e9))
     job.catch_up()
     assert tuples(job.result()) == [(1, 2, True, 1, 2), (1, 3, False, None, None), (2, 2, True, 1, 2)]
     assert tuples(survey.quarantine(spark, str(tmp_path)).read()) == [(1, 3, "bad,3", "not_a_number")]
