@@ -39,7 +39,7 @@ def test_search_finds_exactly_the_nearest_points_and_their_ties(seed, n_points,
     queries[0] *= far
     distances = all_distances(queries, points)
     kth = np.sort(distances, axis=1)[:, min(k, n_points) - 1, None]
-    matches, _ = space.nearest(points, queries, k, np.full(len(queries), np.inf))
+    matches, _ = space.PointSet(points, k).nearest(queries, np.full(len(queries), np.inf))
     found = np.zeros(distances.shape, int)
     np.add.at(found, (matches.query, matches.point), 1)
     np.testing.assert_array_equal(found[1:], (distances <= kth + space.TIE_TOLERANCE)[1:])
@@ -47,6 +47,13 @@ def test_search_finds_exactly_the_nearest_points_and_their_ties(seed, n_points,
     assert found[0].sum() >= min(k, n_points) and distances[0, found[0] > 0].max() == pytest.approx(kth[0, 0])
 
 
+def test_even_the_shortest_reach_gives_every_query_k_matches():
+    random = np.random.default_rng(0)
+    queries = 10 * random.normal(size=(300, 4))
+    matches, _ = space.PointSet(random.normal(size=(9000, 4)), 21).nearest(queries, np.full(300, np.inf), reach=0.01)
+    assert set(np.bincount(matches.query, minlength=300)) == {21}
+
+
 @pytest.mark.parametrize(("k", "votes"), [(2, (3, 2, 2 / 3, "Yes", 2 / 3)), (9, (6, 3, 0.5, "Yes", 0.5))])
 def test_ties_all_vote_and_a_tied_vote_is_yes(spark, k, votes):
     rows = small_table(spark, zip([0.0, 1.0, -1.0, 2.0, -2.0, 5.0], [1, 0, 1, 0, 0, 1]), "x double, label int")
@@ -64,6 +71,7 @@ def test_a_crowd_of_equal_rows_votes_as_one_weighted_point(spark):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_approximate_join_measures_how_much_it_may_skip(spark, monkeypatch, caplog):
     monkeypatch.setattr(neighbours, "TRIAL_QUERIES", 60)
+    monkeypatch.setattr(neighbours, "MIN_QUERIES_FOR_TRIAL", 600)
     monkeypatch.setattr(neighbours, "MAX_REGION_ROWS", 300)
     monkeypatch.setattr(neighbours, "MAX_SHARD_ROWS", 1000)
     monkeypatch.setattr(neighbours, "MAX_LANE_ROWS", 1000)
