@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tabrisk.sources.results import current_version, read_result, write_result
 Transform = Callable[[DataFrame], DataFrame]
 
 # Rows may be late without limit, so no state is ever dropped, and it must be free to outgrow the heap.
+# A session's own choices of these settings win.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +30,22 @@ _STATE_SETTINGS = {
 _start_lock = threading.Lock()
 
 
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the start of one stream, which keeps its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Progress is kept in ``<folder>/checkpoint``, so a job can be stopped and started again at any time."""
@@ -37,22 +55,22 @@ class StreamJob:
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start with the given trigger, such as ``processingTime="1 minute"``. The session's own settings win."""
+    def start(self, state_partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start with the given trigger, such as ``processingTime="1 minute"``.
+
+        ``state_partitions`` defaults to the session's shuffle partitions. The first start fixes it for good.
+        """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
         with _start_lock:
-            unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-            try:
-                for key in unset:
-                    self.spark.conf.set(key, _STATE_SETTINGS[key])
+            settings = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+            if state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            with _configured(self.spark, settings):
                 return writer.start()
-            finally:
-                for key in unset:
-                    self.spark.conf.unset(key)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Work off everything that has arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
 
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:

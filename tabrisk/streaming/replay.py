@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.sources import files
@@ -15,6 +15,10 @@ N_WAVES = 3
 # The job is stopped once it has worked off these waves; for the next it starts again from its checkpoint.
 RUNS = (range(0, N_WAVES - 1), range(N_WAVES - 1, N_WAVES))
 
+_MIN_BYTES_PER_PARTITION = 1 << 19
+_MAX_BYTES_PER_PARTITION = 1 << 28
+_MAX_PARTITIONS = 20_000
+
 
 def arrival_wave(rows: DataFrame) -> Column:
     """Which of ``N_WAVES`` spans of ``received_at``, of about equally many rows, each row arrived in."""
@@ -34,6 +38,7 @@ class _Feed:
         self._schema = rows.drop("received_at").schema
         rows.withColumn("wave", arrival_wave(rows)).drop("received_at").write.parquet(self._staging, partitionBy="wave")
         files.make_folder(self._spark, self._landing)
+        self.n_bytes = files.size_in_bytes(self._spark, self._staging)
 
     def release(self, waves: range) -> DataFrame:
         """Let the waves land, and return a stream that takes them in as many batches."""
@@ -46,10 +51,16 @@ class _Feed:
         return self._spark.readStream.load(self._landing, "parquet", self._schema, **options)
 
 
+def _state_partitions(spark: SparkSession, n_bytes: int) -> int:
+    """Enough for the tables' size, and no more: each partition's state is opened and saved in every batch."""
+    busy = min(spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_PARTITION)
+    return max(2, busy, min(n_bytes // _MAX_BYTES_PER_PARTITION, _MAX_PARTITIONS))
+
+
 def replay(job: Callable[..., StreamJob], folder: str, *tables: DataFrame) -> DataFrame:
     """Feed ``tables`` through ``job``, which takes a stream for each and a ``folder``, and return its table."""
     feeds = [_Feed(rows, f"{folder}/feed-{number}") for number, rows in enumerate(tables)]
     for waves in RUNS:
         run = job(*[feed.release(waves) for feed in feeds], folder=folder)
-        run.catch_up()
+        run.catch_up(_state_partitions(run.spark, sum(feed.n_bytes for feed in feeds)))
     return run.result()
