@@ -26,6 +26,7 @@ def write_summaries(prepared: Prepared, output: str) -> dict[str, DataFrame]:
     raw = prepared.raw("train")
     train = scaling.apply(raw)
     scatter = sample_n(train, prepared.ids, SCATTER_ROWS, prepared.seed)
+    fenced = quantiles.fenced_values(train, roles.measures)
 
     def binned(summarise: Callable[..., DataFrame], measure: str, **options: int) -> DataFrame:
         # Raw codes are binned and only the edges restated: a z-score's rounding could push a code off an edge.
@@ -38,12 +39,12 @@ def write_summaries(prepared: Prepared, output: str) -> dict[str, DataFrame]:
         "rate_by_age_bin": lambda: binned(prevalence.rate_by_bin, "age"),
         "correlation_matrix": lambda: correlation.correlation_matrix(raw, roles),
         "rate_by_rounded_value": lambda: prevalence.rate_by_rounded_value(train, F.col("genhlth")),
-        "boxplot_stats": lambda: quantiles.boxplot_stats(train, roles.measures),
+        "boxplot_stats": lambda: quantiles.boxplot_stats(fenced),
         "binary_prevalence": lambda: prevalence.flag_prevalence(train, RISK_FACTORS),
         "share_within_bin": lambda: binned(prevalence.share_within_bin, "income"),
         "linear_trend_by_class": lambda: trends.linear_trend_by_class(scatter, "bmi", "genhlth"),
         "rate_by_education_bin": lambda: binned(prevalence.rate_by_bin, "education", percent_places=1),
-        "boxplot_outliers": lambda: quantiles.boxplot_outliers(train, roles.measures),
+        "boxplot_outliers": lambda: quantiles.boxplot_outliers(fenced),
         "scatter_rows": lambda: scatter.select("draw_no", *prepared.ids, "label", "bmi", "genhlth"),
     }
     written = concurrently(prepared.spark, lambda name: write_result(summaries[name](), f"{output}/{name}"), summaries)

@@ -16,6 +16,8 @@ from tabrisk.runtime import scratch_folder
 from tabrisk.sources.results import write_result
 from tabrisk.sources.tables import read_table
 
+_MEASURES = HEALTH_SURVEY.measures
+
 
 def explore_survey(spark: SparkSession, tables: str) -> DataFrame:
     """Write ten summaries of the training rows, and return the six leading correlations with the outcome."""
@@ -125,17 +127,17 @@ def collinearity_screen(spark: SparkSession, tables: str) -> DataFrame:
 
 def boxplot_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Exact box-plot statistics of every measure in each class."""
-    return quantiles.boxplot_stats(labelled_responses(spark, tables), HEALTH_SURVEY.measures)
+    return quantiles.boxplot_stats(quantiles.fenced_values(labelled_responses(spark, tables), _MEASURES))
 
 
 def boxplot_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """The values beyond the box-plot fences of every measure in each class."""
-    return quantiles.boxplot_outliers(labelled_responses(spark, tables), HEALTH_SURVEY.measures)
+    return quantiles.boxplot_outliers(quantiles.fenced_values(labelled_responses(spark, tables), _MEASURES))
 
 
 def approx_quartiles(spark: SparkSession, tables: str) -> DataFrame:
     """Quartiles of every measure per class and survey year, within a rank error of 0.1%."""
-    return quantiles.approx_quartiles(labelled_responses(spark, tables), HEALTH_SURVEY.measures, ["survey_year"])
+    return quantiles.approx_quartiles(labelled_responses(spark, tables), _MEASURES, ["survey_year"])
 
 
 def density_by_class(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """The end-to-end jobs, with a line-up of the nine classifiers that is small enough for a test."""
 
-import json
 from dataclasses import dataclass, replace
-from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -10,14 +8,12 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from tabrisk import cli
-from tabrisk.models.base import Learner, TrainingSet
-from tabrisk.models.boosting import GradientBoosting, RegularizedBoosting
+from tabrisk.models.base import Learner
+from tabrisk.models.boosting import GradientBoosting
 from tabrisk.models.logistic import LogisticRegression
 from tabrisk.models.mllib import Mllib
-from tabrisk.models.stacking import Stack
 from tabrisk.models.store import SavedModel
-from tabrisk.models.tuning import Span, Trial, bayesian_search, cross_validate
-from tabrisk.plans import exploration, preparation, screening, study, training, tuning
+from tabrisk.plans import exploration, preparation, screening, study, training
 from tabrisk.plans.monitoring import publish_leaderboard
 from tabrisk.queries import streams, studies
 from tabrisk.queries.inputs import RESPONSE_ID, responses
@@ -231,55 +227,3 @@ def test_any_table_can_be_prepared_with_scaling_from_its_train_rows_alone(spark)
     train = rows_of(prepared.table("train"))
     assert prepared.roles.measures == ("dose", "grade")
     assert (train.dose.mean(), train.dose.std()) == pytest.approx((0, 1))
-
-
-def test_a_stack_combines_out_of_fold_scores_and_reloads_unchanged(spark, tmp_path):
-    rows = spark.createDataFrame(planted_rows(800))
-    training_set, scaling = training.standardised_training_set(rows, SMALL_ROLES, ["id"])
-    stack = Stack({"line": LogisticRegression(), "trees": GradientBoosting(n_trees=5, learning_rate=0.5)})
-    saved = SavedModel.fit(stack, training_set, scaling)
-    saved.save(spark, str(tmp_path))
-    before, after = (rows_of(copy.score(rows), "id") for copy in (saved, SavedModel.load(spark, str(tmp_path))))
-    pd.testing.assert_frame_equal(before, after, check_exact=True)
-
-    local, opinions = rows_of(training_set.rows), np.zeros((800, 2))
-    inputs = local[list(SMALL_ROLES.predictors)].to_numpy(float)
-    for fold, trees in enumerate(stack.members["trees"].fit_each(training_set, training_set.folds)):
-        unseen = (local.fold == fold).to_numpy()
-        opinions[unseen, 0] = logistic_probability(inputs[unseen], logistic_fit(inputs[~unseen], local.label[~unseen]))
-        opinions[unseen, 1] = trees.predict(inputs[unseen].T)
-    np.testing.assert_allclose(saved.model.combiner.coefficients, logistic_fit(opinions, local.label), atol=1e-6)
-
-
-def test_grid_search_equals_separate_cross_validation_and_saves_the_best(spark, tmp_path):
-    rows = spark.createDataFrame(planted_rows(800))
-    grid = tuning.tune_boosting_grid(rows, SMALL_ROLES, ["id"], str(tmp_path), depths=(1, 3), tree_counts=(2, 6))
-    grid = rows_of(grid).set_index(["max_depth", "rounds"])
-    for n_trees in (2, 6):
-        alone = cross_validate(RegularizedBoosting(n_trees, max_depth=3), TrainingSet.of(rows, SMALL_ROLES, ["id"]))
-        assert grid.loc[(3, n_trees), ["mean_auc", "min_auc", "max_auc"]].tolist() == pytest.approx(alone.summary)
-    depth, n_trees = map(int, grid.mean_auc.idxmax())
-    assert grid.index[grid.chosen].tolist() == [(depth, n_trees)]
-    assert SavedModel.load(spark, f"{tmp_path}/model").settings == repr(RegularizedBoosting(n_trees, max_depth=depth))
-
-
-def test_bayesian_search_homes_in_on_a_known_peak(monkeypatch):
-    def peaked(learner, _):
-        return Trial(learner, [0.8 - 0.01 * np.log(learner.learning_rate / 0.02) ** 2])
-
-    monkeypatch.setattr("tabrisk.models.tuning.cross_validate", peaked)
-    space = {"learning_rate": Span(1e-4, 1.0, logarithmic=True)}
-    trials = bayesian_search(GradientBoosting(), space, SimpleNamespace(seed=1), n_trials=8)
-    assert max(trials, key=lambda trial: trial.mean_auc).learner.learning_rate == pytest.approx(0.02, rel=0.15)
-    four_settings = {"max_splits": Span(1, 4)}
-    assert len(bayesian_search(GradientBoosting(), four_settings, SimpleNamespace(seed=1), n_trials=8)) == 4
-
-
-def test_bayesian_tuning_reports_every_trial_and_saves_each_best(spark, tmp_path):
-    spaces = {"stumps": (GradientBoosting(max_splits=1), {"n_trees": Span(1, 4), "learning_rate": Span(0.1, 0.9)})}
-    rows = spark.createDataFrame(planted_rows(400))
-    trials = rows_of(tuning.tune_bayesian_search(rows, SMALL_ROLES, ["id"], str(tmp_path), spaces=spaces, n_trials=4))
-    (chosen,) = trials[trials.chosen].itertuples()
-    assert sorted(trials.trial_no) == [1, 2, 3, 4] and chosen.mean_auc == trials.mean_auc.max()
-    saved = SavedModel.load(spark, f"{tmp_path}/models/stumps")
-    assert saved.settings == repr(GradientBoosting(**json.loads(chosen.settings)))

@@ -74,8 +74,9 @@ def test_crowded_values_are_spread_evenly_over_ranges(spark):
 
 def test_box_plot_and_density_of_ten_values(spark):
     rows = column(spark, [*range(1, 10), 50])
-    assert tuple(quantiles.boxplot_stats(rows, ["x"]).first()) == ("x", "No", 10, 1, 3.25, 5.5, 7.75, 9, 1)
-    assert [tuple(row) for row in quantiles.boxplot_outliers(rows, ["x"]).collect()] == [("x", "No", 50, "high", 1)]
+    fenced = quantiles.fenced_values(rows, ["x"])
+    assert tuple(quantiles.boxplot_stats(fenced).first()) == ("x", "No", 10, 1, 3.25, 5.5, 7.75, 9, 1)
+    assert [tuple(row) for row in quantiles.boxplot_outliers(fenced).collect()] == [("x", "No", 50, "high", 1)]
     at_five = density.density_by_class(rows, "x", points=50).where("point_no = 5").first()
     assert (at_five.x, at_five.bandwidth, at_five.density) == pytest.approx((5, 1.906998, 0.098302), abs=1e-6)
 
