@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -64,6 +65,57 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within the block, and put the session's own back after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Workspace:
+    """A new folder in the shared space for one job's intermediate tables, removed when the ``with`` block ends.
+
+    A staged table is durable, so the shuffle files that led to it are released at once. A job of many steps
+    then needs the disk of its largest step, not of all together.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._purpose = purpose
+
+    def __enter__(self) -> Workspace:
+        self._folder = files.OwnFolder(self._spark, scratch_folder(self._spark, self._purpose))
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as a table that can be read until the block ends."""
+        return self._write(rows, self.new_path())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the job's result, as a table that outlives the block."""
+        return self._write(rows, scratch_folder(self._spark, self._purpose))
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized values, such as coefficients, whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

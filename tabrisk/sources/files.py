@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import RDD, SparkContext
 from pyspark.sql import SparkSession
 
@@ -73,8 +75,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+class OwnFolder:
+    """A folder made here under a new random name, which is what makes it safe to remove."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.path = qualified(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 def remove_checkpoint(rdd: RDD) -> None:
-    """Remove the checkpoint that this run wrote for ``rdd``. It is the only thing the library ever removes."""
+    """Remove the checkpoint that this run wrote for ``rdd``."""
     if folder := rdd.getCheckpointFile():
         system, location = _locate(rdd.context, folder)
         system.delete(location, True)
