@@ -102,6 +102,11 @@ class Workspace:
     def new_path(self) -> str:
         return f"{self._folder.path}/{uuid.uuid4().hex}"
 
+    def mounted_path(self) -> str | None:
+        """The folder as a path that tasks can open themselves, if the shared space is a mounted file system."""
+        scheme, _, path = self._folder.path.partition(":")
+        return path if scheme == "file" else None
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as a table that can be read until the block ends."""
         return self._write(rows, self.new_path())
