@@ -21,7 +21,7 @@ from tabrisk.llm.batches import Words, binary_rows, chunks, flat_bytes, letters,
 from tabrisk.llm.corpus import spread, text_or_empty
 from tabrisk.runtime import Workspace, join_side, ship_library
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 4, 5, 6)
 
 _CHUNK_BYTES = 1 << 18
 _ROWS_PER_STEP = 256
@@ -52,14 +52,17 @@ class FactorizationMachine:
     texts. Spark counts their terms by class and keeps the ``max_terms`` that are most tied to the label, if their
     likelihood-ratio statistic reaches ``min_evidence``. The fit then needs one bit per example and kept term.
     ``sparsity`` and ``shrinkage`` are the L1 penalty on weights and the L2 penalty on factors, against the summed loss.
+    In half of each batch the share ``dropout`` of the terms is hidden, so that one insult comes to suffice even though
+    most examples have several.
     """
 
     max_examples: int = 50_000
     max_terms: int = 4_096
-    min_evidence: float = 15.0
+    min_evidence: float = 11.0
     n_factors: int = 8
     sparsity: float = 0.3
     shrinkage: float = 2.0
+    dropout: float = 0.75
     n_steps: int = 1_500
     learning_rate: float = 0.1
     seed: int = 0
@@ -117,7 +120,10 @@ class FactorizationMachine:
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (bias, weights, factors)]
         for step in range(1, self.n_steps + 1):
             rows = random.integers(len(labels), size=_ROWS_PER_STEP)
-            present = np.unpackbits(bits[rows], axis=1, count=n_terms).astype(np.float32)
+            present = np.unpackbits(bits[rows], axis=1, count=n_terms)
+            cells = np.flatnonzero(present[: _ROWS_PER_STEP // 2].view(bool))
+            present = present.astype(np.float32)
+            present.flat[cells] = random.random(len(cells)) >= self.dropout
             sums = present @ factors
             log_odds = bias + present @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
             errors = ((_sigmoid(log_odds) - labels[rows]) / _ROWS_PER_STEP).astype(np.float32)
