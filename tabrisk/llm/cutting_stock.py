@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_COLUMNS_PER_ROUND = 256
+_KNAPSACKS_PER_ROUND = 6
+_COLUMNS_PER_KNAPSACK = 48
+_PATIENCE = 4
 _EPSILON = 1e-7
 
 
@@ -60,17 +62,22 @@ def relax(
 ) -> Relaxation:
     """Solve the linear program for descending ``lengths`` to within the share ``tolerance``, or half a sequence.
 
-    Every round's basis is a complete plan, so stopping after ``max_rounds`` can cost padding but never a piece.
+    It also ends when several rounds together gain less than that, or after ``max_rounds``. Every round's basis is a
+    complete plan, so ending early can cost padding but never a piece.
     """
+    random = np.random.default_rng(0)
     # Slightly uneven demands keep the simplex method from stalling on ties.
-    demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(demand))
+    demand = demand + random.uniform(1e-5, 1e-4, len(demand))
     basis, bound = _starting_basis(lengths, demand, capacity), float(lengths @ demand) / capacity
+    totals = [np.inf] * _PATIENCE
     for round_no in range(max_rounds + 1):
         inverse = np.linalg.inv(basis)
         uses, prices = (inverse @ demand).clip(min=0), inverse.sum(axis=0)
-        columns = _price(lengths, prices, capacity)
-        bound = max(bound, uses.sum() / (prices @ columns).max(initial=1))
-        if uses.sum() - bound <= max(tolerance * bound, 0.5) or round_no == max_rounds:
+        columns = _price(lengths, prices, capacity, random)
+        totals.append(uses.sum())
+        bound = max(bound, totals[-1] / (prices @ columns).max(initial=1))
+        gap, recent_gain = totals[-1] - bound, totals[-1 - _PATIENCE] - totals[-1]
+        if min(gap, recent_gain) <= max(tolerance * bound, 0.5) or round_no == max_rounds:
             break
         basis = _improve(basis, columns, inverse @ columns, uses)
     return Relaxation(basis, uses, bound)
@@ -96,23 +103,29 @@ def _starting_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> n
     return np.column_stack(patterns)
 
 
-def _price(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """The patterns most worth adding: for each length, the dearest that holds it, if it is worth over one sequence."""
-    worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def _price(lengths: np.ndarray, prices: np.ndarray, capacity: int, random: np.random.Generator) -> np.ndarray:
+    """Patterns worth more than one sequence: a piece of some length, and the dearest filling of the room beside it.
+
+    The fillings come from knapsack dynamic programs. The first may use every length, so it finds the dearest pattern
+    of all. The others use a random tenth, or all patterns would compete for the same few dear lengths.
+    """
+    offers = np.where(random.random((_KNAPSACKS_PER_ROUND, len(lengths))) < 0.1, prices, -np.inf)
+    offers[0] = prices
+    worth, choice = np.zeros((len(offers), capacity + 1)), np.full((len(offers), capacity + 1), -1)
     for room in range(lengths[-1], capacity + 1):
         first = np.searchsorted(-lengths, -room)
-        totals = prices[first:] + worth[room - lengths[first:]]
-        if totals[best := totals.argmax()] > 0:
-            worth[room], choice[room] = totals[best], first + best
+        totals = offers[:, first:] + worth.take(room - lengths[first:], axis=1)
+        worth[:, room] = totals.max(axis=1, initial=0)
+        choice[:, room] = np.where(worth[:, room] > 0, first + totals.argmax(axis=1), -1)
 
-    value = prices + worth[capacity - lengths]
-    rows = np.argsort(-value, kind="stable")[: np.count_nonzero(value > 1 + _EPSILON)]
-    rows = rows[:: len(rows) // _COLUMNS_PER_ROUND + 1]
+    value = prices + worth[:, capacity - lengths]
+    place = np.argsort(-value, kind="stable").argsort()
+    knapsack, rows = np.nonzero((place < _COLUMNS_PER_KNAPSACK) & (value > 1 + _EPSILON))
     columns, room = np.zeros((len(lengths), len(rows)), np.int64), np.full(len(rows), capacity)
     while len(growing := np.flatnonzero(rows >= 0)):
         columns[rows[growing], growing] += 1
         room[growing] -= lengths[rows[growing]]
-        rows = choice[room]
+        rows = choice[knapsack, room]
     return columns
 
 
