@@ -6,6 +6,7 @@ import functools
 import itertools
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -32,53 +33,69 @@ def load_encoder(definition: str) -> Encoder:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A plain byte-level BPE never merges across a blank that starts a word. For those, each distinct word of a batch is
-    encoded once, which is several times faster. Any other tokenizer gets the texts one by one.
+    A plain byte-level BPE never merges across a blank that starts a word, or from a letter into a full stop or comma.
+    For those, texts are cut there and each distinct part of a batch is encoded once, which is several times faster.
+    Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        splitter, special = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._splits_at_words = (
-            (settings["normalizer"], splitter.get("type"), splitter.get("add_prefix_space")) == (None, "ByteLevel", False)
-            and splitter.get("use_regex", True)
-            and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in special)
-        )
-        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
+        self._can_cut = _is_plain_byte_level(settings)
+        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int32)
         for token, token_id in self._tokenizer.get_vocab().items():
             self._token_bytes[token_id] = len(token)
-        # After a blank, these bytes start a word: not white space, the lead byte of any, or a special token.
-        self._starts_word = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-        for each in special:
-            self._token_bytes[each["id"]] = len(each["content"].encode())
-            self._starts_word[each["content"].encode()[0]] = False
+        # By pair of bytes. A word does not start with white space, the lead byte of any, or a special token.
+        self._is_cut = np.zeros((256, 256), bool)
+        self._is_cut[ord(" "), 0x21:] = True
+        self._is_cut[ord(" "), [0xC2, 0xE1, 0xE2, 0xE3]] = False
+        self._is_cut[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+        for special in settings["added_tokens"]:
+            self._token_bytes[special["id"]] = len(special["content"].encode())
+            self._is_cut[ord(" "), special["content"].encode()[0]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
-        if not self._splits_at_words:
+        if not self._can_cut:
             each = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         data, offsets = flat_bytes(texts)
+        pairs = np.ndarray((max(len(data) - 1, 0),), ">u2", data, strides=(1,))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & self._starts_word[data[1:]]
-        is_cut[offsets] = True
+        is_cut[: len(pairs)] = self._is_cut.ravel()[pairs]
+        marks = np.flatnonzero(is_cut & np.append(data != ord(" "), False))
+        is_cut[marks] = False
+        is_cut[marks + 1] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        parts = binary_array(data, cuts).dictionary_encode()
+        ids = self._encode_parts(parts.dictionary).take(parts.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Each word's ids. Words are joined wherever the tokenizer will part them again, to spare calls."""
-        data, offsets = flat_bytes(words)
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """Each part's ids. Words are joined to the part before them, as the tokenizer cuts there itself."""
+        data, offsets = flat_bytes(parts)
         starts = offsets[:-1]
-        joins = (np.diff(offsets) > 1) & (data[starts] == 0x20) & self._starts_word[data[np.minimum(starts + 1, len(data) - 1)]]
-        joins[::_WORDS_PER_CALL] = False
+        joins = (data[starts] == ord(" ")) & self._is_cut[ord(" "), data.take(starts + 1, mode="clip")]
+        joins[np.diff(offsets) == 1] = joins[::_WORDS_PER_CALL] = False
         calls = itertools.pairwise([*starts[~joins].tolist(), len(data)])
-        ids = np.concatenate([np.zeros(0, np.uint32), *(self._ids(str(data[start:end], "utf-8")) for start, end in calls)])
+        each = [self._ids(str(data[start:end], "utf-8")) for start, end in calls]
+        ids = np.concatenate([np.zeros(0, np.uint32), *each])
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, specials = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    return (
+        settings["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(each["lstrip"] or each["rstrip"] or set(each["content"]) & set(" .,") for each in specials)
+    )
