@@ -25,6 +25,8 @@ SUBSAMPLE_SHARE = 0.1
 _BITS_PER_PASS = 10
 MAX_LISTED = 4096
 
+MAX_NUMBERED_SAMPLE = 1_000_000
+
 
 def ticket(ids: Sequence[str], seed: int, purpose: str) -> Column:
     """A uniformly random 64-bit number per id. Different purposes give independent numbers."""
@@ -182,7 +184,12 @@ def stratified_split(
 
 
 def sample_n(rows: DataFrame, ids: Sequence[str], n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``n`` of the ``n_eligible`` rows, or all if fewer, numbered from 1 by ``draw_no``."""
+    """Exactly ``n`` of the ``n_eligible`` rows, or all if fewer, numbered from 1 by ``draw_no``.
+
+    One task numbers the sample, so ``n`` is limited to ``MAX_NUMBERED_SAMPLE``.
+    """
+    if n > MAX_NUMBERED_SAMPLE:
+        raise ValueError(f"A numbered sample holds at most {MAX_NUMBERED_SAMPLE} rows; use a Lottery to draw more.")
     lottery = Lottery(rows, ids, seed, "sample", stratified=False)
     (drawn,) = lottery.draws([dict.fromkeys(lottery.class_sizes, n)])
     draw_no = F.row_number().over(Window.orderBy(ticket(ids, seed, "sample"), *ids))

@@ -15,7 +15,7 @@ from tabrisk.plans.exploration import CHART_BINS, SCATTER_ROWS
 from tabrisk.plans.screening import distinct_screenings
 from tabrisk.queries.inputs import RESPONSE_ID, complete_responses, labelled_responses, responses
 from tabrisk.roles import HEALTH_SURVEY
-from tabrisk.runtime import scratch_folder
+from tabrisk.runtime import output_folder
 from tabrisk.sources.results import write_result
 from tabrisk.sources.tables import read_table
 
@@ -24,7 +24,7 @@ _MEASURES = HEALTH_SURVEY.measures
 
 def prepare_survey(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct complete responses, balanced, split and standardised for training and testing."""
-    output = scratch_folder(spark, "prepared")
+    output = output_folder(spark, "prepared")
     return preparation.prepare_survey(responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID, output).table()
 
 
@@ -74,7 +74,7 @@ def zscore(spark: SparkSession, tables: str) -> DataFrame:
 def scale_screenings(spark: SparkSession, tables: str) -> DataFrame:
     """Questionnaires on the survey's saved scale, with a count of values outside the range it saw."""
     fitted = Scaling.fit(responses(spark, tables), _MEASURES)
-    scaling = Scaling.from_table(write_result(fitted.to_table(spark), scratch_folder(spark, "scaling")))
+    scaling = Scaling.from_table(write_result(fitted.to_table(spark), output_folder(spark, "scaling")))
     screenings = distinct_screenings(read_table(spark, tables, "screenings"), _MEASURES)
     return scaling.apply(screenings.withColumn("n_outside", scaling.count_outside()))
 
@@ -118,7 +118,7 @@ def stratified_subsample(spark: SparkSession, tables: str) -> DataFrame:
 def holdout_complement(spark: SparkSession, tables: str) -> DataFrame:
     """The labelled responses that a stored table of train ids leaves for testing."""
     train = stratified_split(spark, tables).where(F.col("split") == "train").select(*RESPONSE_ID)
-    stored = write_result(train, scratch_folder(spark, "train-ids"))
+    stored = write_result(train, output_folder(spark, "train-ids"))
     return sampling.complement(labelled_responses(spark, tables), stored, RESPONSE_ID).select(*RESPONSE_ID, "label")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -21,13 +23,19 @@ from pyspark.sql.types import StructType
 
 from tabrisk.sources import files
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_BROADCAST_ROWS = 200_000
 
+# The setting that names the folder for the tables and models that ready-made queries write beside their result.
+OUTPUT_SETTING = "spark.tabrisk.output"
+
 _setup_lock = threading.RLock()
 _applications_with_library: set[str] = set()
+_replaced_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="tabrisk-")
+            temporary = tempfile.TemporaryDirectory(prefix="tabrisk-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            folder = temporary.name
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,33 +62,62 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabrisk-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a ready-made query writes beside its result: under ``OUTPUT_SETTING``, or else in the shared folder."""
+    chosen = spark.conf.get(OUTPUT_SETTING, None)
+    folder = f"{chosen}/{purpose}" if chosen else scratch_folder(spark, purpose)
+    log.info("Writing %s to %s", purpose, folder)
+    return folder
+
+
+def _lasting_path(spark: SparkSession, purpose: str) -> str:
+    """A new path for a table that lazy results may still read, and that is removed when the application ends."""
+    folder = files.OwnFolder(spark, scratch_folder(spark, purpose))
+    folder.remove_at_exit()
+    return f"{folder.path}/table"
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for many rows that later steps count or read a few columns of."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    folder = _lasting_path(rows.sparkSession, "staged")
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within the block, and put the session's own back after it."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings within the block. The session's own come back when no thread is in such a block any more."""
+    with _setup_lock:
         for name, value in settings.items():
+            _replaced_settings.setdefault((spark, name), []).append(spark.conf.get(name, None))
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _setup_lock:
+            for name in settings:
+                *earlier, before = _replaced_settings.pop((spark, name))
+                if earlier:
+                    _replaced_settings[spark, name] = earlier
+                if before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+
+
+def twin_session(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
+    """A session with this one's present SQL settings, and ``defaults`` for those it lacks. Later changes stay apart."""
+    twin = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if spark.conf.isModifiable(name):
+            twin.conf.set(name, value)
+    return twin
 
 
 class Workspace:
@@ -112,8 +151,8 @@ class Workspace:
         return self._write(rows, self.new_path())
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the job's result, as a table that outlives the block."""
-        return self._write(rows, scratch_folder(self._spark, self._purpose))
+        """Compute the job's result, as a table that lasts until the application ends."""
+        return self._write(rows, _lasting_path(self._spark, self._purpose))
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

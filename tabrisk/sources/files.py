@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import RDD, SparkContext
@@ -30,6 +31,28 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"The {what} does not exist: {path}")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Stop rather than let Spark read no rows from a file that it takes for its own bookkeeping."""
+    if is_file(spark, path) and path.rpartition("/")[2].startswith((".", "_")):
+        raise FileNotFoundError(f"Spark cannot read a file whose name starts with a dot or an underscore: {path}")
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders and non-empty files, at any depth, that Spark's readers pass over for a leading dot or underscore."""
+    system, level = _locate(spark, folder)[0], re.sub(r"[][*?{}\\]", r"\\\g<0>", qualified(spark, folder))
+    found = []
+    while system.globStatus(_locate(spark, f"{level}/*")[1]):
+        hidden = system.globStatus(_locate(spark, f"{level}/[._]*")[1])
+        found += [status.getPath().toString() for status in hidden if status.isDirectory() or status.getLen()]
+        level += "/[^._]*"
+    return found
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -86,6 +109,10 @@ class OwnFolder:
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        """Leave the folder until the application ends."""
+        self._system.deleteOnExit(self._location)
+
 
 def remove_checkpoint(rdd: RDD) -> None:
     """Remove the checkpoint that this run wrote for ``rdd``."""
