@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import cached_property, reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tabrisk.models.blocks import Blocks
 from tabrisk.operators.sampling import ticket
 from tabrisk.roles import DEFAULT_SEED, Roles
-from tabrisk.runtime import ship_library
+from tabrisk.runtime import ship_library, staged
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,8 @@ class TrainingSet:
         self.roles = roles
         self.seed = seed
         self.folds = range(n_folds)
-        self._blocks: Blocks | None = None
-        self._lock = threading.Lock()
+        self._shared: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
 
     @classmethod
     def of(
@@ -66,15 +67,22 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return len(self.class_sizes) == 2
 
+    def shared(self, key: Hashable, make: Callable[[], Any]) -> Any:
+        """What ``make`` derives from the rows, made once however many learners ask for it at the same time."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._shared:
+                self._shared[key] = make()
+        return self._shared[key]
+
     @property
     def blocks(self) -> Blocks:
-        """The rows in the form that long fits pass over; made once and shared between learners."""
-        with self._lock:
-            if self._blocks is None:
-                if not self.has_both_classes:
-                    log.warning("Training without both classes; rows per label: %s", self.class_sizes)
-                self._blocks = Blocks.dealt(self.rows, self.size)
-        return self._blocks
+        """The rows in the form that long fits pass over."""
+        return self.shared("blocks", self._deal_blocks)
+
+    def _deal_blocks(self) -> Blocks:
+        if not self.has_both_classes:
+            log.warning("Training without both classes; rows per label: %s", self.class_sizes)
+        return Blocks.dealt(self.rows, self.size)
 
 
 class Model(ABC):
@@ -133,9 +141,13 @@ def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 
 def score_out_of_fold(training: TrainingSet, fold_models: Mapping[str, Sequence[Model]]) -> DataFrame:
-    """The training rows with one column per name, each row scored by the model that did not see its fold."""
+    """The training rows with one column per name, each row scored by the model that did not see its fold.
+
+    The source is scanned once, into a table in which each fold's models read only that fold's files.
+    """
+    by_fold = training.shared("by fold", lambda: staged(training.rows, partition_by="fold"))
     parts = [
-        score_all(training.rows.where(F.col("fold") == fold), {name: of[fold] for name, of in fold_models.items()})
+        score_all(by_fold.where(F.col("fold") == fold), {name: of[fold] for name, of in fold_models.items()})
         for fold in training.folds
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -11,17 +11,17 @@ pure function of their input, so Spark rebuilds those of a lost executor.
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache, cached_property, partial, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, Row
 
 from tabrisk.runtime import shared_folder, ship_library
@@ -42,18 +42,22 @@ MAX_ROWS_PER_TASK = 2_000_000
 # No task, and not the application either, adds up more partial results than this.
 FAN_IN = 32
 
-# Rebuilding a lost block takes one Python worker per update since the last checkpoint, all at the same time.
+# Rebuilding a lost state takes one Python worker per update since the last checkpoint, all at the same time.
 UPDATES_PER_CHECKPOINT = 6
 
 
 @dataclass
 class Block:
-    """Some thousand training rows. ``inputs`` has one array per predictor unless a learner re-encodes it."""
+    """Some thousand training rows. ``inputs`` has one array per predictor unless a learner re-encodes it.
+
+    ``state`` is what a fit remembers about the rows from pass to pass, if anything.
+    """
 
     inputs: Any
     label: np.ndarray
     fold: np.ndarray
     ticket: np.ndarray
+    state: Any = None
 
     @classmethod
     def of(cls, label: np.ndarray, fold: np.ndarray, ticket: np.ndarray, *inputs: np.ndarray) -> Block:
@@ -115,17 +119,16 @@ def _add_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.add(left, right, dtype=np.int64, casting="unsafe")
 
 
-@cache
-def _settle_worker() -> None:
-    """Once per Python worker, remove two fixed costs that would otherwise be half the time of a pass."""
-    # Workers run a full garbage collection after each task; the modules loaded by now need not be part of it.
-    gc.freeze()
-    # Freeing one large array makes glibc keep freed memory, rather than page every temporary array in anew.
-    np.empty(30 << 20, np.uint8)
+def _cached(rdd: RDD) -> RDD:
+    """Pickled item by item, because ``zip`` would otherwise pass both of its sides through Python to even them out."""
+    return rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _with_state(pair: tuple[Block, Any]) -> Block:
+    return replace(pair[0], state=pair[1])
 
 
 def _measure_partition(measure: Callable[[Block], Any], blocks: Iterator[Block]) -> Iterator[Any]:
-    _settle_worker()
     first = next(blocks, None)
     if first is not None:
         yield reduce(_add, map(measure, blocks), measure(first))
@@ -145,7 +148,8 @@ class Blocks:
     """Cached blocks. Spark frees them once this object is gone, or at the end of a ``with`` block."""
 
     def __init__(self, rdd: RDD):
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._rdd = _cached(rdd)
+        self._states: RDD | None = None
         self.n_tasks = rdd.getNumPartitions()
         self._superseded: list[RDD] = []
         self._checkpoints: list[RDD] = []
@@ -174,7 +178,7 @@ class Blocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._superseded.append(self._rdd)
+        self._superseded += filter(None, [self._rdd, self._states])
         self._release(checkpoints_kept=0)
 
     def _release(self, checkpoints_kept: int = 1) -> None:
@@ -188,19 +192,26 @@ class Blocks:
         """A separately cached copy in a learner's own encoding."""
         return Blocks(self._rdd.map(encode))
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Change every block, as part of the next pass. The growing lineage is cut now and then."""
-        self._superseded.append(self._rdd)
-        self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def update(self, new_state: Callable[[Block], Any]) -> None:
+        """Give every block a new state, as part of the next pass.
+
+        The blocks stay cached as they are. Only the states, which lie in partitions of their own beside them, are
+        cached anew, and checkpointed now and then to cut their growing lineage.
+        """
+        self._superseded += filter(None, [self._states])
+        self._states = _cached(self._with_states().map(new_state))
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            self._rdd.checkpoint()
-            self._checkpoints.append(self._rdd)
+            self._states.checkpoint()
+            self._checkpoints.append(self._states)
+
+    def _with_states(self) -> RDD:
+        return self._rdd if self._states is None else self._rdd.zip(self._states).map(_with_state)
 
     def total(self, measure: Callable[[Block], Any]) -> Any:
         """One pass: the sum over all blocks of ``measure``, which gives numbers, arrays or lists of them."""
         depth = max(1, math.ceil(math.log(self.n_tasks, FAN_IN)))
-        total = self._rdd.mapPartitions(partial(_measure_partition, measure)).treeReduce(_add, depth)
+        total = self._with_states().mapPartitions(partial(_measure_partition, measure)).treeReduce(_add, depth)
         self._release()
         return total
 
@@ -231,7 +242,6 @@ class Blocks:
         """
 
         def keyed(task: int, blocks: Iterator[Block]) -> Iterator[tuple]:
-            _settle_worker()
             if held := list(blocks):
                 for key, counts in count(held):
                     yield (key, task), counts.astype(np.min_scalar_type(int(counts.max())))

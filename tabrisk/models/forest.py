@@ -9,15 +9,15 @@ tree's splits are chosen where its counts land.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from tabrisk.models.base import ArrayModel, Learner, TrainingSet
-from tabrisk.models.blocks import Block
+from tabrisk.models.base import ArrayModel, SharedPassLearner, TrainingSet
+from tabrisk.models.blocks import Block, Blocks
 from tabrisk.models.thresholds import MAX_BINS, bin_counts, candidate_thresholds, pick, to_bins
 
 # The split of a leaf: no bin exceeds it, so its rows go left, level after level, and keep their vote.
@@ -66,6 +66,12 @@ class ForestModel(ArrayModel):
         starts = np.arange(0, bins.size, bins.shape[1])
         return pick(self.votes[tree], _descend(self.features[tree], self.splits[tree], bins, starts))
 
+    def leaves(self, inputs: Sequence[np.ndarray]) -> np.ndarray:
+        """For each tree and row, where the row leaves the tree's last level, counted from the left."""
+        bins = _binned_by_row(self.thresholds, inputs)
+        starts = np.arange(0, bins.size, bins.shape[1])
+        return np.array([_descend(*tree, bins, starts) for tree in zip(self.features, self.splits)])
+
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         bins = _binned_by_row(self.thresholds, inputs)
         yes_votes = np.zeros(inputs.shape[1], int)
@@ -128,6 +134,7 @@ class _Level:
     n_bins: np.ndarray
     n_tried: int
     seed: int
+    held_out: int | None
 
     def _layout(self, tree: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The open nodes, the predictors each tries, and the edges of their stretches in one histogram."""
@@ -146,7 +153,7 @@ class _Level:
             for block in blocks:
                 bins = block.inputs
                 copies = bootstrap_copies(self.seed, tree, block)
-                rows = np.flatnonzero(copies > 0)
+                rows = np.flatnonzero((copies > 0) & block.outside(self.held_out))
                 starts = rows * bins.shape[1]
                 node = _descend(self.features[tree], self.splits[tree], bins, starts)
                 slot = pick(slot_of, node)
@@ -193,7 +200,7 @@ def _encode(thresholds: np.ndarray, block: Block) -> Block:
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
+class RandomForest(SharedPassLearner):
     """Gini trees on bootstrap samples, trying ``n_tried`` random predictors per split.
 
     The model takes three bytes per tree and possible leaf, whatever the number of rows: 3.7 MB by default.
@@ -208,28 +215,31 @@ class RandomForest(Learner):
         if self.n_trees << self.max_depth > 1 << 26:
             raise ValueError("The forest would be too large to send to every task; use fewer or lower trees.")
 
-    def fit(self, training: TrainingSet) -> ForestModel:
-        predictors = training.roles.predictors
+    def fit_each(self, training: TrainingSet, held_out: Sequence[int | None]) -> list[ForestModel]:
         thresholds = candidate_thresholds(training, self.max_bins)
+        with training.blocks.encoded(partial(_encode, thresholds)) as blocks:
+            return [self._grow(training, thresholds, blocks, fold) for fold in held_out]
+
+    def _grow(self, training: TrainingSet, thresholds: np.ndarray, blocks: Blocks, held_out: int | None) -> ForestModel:
+        predictors = training.roles.predictors
         features = np.zeros((self.n_trees, 1 << self.max_depth), np.min_scalar_type(len(predictors)))
         splits = np.full(features.shape, _NO_SPLIT, np.uint8)
         is_open = np.ones((self.n_trees, 1), bool)
         votes = np.zeros((self.n_trees, 1), bool)
         impurity_decrease = np.zeros(len(predictors))
-        with training.blocks.encoded(partial(_encode, thresholds)) as blocks:
-            for depth in range(self.max_depth):
-                width = 1 << depth
-                grown = features[:, :width], splits[:, :width]
-                level = _Level(*grown, is_open, bin_counts(thresholds), self.n_tried, training.seed)
-                growths = blocks.count_by_key(level.count, level.choose) if is_open.any() else {}
-                is_open, votes = np.zeros((self.n_trees, 2 * width), bool), votes.repeat(2, axis=1)
-                for tree, growth in sorted(growths.items()):
-                    if depth == 0:
-                        votes[tree] = growth.vote_of_first_node
-                    features[tree, width + growth.nodes] = growth.features
-                    splits[tree, width + growth.nodes] = growth.splits
-                    children = 2 * growth.nodes[:, None] + (0, 1)
-                    votes[tree, children] = growth.child_votes
-                    is_open[tree, children] = growth.child_is_mixed
-                    impurity_decrease += growth.impurity_decrease
+        for depth in range(self.max_depth):
+            width = 1 << depth
+            grown = features[:, :width], splits[:, :width]
+            level = _Level(*grown, is_open, bin_counts(thresholds), self.n_tried, training.seed, held_out)
+            growths = blocks.count_by_key(level.count, level.choose) if is_open.any() else {}
+            is_open, votes = np.zeros((self.n_trees, 2 * width), bool), votes.repeat(2, axis=1)
+            for tree, growth in sorted(growths.items()):
+                if depth == 0:
+                    votes[tree] = growth.vote_of_first_node
+                features[tree, width + growth.nodes] = growth.features
+                splits[tree, width + growth.nodes] = growth.splits
+                children = 2 * growth.nodes[:, None] + (0, 1)
+                votes[tree, children] = growth.child_votes
+                is_open[tree, children] = growth.child_is_mixed
+                impurity_decrease += growth.impurity_decrease
         return ForestModel(predictors, thresholds, features, splits, votes, impurity_decrease, training.seed)

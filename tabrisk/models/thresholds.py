@@ -8,33 +8,39 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabrisk.models.base import TrainingSet
-from tabrisk.operators.sampling import wins_by_chance
+from tabrisk.operators.cleaning import unpivot_by_position
+from tabrisk.operators.running import running_totals
 
 MAX_BINS = 64
 
-# Quantiles are read off this many random rows. Every row still takes part in choosing between them.
-_SAMPLE_ROWS = 50_000
-
 
 def candidate_thresholds(training: TrainingSet, max_bins: int = MAX_BINS) -> np.ndarray:
     """One ascending row of thresholds per predictor, padded with infinity.
 
-    A measure is cut between all its distinct values if they fit into ``max_bins``, and else at quantiles.
+    A measure is cut between all its distinct values if they fit into ``max_bins``, and else at exact quantiles. Both
+    come from the value counts of all rows, so they depend neither on the table's size nor on its partitioning.
     """
     if not 2 <= max_bins <= 255:
         raise ValueError(f"max_bins must lie between 2 and 255, not {max_bins}")
+    return training.shared(("thresholds", max_bins), lambda: _thresholds(training, max_bins))
+
+
+def _thresholds(training: TrainingSet, max_bins: int) -> np.ndarray:
     roles = training.roles
     thresholds = np.full((len(roles.predictors), max_bins - 1), np.inf)
     thresholds[: len(roles.flags), 0] = 0.5
-    drawn = training.rows.where(wins_by_chance(F.col("ticket"), _SAMPLE_ROWS, training.size))
-    sample = drawn.select("label", *roles.measures).toArrow()
-    for row, name in zip(thresholds[len(roles.flags) :], roles.measures):
-        values, counts = np.unique(sample[name].to_numpy().astype(float), return_counts=True)
-        midpoints = (values[:-1] + values[1:]) / 2
-        if len(values) > max_bins:
-            at = np.searchsorted(np.cumsum(counts), counts.sum() * np.arange(1, max_bins) / max_bins)
-            midpoints = midpoints[np.unique(np.minimum(at, len(midpoints) - 1))]
-        row[: len(midpoints)] = midpoints
+    long = unpivot_by_position(training.rows, [], [F.col(name) for name in roles.measures])
+    counts = long.groupBy("position", "value").agg(F.count("*").alias("n"), F.lit(1).alias("values"))
+    # From the top down, so that each value has the next larger one as its ``previous``.
+    ranked = running_totals(counts, ["position"], "value", ["n", "values"], descending=True)
+    bins_up_to, bins_below = (F.expr(f"(n_total - n_running + {own}) * {max_bins} div n_total") for own in ("n", 0))
+    is_below_frequent_top = (F.col("values_running") == 2) & (bins_up_to < max_bins - 1)
+    is_cut = (F.col("values_total") <= max_bins) | (bins_up_to > bins_below) | is_below_frequent_top
+    midpoint = (F.col("value") + F.col("previous")) / 2
+    cut = F.when(midpoint < F.col("previous"), midpoint).otherwise(F.col("value"))
+    cuts = ranked.where(is_cut & F.col("previous").isNotNull()).groupBy("position").agg(F.collect_list(cut))
+    for position, values in cuts.collect():
+        thresholds[len(roles.flags) + position, : len(values)] = sorted(values)
     return thresholds
 
 
