@@ -32,6 +32,9 @@ _FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
     },
 }
+# Null is written as an empty field and the empty text as "". The reader keeps them apart only if its own marker for
+# null, which it puts into empty fields, is a text that does not occur.
+_READ_OPTIONS = {"nullValue": "\x00null\x00"}
 
 
 @dataclass
@@ -69,7 +72,7 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
 def _read(spark: SparkSession, version: Version) -> DataFrame:
     file_format = version.manifest["format"]
     schema = StructType.fromJson(version.manifest["schema"])
-    return spark.read.load(version.folder, file_format, schema, **_FORMAT_OPTIONS[file_format])
+    return spark.read.load(version.folder, file_format, schema, **_FORMAT_OPTIONS[file_format], **_READ_OPTIONS)
 
 
 def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -80,6 +83,16 @@ def write_result(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
     return _read(rows.sparkSession, version)
 
 
+def adopt_result(spark: SparkSession, parquet_folder: str, schema: StructType, path: str) -> DataFrame:
+    """Like ``write_result`` for Parquet files that are already written, by moving them. An absent folder is empty."""
+    with new_version(spark, path) as version:
+        files.make_folder(spark, parquet_folder)
+        files.make_folder(spark, path)
+        files.move(spark, parquet_folder, version.folder)
+        version.manifest.update(format="parquet", schema=schema.jsonValue())
+    return _read(spark, version)
+
+
 def write_results(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession

@@ -42,11 +42,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = True) -> DataFrame:
     """Read clean CSV files that share one header. Without a ``schema``, an extra pass infers the types.
 
-    Files from several senders, or with bad lines, are better read with ``sources.deliveries``.
+    With ``infer_types`` off, all columns are text instead. Files from several senders, or with bad lines, are better
+    read with ``sources.deliveries``.
     """
     files.require(spark, path, "CSV input")
+    files.require_visible(spark, path)
     options = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": "NA", "mode": "FAILFAST"}
-    return spark.read.csv(path, schema, inferSchema=schema is None, **options)
+    return spark.read.csv(path, schema, inferSchema=infer_types and schema is None, **options)

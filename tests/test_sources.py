@@ -1,5 +1,7 @@
 """Reading deliveries and writing results. All file contents are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tabrisk.plans.ingestion import SurveyArchive, ingest_csv_folder
 from tabrisk.roles import Roles
 from tabrisk.runtime import small_table
 from tabrisk.sources import deliveries, merged
+from tabrisk.sources.bucketed import bucketed_once
 from tabrisk.sources.results import current_version, read_result, write_result
 from tabrisk.sources.tables import read_csv, read_table
 from tests.checks import rows_of, tuples
@@ -60,6 +63,56 @@ def test_bad_records_are_quarantined_with_their_reason_and_reruns_add_nothing(sp
     ]
 
 
+def test_null_and_the_empty_text_stay_apart_in_csv(spark, tmp_path):
+    rows = [(1, "", None), (2, None, 0.5), (3, '"', 1.0), (4, " a,\nb ", None), (None, "null", None)]
+    assert tuples(write_result(small_table(spark, rows, "id int, text string, x double"), str(tmp_path), "csv")) == rows
+
+
+def test_no_file_is_passed_over_in_silence(spark, tmp_path, caplog):
+    folder = tmp_path / "in"
+    (folder / "deep" / ".held").mkdir(parents=True)
+    (folder / "3.csv.gz").write_bytes(gzip.compress(b"x\r\n3\r\n"))
+    (folder / "_SUCCESS").touch()
+    for name in ("1.CSV", "4.txt", "_north.csv", "deep/_south.csv", "deep/.held/5.csv"):
+        (folder / name).write_text("x\n1\n")
+
+    def load(path):
+        return sorted(rows_of(ingest_csv_folder(spark, str(path), f"{tmp_path}/out", ROLES)).x)
+
+    assert load(folder) == [1, 3] and "4 files or folders" in caplog.text
+    skipped = read_result(spark, f"{tmp_path}/out/skipped_files").collect()
+    hidden = dict.fromkeys(["_north.csv", "deep/_south.csv", "deep/.held"], "hidden_name")
+    assert {path.partition("/in/")[2]: reason for path, reason in skipped} == {"4.txt": "not_csv", **hidden}
+    assert load(folder / "4.txt") == [1] and read_result(spark, f"{tmp_path}/out/skipped_files").isEmpty()
+    with pytest.raises(FileNotFoundError, match="starts with a dot or an underscore"):
+        load(folder / "_north.csv")
+
+
+def test_only_a_cr_before_an_lf_ends_a_line(spark, tmp_path):
+    texts = ["x\r\n1\r\n5\r", "\N{BOM}x\n1\n5\r", "\N{BOM}x\n1\n5\r\n", "x\n1\n5"]
+    table = small_table(spark, enumerate(texts), "file_id bigint, csv_text string")
+    deliveries.export_files(table, str(tmp_path))
+    for lines in (deliveries.lines_of_texts(table, ROLES), deliveries.lines_of_folder(spark, str(tmp_path), ROLES)):
+        records = deliveries.parse_records(lines, ROLES)
+        assert tuples(deliveries.bad_records(records)) == [(0, 3, "5\r", "not_a_number"), (1, 3, "5\r", "not_a_number")]
+        assert deliveries.good_records(records).where("x > 0").count() == 6
+
+
+def test_a_bucketed_table_is_written_once_and_never_shuffled(spark, tmp_path):
+    for size in (1000, 0):
+        stored = bucketed_once(spark.range(size), "id", str(tmp_path))
+    joined = spark.range(990, 2000).hint("merge").join(stored, "id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 10 and not spark.catalog.listTables()
+
+
+def test_a_workspace_removes_what_it_staged_but_not_what_it_kept(spark):
+    with runtime.Workspace(spark, "test") as workspace:
+        staged = workspace.stage(spark.range(3))
+        kept = workspace.keep(staged)
+    assert kept.count() == 3 and not any(runtime.files.exists(spark, path) for path in staged.inputFiles())
+
+
 def test_a_file_has_the_same_id_wherever_it_lies(spark, tmp_path):
     for folder in ("here", "over/there"):
         (tmp_path / folder).mkdir(parents=True)
