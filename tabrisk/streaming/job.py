@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tabrisk.runtime import checkpointed, ship_library
+from tabrisk.runtime import Workspace, session_settings, ship_library
 from tabrisk.sources.merged import MergedTable
 from tabrisk.sources.results import current_version, read_result, write_result
 
@@ -30,22 +29,6 @@ _STATE_SETTINGS = {
 _start_lock = threading.Lock()
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the start of one stream, which keeps its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Progress is kept in ``<folder>/checkpoint``, so a job can be stopped and started again at any time."""
@@ -65,7 +48,7 @@ class StreamJob:
             settings = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
             if state_partitions:
                 settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-            with _configured(self.spark, settings):
+            with session_settings(self.spark, settings):
                 return writer.start()
 
     def catch_up(self, state_partitions: int | None = None) -> None:
@@ -86,7 +69,8 @@ def upserting(stream: DataFrame, folder: str, to_changes: Transform, combine: Tr
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The stream saves its state only if the batch is read in full, which a replay or a join may not do.
-        table.merge_batch(to_changes(checkpointed(batch)), batch_id)
+        with Workspace(stream.sparkSession, "batch") as workspace:
+            table.merge_batch(to_changes(workspace.stage(batch)), batch_id)
 
     return StreamJob(stream.sparkSession, folder, stream.writeStream.foreachBatch(merge), table.read)
 

@@ -10,6 +10,7 @@ from tabrisk.operators import metrics
 from tabrisk.operators.cleaning import labelled
 from tabrisk.operators.scores import SCORE_KEY
 from tabrisk.roles import HEALTH_SURVEY, Roles
+from tabrisk.sources.bucketed import bucketed_once
 from tabrisk.streaming.job import StreamJob, first_copies, upserting
 from tabrisk.streaming.survey import month_of
 
@@ -40,8 +41,11 @@ def _monthly_totals(counts: DataFrame) -> DataFrame:
 
 
 def confusion_by_month(scores: DataFrame, responses: DataFrame, folder: str, roles: Roles = HEALTH_SURVEY) -> StreamJob:
-    """Keep each model's confusion counts per month of scoring, against a fixed table of responses."""
-    truth = labelled(responses, roles).select("response_id", "label")
+    """Keep each model's confusion counts per month of scoring, against a fixed table of responses.
+
+    The first start stores their labels in buckets under ``<folder>/truth``, so that only each batch is shuffled.
+    """
+    truth = bucketed_once(labelled(responses, roles).select("response_id", "label"), "response_id", f"{folder}/truth")
 
     def batch_counts(batch: DataFrame) -> DataFrame:
         # Counting before the join keeps a response that is rescored again and again from flooding one task.

@@ -27,17 +27,21 @@ def attach_outcomes(
     folder: str,
     roles: Roles = HEALTH_SURVEY,
     max_wait_days: int = 90,
-    n_salts: int = 4,
+    n_salts: int | None = None,
 ) -> StreamJob:
     """Append each labelled follow-up that was confirmed within ``max_wait_days`` of its screening.
 
-    Either side may arrive first, and any amount late. The follow-ups of one screening are spread over
-    ``n_salts`` tasks, in case a stand-in id gathers a large share of them; it must not change on a restart.
+    Either side may arrive first, and any amount late. In case a stand-in id gathers a large share of the follow-ups,
+    each gets one of ``n_salts`` salts, by default as many as the session has shuffle partitions. A screening is copied
+    only to the salts that its follow-ups use, so an ordinary one is copied once however many salts there are.
     """
+    n_salts = n_salts or int(screenings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     screened = first_copies(screenings.select("screening_id", "site_id", "screened_at"), ["screening_id"])
     results = labelled(followups, roles).select("followup_id", "screening_id", "label", "confirmed_at")
-    salted = first_copies(results, ["followup_id"]).withColumn("salt", F.pmod(F.hash("followup_id"), n_salts))
-    copied = screened.withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
+    results = results.withColumn("salt", F.pmod(F.hash("followup_id"), n_salts))
+    salted = first_copies(results, ["followup_id"])
+    salts_in_use = first_copies(results.select("screening_id", "salt"), ["screening_id", "salt"])
+    copied = screened.join(salts_in_use, "screening_id")
     wait = F.timestamp_diff("MICROSECOND", "screened_at", "confirmed_at")
     matches = salted.join(copied, ["screening_id", "salt"]).where(
         wait.between(0, max_wait_days * _MICROSECONDS_PER_DAY)

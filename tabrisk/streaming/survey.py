@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.functions.answers import level, normalised_answers
+from tabrisk.plans.ingestion import report_skipped_files
 from tabrisk.roles import HEALTH_SURVEY, Roles
+from tabrisk.runtime import Workspace, twin_session
 from tabrisk.sources import deliveries, files
 from tabrisk.sources.merged import MergedTable
 from tabrisk.streaming.job import StreamJob, appending, first_copies, republishing
@@ -23,34 +25,32 @@ def quarantine(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/quarantine", "file_id bigint, line_no bigint, text string, reason string")
 
 
-def _session_for_many_files(spark: SparkSession) -> SparkSession:
-    """A twin of the session that checks a batch's new files in one task per core, not one task per file."""
-    twin = spark.newSession()
-    twin.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            twin.conf.set(key, value)
-    return twin
-
-
 def ingest_csv(
     spark: SparkSession, csv_folder: str, folder: str, roles: Roles = HEALTH_SURVEY, files_per_batch: int = 10_000
 ) -> StreamJob:
-    """Watch ``csv_folder``, and append the records of each new file once. Bad ones also go to the quarantine."""
+    """Watch ``csv_folder``, and append the records of each new file once. Bad ones also go to the quarantine.
+
+    Files that are no deliveries are listed in ``<folder>/skipped_files``, as of the start and of each batch.
+    """
     files.require(spark, csv_folder, "folder of CSV deliveries")
     answers = ", ".join(f"{name} double" for name in roles.answers)
     table = MergedTable(spark, f"{folder}/table", f"file_id bigint, line_no bigint, good boolean, {answers}")
 
     def load(text: DataFrame, batch_id: int) -> None:
-        records = deliveries.parse_records(deliveries.number_lines(text, csv_folder, roles), roles)
-        records.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            quarantine(spark, folder).merge_batch(deliveries.bad_records(records), batch_id)
-            table.merge_batch(records.drop("text", "reason"), batch_id)
-        finally:
-            records.unpersist()
-
-    session = _session_for_many_files(spark)
+        with Workspace(spark, "batch") as workspace:
+            records = deliveries.parse_records(deliveries.number_lines(text, csv_folder, roles, workspace.stage), roles)
+            records.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                quarantine(spark, folder).merge_batch(deliveries.bad_records(records), batch_id)
+                table.merge_batch(records.drop("text", "reason"), batch_id)
+            finally:
+                records.unpersist()
+        report_skipped_files(spark, csv_folder, folder)
+
+    report_skipped_files(spark, csv_folder, folder)
+    # A batch's new files are checked in one task per core, not one task per file.
+    cores = spark.sparkContext.defaultParallelism
+    session = twin_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
     # By default Spark would pass over a file that lands with a modification time more than a week old.
     options = {**deliveries.TEXT_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     text = session.readStream.load(csv_folder, "text", **options)

@@ -2,12 +2,14 @@
 
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tabrisk.roles import Roles
-from tabrisk.sources.tables import read_table
+from tabrisk.runtime import shared_folder
+from tabrisk.sources.tables import SCHEMAS, read_table
 from tabrisk.streaming import scores, survey
 from tabrisk.streaming.replay import N_WAVES, replay
 from tests.checks import tuples
@@ -53,6 +55,30 @@ def test_each_landed_file_is_loaded_once_across_a_crash_however_old_it_is(spark,
     assert tuples(survey.quarantine(spark, str(tmp_path)).read()) == [(1, 3, "bad,3", "not_a_number")]
 
 
+def test_scratch_does_not_grow_over_ten_batches(spark, tmp_path):
+    def scratch_files():
+        return {path for path in Path(urlparse(shared_folder(spark)).path).rglob("*") if path.is_file()}
+
+    for name in ("landing", "log"):
+        (tmp_path / name).mkdir()
+    for number in range(10):
+        (tmp_path / "landing" / f"{number}.csv").write_text("y,x\n1,2\n")
+        score = {"score_id": number, "model_id": 1, "response_id": number, "prob": 0.9}
+        pq.write_table(pa.Table.from_pylist([score]), tmp_path / "log" / str(number))
+    log = spark.readStream.load(f"{tmp_path}/log", "parquet", SCHEMAS["model_scores"], maxFilesPerTrigger=1)
+    truth = spark.range(10).selectExpr("id AS response_id", "int(id < 7) AS y")
+    jobs = [
+        survey.ingest_csv(spark, f"{tmp_path}/landing", f"{tmp_path}/records", ROLES, files_per_batch=1),
+        scores.confusion_by_month(log, truth, f"{tmp_path}/confusion", ROLES),
+    ]
+    before = scratch_files()
+    for query in [job.start(availableNow=True) for job in jobs]:
+        query.awaitTermination()
+        assert query.lastProgress.batchId == 9
+    assert scratch_files() <= before
+    assert jobs[0].result().count() == 10 and tuples(jobs[1].result().select("tp", "fp")) == [(7, 3)]
+
+
 def test_replay_runs_several_batches_restarts_and_leaves_the_session_as_it_was(spark, awkward_tables, tmp_path):
     settings, starts = dict(spark.conf.getAll), []
 
