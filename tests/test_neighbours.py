@@ -71,7 +71,6 @@ def test_a_crowd_of_equal_rows_votes_as_one_weighted_point(spark):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_approximate_join_measures_how_much_it_may_skip(spark, monkeypatch, caplog):
     monkeypatch.setattr(neighbours, "TRIAL_QUERIES", 60)
-    monkeypatch.setattr(neighbours, "MIN_QUERIES_FOR_TRIAL", 600)
     monkeypatch.setattr(neighbours, "MAX_REGION_ROWS", 300)
     monkeypatch.setattr(neighbours, "MAX_SHARD_ROWS", 1000)
     monkeypatch.setattr(neighbours, "MAX_LANE_ROWS", 1000)
@@ -88,8 +87,26 @@ def test_approximate_join_measures_how_much_it_may_skip(spark, monkeypatch, capl
     assert 0.9 <= (found.sq_distance <= np.sort(distances, axis=1)[found.q, 9] + 1e-9).mean() < 1
 
 
-def test_approximate_query_returns_true_neighbours(spark, awkward_tables):
-    found = rows_of(neighbour_queries.approx_knn_join(spark, awkward_tables))
-    exact = run_sql(NEAREST_RESPONSES, awkward_tables).to_pandas()
+def test_regions_beyond_the_sample_limit_are_divided_in_space_and_mostly_skipped(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", 200)
+    monkeypatch.setattr(neighbours, "MAX_REGION_ROWS", 200)
+    random = np.random.default_rng(5)
+    points, queries = (pd.DataFrame(random.normal(size=(n, 3)), columns=list("abc")) for n in (6000, 100))
+    candidates, asked = (spark.createDataFrame(rows) for rows in (points.reset_index(), queries.reset_index(names="q")))
+    with caplog.at_level(logging.INFO, "tabrisk"):
+        found = neighbours.NeighbourIndex(candidates, list(map(F.col, "abc")), ["index"], 5).join(asked, "q")
+    nearest = np.sort(all_distances(queries.to_numpy(), points.to_numpy()).argsort(axis=1)[:, :5])
+    assert rows_of(found, "q", "index")["index"].tolist() == nearest.ravel().tolist()
+    n_visits, n_shards, _ = caplog.records[-1].args
+    assert n_shards >= 30 and n_visits / len(queries) < n_shards / 10
+
+
+@pytest.mark.parametrize("which", ["awkward_tables", "tables"])
+def test_approximate_query_returns_true_neighbours(spark, request, caplog, which):
+    tables = request.getfixturevalue(which)
+    with caplog.at_level(logging.INFO, "tabrisk"):
+        found = rows_of(neighbour_queries.approx_knn_join(spark, tables))
+    exact = run_sql(NEAREST_RESPONSES, tables).to_pandas()
+    assert "Recall by share" in caplog.text
     assert set(found.screening_id) == set(exact.screening_id) and set(found.groupby("screening_id").size()) == {21}
     assert len(found.merge(exact, on=["screening_id", "response_id", "label"])) >= 0.9 * len(found)
