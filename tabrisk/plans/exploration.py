@@ -20,13 +20,16 @@ SCATTER_ROWS = 3000
 
 
 def write_summaries(prepared: Prepared, output: str) -> dict[str, DataFrame]:
-    """Write the ten summaries, the box-plot outliers and the scatter rows, all in z-scores, a table each."""
+    """Write a table per chart, and the box-plot outliers and scatter rows, all in z-scores.
+
+    A chart of a particular measure is left out if the table has no such standardised measure.
+    """
     roles = prepared.roles
     scaling = prepared.scaling
     raw = prepared.raw("train")
     train = scaling.apply(raw)
     scatter = sample_n(train, prepared.ids, SCATTER_ROWS, prepared.seed)
-    fenced = quantiles.fenced_values(train, roles.measures)
+    flags = [name for name in RISK_FACTORS if name in roles.flags] or roles.flags
 
     def binned(summarise: Callable[..., DataFrame], measure: str, **options: int) -> DataFrame:
         # Raw codes are binned and only the edges restated: a z-score's rounding could push a code off an edge.
@@ -35,18 +38,34 @@ def write_summaries(prepared: Prepared, output: str) -> dict[str, DataFrame]:
 
     summaries = {
         "class_balance": lambda: prevalence.class_balance(train),
-        "density_by_class": lambda: density.density_by_class(train, "bmi"),
-        "rate_by_age_bin": lambda: binned(prevalence.rate_by_bin, "age"),
         "correlation_matrix": lambda: correlation.correlation_matrix(raw, roles),
-        "rate_by_rounded_value": lambda: prevalence.rate_by_rounded_value(train, F.col("genhlth")),
-        "boxplot_stats": lambda: quantiles.boxplot_stats(fenced),
-        "binary_prevalence": lambda: prevalence.flag_prevalence(train, RISK_FACTORS),
-        "share_within_bin": lambda: binned(prevalence.share_within_bin, "income"),
-        "linear_trend_by_class": lambda: trends.linear_trend_by_class(scatter, "bmi", "genhlth"),
-        "rate_by_education_bin": lambda: binned(prevalence.rate_by_bin, "education", percent_places=1),
-        "boxplot_outliers": lambda: quantiles.boxplot_outliers(fenced),
-        "scatter_rows": lambda: scatter.select("draw_no", *prepared.ids, "label", "bmi", "genhlth"),
     }
+    if flags:
+        summaries["binary_prevalence"] = lambda: prevalence.flag_prevalence(train, flags)
+    if scaling.spreads:
+        fenced = quantiles.fenced_values(train, list(scaling.spreads))
+        summaries["boxplot_stats"] = lambda: quantiles.boxplot_stats(fenced)
+        summaries["boxplot_outliers"] = lambda: quantiles.boxplot_outliers(fenced)
+    health = F.col("genhlth")
+    by_measures = {
+        ("bmi",): {"density_by_class": lambda: density.density_by_class(train, "bmi")},
+        ("age",): {"rate_by_age_bin": lambda: binned(prevalence.rate_by_bin, "age")},
+        ("income",): {"share_within_bin": lambda: binned(prevalence.share_within_bin, "income")},
+        ("education",): {
+            "rate_by_education_bin": lambda: binned(prevalence.rate_by_bin, "education", percent_places=1),
+        },
+        ("genhlth",): {
+            "rate_by_rounded_value": lambda: prevalence.rate_by_rounded_value(train, health),
+            "general_health_curve": lambda: trends.smooth_rate(train, health, min_points=trends.FEWEST_POINTS),
+        },
+        ("bmi", "genhlth"): {
+            "linear_trend_by_class": lambda: trends.linear_trend_by_class(scatter, "bmi", "genhlth"),
+            "scatter_rows": lambda: scatter.select("draw_no", *prepared.ids, "label", "bmi", "genhlth"),
+        },
+    }
+    for measures, charts in by_measures.items():
+        if scaling.spreads.keys() >= set(measures):
+            summaries |= charts
     written = concurrently(prepared.spark, lambda name: write_result(summaries[name](), f"{output}/{name}"), summaries)
     return dict(zip(summaries, written))
 
@@ -54,6 +73,6 @@ def write_summaries(prepared: Prepared, output: str) -> dict[str, DataFrame]:
 def explore_survey(rows: DataFrame, ids: Sequence[str], output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Prepare the survey, write its summaries, and return the predictors most correlated with the outcome."""
     prepared = prepare(rows, HEALTH_SURVEY, ids, seed)
-    matrix = write_summaries(prepared, output)["correlation_matrix"]
+    with_label = correlation.label_correlations(write_summaries(prepared, output)["correlation_matrix"], prepared.roles)
     n_train = F.lit(prepared.stage("train").n_rows).cast("bigint").alias("n_train")
-    return correlation.top_label_correlations(matrix, prepared.roles).select("rank", "feature", "r", n_train)
+    return correlation.top_label_correlations(with_label, prepared.roles).select("rank", "feature", "r", n_train)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.models import dependence
 from tabrisk.models.base import Learner, Model, TrainingSet
 from tabrisk.models.boosting import GradientBoosting, RegularizedBoosting
 from tabrisk.models.forest import RandomForest
+from tabrisk.models.full_forest import FullForest
 from tabrisk.models.lasso import Lasso
 from tabrisk.models.logistic import LogisticRegression
 from tabrisk.models.network import NeuralNetwork
@@ -15,13 +17,13 @@ from tabrisk.models.stacking import Stack
 from tabrisk.models.svm import LinearSvm
 from tabrisk.models.tree import DecisionTree
 from tabrisk.operators import metrics
-from tabrisk.operators.correlation import correlation_matrix, label_correlations
+from tabrisk.operators.correlation import correlations_with_label
 from tabrisk.operators.sampling import stratified_split
 from tabrisk.operators.scaling import Scaling
 from tabrisk.plans import importance
 from tabrisk.queries.inputs import RESPONSE_ID, complete_responses, score_pairs
 from tabrisk.roles import HEALTH_SURVEY
-from tabrisk.runtime import scratch_folder, small_table
+from tabrisk.runtime import output_folder, small_table
 from tabrisk.sources.results import write_result
 from tabrisk.sources.tables import read_table
 
@@ -58,6 +60,8 @@ def logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
     """The coefficients and odds ratios of the unpenalised logistic model; null for a constant predictor."""
     training = _training_set(_standardised(complete_responses(spark, tables)))
     model = LogisticRegression().fit(training)
+    report = small_table(spark, [(training.size, model.converged)], "n bigint, converged boolean")
+    write_result(report, output_folder(spark, "logistic-fit"))
     fitted = [(term, None if term in model.constant else value) for term, value in zip(_TERMS, model.coefficients)]
     terms = small_table(spark, fitted, "term string, coefficient double")
     return terms.withColumns({"odds_ratio": F.exp("coefficient"), "n": F.lit(training.size).cast("bigint")})
@@ -78,7 +82,7 @@ def lasso_cv(spark: SparkSession, tables: str) -> DataFrame:
     """Every response's probability from the lasso at its cross-validated penalty."""
     split = _standardised(_split(spark, tables))
     model = _fit(Lasso(), split)
-    write_result(model.validation_curve(spark), scratch_folder(spark, "lasso-validation"))
+    write_result(model.validation_curve(spark), output_folder(spark, "lasso-validation"))
     return model.score(split).select(*_SPLIT_COLUMNS, "prob", F.lit(model.penalty).alias("lambda"))
 
 
@@ -125,11 +129,16 @@ def random_forest(spark: SparkSession, tables: str) -> DataFrame:
     return _fit_and_score(RandomForest(), _split(spark, tables))
 
 
+def forest_out_of_bag(spark: SparkSession, tables: str) -> DataFrame:
+    """Every response's share of Yes votes among the fully grown trees that never saw it, and among the others."""
+    return FullForest().out_of_bag(complete_responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID)
+
+
 def gini_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Predictors by the forest's decrease in impurity, beside their plain correlation with the outcome."""
     rows = complete_responses(spark, tables)
     ranking = importance.ranked(spark, _PREDICTORS, RandomForest().fit(_training_set(rows)).gini_importance())
-    return ranking.join(label_correlations(correlation_matrix(rows, HEALTH_SURVEY), HEALTH_SURVEY).drop("n"), "feature")
+    return ranking.join(correlations_with_label(rows, HEALTH_SURVEY).drop("n"), "feature")
 
 
 def permutation_importance(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,6 +164,16 @@ def regularized_boosting(spark: SparkSession, tables: str) -> DataFrame:
     return _fit_and_score(RegularizedBoosting(), _split(spark, tables))
 
 
+def partial_dependence(spark: SparkSession, tables: str) -> DataFrame:
+    """How risk moves with each predictor under the logistic and the boosted model; no rows without both classes."""
+    training = _training_set(complete_responses(spark, tables))
+    if not training.has_both_classes:
+        schema = "feature string, value double, n bigint, logistic_prob double, boosted_prob double"
+        return small_table(spark, [], schema)
+    models = {"logistic_prob": LogisticRegression().fit(training), "boosted_prob": GradientBoosting().fit(training)}
+    return dependence.partial_dependence(training, models)
+
+
 def stack_models(spark: SparkSession, tables: str) -> DataFrame:
     """Every response's probabilities from the logistic and the two boosted models, and from their stack."""
     split, stack = _split(spark, tables), Stack()

@@ -12,7 +12,7 @@ from tabrisk.plans import exploration
 from tabrisk.plans.exploration import CHART_BINS
 from tabrisk.queries.inputs import RESPONSE_ID, labelled_responses, responses
 from tabrisk.roles import HEALTH_SURVEY, RISK_FACTORS
-from tabrisk.runtime import scratch_folder
+from tabrisk.runtime import output_folder
 from tabrisk.sources.results import write_result
 from tabrisk.sources.tables import read_table
 
@@ -21,7 +21,7 @@ _MEASURES = HEALTH_SURVEY.measures
 
 def explore_survey(spark: SparkSession, tables: str) -> DataFrame:
     """Write ten summaries of the training rows, and return the six leading correlations with the outcome."""
-    return exploration.explore_survey(responses(spark, tables), RESPONSE_ID, scratch_folder(spark, "exploration"))
+    return exploration.explore_survey(responses(spark, tables), RESPONSE_ID, output_folder(spark, "exploration"))
 
 
 def column_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,7 +107,7 @@ def result_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The rates of all sites with their names, published as CSV for other tools and read back."""
     rates = prevalence.rate_by(labelled_responses(spark, tables), "site_id")
     named = rates.join(read_table(spark, tables, "sites"), "site_id", "left")
-    return write_result(named, scratch_folder(spark, "site-rates"), "csv")
+    return write_result(named, output_folder(spark, "site-rates"), "csv")
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,7 +117,8 @@ def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_target_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """The six predictors most positively correlated with the outcome."""
-    return correlation.top_label_correlations(correlation_matrix(spark, tables), HEALTH_SURVEY)
+    with_label = correlation.correlations_with_label(responses(spark, tables), HEALTH_SURVEY)
+    return correlation.top_label_correlations(with_label, HEALTH_SURVEY)
 
 
 def collinearity_screen(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,3 +155,9 @@ def loess_smooth(spark: SparkSession, tables: str) -> DataFrame:
     """The positive rate over standardised BMI, smoothed by local regression, with a 95% band."""
     rows = labelled_responses(spark, tables)
     return trends.smooth_rate(rows, Scaling.fit(rows, ["bmi"]).z("bmi"))
+
+
+def general_health_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """The positive rate over standardised general health as a smooth curve, although it has only a few levels."""
+    rows = labelled_responses(spark, tables)
+    return trends.smooth_rate(rows, Scaling.fit(rows, ["genhlth"]).z("genhlth"), min_points=trends.FEWEST_POINTS)

@@ -1,6 +1,7 @@
 """Profiling operators, on hand-sized cases and against NumPy."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -127,6 +128,41 @@ def test_too_few_groups_give_no_curve(spark, awkward_tables):
     assert profiling.loess_smooth(spark, awkward_tables).isEmpty()
 
 
+def test_the_bmi_curve_follows_the_rates(spark, tables):
+    z = "round_even((bmi - avg(bmi) OVER ()) / stddev_samp(bmi) OVER (), 1)"
+    points = f"SELECT g, avg(y) AS rate FROM (SELECT y, {z} AS g FROM {LABELLED} WHERE isfinite(bmi))"
+    rates = run_sql(f"{points} GROUP BY g HAVING count(*) >= 50", tables).to_pandas()
+    curve = rows_of(profiling.loess_smooth(spark, tables), "point_no")
+    np.testing.assert_allclose(curve.fit, exact_local_fits(rates))
+    assert (curve.lo < curve.fit).all() and (curve.fit < curve.hi).all()
+
+
+def exact_local_fits(rates):
+    """The 80 fits through (g, rate), with distances compared as fractions."""
+    xs = np.array([Fraction(round(10 * g), 10) for g in rates.g])
+    fits = []
+    for x in (xs.min() + np.ptp(xs) * Fraction(step, 79) for step in range(80)):
+        share = abs(xs - x) / sorted(abs(xs - x))[3 * len(xs) // 4 - 1]
+        near, weights = share < 1, (1 - share[share < 1].astype(float) ** 3) ** 1.5
+        fits.append(np.polyfit((xs - x)[near].astype(float), rates.rate[near], min(2, near.sum() - 1), w=weights)[-1])
+    return fits
+
+
+@pytest.mark.parametrize("levels", [(0, 1, 3, 79), (-14, -5, 4, 13, 22), (0, 2, 4, 9, 50, 79), range(7)])
+def test_a_curve_through_few_levels_has_a_band_only_from_seven_on(spark, levels):
+    rates = pd.DataFrame({"g": np.array(levels) / 10, "rate": [0.1, 0.5, 0.2, 0.9, 0.4, 0.8, 0.3][: len(levels)]})
+    rows = [(g, int(row < 100 * rate - 0.5)) for g, rate in rates.to_numpy() for row in range(100)]
+    curve = trends.smooth_rate(small_table(spark, rows, "z double, label int"), F.col("z"), min_points=4)
+    np.testing.assert_allclose(rows_of(curve, "point_no").fit, exact_local_fits(rates), atol=1e-9)
+    assert curve.dropna().count() == (80 if len(levels) >= 7 else 0) == curve.where("se IS NOT NULL").count()
+
+
+def test_the_general_health_curve_runs_through_its_rates(spark, sample_tables):
+    rates = rows_of(profiling.rate_by_rounded_value(spark, sample_tables))
+    curve = rows_of(profiling.general_health_curve(spark, sample_tables), "point_no")
+    np.testing.assert_allclose(curve.fit, exact_local_fits(rates))
+
+
 def assert_within_rank_error(row, values):
     ordered = np.sort(values[np.isfinite(values)])
     assert (row.n, row.min_value, row.max_value) == (len(ordered), ordered[0], ordered[-1])

@@ -5,11 +5,14 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from tabrisk.models import full_forest
 from tabrisk.models.base import TrainingSet
 from tabrisk.models.blocks import Block, Blocks
 from tabrisk.models.boosting import GradientBoosting, Pace, RegularizedBoosting, boost
 from tabrisk.models.forest import RandomForest, bootstrap_copies
+from tabrisk.models.thresholds import candidate_thresholds
 from tabrisk.models.tree import DecisionTree
+from tabrisk.roles import Roles
 from tabrisk.sources import files
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of
 from tests.made_up import SMALL_ROLES, planted_rows
@@ -63,15 +66,44 @@ def test_single_tree_equals_exhaustive_search(spark, request, complexity, in_ran
     np.testing.assert_allclose(scored.groupby("prob").label.mean(), np.unique(scored.prob))
 
 
-def boost_slowly(rule, thresholds):
-    """Probabilities after boosting on all rows and columns, growing each tree best split first."""
-    inputs, labels = ROWS[PREDICTORS].to_numpy(float), ROWS.label.to_numpy()
-    cuts = np.array([inputs[:, at] <= cut for at, row in enumerate(thresholds) for cut in row[np.isfinite(row)]])
+def test_a_rare_value_among_millions_of_rows_keeps_its_threshold(spark):
+    rows = spark.range(4_000_000).selectExpr("id", "int(id % 2) AS label", "if(id % 100000 = 7, 9, id % 5) AS x")
+    (cuts,) = candidate_thresholds(TrainingSet.of(rows, Roles("label", (), ("x",)), ["id"]), max_bins=6)
+    assert cuts.tolist() == [0.5, 1.5, 2.5, 3.5, 6.5]
+
+
+@pytest.mark.parametrize("n_partitions", [1, 7])
+@pytest.mark.usefixtures("tiny_tasks")
+def test_thresholds_follow_the_exact_quantiles_in_any_partitioning(spark, n_partitions):
+    rows = ROWS.assign(noise=ROWS.noise.clip(upper=0.3))
+    training = TrainingSet.of(spark.createDataFrame(rows).repartition(n_partitions), SMALL_ROLES, ["id"])
+    for name in ("dose", "noise"):
+        cuts, values = candidate_thresholds(training, 8)[PREDICTORS.index(name)], np.unique(rows[name])
+        quantiles = np.quantile(rows[name], np.arange(1, 8) / 8, method="inverted_cdf")
+        at = np.unique(np.searchsorted(values, quantiles).clip(max=len(values) - 2))
+        assert cuts[np.isfinite(cuts)].tolist() == ((values[at] + values[at + 1]) / 2).tolist()
+
+
+def test_boosters_take_their_bins_from_max_bins_and_refuse_too_deep_a_tree(training):
+    for booster in (GradientBoosting, RegularizedBoosting):
+        assert booster(n_trees=1, max_bins=4).fit(training).thresholds.shape == (len(PREDICTORS), 3)
+    with pytest.raises(ValueError, match="depth 1 to 7"):
+        GradientBoosting(max_splits=8).fit(training)
+
+
+def boost_slowly(rule, thresholds, rows, seed):
+    """Probabilities after boosting on each tree's draw of rows and columns, growing it best split first."""
+    inputs, labels, random = rows[PREDICTORS].to_numpy(float), rows.label.to_numpy(), np.random.default_rng(seed)
     log_odds = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
     for _ in range(rule.n_trees):
+        chance = Block.of(labels, labels, rows.ticket.to_numpy()).chance(int(random.integers(1 << 32))) / 0xFFFFFFFF
+        drawn = (chance <= rule.row_share).astype(float)
+        assert drawn.mean() == pytest.approx(rule.row_share, abs=0.05)
+        columns = random.permutation([0, *range(len(PREDICTORS))])[: int(rule.column_share * (len(PREDICTORS) + 1))]
+        cuts = np.array([inputs[:, at] <= cut for at in sorted(columns) for cut in thresholds[at] if cut < np.inf])
         prob = 1 / (1 + np.exp(-log_odds))
-        gradient, curvature = prob - labels, prob * (1 - prob)
-        weight = curvature if rule.weighs_by_curvature else np.ones(len(labels))
+        gradient, curvature = (prob - labels) * drawn, prob * (1 - prob) * drawn
+        weight = curvature if rule.weighs_by_curvature else drawn
         leaves = [(0, np.ones(len(labels), bool))]
         for _ in range(rule.max_splits):
             options = [(1e-9, -1, 0)]
@@ -93,10 +125,14 @@ def test_both_boosters_equal_a_slow_local_version(training):
     rules = [
         GradientBoosting(n_trees=14, learning_rate=0.3, row_share=1.0).rule(),
         RegularizedBoosting(n_trees=14, learning_rate=0.3, max_depth=3, row_share=1.0, column_share=1.0).rule(),
+        GradientBoosting(n_trees=8, learning_rate=0.3).rule(),
+        RegularizedBoosting(n_trees=8, learning_rate=0.3, max_depth=2).rule(),
     ]
+    assert [(rule.row_share, rule.column_share) for rule in rules[2:]] == [(0.5, 1.0), (0.8, 0.8)]
+    rows = rows_of(training.rows)
     for rule, model in zip(rules, boost(training, [(rule, None) for rule in rules])):
-        predicted = model.predict(ROWS[PREDICTORS].to_numpy(float).T)
-        np.testing.assert_allclose(predicted, boost_slowly(rule, model.thresholds), atol=1e-5)
+        predicted = model.predict(rows[PREDICTORS].to_numpy(float).T)
+        np.testing.assert_allclose(predicted, boost_slowly(rule, model.thresholds, rows, training.seed), atol=1e-5)
 
 
 def assert_same_trees(one, other):
@@ -134,10 +170,25 @@ def test_boosting_survives_losing_its_cache_and_ignores_the_layout(spark, traini
     assert set(files.child_names(spark, spark.sparkContext.getCheckpointDir())) <= set(checkpoints)
 
 
-def test_a_held_out_fold_has_no_say_in_boosting(training):
+@pytest.mark.usefixtures("tiny_tasks")
+def test_only_the_log_odds_are_checkpointed(spark, monkeypatch):
+    sizes, remove = [], files.remove_checkpoint
+
+    def measure_and_remove(rdd):
+        sizes.append(files.size_in_bytes(spark, rdd.getCheckpointFile()))
+        remove(rdd)
+
+    monkeypatch.setattr(files, "remove_checkpoint", measure_and_remove)
+    boost(training_set(spark), [(GradientBoosting(n_trees=4).rule(), None)], Pace(n_drafts=3, trees_per_update=1))
+    assert len(sizes) == 3 and max(sizes) < 5 * len(ROWS)
+
+
+def test_a_held_out_fold_has_no_say_in_boosting_or_in_a_forest(training):
     flipped = training.rows.withColumn("label", (training.rows.label + (training.rows.fold == 1).cast("int")) % 2)
     learner = GradientBoosting(n_trees=4)
     assert_same_trees(*learner.fit_each(training, [1]), *learner.fit_each(training.derived(flipped, SMALL_ROLES), [1]))
+    both = training, training.derived(flipped, SMALL_ROLES)
+    np.testing.assert_array_equal(*[RandomForest(3, max_depth=3).fit_each(each, [1])[0].splits for each in both])
 
 
 def test_bootstrap_samples_are_poisson_and_independent():
@@ -195,6 +246,19 @@ def test_forest_ignores_the_layout(spark, training, request):
         np.testing.assert_array_equal(getattr(model, part), getattr(expected, part))
 
 
+@pytest.mark.parametrize("rows_per_branch", [200, 10_000])
+def test_full_trees_are_pure_and_ignore_the_layout(spark, monkeypatch, rows_per_branch):
+    monkeypatch.setattr(full_forest, "ROWS_PER_BRANCH", rows_per_branch)
+    rows = ROWS.copy()
+    rows.loc[::3, PREDICTORS] = 0
+    layouts = (spark.createDataFrame(rows), spark.createDataFrame(rows[::-1]).repartition(5))
+    forest = full_forest.FullForest(n_trees=70, n_tried=2)
+    one, other = (rows_of(forest.out_of_bag(each, SMALL_ROLES, ["id"]), "id") for each in layouts)
+    is_unanimous = rows.groupby(PREDICTORS).label.transform("nunique") == 1
+    assert one.equals(other) and (one.inbag_prob == rows.label)[is_unanimous].all()
+    assert 0.75 < auc(one.label[is_unanimous], one.oob_prob[is_unanimous]) < 0.9
+
+
 @pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(n_trees=4), GradientBoosting(n_trees=3)])
 def test_a_single_class_is_predicted_as_such(spark, learner):
     rows = ROWS[:40].assign(label=1)
