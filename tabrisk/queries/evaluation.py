@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tabrisk.functions.classes import predicted_class
 from tabrisk.functions.ratios import count_text, ratio_text
 from tabrisk.operators import calibration, density, metrics, roc, scores
+from tabrisk.operators.auc_difference import auc_differences
 from tabrisk.plans.monitoring import publish_leaderboard
 from tabrisk.queries.inputs import responses, score_pairs
 from tabrisk.roles import HEALTH_SURVEY, POPULATION_PREVALENCE
-from tabrisk.runtime import scratch_folder
+from tabrisk.runtime import output_folder
 from tabrisk.sources.tables import read_table
 
 _BY_MODEL = ("model_id",)
@@ -41,7 +42,7 @@ def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """The published table of six metrics per model, ranked by AUC."""
     log = read_table(spark, tables, "model_scores")
     models = read_table(spark, tables, "models")
-    return publish_leaderboard(log, responses(spark, tables), models, scratch_folder(spark, "leaderboard"))
+    return publish_leaderboard(log, responses(spark, tables), models, output_folder(spark, "leaderboard"))
 
 
 def threshold_classify(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,6 +133,11 @@ def auc_gap_to_best(spark: SparkSession, tables: str) -> DataFrame:
     return gaps.select("model_id", "model_family", "auc", "best_model_id", "gap")
 
 
+def auc_difference_test(spark: SparkSession, tables: str) -> DataFrame:
+    """For every two models, whether their AUCs on the responses that both scored differ by more than chance."""
+    return auc_differences(score_pairs(spark, tables), "model_id", "response_id")
+
+
 def metrics_by_site(spark: SparkSession, tables: str) -> DataFrame:
     """Each model's sensitivity, specificity and AUC at every site, beside its overall AUC."""
     return metrics.metrics_by_segment(score_pairs(spark, tables, "site_id"), "model_id", "site_id")

@@ -148,3 +148,23 @@ CHEAPEST_THRESHOLDS = f"""
     FROM (SELECT *, unnest([2, 5, 10]) AS miss_cost FROM {_POINTS}) AS points JOIN {_TALLIES} AS half USING (model_id)
     QUALIFY row_number() OVER (PARTITION BY model_id, miss_cost ORDER BY cost, point_no) = 1
 """
+
+AUC_DIFFERENCES = f"""
+    WITH shared AS (
+        SELECT a.model_id AS model_a, b.model_id AS model_b, response_id, a.y, a.prob AS pa, b.prob AS pb
+        FROM {_PAIRS} a JOIN {_PAIRS} b USING (response_id) WHERE a.model_id < b.model_id
+    ),
+    placements AS (
+        SELECT own.model_a, own.model_b, own.y,
+            avg((1 + sign(own.pa - other.pa) * (2 * own.y - 1)) / 2) AS a,
+            avg((1 + sign(own.pb - other.pb) * (2 * own.y - 1)) / 2) AS b
+        FROM shared own LEFT JOIN shared other
+            ON own.model_a = other.model_a AND own.model_b = other.model_b AND other.y = 1 - own.y
+        GROUP BY own.model_a, own.model_b, own.response_id, own.y
+    )
+    SELECT model_a, model_b, count(*) FILTER (y = 1) AS n_yes, count(*) FILTER (y = 0) AS n_no,
+        avg(a) FILTER (y = 1) AS auc_a, avg(b) FILTER (y = 1) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (y = 1) / n_yes + var_samp(a - b) FILTER (y = 0) / n_no) AS se,
+        abs(auc_a - auc_b) > 1.96 * se AS significant
+    FROM placements GROUP BY model_a, model_b
+"""
