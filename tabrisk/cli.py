@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabrisk.plans import exploration, ingestion, monitoring, preparation, screening, study, training, tuning
 from tabrisk.queries.catalogue import all_queries
 from tabrisk.queries.inputs import RESPONSE_ID, prepared_responses, responses
-from tabrisk.roles import DEFAULT_SEED, HEALTH_SURVEY
+from tabrisk.roles import DEFAULT_SEED, HEALTH_SURVEY, Roles
+from tabrisk.runtime import OUTPUT_SETTING, session_settings
 from tabrisk.session import get_session
+from tabrisk.sources.labelled_csv import ColumnError
 from tabrisk.sources.results import write_result
 from tabrisk.sources.tables import read_table
 from tabrisk.streaming.survey import ingest_csv
@@ -21,6 +23,12 @@ from tabrisk.streaming.survey import ingest_csv
 # Every command takes the options that its function names.
 _OPTIONS = {
     "csv_folder": {"required": True, "help": "folder of delivered CSV files, or one such file"},
+    "csv": {"required": True, "help": "a CSV file, or a folder of files that share one header"},
+    "label": {"default": HEALTH_SURVEY.label, "help": "the 0/1 outcome column (default: %(default)s)"},
+    "flags": {"nargs": "*", "default": HEALTH_SURVEY.flags, "help": "0/1 predictors (default: the survey's)"},
+    "measures": {"nargs": "*", "default": HEALTH_SURVEY.measures, "help": "numeric predictors (default: the survey's)"},
+    "id_column": {"help": "a column that identifies the rows and is no predictor"},
+    "skip_absent": {"action": "store_true", "help": "leave out predictors that no record answers"},
     "tables": {"required": True, "help": "folder that holds responses.parquet and the other tables"},
     "output": {"required": True, "help": "folder that results are written under"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws (default: %(default)s)"},
@@ -29,9 +37,35 @@ _OPTIONS = {
 }
 
 
-def _study(spark: SparkSession, csv_folder: str, output: str, seed: int) -> DataFrame:
-    """Run the whole study, from CSV files to nine ranked classifiers."""
-    return study.compare_classifiers(spark, csv_folder, output, seed).orderBy("rank")
+def _study(
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    seed: int,
+    label: str,
+    flags: Sequence[str],
+    measures: Sequence[str],
+    skip_absent: bool,
+) -> DataFrame:
+    """Run the whole study, from delivered CSV files to nine ranked classifiers."""
+    roles = Roles(label, tuple(flags), tuple(measures))
+    board = study.compare_classifiers(spark, csv_folder, output, seed, roles=roles, skip_absent=skip_absent)
+    return board.orderBy("rank")
+
+
+def _study_csv(
+    spark: SparkSession,
+    csv: str,
+    output: str,
+    seed: int,
+    label: str,
+    flags: Sequence[str],
+    measures: Sequence[str],
+    id_column: str | None,
+) -> DataFrame:
+    """Run the whole study on any labelled CSV table, with every other column as a predictor."""
+    roles = Roles(label, tuple(flags), tuple(measures))
+    return study.study_any_csv(spark, csv, roles, output, seed, id_column).drop("predictors").orderBy("rank")
 
 
 def _ingest(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
@@ -87,7 +121,7 @@ def _tune_grid(spark: SparkSession, tables: str, output: str, seed: int) -> Data
 
 
 def _tune_bayesian(spark: SparkSession, tables: str, output: str, seed: int) -> DataFrame:
-    """Tune four classifiers by Bayesian search, and save the best model of each."""
+    """Tune seven classifiers by Bayesian search, and save the best model of each."""
     return tuning.tune_bayesian_search(responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID, output, seed)
 
 
@@ -99,12 +133,14 @@ def _leaderboard(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 
 def _query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
-    """Run one ready-made query, and write its result."""
-    return write_result(all_queries()[name](spark, tables), f"{output}/{name}")
+    """Run one ready-made query, and write its result and any tables that it makes on the way."""
+    with session_settings(spark, {OUTPUT_SETTING: output}):
+        return write_result(all_queries()[name](spark, tables), f"{output}/{name}")
 
 
 _COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "study": _study,
+    "study-csv": _study_csv,
     "ingest": _ingest,
     "watch": _watch,
     "merge": _merge,
@@ -138,7 +174,7 @@ def run(spark: SparkSession | None, arguments: Sequence[str] | None = None) -> D
     options = vars(_parser().parse_args(arguments))
     try:
         return _COMMANDS[options.pop("command")](spark or get_session(), **options)
-    except (FileNotFoundError, preparation.MissingClassError) as problem:
+    except (FileNotFoundError, ColumnError, preparation.MissingClassError) as problem:
         raise SystemExit(f"tabrisk: {problem}") from problem
 
 

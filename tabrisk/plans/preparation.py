@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -128,13 +128,19 @@ class Prepared:
 
 
 def prepare(
-    rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED, scale_on_train_only: bool = False
+    rows: DataFrame,
+    roles: Roles,
+    ids: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    scale_on_train_only: bool = False,
+    unscaled: Collection[str] = (),
 ) -> Prepared:
     """Keep the first copy of each complete row, balance the classes, and split them 70/30.
 
     Deduplication comes first so that no row can be both trained and tested on. It is the only shuffle; the
     draws are filters over its result. The scaling is fitted on the train and test rows together, unless
-    ``scale_on_train_only`` keeps the test rows out of it. Predictors that the table lacks are left out.
+    ``scale_on_train_only`` keeps the test rows out of it. Predictors that the table lacks are left out, and the
+    measures in ``unscaled`` keep their units.
     """
     roles = roles.present_in(rows.columns)
     distinct = staged(distinct_rows(rows, roles, ids))
@@ -144,7 +150,8 @@ def prepare(
     usable = labelled(distinct.where("is_complete"), roles).drop("n_copies", "is_complete")
     drawn = stratified_split(usable, ids, seed, balance=True).drop("n_train", "n_subsample")
     scaled_on = ["train"] if scale_on_train_only else ["train", "test"]
-    scaling = Scaling.fit(drawn.where(F.col("split").isin(scaled_on)), roles.measures)
+    scaled = [name for name in roles.measures if name not in unscaled]
+    scaling = Scaling.fit(drawn.where(F.col("split").isin(scaled_on)), scaled)
     return Prepared(drawn, roles, ids, seed, scaling, stages)
 
 

@@ -1,18 +1,20 @@
 """The queries that fit classifiers, by their held-out accuracy beside a plain logistic fit.
 
-Those that need hundreds of passes are marked ``full_size``; ``test_jobs`` runs the same code with fewer trees.
+Those that fit many classifiers at their full settings are marked ``full_size``. Each of them also runs by default
+with shorter fits, in ``test_jobs`` or ``test_stacking_and_tuning``.
 """
 
-import os
-
 import numpy as np
 import pytest
 
-from tabrisk.plans.training import NINE_CLASSIFIERS
+from tabrisk.models.lasso import Lasso
+from tabrisk.plans.training import NINE_CLASSIFIERS, standardised_training_set
 from tabrisk.queries import classifiers, deliveries, studies
-from tabrisk.queries.inputs import prepared_responses
+from tabrisk.queries.inputs import RESPONSE_ID, prepared_responses, responses
 from tabrisk.queries.inputs_sql import COMPLETE, SCORABLE
 from tabrisk.roles import HEALTH_SURVEY
+from tabrisk.runtime import OUTPUT_SETTING, session_settings
+from tabrisk.sources.results import read_result
 from tests.checks import auc, logistic_fit, logistic_probability, rows_of, run_sql, with_intercept
 
 LABEL = HEALTH_SURVEY.label
@@ -22,11 +24,6 @@ MEASURES = list(HEALTH_SURVEY.measures)
 full_size = pytest.mark.full_size
 
 
-@pytest.fixture(scope="module")
-def tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="module")
 def rows(tables):
     complete = run_sql(f"FROM responses WHERE {COMPLETE} ORDER BY response_id", tables).to_pandas()
@@ -67,6 +64,44 @@ def test_the_retained_lasso_features_lie_on_the_path(spark, tables, logistic_auc
     assert kept.cv_auc[0] == pytest.approx(logistic_auc, abs=0.02)
 
 
+@pytest.mark.parametrize("seed", [2, 571])
+def test_the_lasso_penalty_has_the_highest_exact_auc_of_all_hundred(spark, tables, seed):
+    training, _ = standardised_training_set(responses(spark, tables), HEALTH_SURVEY, RESPONSE_ID, seed)
+    local, exact = rows_of(training.rows), np.zeros(100)
+    for fold, path in enumerate(Lasso().fold_paths(training, Lasso().path(training))):
+        unseen = local[local.fold == fold]
+        ranks = (unseen[PREDICTORS] @ (path.basis @ path.standardised.T)[1:]).round(12).rank()[unseen.label == 1]
+        exact += (ranks.mean().to_numpy() - (len(ranks) + 1) / 2) / (len(unseen) - len(ranks)) / 5
+    model = Lasso().fit(training)
+    assert model.step == np.argmax(exact) and model.mean_aucs[model.step] == pytest.approx(exact.max(), abs=1e-12)
+    assert (np.abs(model.mean_aucs - exact) <= model.auc_errors + 1e-12).all()
+
+
+def test_side_tables_go_to_the_chosen_folder(spark, sample_tables, tmp_path):
+    with session_settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
+        penalty = classifiers.lasso_cv(spark, sample_tables).first()["lambda"]
+        classifiers.logistic_regression(spark, sample_tables)
+    curve = rows_of(read_result(spark, f"{tmp_path}/lasso-validation"), "step")
+    assert len(curve) == 100 and curve.index[curve.chosen].tolist() == [curve.mean_auc.idxmax()]
+    assert curve[curve.chosen][["lambda", "max_error"]].to_numpy().tolist() == [[penalty, 0]]
+    assert read_result(spark, f"{tmp_path}/logistic-fit").first().converged
+
+
+def test_fully_grown_trees_fit_their_samples_and_generalise(spark, tables, rows, logistic_auc):
+    scored = rows_of(classifiers.forest_out_of_bag(spark, tables), "response_id")
+    is_unanimous = rows.groupby(PREDICTORS)[LABEL].transform("nunique") == 1
+    assert scored.response_id.tolist() == rows.response_id.tolist() and 108 < scored.n_oob.mean() < 113
+    assert (scored.inbag_prob == rows[LABEL])[is_unanimous].all()
+    assert logistic_auc - 0.05 < auc(scored.label, scored.oob_prob) < logistic_auc + 0.02
+
+
+def test_the_leading_predictors_under_both_measures(spark, sample_tables):
+    leading = rows_of(classifiers.top_feature_importance(spark, sample_tables), "measure", "rank")
+    assert leading["rank"].tolist() == list(range(1, 11)) * 2
+    for _, own in leading.groupby("measure"):
+        assert own.importance.is_monotonic_decreasing and {"genhlth", "highbp", "bmi"} <= set(own.feature)
+
+
 def test_the_baseline_joins_the_outside_models(spark, tables, logistic_auc):
     results = rows_of(classifiers.union_model_results(spark, tables))
     assert results[results.model_id.isna()].auc.tolist() == pytest.approx([logistic_auc], abs=0.02) and len(results) > 1
@@ -77,10 +112,10 @@ def test_the_baseline_joins_the_outside_models(spark, tables, logistic_auc):
     [
         (classifiers.lasso_cv, 0.01),
         (classifiers.platt_scaling, 0.02),
-        pytest.param(classifiers.neural_network, 0.04, marks=full_size),
-        pytest.param(classifiers.random_forest, 0.035, marks=full_size),
-        pytest.param(classifiers.gradient_boosting, 0.02, marks=full_size),
-        pytest.param(classifiers.regularized_boosting, 0.025, marks=full_size),
+        (classifiers.neural_network, 0.04),
+        (classifiers.random_forest, 0.035),
+        (classifiers.gradient_boosting, 0.02),
+        (classifiers.regularized_boosting, 0.025),
         pytest.param(classifiers.stack_models, 0.01, marks=full_size),
     ],
 )
@@ -96,7 +131,6 @@ def test_held_out_auc_is_near_a_logistic_fit_on_the_same_split(spark, tables, ro
         assert_log_odds_are_linear_in(scored, inputs)
 
 
-@full_size
 @pytest.mark.parametrize("query", [classifiers.gini_importance, classifiers.permutation_importance])
 def test_the_most_correlated_predictors_are_among_the_most_important(spark, tables, rows, query):
     ranking = rows_of(query(spark, tables), "rank")
@@ -123,8 +157,9 @@ def test_the_deployed_model_agrees_with_a_logistic_fit(spark, tables):
 
 
 @full_size
-def test_the_study_of_the_delivered_files(spark, tables):
-    aucs = rows_of(deliveries.compare_classifiers(spark, tables)).set_index("model").auc
+@pytest.mark.parametrize("query", [deliveries.compare_classifiers, studies.study_any_csv])
+def test_the_whole_study(spark, tables, query):
+    aucs = rows_of(query(spark, tables)).set_index("model").auc
     assert aucs.drop("neural_network").min() >= aucs.logistic_regression - 0.1
     assert aucs.neural_network >= aucs.logistic_regression - 0.25
 

@@ -1,6 +1,7 @@
 """The end-to-end jobs, with a line-up of the nine classifiers that is small enough for a test."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,8 @@ from tabrisk.models.mllib import Mllib
 from tabrisk.models.store import SavedModel
 from tabrisk.plans import exploration, preparation, screening, study, training
 from tabrisk.plans.monitoring import publish_leaderboard
-from tabrisk.queries import streams, studies
-from tabrisk.queries.inputs import RESPONSE_ID, responses
+from tabrisk.queries import classifiers, streams, studies
+from tabrisk.queries.inputs import RESPONSE_ID, complete_responses, prepared_responses, responses
 from tabrisk.queries.inputs_sql import COMPLETE, SCORABLE
 from tabrisk.queries.preparation_sql import FIRST_COPIES
 from tabrisk.roles import HEALTH_SURVEY
@@ -46,6 +47,13 @@ LINE_UP = {
 }
 
 
+@pytest.fixture
+def shorter_fits(monkeypatch):
+    """Give the ready-made queries and the commands the small line-up."""
+    for name, entrant in LINE_UP.items():
+        monkeypatch.setitem(training.NINE_CLASSIFIERS, name, entrant)
+
+
 @pytest.fixture(scope="module")
 def output(tmp_path_factory):
     return tmp_path_factory.mktemp("prepared")
@@ -78,7 +86,7 @@ def test_exploration_describes_the_prepared_train_rows(spark, awkward_tables, pr
     train = rows_of(prepared.table("train"))
     expected = train[PREDICTORS].drop(columns="cholcheck").corrwith(train.label == "Yes").nlargest(6).round(3)
     assert dict(zip(leading.feature, leading.r)) == expected.to_dict() and set(leading.n_train) == {len(train)}
-    assert len(list(tmp_path.iterdir())) == 12
+    assert len(list(tmp_path.iterdir())) == 13
 
     by_age = rows_of(read_result(spark, f"{tmp_path}/rate_by_age_bin"), "bin")
     span = np.ptp(train.age)
@@ -108,6 +116,71 @@ def test_the_whole_study_ranks_nine_classifiers_on_the_same_test_rows(spark, tmp
     assert {name: read_result(spark, f"{out}/{name}").count() for name in sizes} == sizes
 
 
+@pytest.mark.usefixtures("shorter_fits")
+def test_the_study_of_an_export_skips_the_absent_predictor_and_uses_the_extra_one(spark, sample_tables):
+    board = rows_of(studies.study_any_csv(spark, sample_tables))
+    assert sorted(board.model) == sorted(LINE_UP) and board.auc.min() > 0.65
+    assert set(board.predictors) == {",".join(sorted({*PREDICTORS, "survey_year"} - {"fruits"}))}
+
+
+@pytest.mark.parametrize(
+    ("command", "undeclared"),
+    [
+        (["study-csv", "--csv"], {"odd_name": "unscaled", "fold_": "unscaled"}),
+        (["study", "--skip-absent", "--csv-folder"], {}),
+    ],
+)
+def test_the_command_line_takes_roles(spark, tmp_path, monkeypatch, command, undeclared):
+    for name in list(training.NINE_CLASSIFIERS)[:0:-1]:
+        monkeypatch.delitem(training.NINE_CLASSIFIERS, name)
+    rows = planted_rows(600).rename(columns={"grade": "Odd.name", "noise": "fold", "outcome": "Sick"})
+    rows[["Sick", "strong_flag", "dose", "Odd.name", "fold"]].to_csv(tmp_path / "any.csv", index=False)
+    roles = ["--label", "sick", "--flags", "strong_flag", "absent", "--measures", "dose"]
+    assert cli.run(spark, [*command, f"{tmp_path}/any.csv", *roles, "--output", f"{tmp_path}/out"]).first().auc > 0.7
+    uses = dict(read_result(spark, f"{tmp_path}/out/predictors").collect())
+    assert uses == {"strong_flag": "flag", "absent": "skipped", "dose": "measure", **undeclared}
+    assert set(rows_of(read_result(spark, f"{tmp_path}/out/exploration/boxplot_stats")).feature) == {"dose"}
+    with pytest.raises(SystemExit, match="label column diabetes_binary is not among"):
+        cli.run(spark, ["study-csv", "--csv", f"{tmp_path}/any.csv", "--output", f"{tmp_path}/out"])
+
+
+@pytest.mark.usefixtures("shorter_fits")
+def test_the_training_scoring_and_comparison_queries_agree(spark, sample_tables):
+    parts = rows_of(prepared_responses(spark, sample_tables).rows)
+    sizes = {"train": (parts.split == "train").sum(), "subsample": parts.in_subsample.sum()}
+    report = rows_of(studies.train_models(spark, sample_tables), "model_order")
+    assert report.model.tolist() == list(LINE_UP) and report.train_auc.min() > 0.7
+    assert report.n_train.tolist() == [sizes[entrant.part] for entrant in LINE_UP.values()]
+
+    scores = dict(list(rows_of(studies.score_models(spark, sample_tables)).groupby("model")))
+    assert all(sorted(scores[name].response_id) == sorted(parts.response_id[parts.split == "test"]) for name in LINE_UP)
+
+    compared = rows_of(studies.full_data_comparison(spark, sample_tables))
+    assert len(compared) == 6
+    for row in compared.itertuples():
+        assert row.n_train == sizes[row.trained_on]
+        assert row.auc - row.auc_gain == pytest.approx(auc(scores[row.model].label, scores[row.model].prob))
+
+
+@pytest.mark.usefixtures("shorter_fits")
+def test_the_screening_query_scores_every_questionnaire_once(spark, awkward_tables):
+    scored = rows_of(studies.score_screenings(spark, awkward_tables), "screening_id")
+    assert scored.screening_id.tolist() == list(range(90)) and scored.prob.notna().equals(scored.scorable)
+
+
+def test_partial_dependence_equals_scoring_altered_rows(spark, awkward_tables, rows, monkeypatch):
+    monkeypatch.setattr(classifiers, "GradientBoosting", partial(GradientBoosting, n_trees=12, learning_rate=0.3))
+    curves = rows_of(classifiers.partial_dependence(spark, awkward_tables), "feature", "value")
+    boosted = classifiers.GradientBoosting().fit(classifiers._training_set(complete_responses(spark, awkward_tables)))
+    line = logistic_fit(rows[PREDICTORS], rows[LABEL])
+    assert set(curves.feature) == set(PREDICTORS)
+    for feature, own in curves[curves.feature != "cholcheck"].groupby("feature"):
+        assert dict(zip(own.value, own.n)) == np.floor(rows[feature]).value_counts().to_dict()
+        altered = [rows[PREDICTORS].assign(**{feature: value}).to_numpy(float) for value in own.value]
+        np.testing.assert_allclose(own.logistic_prob, [logistic_probability(each, line).mean() for each in altered])
+        np.testing.assert_allclose(own.boosted_prob, [boosted.predict(each.T).mean() for each in altered])
+
+
 def test_the_command_line_stops_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="folder of CSV deliveries does not exist"):
         cli.run(spark, ["study", "--csv-folder", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"])
