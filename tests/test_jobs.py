@@ -133,7 +133,8 @@ def test_the_study_of_an_export_skips_the_absent_predictor_and_uses_the_extra_on
 def test_the_command_line_takes_roles(spark, tmp_path, monkeypatch, command, undeclared):
     for name in list(training.NINE_CLASSIFIERS)[:0:-1]:
         monkeypatch.delitem(training.NINE_CLASSIFIERS, name)
-    rows = planted_rows(600).rename(columns={"grade": "Odd.name", "noise": "fold", "outcome": "Sick"})
+    rows = planted_rows(3000).rename(columns={"grade": "Odd.name", "noise": "fold", "outcome": "Sick"})
+    rows["dose"] = (10 + rows.dose + rows.index / 1e6).round(6)
     rows[["Sick", "strong_flag", "dose", "Odd.name", "fold"]].to_csv(tmp_path / "any.csv", index=False)
     roles = ["--label", "sick", "--flags", "strong_flag", "absent", "--measures", "dose"]
     assert cli.run(spark, [*command, f"{tmp_path}/any.csv", *roles, "--output", f"{tmp_path}/out"]).first().auc > 0.7
