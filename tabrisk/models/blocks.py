@@ -188,9 +188,10 @@ class Blocks:
         while len(self._checkpoints) > checkpoints_kept:
             files.remove_checkpoint(self._checkpoints.pop(0))
 
-    def encoded(self, encode: Callable[[Block], Block]) -> Blocks:
-        """A separately cached copy in a learner's own encoding."""
-        return Blocks(self._rdd.map(encode))
+    def encoded(self, encode: Callable[[Block], Block], max_tasks: int | None = None) -> Blocks:
+        """A separately cached copy in a learner's own encoding, in fewer tasks if its passes are light."""
+        is_too_fine = max_tasks is not None and max_tasks < self.n_tasks
+        return Blocks((self._rdd.coalesce(max_tasks) if is_too_fine else self._rdd).map(encode))
 
     def update(self, new_state: Callable[[Block], Any]) -> None:
         """Give every block a new state, as part of the next pass.

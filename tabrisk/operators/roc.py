@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,13 +111,13 @@ def threshold_by_cost(
     return cheapest.select(*by, "miss_cost", *best, "default_cost")
 
 
-def _auc_between(yes_quantiles: pd.Series, no_quantiles: pd.Series) -> pd.Series:
-    def auc(yes: np.ndarray | None, no: np.ndarray | None) -> float | None:
+def _auc_between(yes_quantiles: pa.Array, no_quantiles: pa.Array) -> pa.Array:
+    def auc(yes: list[float] | None, no: list[float] | None) -> float | None:
         if yes is None or no is None:
             return None
         return (np.searchsorted(no, yes, "left") + np.searchsorted(no, yes, "right")).mean() / (2 * len(no))
 
-    return pd.Series(map(auc, yes_quantiles, no_quantiles), dtype="float64")
+    return pa.array(map(auc, yes_quantiles.to_pylist(), no_quantiles.to_pylist()), pa.float64())
 
 
 def approx_auc(pairs: DataFrame, by: Sequence[str], max_error: float = 0.002) -> DataFrame:
@@ -138,5 +138,5 @@ def approx_auc(pairs: DataFrame, by: Sequence[str], max_error: float = 0.002) ->
         F.percentile_approx(yes, shares, accuracy).alias("yes"),
         F.percentile_approx(no, shares, accuracy).alias("no"),
     )
-    auc = F.pandas_udf(_auc_between, "double")("yes", "no")
+    auc = F.arrow_udf(_auc_between, "double")("yes", "no")
     return summaries.select(*by, "n_yes", "n_no", auc.alias("auc"))
