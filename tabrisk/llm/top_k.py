@@ -11,13 +11,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabrisk.llm.cover_tree import CoverTree, DualTreeSearch
 from tabrisk.llm.vectors import as_matrix, is_finite
-from tabrisk.runtime import Workspace, ship_library
+from tabrisk.runtime import Workspace, ship_library, small_table
 
 VALUES_PER_BLOCK = 1 << 20
 BLOCKS_PER_LANE = 8
@@ -38,35 +38,43 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, *, skip_
         raise ValueError("k must be at least 1.")
     spark = data.sparkSession
     ship_library(spark)
-    is_integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
-    number = "bigint" if is_integral else "double"
+    kinds = [side.schema["embedding"].dataType.elementType for side in (queries, data)]
+    number = "bigint" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
+    queries, data = _usable(queries, number), _usable(data, number)
+    shapes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, data)]
+    (n_queries, n_data), widths = zip(*shapes)
+    schema = f"query_id bigint, vec_id bigint, score {number}"
+    if not (n_queries and n_data):
+        return _best(small_table(spark, [], schema), k)
+
+    dimension = max(*widths, 1)
+    n_query_blocks, n_data_blocks = (math.ceil(n * dimension / VALUES_PER_BLOCK) for n in (n_queries, n_data))
+    to_fill_cores = min(n_data_blocks, spark.sparkContext.defaultParallelism // n_query_blocks)
+    n_lanes = max(math.ceil(n_data_blocks / BLOCKS_PER_LANE), to_fill_cores)
 
     def search(query_block: pa.Table, lane: pa.Table) -> pa.Table:
-        walks = [DualTreeSearch(CoverTree.from_bytes(tree.as_py()), k, skip_own_id) for tree in query_block["tree"]]
-        if not walks:
-            return pa.schema({"query_id": "int64", "vec_id": "int64", "score": "i8" if is_integral else "f8"}).empty_table()
+        if not query_block.num_rows:
+            return pa.table({})
+        walk = DualTreeSearch(CoverTree.from_bytes(query_block["tree"][0].as_py()), k, skip_own_id)
         for tree in lane["tree"]:
-            walks[0].search(CoverTree.from_bytes(tree.as_py()))
-        return pa.table(list(walks[0].matches()), ["query_id", "vec_id", "score"])
+            walk.search(CoverTree.from_bytes(tree.as_py()))
+        return pa.table(list(walk.matches()), ["query_id", "vec_id", "score"])
 
     with Workspace(spark, "top-k") as workspace:
-        queries, data = _usable(queries, number), _usable(data, number)
-        shapes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, data)]
-        dimension = max(width or 1 for _, width in shapes)
-        n_query_blocks, n_data_blocks = (max(1, math.ceil(n * dimension / VALUES_PER_BLOCK)) for n, _ in shapes)
-        to_fill_cores = min(n_data_blocks, spark.sparkContext.defaultParallelism // n_query_blocks)
-        n_lanes = max(math.ceil(n_data_blocks / BLOCKS_PER_LANE), to_fill_cores)
-
         query_trees = workspace.stage(_trees(queries, n_query_blocks, dimension)).select(
-            F.col("block").alias("query_block"), _each_of(n_lanes).alias("lane"), "tree"
+            "block", _each_of(n_lanes).alias("lane"), "tree"
         )
         data_trees = workspace.stage(_trees(data, n_data_blocks, dimension)).select(
             _each_of(n_query_blocks).alias("query_block"), (F.col("block") % n_lanes).alias("lane"), "tree"
         )
-        left, right = (_grouped(trees, n_query_blocks * n_lanes, "query_block", "lane") for trees in (query_trees, data_trees))
-        matches = left.cogroup(right).applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return workspace.keep(matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        left = _grouped(query_trees, n_query_blocks * n_lanes, "block", "lane")
+        right = _grouped(data_trees, n_query_blocks * n_lanes, "query_block", "lane")
+        return workspace.keep(_best(left.cogroup(right).applyInArrow(search, schema), k))
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
@@ -91,11 +99,11 @@ def _trees(vectors: DataFrame, n_blocks: int, dimension: int) -> DataFrame:
     return _grouped(blocks, n_blocks, "block").applyInArrow(build, "block int, tree binary")
 
 
-def _each_of(count: int):
+def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _grouped(rows: DataFrame, n_groups: int, *keys: str):
+def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     """Groups cost far more than their bytes suggest, so their partitions are counted here and not merged later."""
     n_partitions = min(n_groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n_partitions, *keys).groupBy(*keys)

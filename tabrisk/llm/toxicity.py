@@ -117,7 +117,8 @@ class FactorizationMachine:
         random = np.random.default_rng(self.seed)
         bias, weights = np.full(1, prior, np.float32), np.zeros(n_terms, np.float32)
         factors = random.normal(0, 0.01, (n_terms, self.n_factors)).astype(np.float32)
-        moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (bias, weights, factors)]
+        parameters = bias, weights, factors
+        moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
         for step in range(1, self.n_steps + 1):
             rows = random.integers(len(labels), size=_ROWS_PER_STEP)
             present = np.unpackbits(bits[rows], axis=1, count=n_terms)
@@ -135,7 +136,7 @@ class FactorizationMachine:
             )
             rate = self.learning_rate * (1 - step / self.n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             # Factors act through every pair in a text, so they move more slowly than weights.
-            for values, pace, gradient, (mean, square) in zip((bias, weights, factors), (1, 1, 0.1), gradients, moments):
+            for values, pace, gradient, (mean, square) in zip(parameters, (1, 1, 0.1), gradients, moments):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 values -= rate * pace * mean / (np.sqrt(square) + 1e-4)

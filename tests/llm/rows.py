@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.runtime import small_table
 
-ODD_TEXTS = [None, "", " \t\n", "x", "12345 !!!", "naïve 日本語 😀 \x00 text", "﻿marked"]
+ODD_TEXTS = [None, "", " \t\n", "x", "12345 !!!", "naïve 日本語 😀 \x00 text", "\N{BOM}marked"]
 
 # Names that the operators use for their own columns, in intermediate tables or in results.
 CLASHING = (

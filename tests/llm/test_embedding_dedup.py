@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 
 def test_list_decoding_finds_exactly_the_filters_that_are_passed():
     random = np.random.default_rng(0)
-    code, vectors = ProductCode(random.normal(size=(3, 8, 12)).astype(np.float32), 3.5), unit_rows(random.normal(size=(200, 8)))
+    code = ProductCode(random.normal(size=(3, 8, 12)).astype(np.float32), 3.5)
+    vectors = unit_rows(random.normal(size=(200, 8)))
     a, b, c = vectors @ code.codebooks
     heights = (a[:, :, None, None] + b[:, None, :, None] + c[:, None, None, :]).reshape(200, -1)
     assert (heights >= 3.5).sum() > 1000

@@ -16,7 +16,8 @@ SYLLABLES = {"north": "sch ung ein ber keit ö", "south": "ción ado que ñ os r
 
 def examples(spark):
     rows = [(name, prose(seed, 60, parts)) for name, parts in SYLLABLES.items() for seed in range(10)]
-    return small_table(spark, [*rows, (None, "no language"), ("mute", "123"), ("mute", None)], "lang string, text string")
+    rows += [(None, "no language"), ("mute", "123"), ("mute", None)]
+    return small_table(spark, rows, "lang string, text string")
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +59,8 @@ def test_odd_texts_and_the_far_end_of_a_long_one(spark, profiles):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = learn_languages(small_table(spark, [("zz", "same words"), ("aa", "same words")], "lang string, text string"))
-    assert identify_languages(documents(spark, ["same words"]), twins).first()[2:] == ("aa", 1.0)
+    twins = learn_languages(small_table(spark, [("zz", "same"), ("aa", "same")], "lang string, text string"))
+    assert identify_languages(documents(spark, ["same"]), twins).first()[2:] == ("aa", 1.0)
 
 
 def test_empty_tables(spark, profiles):

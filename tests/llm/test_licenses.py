@@ -18,7 +18,8 @@ MIT_VARIANTS = [
 
 
 def test_variants_of_a_licence_share_its_digest(spark):
-    titled, *found = scan_licenses(documents(spark, [f"The MIT Licence (MIT)\n{MIT}", *MIT_VARIANTS])).sort("doc_id").collect()
+    docs = documents(spark, [f"The MIT Licence (MIT)\n{MIT}", *MIT_VARIANTS])
+    titled, *found = scan_licenses(docs).sort("doc_id").collect()
     assert [row.license_id for row in [titled, *found]] == ["MIT"] * (1 + len(MIT_VARIANTS))
     assert len({row.digest for row in found}) == 1
 
@@ -38,7 +39,8 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     ]
     found = by_id(scan_licenses(documents(spark, texts)))
     assert [found[i].license_id for i in range(4)] == [None] * 4
-    assert [found[i].licenses for i in range(4)] == [[], [], [], ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved", "MIT"]]
+    assert [found[i].licenses for i in range(3)] == [[]] * 3
+    assert found[3].licenses == ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved", "MIT"]
 
 
 def test_a_catalogue_of_ones_own_with_ties_and_blanks(spark):
@@ -49,6 +51,7 @@ def test_a_catalogue_of_ones_own_with_ties_and_blanks(spark):
 
 
 def test_null_ids_repeated_rows_other_columns_and_an_empty_table(spark):
-    docs = with_clashing_columns(small_table(spark, [(None, MIT), (1, MIT), (1, MIT), (1, None)], "doc_id long, text string"))
+    rows = [(None, MIT), (1, MIT), (1, MIT), (1, None)]
+    docs = with_clashing_columns(small_table(spark, rows, "doc_id long, text string"))
     assert tuples(scan_licenses(docs).select("doc_id", "license_id")) == [(1, "MIT"), (1, None), (None, "MIT")]
     assert scan_licenses(docs.limit(0)).collect() == []

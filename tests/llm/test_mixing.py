@@ -61,8 +61,8 @@ def test_reruns_agree_in_any_partitioning_and_copies_become_rows(spark):
 
 
 def test_sources_without_a_weight_get_nothing(spark):
-    weights = small_table(spark, [("hot", 1.0), ("a", 0.0), ("B", None), ("absent", 9.0)], "source string, weight double")
-    plan = mixing.plan_mix(corpus(spark), weights)
+    weights = [("hot", 1.0), ("a", 0.0), ("B", None), ("absent", 9.0)]
+    plan = mixing.plan_mix(corpus(spark), small_table(spark, weights, "source string, weight double"))
     assert tuples(mixing.mix_sources(corpus(spark), plan).where("copies > 0").select("source").distinct()) == [("hot",)]
 
 

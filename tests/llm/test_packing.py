@@ -17,7 +17,8 @@ from tabrisk.runtime import small_table
 from tests.checks import tuples
 from tests.llm.rows import ODD_TEXTS, assert_passes_through, documents, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "'s", "'", "it", "é", "日", "7", ".", ",", "<|endoftext|>"]
+BLANKS = [" ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85"]
+FRAGMENTS = [*BLANKS, "'s", "'", "it", "é", "日", "7", ".", ",", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -34,7 +34,8 @@ def spans_of(row):
 
 
 def test_identifiers_equal_the_plain_patterns_and_none_of_their_characters_survives(spark):
-    parts = ["a@b.c", "_x@y.z.w", "1.2.3.4", "256.", "0007.", "4111 1111-1111 1111", "+1 (555) 010-9999", *"😀é﻿@+-. 1\n"]
+    parts = ["a@b.c", "_x@y.z.w", "1.2.3.4", "256.", "0007.", "4111 1111-1111 1111", "+1 (555) 010-9999"]
+    parts += list("😀é\N{BOM}@+-. 1\n")
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(1500))]
     for doc_id, row in by_id(sanitise(documents(spark, texts), min_support=10_000)).items():
@@ -74,7 +75,8 @@ def test_the_threshold_is_on_mutual_information_over_information_content(spark):
 
 
 def test_a_term_is_generalised_only_to_one_that_is_safe(spark):
-    broader = small_table(spark, [("Eastmarsh", "a town"), ("quillfeather", "Eastmarsh")], "term string, broader string")
+    rows = [("Eastmarsh", "a town"), ("quillfeather", "Eastmarsh")]
+    broader = small_table(spark, rows, "term string, broader string")
     found = sanitise(documents(spark, corpus_with_a_telling_name()), max_disclosure=0.9, broader_terms=broader)
     assert by_id(found)[1].clean_text.startswith("Write to [REDACTED] of a town at [EMAIL]")
 

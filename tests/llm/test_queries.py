@@ -23,8 +23,8 @@ def table(tables, name):
 
 
 @pytest.fixture(scope="module")
-def larger_tables(sample_tables):
-    return os.path.join(os.path.dirname(sample_tables), "sf0.1")
+def larger_tables(data_folder):
+    return os.path.join(data_folder, "sf0.1")
 
 
 @pytest.mark.parametrize(
@@ -43,7 +43,7 @@ def test_against_sql(spark, sample_tables, query, statement):
 @pytest.mark.parametrize("query", [queries.license_scan, queries.source_mix, queries.personal_data])
 def test_built_in_functions_do_all_the_work(spark, sample_tables, monkeypatch, query):
     plans, write = [], Workspace._write
-    monkeypatch.setattr(Workspace, "_write", lambda self, rows, path: plans.append(plan_of(rows)) or write(self, rows, path))
+    monkeypatch.setattr(Workspace, "_write", lambda *given: plans.append(plan_of(given[1])) or write(*given))
     result = query(spark, sample_tables)
     assert result.count() == len(table(sample_tables, "documents"))
     for plan in [*plans, plan_of(result)]:
@@ -81,10 +81,11 @@ def test_repeated_passages_equal_brute_force(spark, sample_tables):
 
 
 def test_personal_data_equals_the_plain_patterns(spark, sample_tables):
-    for row in rows_of(queries.personal_data(spark, sample_tables)).merge(table(sample_tables, "documents")).itertuples():
+    found = rows_of(queries.personal_data(spark, sample_tables)).merge(table(sample_tables, "documents"))
+    for row in found.itertuples():
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(row.text))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
-        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == list(map(listed.count, ["email", "ip", "card", "phone"]))
+        assert all(getattr(row, f"n_{kind}") == listed.count(kind) for kind in ("email", "ip", "card", "phone"))
 
 
 def test_held_out_toxicity(spark, larger_tables):

@@ -34,9 +34,12 @@ REPETITIVE = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"abaab",
 
 
 @settings(max_examples=120, deadline=None, database=None)
-@given(text=st.binary(max_size=200) | REPETITIVE, cap=st.sampled_from([1, 9, 300]), memory=st.sampled_from([500, 1 << 20]))
+@given(
+    text=st.binary(max_size=200) | REPETITIVE, cap=st.sampled_from([1, 9, 300]), memory=st.sampled_from([500, 1 << 20])
+)
 def test_suffixes_and_common_prefixes_equal_plain_sorting(tmp_path_factory, text, cap, memory):
-    blocks = sorted_suffixes(np.frombuffer(text, np.uint8), cap, SpillSpace(str(tmp_path_factory.getbasetemp()), memory))
+    space = SpillSpace(str(tmp_path_factory.getbasetemp()), memory)
+    blocks = sorted_suffixes(np.frombuffer(text, np.uint8), cap, space)
     found = [pair for positions, common in blocks for pair in zip(positions.tolist(), common.tolist())]
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     common = [min(cap, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in itertools.pairwise(order)]
@@ -60,7 +63,8 @@ def test_a_text_far_larger_than_the_memory_budget_is_sorted_on_disk(tmp_path):
 @pytest.mark.parametrize(("width", "shard_bytes"), [(100, 1 << 20), (100, 3_000), (7, 1 << 20), (1, 1 << 20)])
 def test_removal_equals_brute_force(spark, width, shard_bytes):
     draw, passage = random.Random(0), prose(0, 80) + " é日😀 " + prose(1, 40)
-    excerpts = [prose(seed, 9) + passage[draw.randint(0, 200) : draw.randint(250, 600)] + prose(-seed, 7) for seed in range(50)]
+    excerpts = [passage[draw.randint(0, 200) : draw.randint(250, 600)] for _ in range(50)]
+    excerpts = [prose(seed, 9) + excerpt + prose(seed, 7) for seed, excerpt in enumerate(excerpts)]
     exact = [passage[:99], "#" + passage[:100], passage[300:360], passage[360:420]]
     periodic = ["a" * 100, "b" * 101, "xy" * 60, "word " * 300, "a" * 150, prose(2, 30) * 2]
     texts = [*excerpts, *exact, passage, *periodic, *ODD_TEXTS, *[prose(3, 50)] * 30]

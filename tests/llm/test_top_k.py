@@ -11,7 +11,8 @@ from tests.llm.rows import with_clashing_columns
 
 def clustered(n, dimension, seed=0):
     random = np.random.default_rng(seed)
-    return random.integers(-200, 200, (30, dimension))[random.integers(30, size=n)] + random.integers(-3, 4, (n, dimension))
+    centres = random.integers(-200, 200, (30, dimension))
+    return centres[random.integers(30, size=n)] + random.integers(-3, 4, (n, dimension))
 
 
 def brute_force(queries, data, k):
@@ -23,7 +24,8 @@ def brute_force(queries, data, k):
 
 
 def search(spark, queries, data, k=5, kind="bigint"):
-    sides = [with_clashing_columns(small_table(spark, rows, f"vec_id long, embedding array<{kind}>")) for rows in (queries, data)]
+    schema = f"vec_id long, embedding array<{kind}>"
+    sides = [with_clashing_columns(small_table(spark, rows, schema)) for rows in (queries, data)]
     return sorted(map(tuple, top_k.top_inner_products(*sides, k).collect()))
 
 
@@ -70,5 +72,8 @@ def test_odd_vectors_repeated_ids_and_fewer_candidates_than_wanted(spark):
     assert search(spark, rows, rows, kind="float") == brute_force(usable, usable, 5)
 
 
-def test_empty_sides(spark):
+def test_empty_sides_and_empty_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "VALUES_PER_BLOCK", 1)
+    data = [(i, [i, 1, -i]) for i in range(3)]
+    assert search(spark, data, data) == brute_force(data, data, 5)
     assert search(spark, [], [(1, [1])]) == search(spark, [(1, [1])], []) == []

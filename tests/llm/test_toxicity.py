@@ -27,7 +27,8 @@ def test_the_score_is_the_sum_over_all_terms_and_pairs():
     terms = np.sort(hashed_terms(text)[1])
     weights, factors = random.normal(size=len(terms)), random.normal(0, 0.3, (len(terms), 3))
     log_odds = 0.5 + weights.sum() + sum(a @ b for a, b in itertools.combinations(factors, 2))
-    assert ToxicityModel(terms, 0.5, weights, factors).probabilities(text)[0] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+    (score,) = ToxicityModel(terms, 0.5, weights, factors).probabilities(text)
+    assert score == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
