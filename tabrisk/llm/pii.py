@@ -25,6 +25,7 @@ TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
 _LETTER = r"[a-z\p{L}\p{M}\p{N}]"
+_SIEVE_WORDS = 1 << 20
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string, hidden_to: bigint>>"
 
 
@@ -123,7 +124,8 @@ def find_mentions(texts: DataFrame, identifiers: Sequence[Identifier], reach: in
     located = _located(texts.select(_digest(text), "text").select("digest", F.inline(F.array(*searches))), reach)
     value, entity = F.col("value"), F.lit(None)
     for each in identifiers:
-        entity = F.when(F.col("kind") == each.kind, F.when(each.is_valid(value), each.canonical(value))).otherwise(entity)
+        if_valid = F.when(each.is_valid(value), each.canonical(value))
+        entity = F.when(F.col("kind") == each.kind, if_valid).otherwise(entity)
     return located.withColumn("entity", F.concat("kind", F.lit(":"), entity)).where("entity IS NOT NULL").drop("value")
 
 
@@ -182,10 +184,18 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, pairs: DataFrame, n_docs
 
 
 def _uses(texts: DataFrame, risky: DataFrame) -> DataFrame:
-    """Which texts use a risky term, and in which ``spelling``."""
+    """Which texts use a risky term, and in which ``spelling``.
+
+    The risky terms grow with the corpus, so only a bitmap of their hashes, of at most ``_SIEVE_WORDS`` words, is
+    broadcast. It sieves out nearly all other terms before the join.
+    """
+    word_no = F.pmod(F.xxhash64("term"), F.lit(_SIEVE_WORDS)).alias("word_no")
+    bit = F.expr("shiftleft(1L, hash(term) & 63)")
+    sieve = F.broadcast(risky.groupBy(word_no).agg(F.bit_or(bit).alias("bits")))
     spellings = texts.select(_digest(F.col("text")), "text").select("digest", _distinct_terms(F.col("text")))
     spellings = spellings.toDF("digest", "spelling").withColumn("term", F.lower("spelling"))
-    return spellings.join(join_side(risky, risky.count()), "term", "left_semi").select("digest", "spelling").distinct()
+    likely = spellings.select("*", word_no).join(sieve, "word_no").where(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.select(*spellings.columns).distinct().join(risky, "term").drop("term")
 
 
 def _term_spans(texts: DataFrame, uses: DataFrame, risky: DataFrame, broader_terms: DataFrame | None) -> DataFrame:
