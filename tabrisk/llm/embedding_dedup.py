@@ -41,7 +41,8 @@ def embedding_components(
     if not (0.5 <= min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must lie between 0.5 and 1, and the recall between 0 and 1.")
     ship_library(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", (F.col(within) if within else F.lit(0)).alias("group"))
+    group = F.col(within) if within else F.lit(0)
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", group.alias("group"))
     usable = is_finite("embedding") & F.exists("embedding", lambda value: value != 0)
     usable &= F.col("group").isNotNull() & F.col("vec_id").isNotNull()
     with Workspace(vectors.sparkSession, "embedding-duplicates") as workspace:
@@ -89,7 +90,8 @@ def _decoded(distinct: DataFrame, filters: CapFilters) -> DataFrame:
 
 def _shared_filters(passes: DataFrame, distinct: DataFrame, workspace: Workspace) -> DataFrame:
     """Each vector in each filter that it shares, with its shared filters that come ``earlier``."""
-    shared = workspace.stage(passes.groupBy("group", "filter").agg(F.count("*").alias("n_members")).where("n_members > 1"))
+    sizes = passes.groupBy("group", "filter").agg(F.count("*").alias("n_members"))
+    shared = workspace.stage(sizes.where("n_members > 1"))
     lists = passes.join(shared, ["group", "filter"]).groupBy("node")
     lists = lists.agg(F.sort_array(F.collect_list(F.struct("filter", "n_members"))).alias("filters"))
     members = distinct.join(lists, "node").select("*", F.posexplode("filters").alias("place", "entry"))
@@ -113,9 +115,11 @@ def _verified(members: DataFrame, dimension: int, min_cosine: float) -> DataFram
                     one, other = np.nonzero(linked)
                     reached = smallest_reachable(stop - start, probes[one] - start, targets[other] - start)
                     root[start:stop] = node[start + reached]
-            yield pa.record_batch({"node": node, "n_links": n_links, "root": root}).filter((n_links > 0) | (root != node))
+            is_linked = (n_links > 0) | (root != node)
+            yield pa.record_batch({"node": node, "n_links": n_links, "root": root}).filter(is_linked)
 
-    tiles = deal_tiles(members, ["group", "filter"], "node", F.lit(True), F.col("n_members"))
+    members = members.withColumn("n_probes", F.col("n_members"))
+    tiles = deal_tiles(members, ["group", "filter"], F.lit(True), F.lit(dimension))
     return tiles.mapInArrow(verify, "node long, n_links long, root long")
 
 

@@ -5,8 +5,9 @@ and candidate edges form stars: a document is compared with the centre, the smal
 buckets. That is one pair per document, however large a family of copies is.
 
 A star can miss a link between two members that are both unlike its centre. So buckets whose members still lie in
-several components are searched again, in tiles: first for each outsider's most similar partner, then for every
-partner that its signature leaves plausible. Each edge is confirmed on the full sets before it counts.
+several components are searched again, in tiles. Signatures first tell which members have a plausible partner at all;
+only their full sets are then dealt out, and a tile hands on just a spanning forest. No step has a row per pair, and
+every edge is confirmed on the full sets before it counts.
 """
 
 from __future__ import annotations
@@ -19,15 +20,15 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.batches import binary_rows, chunks, flat_bytes
+from tabrisk.llm.batches import binary_rows, chunks, flat_bytes, offsets_of
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.corpus import spread, text_or_empty
 from tabrisk.llm.shingles import shingle_sets, signatures
 from tabrisk.llm.tiles import deal_tiles, tile_sides, whole_tiles
-from tabrisk.runtime import Workspace, join_side, ship_library
+from tabrisk.runtime import Workspace, join_side, ship_library, staged
 
 _CHUNK_BYTES = 1 << 18
 _PLAUSIBLE_WITHIN_DEVIATIONS = 4
@@ -60,126 +61,153 @@ class MinHash:
         ship_library(docs.sparkSession)
         texts = spread(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         with Workspace(docs.sparkSession, "near-duplicates") as workspace:
-            sets = workspace.stage(self._signed(texts))
-            found = self._link(texts, sets.where("n_shingles > 0 AND doc_id IS NOT NULL"), workspace)
-            rows = sets.join(join_side(found, found.count()), F.col("doc_id") == F.col("node"), "left")
-            component = F.coalesce("component", "doc_id")
-            kept = component.eqNullSafe(F.col("doc_id"))
-            return workspace.keep(rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
+            signed = workspace.stage(self._signed(texts, "digest", "signature"))
+            found = self._link(texts, signed.where("n_shingles > 0 AND doc_id IS NOT NULL"), workspace)
+            rows = signed.join(join_side(found, found.count()), F.col("doc_id") == F.col("node"), "left")
+            rows = rows.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            return workspace.keep(rows.withColumn("kept", F.expr("doc_id <=> component_id")))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, with all their columns, whose id is the smallest of its component."""
-        dropped = self.components(docs).where("NOT kept").select("doc_id")
-        return docs.join(join_side(dropped, dropped.count()), docs["doc_id"] == dropped["doc_id"], "left_anti")
+        """The rows of ``docs``, with all their columns, whose id is the smallest of its component or null.
 
-    def _link(self, texts: DataFrame, sets: DataFrame, workspace: Workspace) -> DataFrame:
-        distinct = workspace.stage(sets.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
-        copies = sets.join(distinct.select("digest", "node"), "digest").selectExpr("node AS a", "doc_id AS b")
+        Of rows with the same id and text, one stays.
+        """
+        per_id = self.components(docs).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+        special = staged(per_id.where("NOT kept OR count > 1"))
+        n_special, n_repeated = special.agg(F.count("*"), F.count_if("kept")).first()
+        same_id = docs["doc_id"] == special["doc_id"]
+        once = docs.join(join_side(special, n_special), same_id, "left_anti")
+        repeated = docs.join(join_side(special.where("kept"), n_repeated), same_id, "left_semi")
+        return once.union(repeated.dropDuplicates(["doc_id", "text"])) if n_repeated else once
+
+    def _link(self, texts: DataFrame, signed: DataFrame, workspace: Workspace) -> DataFrame:
+        equal = signed.groupBy("digest", "n_shingles", "signature")
+        distinct = workspace.stage(equal.agg(F.min("doc_id").alias("node")))
+        copies = signed.join(distinct.select("digest", "node"), "digest").selectExpr("node AS a", "doc_id AS b")
         members = workspace.stage(self._bucket_members(distinct, workspace))
-        involved = workspace.stage(members.groupBy("node").agg(_most_shared_centre()))
-        side = join_side(involved.select(F.col("node").alias("doc_id")), involved.count())
-        texts = workspace.stage(texts.join(side, "doc_id", "left_semi"))
-
-        tried = involved.where("centre IS NOT NULL").selectExpr("centre AS a", "node AS b")
-        found = connected_components(copies.union(self._confirmed(tried, texts)), workspace)
-        for nearest_only in (True, False):
-            unsettled = _unsettled(members, found, workspace).join(distinct.drop("digest"), "node")
-            candidates = workspace.stage(self._plausible_pairs(unsettled, nearest_only).distinct())
-            if candidates.isEmpty():
-                break
-            links = self._confirmed(candidates.join(tried, ["a", "b"], "left_anti"), texts)
-            found = connected_components(links.union(found.select("component", "node")), workspace)
-            tried = tried.union(candidates)
-        return found
-
-    def _signed(self, texts: DataFrame) -> DataFrame:
+        most_shared = F.mode(F.nullif("centre", F.col("node")), deterministic=True)
+        stars = workspace.stage(members.groupBy(F.col("node").alias("b")).agg(most_shared.alias("a")))
+        involved = texts.join(join_side(stars.selectExpr("b AS doc_id"), stars.count()), "doc_id", "left_semi")
+        sets = workspace.stage(self._signed(involved, "signature", "shingles").withColumnRenamed("doc_id", "node"))
+        found = connected_components(copies.union(self._confirmed(stars, sets)), workspace)
+
+        placed = members.drop("centre").join(join_side(found, found.count()), "node", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        by_signature = _unsettled_tiles(placed, sets.drop("shingles"), F.lit(self.n_bands * self.band_size), workspace)
+        contested = workspace.stage(self._with_plausible_partner(by_signature).distinct())
+        if contested.isEmpty():
+            return found
+        links = self._forests(_unsettled_tiles(contested, sets, F.col("longest"), workspace))
+        return connected_components(links.union(found.select("component", "node")).distinct(), workspace)
+
+    def _signed(self, texts: DataFrame, *wanted: str) -> DataFrame:
+        """``doc_id`` and ``n_shingles``, with the ``wanted`` ones of ``digest``, ``signature`` and ``shingles``."""
+        describe = {
+            "digest": lambda sets: [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+            "signature": lambda sets: binary_rows(signatures(sets, self.n_bands * self.band_size)),
+            "shingles": lambda sets: [shingles.tobytes() for shingles in sets],
+        }
+
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, _CHUNK_BYTES, "text"):
                 sets = shingle_sets(chunk["text"], self.shingle_words)
-                columns = {
-                    "doc_id": chunk["doc_id"],
-                    "n_shingles": [len(shingles) for shingles in sets],
-                    "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
-                    "signature": binary_rows(signatures(sets, self.n_bands * self.band_size)),
-                }
-                yield pa.record_batch(columns)
+                columns = {"doc_id": chunk["doc_id"], "n_shingles": list(map(len, sets))}
+                yield pa.record_batch(columns | {name: describe[name](sets) for name in wanted})
 
-        return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
+        return texts.mapInArrow(sign, ", ".join(["doc_id long, n_shingles long", *(f"{c} binary" for c in wanted)]))
 
     def _bucket_members(self, distinct: DataFrame, workspace: Workspace) -> DataFrame:
         """The members of all buckets that have more than one, each with the bucket's ``band`` and ``centre``."""
         bands = distinct.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(self.n_bands - 1))))
         values = F.substring("signature", F.col("band") * 2 * self.band_size + 1, 2 * self.band_size)
-        members = bands.select("node", "band", F.xxhash64("band", values).alias("bucket"))
+        members = bands.select("node", "n_shingles", "band", F.xxhash64("band", values).alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
         shared = workspace.stage(buckets.where("n > 1").drop("n"))
         return members.join(join_side(shared, shared.count()), "bucket")
 
-    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose full shingle sets reach the threshold, compared in whole numbers."""
-        needed = Fraction(str(self.threshold))
-
-        def is_link(one: np.ndarray, other: np.ndarray) -> bool:
-            n_common = len(np.intersect1d(one, other, assume_unique=True))
-            return n_common * needed.denominator >= (len(one) + len(other) - n_common) * needed.numerator
+    def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose full sets reach the threshold."""
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, _CHUNK_BYTES, "text_a", "text_b"):
-                sides = [shingle_sets(chunk[side], self.shingle_words) for side in ("text_a", "text_b")]
-                yield chunk.select(["a", "b"]).filter(list(map(is_link, *sides)))
+            for batch in batches:
+                sides = zip(_unpacked(batch["set_a"]), _unpacked(batch["set_b"]))
+                yield batch.select(["a", "b"]).filter([self._are_linked(one, [other])[0] for one, other in sides])
+
+        for end in "ba":
+            pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}"), end)
+        return pairs.mapInArrow(confirm, "a long, b long")
+
+    def _are_linked(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """Whether a set reaches the threshold with each of the others, in whole numbers."""
+        needed = Fraction(self.threshold).limit_denominator(10**6)
+        theirs, sizes = np.concatenate(others), np.array(list(map(len, others)))
+        is_common = shingles.take(np.searchsorted(shingles, theirs), mode="clip") == theirs
+        n_common = np.add.reduceat(is_common, offsets_of(sizes)[:-1], dtype=np.int64)
+        return n_common * needed.denominator >= (len(shingles) + sizes - n_common) * needed.numerator
+
+    def _with_plausible_partner(self, tiles: DataFrame) -> DataFrame:
+        names = ["bucket", "band", "node", "n_shingles", "component"]
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in whole_tiles(batches):
+                has_partner = np.zeros(rows.num_rows, bool)
+                for probe, partners in self._plausible_partners(rows):
+                    has_partner[probe] = has_partner[partners] = True
+                yield rows.select(names).filter(has_partner)
 
-        with_texts = pairs.join(texts.toDF("b", "text_b").hint("merge"), "b")
-        return with_texts.join(texts.toDF("a", "text_a").hint("merge"), "a").mapInArrow(confirm, "a long, b long")
+        return tiles.mapInArrow(sift, "bucket long, band int, node long, n_shingles long, component long")
 
-    def _plausible_pairs(self, members: DataFrame, nearest_only: bool) -> DataFrame:
-        """Pairs of an outsider and a member of another component, whose sizes and signatures allow a link."""
+    def _forests(self, tiles: DataFrame) -> DataFrame:
+        """Edges ``(a, b)`` that connect all that the links within the tiles connect."""
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in whole_tiles(batches):
-                node, component, size, band = (rows[c].to_numpy() for c in ("node", "component", "n_shingles", "band"))
-                bins = flat_bytes(rows["signature"])[0].view(np.uint16).reshape(-1, self.n_bands, self.band_size)
-                for probes, targets in tile_sides(rows):
-                    agreement = _agreement(bins[probes], bins[targets])
-                    ratio = size[probes, None] / size[targets]
-                    plausible = np.minimum(ratio, 1 / ratio) >= self.threshold - 1e-9
-                    plausible &= (agreement >= self._min_agreement) & (component[probes, None] != component[targets])
-                    if nearest_only:
-                        plausible &= np.arange(len(targets)) == (agreement * plausible).argmax(axis=1)[:, None]
-                    one, other = (side[hits] for side, hits in zip((probes, targets), np.nonzero(plausible)))
-                    for earlier in range(0 if nearest_only or not len(one) else band[probes[0]]):
-                        is_new = (bins[one, earlier] != bins[other, earlier]).any(axis=1)
-                        one, other = one[is_new], other[is_new]
-                    if len(one):
-                        yield pa.record_batch(list(np.sort([node[one], node[other]], axis=0)), ["a", "b"])
-
-        tiles = deal_tiles(members, ["bucket"], "node", F.col("component") != F.col("largest"), F.col("n_outsiders"))
-        return tiles.mapInArrow(compare, "a long, b long")
-
-    @property
-    def _min_agreement(self) -> float:
-        """The number of equal bins that a pair at the threshold misses only a few times in a hundred thousand."""
+                sets, before = _unpacked(rows["shingles"]), rows["component"].to_numpy()
+                component = before.copy()
+                for probe, partners in self._plausible_partners(rows):
+                    if len(apart := partners[component[partners] != component[probe]]):
+                        linked = apart[self._are_linked(sets[probe], [sets[row] for row in apart])]
+                        merged = component[[probe, *linked]]
+                        component[np.isin(component, merged)] = merged.min()
+                yield pa.record_batch({"a": component, "b": before}).filter(component != before)
+
+        return tiles.mapInArrow(link, "a long, b long")
+
+    def _plausible_partners(self, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        """Each outsider's row, with the rows of other components whose sizes and signatures allow a link.
+
+        A pair at the threshold has too few equal bins only a few times in a hundred thousand. Pairs that share an
+        earlier band are left to that one.
+        """
         expected = self.n_bands * self.band_size * self.threshold
-        return expected - _PLAUSIBLE_WITHIN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
-
-
-def _most_shared_centre():
-    return F.mode(F.nullif("centre", F.col("node")), deterministic=True).alias("centre")
-
-
-def _unsettled(members: DataFrame, found: DataFrame, workspace: Workspace) -> DataFrame:
-    """The members of buckets that span several components; those outside the ``largest`` one are outsiders."""
-    placed = members.join(join_side(found, found.count()), "node", "left")
-    placed = placed.select("bucket", "band", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        min_agreement = expected - _PLAUSIBLE_WITHIN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
+        component, size, band = (rows[name].to_numpy() for name in ("component", "n_shingles", "band"))
+        bins = flat_bytes(rows["signature"])[0].view(np.uint16).reshape(rows.num_rows, -1)
+        for probes, targets in tile_sides(rows):
+            ratio = size[probes, None] / size[targets]
+            is_open = np.minimum(ratio, 1 / ratio) >= self.threshold - 1e-9
+            for probe, row in zip(probes, is_open & (component[probes, None] != component[targets])):
+                equal = bins[targets[row]] == bins[probe]
+                if (is_close := equal.sum(axis=1, dtype=np.uint16) >= min_agreement).any():
+                    bands = equal[is_close].reshape(-1, self.n_bands, self.band_size)[:, : band[probe]]
+                    if len(partners := targets[row][is_close][~bands.all(axis=2).any(axis=1)]):
+                        yield probe, partners
+
+
+def _unsettled_tiles(placed: DataFrame, payload: DataFrame, values_per_row: Column, workspace: Workspace) -> DataFrame:
+    """Tiles of the buckets that span several components. The probes are the outsiders, not in the largest one."""
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.max("n_shingles").alias("longest"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         F.sum("n").alias("n_members"),
-        (F.sum("n") - F.max("n")).alias("n_outsiders"),
+        (F.sum("n") - F.max("n")).alias("n_probes"),
+        F.max("longest").alias("longest"),
     )
-    mixed = workspace.stage(buckets.where("n_outsiders > 0"))
-    return placed.join(join_side(mixed, mixed.count()), "bucket")
+    mixed = workspace.stage(buckets.where("n_probes > 0"))
+    members = placed.drop("n_shingles").join(join_side(mixed, mixed.count()), "bucket").join(payload, "node")
+    return deal_tiles(members, ["bucket"], F.col("component") != F.col("largest"), values_per_row)
 
 
-def _agreement(probes: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The number of equal bins of every probe and target."""
-    return np.stack([(targets == probe).reshape(len(targets), -1).sum(axis=1, dtype=np.uint16) for probe in probes])
+def _unpacked(sets: pa.Array) -> list[np.ndarray]:
+    data, offsets = flat_bytes(sets)
+    return np.split(data.view(np.uint64), offsets[1:-1] // 8)

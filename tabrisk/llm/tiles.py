@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from tabrisk.llm.batches import run_heads
 
 TILE_SIDE = 1024
+MAX_VALUES_PER_SIDE = 1 << 20
 
 
-def deal_tiles(members: DataFrame, bucket: Sequence[str], key: str, probes: Column, n_probes: Column) -> DataFrame:
+def deal_tiles(members: DataFrame, bucket: Sequence[str], probes: Column, values_per_row: Column) -> DataFrame:
     """Arrange the ``members`` of each bucket so that each of its ``probes`` meets every member in exactly one tile.
 
-    ``members`` has the bucket's ``n_members``. Most buckets are a single tile; in a large one, probes and members
-    are each hashed by ``key`` into blocks, and every two blocks form a tile. The result has a row per tile and
-    participant, marked ``is_probe`` and ``is_target``, and the rows of one ``tile`` lie together.
+    ``members`` has a ``node`` and the bucket's ``n_members`` and ``n_probes``. Most buckets are a single tile. In a
+    large one, probes and members are each hashed into blocks, smaller ones if the rows are long, and every two blocks
+    form a tile. The result has a row per tile and participant, marked ``is_probe`` and ``is_target``, and the rows of
+    one ``tile`` lie together.
     """
-    n_rows, n_columns = F.ceil(n_probes / TILE_SIDE), F.ceil(F.col("n_members") / TILE_SIDE)
-    row, column = F.pmod(F.xxhash64(key), n_rows), F.pmod(F.xxhash64(key), n_columns)
+    side = F.least(F.lit(TILE_SIDE), F.ceil(MAX_VALUES_PER_SIDE / values_per_row))
+    n_rows, n_columns = F.ceil(F.col("n_probes") / side), F.ceil(F.col("n_members") / side)
+    row, column = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns)
     as_target = F.sequence(column, n_rows * n_columns - 1, n_columns)
     as_probe = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
     tile_nos = F.when(probes, F.array_union(as_target, as_probe)).otherwise(as_target)

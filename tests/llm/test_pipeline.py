@@ -12,7 +12,8 @@ def outputs(spark):
     texts = [prose(seed, 200) for seed in range(40)]
     # The address is made up.
     texts += [texts[0], texts[1] + " more", prose(50, 200) + " ann@example.org", None, "", "1234", "日本語のテキスト" * 3]
-    rows = [(i, text, "en" if i < 42 else None, [None, "b", "b"][i % 3], len(text or "")) for i, text in enumerate(texts)]
+    sources = [None, "b", "b"] * len(texts)
+    rows = [(i, text, "en" if i < 42 else None, sources[i], len(text or "")) for i, text in enumerate(texts)]
     rows += [rows[2], (None, prose(60, 20_000), None, "b", None)]
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA))
     results = {"input": docs}
@@ -35,6 +36,7 @@ def test_filters_drop_only_what_they_should(outputs):
     assert ids(outputs["input"]) - ids(outputs["language_id"]) == {43, 44, 45, 46}
     assert outputs["language_id"].where("lang <=> 'en'").count() == outputs["language_id"].count()
     assert ids(outputs["language_id"]) - ids(outputs["near_duplicates"]) == {40, 41}
+    assert outputs["near_duplicates"].count() == len(ids(outputs["near_duplicates"]))
 
 
 def test_only_the_text_with_personal_data_changes(outputs):
