@@ -50,7 +50,8 @@ def tuples(result: DataFrame) -> list[tuple]:
 def auc(labels, scores) -> float:
     """The share of all Yes-No pairs that the scores order rightly, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)
-    return (np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2
+    of_no = scores[labels == 0]
+    return (np.mean([np.sign(of_yes - of_no).mean() for of_yes in scores[labels == 1]]) + 1) / 2
 
 
 def with_intercept(inputs) -> np.ndarray:
