@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk import get_session
@@ -73,7 +73,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source")
 
 
-def _unwrapped(rows: DataFrame, **changes) -> DataFrame:
+def _unwrapped(rows: DataFrame, **changes: Column) -> DataFrame:
     doc = F.col("doc")
     for name, value in changes.items():
         doc = doc.withField(name, value)
