@@ -51,39 +51,36 @@ class _Level:
         max_common: int,
         space: SpillSpace,
     ):
-        self.padded, self.symbols, self.n_symbols = padded, padded[:-_PADDING], n_symbols
+        self.padded, self.size, self.n_symbols = padded, len(padded) - _PADDING, n_symbols
         self.origin, self.root, self.max_common, self.space = origin, root, max_common, space
-        self.size = len(self.symbols)
-        # 1 for a rising suffix and -1 for a falling one. The last entry, which position -1 reads, is neither.
-        self.slope = space.zeros(self.size + 1, np.int8)
-        self.slope[self.size - 1] = -1
+        # Twice a suffix's first symbol, plus 1 if it is rising: suffixes are in the order of their codes.
+        self.codes = space.zeros(self.size, np.int16 if n_symbols < 1 << 14 else np.int32)
+        self.codes[-1] = 2 * int(padded[self.size - 1])
         for start, stop in reversed(self._blocks(self.size - 1)):
-            steps = np.append(np.sign(np.diff(self.symbols[start : stop + 1].astype(np.int32))), self.slope[stop])
-            decisive = np.flatnonzero(steps)
-            self.slope[start : stop + 1] = np.repeat(steps[decisive], np.diff(decisive, prepend=-1))
-        sample = np.sort(self.symbols[:: space.block // _SAMPLES_PER_LANE + 1])
-        self.splitters = sample[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE].astype(np.int64)
+            symbols = padded[start : stop + 1].astype(self.codes.dtype)
+            last_of_run = np.flatnonzero(symbols[1:] != symbols[:-1])
+            rises = np.append((symbols[1:] > symbols[:-1]).take(last_of_run), bool(self.codes[stop] & 1))
+            self.codes[start : stop + 1] = 2 * symbols + rises.repeat(np.diff(last_of_run, 1, 0, -1, stop - start))
+        sample = np.sort(self.codes[:: space.block // _SAMPLES_PER_LANE + 1])
+        self.splitters = sample[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE].astype(np.int32)
 
     def sort(self) -> Iterator[Block]:
         valleys = self._valleys()
         if len(valleys) <= 1:
             return self._induce([(valleys, np.full(len(valleys), _UNKNOWN))], with_common=True)
-        ordered = ((valleys[numbers], common) for numbers, common in self._reduced(valleys).sort())
+        ordered = ((valleys.take(numbers), common) for numbers, common in self._reduced(valleys).sort())
         return self._induce(ordered, with_common=True)
 
+    def in_root(self, positions: np.ndarray) -> np.ndarray:
+        return positions if self.origin is None else self.origin.take(positions)
+
     def _blocks(self, size: int) -> list[tuple[int, int]]:
         return [(start, min(start + self.space.block, size)) for start in range(0, size, self.space.block)]
 
-    def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self.slope.take(positions) - self.slope.take(positions - 1) == 2
-
-    def _in_root(self, positions: np.ndarray) -> np.ndarray:
-        return positions if self.origin is None else self.origin.take(positions)
-
     def _valleys(self) -> np.ndarray:
         valleys, count = self.space.zeros(self.size // 2, np.int32), 0
         for start, stop in self._blocks(self.size):
-            found = start + 1 + np.flatnonzero(np.diff(self.slope[start : stop + 1]) == 2)
+            found = start + 1 + np.flatnonzero(np.diff(self.codes[start : stop + 1] & 1) > 0)
             valleys[count : count + len(found)] = found
             count += len(found)
         return valleys[:count]
@@ -91,16 +88,15 @@ class _Level:
     def _reduced(self, valleys: np.ndarray) -> _Level:
         """The text that has a name for each stretch from one valley to the next, in the stretches' order."""
         names, origin = (self.space.zeros(len(valleys) + _PADDING, np.int32) for _ in range(2))
-        number_at = self.space.zeros(self.size // 2 + 1, np.int32)
-        for start, stop in self._blocks(len(valleys)):
+        number_at, blocks = self.space.zeros(self.size // 2 + 1, np.int32), self._blocks(len(valleys))
+        for start, stop in blocks:
             number_at[valleys[start:stop] // 2] = np.arange(start, stop)
-            origin[start:stop] = self._in_root(valleys[start:stop])
-        unordered = ((valleys[start:stop], np.full(stop - start, _UNKNOWN)) for start, stop in self._blocks(len(valleys)))
+            origin[start:stop] = self.in_root(valleys[start:stop])
+        unordered = ((valleys[start:stop], np.full(stop - start, _UNKNOWN)) for start, stop in blocks)
 
         n_names, last_position, last_length, width = 0, 0, 0, self.padded.itemsize
         for positions, _ in self._induce(unordered, with_common=False):
-            positions = positions[self._is_valley(positions)].astype(np.int64)
-            if not len(positions):
+            if not len(positions := positions.astype(np.int64)):
                 continue
             numbers = number_at.take(positions // 2)
             ends = np.where(numbers + 1 < len(valleys), valleys.take(numbers + 1, mode="clip"), self.size)
@@ -113,82 +109,88 @@ class _Level:
         return _Level(names, n_names, origin, self.root, self.max_common, self.space)
 
     def _induce(self, valleys: Iterable[Block], with_common: bool) -> Iterator[Block]:
-        """From the valleys, largest first, to all suffixes, largest first."""
-        upward = _Sweep(self, -1, with_common)
-        upward.push(np.array([self.size - 1]), np.array([_UNKNOWN]))
+        """From the valleys to all suffixes, both largest first. Without common prefixes, only valleys are given."""
+        upward = _Sweep(self, True, with_common)
+        upward.seed(np.array([self.size - 1]), np.array([_UNKNOWN]))
         for positions, common in valleys:
             upward.seed(positions, common)
-        downward = _Sweep(self, 1, with_common)
+        downward = _Sweep(self, False, with_common)
         for positions, common in upward.run():
-            needed = self.slope.take(positions) < 0 if with_common else self.slope.take(positions - 1) > 0
-            downward.seed(positions[needed], common[needed])
+            downward.seed(positions, common)
         yield from downward.run()
 
 
 class _Sweep:
-    """One pass over the suffixes in order, in which each one queues the suffix before it if that has ``slope``."""
-
-    def __init__(self, level: _Level, slope: int, with_common: bool):
-        self.level, self.slope, self.with_common = level, slope, with_common
-        firsts = self._symbol_keys(level.splitters)
-        frequent = firsts[~run_heads(firsts)]
-        edges = np.concatenate([[0, 2 * level.n_symbols], firsts, frequent + 1, frequent + 2])
-        self.queue = SpillQueue(np.unique(edges), level.space)
+    """One pass over suffixes in order, in which each queues the one before it if that is of the induced kind.
+
+    Keys are the codes, reversed for the downward sweep. Either way the induced suffixes have even keys, and the seeds
+    that the sweep starts from have odd ones.
+    """
+
+    def __init__(self, level: _Level, is_upward: bool, with_common: bool):
+        self.level, self.is_upward, self.with_common = level, is_upward, with_common
+        splitters = self._as_keys(level.splitters)
+        frequent = splitters[~run_heads(splitters)]
+        self.queue = SpillQueue(np.unique([0, *splitters, *(frequent + 1), 2 * level.n_symbols]), level.space)
         # Ranks count from 1. Per symbol: who queued its latest suffix. Per length: the last with no more in common.
         self.rank, self.last_position = 1, None
         self.last_inducer = level.space.zeros(level.n_symbols if with_common else 0, np.int32)
         self.last_at_most = np.zeros(level.max_common + 1, np.int64)
 
     def seed(self, positions: np.ndarray, common: np.ndarray) -> None:
-        """Take over suffixes from a sweep in the other direction. They follow the induced ones of their symbol."""
+        """Take over a block of suffixes from a sweep in the other direction."""
         positions, common = positions[::-1], np.append(common, _UNKNOWN)[:0:-1]
-        keys, order = _stable_sort(self._keys(positions) + 1)
+        keys, order = _stable_sort(self._keys(positions))
         self.queue.push(np.array([keys, positions.take(order), common.take(order)], np.int32), in_front=True)
 
-    def push(self, positions: np.ndarray, common: np.ndarray) -> None:
-        self.queue.push(np.array([self._keys(positions), positions, common], np.int32))
-
     def run(self) -> Iterator[Block]:
+        """What the next step needs: all suffixes at the very end, and before that the induced ones.
+
+        Without common prefixes, only those are needed that end a chain of inductions.
+        """
         for tuples, horizon in self.queue.drain():
-            keys, positions, common = self._completed(tuples, horizon)
-            inducers, new_keys = self._inducers(positions)
-            later = new_keys >= horizon
-            new_keys, order = _stable_sort(new_keys[later])
-            inducers = inducers[later].take(order)
-            induced, induced_common = positions.take(inducers) - 1, np.full(len(inducers), _UNKNOWN)
+            keys, positions, common, keys_before = self._completed(tuples, horizon)
+            inducers = np.flatnonzero((keys_before & 1 == 0) & (keys_before >= horizon))
+            new_keys, order = _stable_sort(keys_before.take(inducers))
+            inducers = inducers.take(order)
+            induced = np.array([new_keys, positions.take(inducers) - 1, np.full_like(new_keys, _UNKNOWN)], np.int32)
             if self.with_common:
                 self._measure_seams(keys, positions, common)
-                induced_common = self._induce_common(common, inducers, new_keys // 2, induced)
-            self.queue.push(np.array([new_keys, induced, induced_common], np.int32))
-            yield positions, common
-
-    def _symbol_keys(self, symbols: np.ndarray) -> np.ndarray:
-        return 2 * (symbols if self.slope < 0 else self.level.n_symbols - 1 - symbols)
+                induced[2] = self._induce_common(common, inducers, new_keys >> 1, induced[1])
+            self.queue.push(induced)
+            if self.with_common and not self.is_upward:
+                yield positions, common
+            else:
+                needed = np.flatnonzero((keys if self.with_common else keys | ~keys_before) & 1 == 0)
+                needed = needed if self.with_common else needed[positions.take(needed) > 0]
+                yield positions.take(needed), common.take(needed)
+
+    def _as_keys(self, codes: np.ndarray) -> np.ndarray:
+        return codes if self.is_upward else 2 * self.level.n_symbols - 1 - codes
 
     def _keys(self, positions: np.ndarray) -> np.ndarray:
-        return self._symbol_keys(self.level.symbols.take(positions).astype(np.int32, copy=False))
-
-    def _inducers(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these suffixes induce the one before them, and that one's key."""
-        before = positions - 1
-        inducers = np.flatnonzero(self.level.slope.take(before) == self.slope)
-        return inducers, self._keys(before.take(inducers))
-
-    def _completed(self, tuples: np.ndarray, horizon: int) -> np.ndarray:
-        """A batch in order, together with all that it induces, directly or not, with keys below ``horizon``."""
-        waves, sources, offset = [tuples], [np.zeros(tuples.shape[1], np.int64)], 0
-        while waves[-1].size:
-            positions = waves[-1][1]
-            inducers, keys = self._inducers(positions)
-            inducers, keys = inducers[keys < horizon], keys[keys < horizon]
-            waves.append(np.array([keys, positions.take(inducers) - 1, np.full(len(keys), _UNKNOWN)], np.int32))
+        """The position before the first gets an odd key, so that it is never induced."""
+        keys = self._as_keys(self.level.codes.take(positions, mode="wrap"))
+        keys[positions < 0] = 1
+        return keys
+
+    def _completed(self, tuples: np.ndarray, horizon: int) -> Iterable[np.ndarray]:
+        """A batch in order, with all that it induces below ``horizon``, and the key of the suffix before each."""
+        waves, sources, offset = [(*tuples, self._keys(tuples[1] - 1))], [np.zeros(tuples.shape[1], np.int32)], 0
+        while len(inducers := np.flatnonzero((waves[-1][3] & 1 == 0) & (waves[-1][3] < horizon))):
+            _, positions, _, keys_before = waves[-1]
+            induced = positions.take(inducers) - 1
+            unknown = np.full_like(induced, _UNKNOWN)
+            waves.append((keys_before.take(inducers), induced, unknown, self._keys(induced - 1)))
             sources.append(offset + inducers)
             offset += len(positions)
-        batch = np.concatenate(waves, axis=1)
+        if len(waves) == 1 and (tuples[0] == tuples[0, 0]).all():
+            return waves[0]
+        batch = [np.concatenate(rows) for rows in zip(*waves)]
         keys, order = _stable_sort(batch[0])
-        if len(waves) > 2:
+        if len(waves) > 1:
             order = _order_by_source(keys, order, np.concatenate(sources), tuples.shape[1])
-        return batch.take(order, axis=1)
+        return keys, *(row.take(order) for row in batch[1:])
 
     def _measure_seams(self, keys: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
         """Compare the text where neighbours did not come through the queue one after the other."""
@@ -196,19 +198,22 @@ class _Sweep:
         seams = np.flatnonzero((common == _UNKNOWN) | run_heads(keys))
         before = positions.take(seams - 1)
         before[0] = self.last_position or 0
-        one, other = level._in_root(positions.take(seams)), level._in_root(before)
+        one, other = level.in_root(positions.take(seams)), level.in_root(before)
         common[seams] = _common_bytes(level.root, one, other, level.max_common)
         if self.last_position is None:
             common[0] = 0
         self.last_position = positions[-1]
 
-    def _induce_common(self, common: np.ndarray, inducers: np.ndarray, symbols: np.ndarray, induced: np.ndarray):
+    def _induce_common(
+        self, common: np.ndarray, inducers: np.ndarray, symbols: np.ndarray, induced: np.ndarray
+    ) -> np.ndarray:
         """Suffixes with the same symbol share it, and whatever all suffixes between their two inducers share."""
         is_first = run_heads(symbols)
         shared = _range_minima(common, np.where(is_first, 0, np.roll(inducers, 1) + 1), inducers)
         earlier = self.last_inducer[symbols[is_first]]
         shared[is_first] = np.minimum(shared[is_first], np.searchsorted(self.last_at_most, earlier, "right"))
-        shared = np.minimum(shared + self.level._in_root(induced + 1) - self.level._in_root(induced), self.level.max_common)
+        shared += self.level.in_root(induced + 1) - self.level.in_root(induced)
+        shared.clip(max=self.level.max_common, out=shared)
         shared[np.flatnonzero(is_first)[earlier == 0]] = _UNKNOWN
 
         is_last = np.roll(is_first, -1)
@@ -221,10 +226,11 @@ class _Sweep:
 
 def _stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys and their order, from one sort of plain numbers, which is several times faster than argsort."""
-    packed = keys.astype(np.int64) << 32 | np.arange(len(keys))
-    if (keys[1:] < keys[:-1]).any():
-        packed.sort()
-    return packed >> 32, packed & 0xFFFFFFFF
+    bits = len(keys).bit_length()
+    kind = np.int32 if int(keys.max(initial=0)) << bits < 1 << 30 else np.int64
+    packed = keys.astype(kind) << bits | np.arange(len(keys), dtype=kind)
+    packed.sort()
+    return packed >> bits, (packed & (1 << bits) - 1).astype(np.int64, copy=False)
 
 
 def _order_by_source(keys: np.ndarray, order: np.ndarray, source: np.ndarray, n_queued: int) -> np.ndarray:

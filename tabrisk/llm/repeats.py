@@ -7,8 +7,8 @@ without losing a match:
 1. Windows whose anchor occurs only once cannot repeat. The others are *suspects*.
 2. The suspects are cut into *segments* of one anchor each. Equal segments are folded into the earliest, so a passage
    that a third of all documents share is sorted once. Anchors with too many distinct segments are made longer.
-3. Segments are sharded by anchor. In a shard's suffix array, equal windows are neighbours with a common prefix
-   of ``min_bytes``, and the earliest of each such run is an *original*.
+3. All segments of an anchor go to one shard. In a shard's suffix array, equal windows are neighbours with a common
+   prefix of ``min_bytes``, and the earliest of each such run is an *original*.
 4. The suspects that are not originals are repeats.
 
 Sets of windows travel as their *toggles*, the sorted offsets at which a range starts or ends.
@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.batches import binary_array, chunks, flat_bytes, offsets_of, ranges, run_heads, scramble
 from tabrisk.llm.corpus import spread
-from tabrisk.llm.induced_sort import sorted_suffixes
 from tabrisk.llm.spilling import SpillSpace
+from tabrisk.llm.windows import Shard, anchor_runs
 from tabrisk.runtime import Workspace, join_side, ship_library
 
-_CHUNK_BYTES = 1 << 16
+_CHUNK_BYTES = 1 << 17
 _BATCH_BYTES = 8 << 20
+_HOME_BYTES = 2_048
 _DOC = ["doc_key", "checksum"]
 _PLACE = "doc_key bigint, checksum bigint, start bigint"
 
@@ -58,17 +59,17 @@ def remove_repeats(
     n_choices = min_bytes - min_bytes // 3
     with Workspace(spark, "repeats") as workspace:
         suspects = workspace.stage(_suspects(texts, min_bytes, n_choices))
-        passages = workspace.stage(_passages(texts.join(_sized_side(suspects, "toggles"), _DOC), min_bytes))
+        passages = workspace.stage(_passages(texts.join(suspects, _DOC), min_bytes))
         segments = _balanced_segments(passages, min_bytes, n_choices, shard_bytes, workspace)
 
         total_bytes = segments.agg(F.sum(F.length("bytes"))).first()[0] or 0
         n_shards = max(math.ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
-        shards = segments.repartition(n_shards, "anchor").sortWithinPartitions(*_DOC, "start")
+        shards = _with_homes(segments, shard_bytes).repartition(n_shards, "home").sortWithinPartitions(*_DOC, "start")
         originals = _originals(shards, min_bytes, SpillSpace(workspace.mounted_path(), memory_bytes))
         repeated = _toggles(originals.union(suspects.select(*_DOC, F.explode("toggles"))))
         removed = workspace.keep(repeated.select(*_DOC, _covered(F.col("toggles"), min_bytes).alias("removed")))
 
-    rows = docs.select(F.struct("*").alias("doc"), *_keyed_bytes()).join(_sized_side(removed, "removed"), _DOC, "left")
+    rows = docs.select(F.struct("*").alias("doc"), *_keyed_bytes()).join(removed, _DOC, "left")
     spans = F.coalesce("removed", F.array())
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("bytes").cast("long"))
     pieces = F.zip_with(starts, ends, lambda start, end: _slice(start, end).cast("string"))
@@ -86,12 +87,8 @@ def _slice(start: Column, end: Column) -> Column:
     return F.substring("bytes", (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _sized_side(rows: DataFrame, array: str) -> DataFrame:
-    return join_side(rows, rows.agg(F.sum(F.size(array))).first()[0] or 0)
-
-
 def _toggles(offsets: DataFrame) -> DataFrame:
-    """Per document, the offsets given an odd number of times: adjacent ranges merge, and a range inside another cuts."""
+    """Per document, the offsets given an odd number of times: adjacent ranges merge, and one inside another cuts."""
     counts = offsets.toDF(*_DOC, "offset").groupBy(*_DOC, "offset").count().where("count % 2 = 1")
     return counts.groupBy(*_DOC).agg(F.sort_array(F.collect_list("offset")).alias("toggles"))
 
@@ -121,7 +118,7 @@ def _suspects(texts: DataFrame, min_bytes: int, n_choices: int) -> DataFrame:
 
     def with_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, _BATCH_BYTES, "bytes"):
-            rows, starts, counts, anchors, is_known = _anchor_runs(batch, min_bytes, n_choices)
+            rows, starts, counts, anchors, is_known = anchor_runs(batch, min_bytes, n_choices)
             order = np.argsort(anchors)
             is_first = run_heads(anchors[order])
             is_known[order[~(is_first & np.roll(is_first, -1))]] = True
@@ -164,11 +161,12 @@ def _balanced_segments(
 def _distinct_segments(passages: DataFrame, min_bytes: int, n_choices: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES, "bytes"):
-            rows, starts, counts, anchors, _ = _anchor_runs(chunk, min_bytes, n_choices)
+            rows, starts, counts, anchors, _ = anchor_runs(chunk, min_bytes, n_choices)
             data, offsets = flat_bytes(chunk["bytes"])
             lengths = counts + min_bytes - 1
             content = binary_array(data.take(ranges(offsets[rows] + starts, lengths)), offsets_of(lengths))
-            columns = [*chunk.select(_DOC).take(rows).columns, chunk["start"].to_numpy()[rows] + starts, anchors, content]
+            starts += chunk["start"].to_numpy()[rows]
+            columns = [*chunk.select(_DOC).take(rows).columns, starts, anchors, content]
             yield pa.record_batch(columns, [*_DOC, "start", "anchor", "bytes"])
 
     segments = spread(passages).mapInArrow(cut, f"{_PLACE}, anchor bigint, bytes binary")
@@ -176,70 +174,24 @@ def _distinct_segments(passages: DataFrame, min_bytes: int, n_choices: int) -> D
     return earliest.select("anchor", "bytes", "place.*")
 
 
+def _with_homes(segments: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add the shard key: the stretch of text where the anchor first occurs, or the anchor itself if it is a busy one.
+
+    Neighbouring segments then mostly share a shard, where the bytes in which they overlap are sorted only once.
+    """
+    of_anchor = Window.partitionBy("anchor")
+    first_stretch = F.min(F.struct(*_DOC, F.floor(F.col("start") / _HOME_BYTES))).over(of_anchor)
+    is_busy = F.count("*").over(of_anchor) * _HOME_BYTES > shard_bytes / 16
+    return segments.withColumn("home", F.when(is_busy, F.col("anchor")).otherwise(F.xxhash64(first_stretch)))
+
+
 def _originals(shards: DataFrame, min_bytes: int, space: SpillSpace) -> DataFrame:
     """The toggles of the windows that come first among their equals, from a suffix array over each partition."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        shard = pa.concat_batches(batches)
-        text, offsets = flat_bytes(shard["bytes"])
-        is_window = space.zeros(len(text), bool)
-        for start, end in zip(offsets.tolist(), (offsets[1:] - min_bytes + 1).tolist()):
-            is_window[start:end] = True
-        originals = np.flatnonzero(_first_occurrences(text, is_window, min_bytes, space))
-        rows = np.searchsorted(offsets, originals, "right") - 1
-        places = shard["start"].to_numpy()[rows] + originals - offsets[rows]
-        opens = run_heads(rows, places - np.arange(len(places)))
-        for chosen, shift in ((opens, 0), (np.roll(opens, -1), 1)):
-            yield shard.select(_DOC).take(rows[chosen]).append_column("offset", pa.array(places[chosen] + shift))
+        shard = Shard(_DOC, min_bytes, space)
+        for batch in batches:
+            shard.add(batch)
+        yield from shard.original_toggles()
 
     return shards.mapInArrow(search, "doc_key bigint, checksum bigint, offset bigint")
-
-
-def _first_occurrences(text: np.ndarray, is_window: np.ndarray, min_bytes: int, space: SpillSpace) -> np.ndarray:
-    """Marks the leftmost window in each run of suffixes that share ``min_bytes``. A run may span blocks."""
-    nowhere = len(text)
-    is_first, leftmost = space.zeros(nowhere + 1, bool), np.array([nowhere])
-    for positions, common in sorted_suffixes(text, min_bytes, space):
-        windows = np.append(leftmost[-1], np.where(is_window.take(positions), positions, nowhere))
-        leftmost = np.minimum.reduceat(windows, np.flatnonzero(np.append(True, common < min_bytes)))
-        is_first[leftmost[:-1]] = True
-    is_first[leftmost[-1]] = True
-    return is_first[:nowhere]
-
-
-def _anchor_runs(batch: pa.RecordBatch, min_bytes: int, n_choices: int) -> list[np.ndarray]:
-    """The runs of up to ``n_choices`` windows with one anchor, which is the least hash of that many substrings.
-
-    Gives each run's row, start, number of windows and anchor, and whether the anchor recurs within it.
-    """
-    found, first_row = [], 0
-    for chunk in chunks([batch], _CHUNK_BYTES, "bytes"):
-        data, offsets = flat_bytes(chunk["bytes"])
-        hashes = _substring_hashes(np.pad(data, (0, min_bytes)), min_bytes - n_choices + 1)
-        anchors, width = hashes, 1
-        while step := min(width, n_choices - width):
-            anchors, width = np.minimum(anchors[:-step], anchors[step:]), width + step
-        ends = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-        is_cut = run_heads(anchors)
-        is_cut[offsets] = is_cut[ends] = True
-        cuts = np.flatnonzero(is_cut)
-        recurs = np.logical_or.reduceat((hashes[n_choices - 1 :] == anchors) & ~is_cut, cuts)
-        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        n_pieces = np.where(cuts[:-1] < ends[rows], -(-np.diff(cuts) // n_choices), 0)
-        run = np.repeat(np.arange(len(rows)), n_pieces)
-        starts = cuts[run] + n_choices * ranges(np.zeros_like(rows), n_pieces)
-        counts = np.minimum(cuts[run + 1] - starts, n_choices)
-        found.append((first_row + rows[run], starts - offsets[rows[run]], counts, anchors[starts], recurs[run]))
-        first_row += chunk.num_rows
-    return [np.concatenate(column) for column in zip(*found)]
-
-
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every substring of ``length`` bytes, built by doubling."""
-    width = 8 if length >= 8 else 1
-    hashes = scramble(np.ndarray((len(data) - width + 1,), f"<u{width}", data, strides=(1,)))
-    while step := min(width, length - width):
-        hashes, width = scramble(hashes[:-step]) + hashes[step:], width + step
-    return hashes.view(np.int64)

@@ -37,6 +37,22 @@ class SpillSpace:
             return np.memmap(file, dtype, "r+", shape=shape)
 
 
+class Tape:
+    """An array that grows at its end."""
+
+    def __init__(self, space: SpillSpace, dtype: type):
+        self._space, self._room = space, np.zeros(0, dtype)
+        self.values = self._room
+
+    def append(self, values: np.ndarray) -> None:
+        before, after = len(self.values), len(self.values) + len(values)
+        if after > len(self._room):
+            self._room = self._space.zeros(2 * after, self._room.dtype)
+            self._room[:before] = self.values
+        self._room[before:after] = values
+        self.values = self._room[:after]
+
+
 class SpillQueue:
     """A monotone priority queue of tuples: the columns of integer matrices, whose first row is the key.
 
@@ -51,10 +67,10 @@ class SpillQueue:
 
     def push(self, tuples: np.ndarray, *, in_front: bool = False) -> None:
         """Add tuples that are sorted by key; ``in_front`` puts them before those with equal keys."""
-        cuts = np.searchsorted(tuples[0], self._edges.astype(tuples.dtype)).tolist()
-        for lane, start, stop in zip(self._lanes, cuts, cuts[1:]):
-            if start < stop:
-                (lane.appendleft if in_front else lane.append)(tuples[:, start:stop].copy())
+        cuts = np.searchsorted(tuples[0], self._edges.astype(tuples.dtype))
+        add, used = deque.appendleft if in_front else deque.append, np.flatnonzero(cuts[1:] > cuts[:-1])
+        for lane_no, start, stop in zip(used.tolist(), cuts[used].tolist(), cuts[used + 1].tolist()):
+            add(self._lanes[lane_no], tuples[:, start:stop].copy())
         self._bytes_in_memory += tuples.nbytes
         if self._bytes_in_memory > self._space.memory_bytes and self._space.folder is not None:
             self._spill(len(tuples), tuples.dtype)
@@ -64,14 +80,15 @@ class SpillQueue:
 
         Between batches, tuples from that key upwards may still be pushed.
         """
-        for lane, low, high in zip(self._lanes, self._edges, self._edges[1:]):
+        for lane, low, high in zip(self._lanes, self._edges.tolist(), self._edges[1:].tolist()):
             while lane:
                 taken, size = [], 0
                 while lane and (size < self._space.block or high - low > 1):
                     taken.append(lane.popleft())
                     size += taken[-1].shape[1]
                 self._bytes_in_memory -= sum(part.nbytes for part in taken if not _is_on_disk(part))
-                yield np.concatenate(taken, axis=1), low if lane else high
+                is_full = high - low == 1 and size >= self._space.block // 8
+                yield np.concatenate(taken, axis=1), low if is_full else high
 
     def _spill(self, width: int, dtype: np.dtype) -> None:
         """Write all tuples that are in memory to one file, lane after lane."""
