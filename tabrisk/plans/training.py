@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions.ranks import listed_position
-from tabrisk.models.base import Learner, Model, TrainingSet, score_all
+from tabrisk.models.base import N_FOLDS, Learner, Model, TrainingSet, score_all
 from tabrisk.models.boosting import GradientBoosting, RegularizedBoosting
 from tabrisk.models.forest import RandomForest
 from tabrisk.models.knn import NearestNeighbours
@@ -57,12 +57,12 @@ NINE_CLASSIFIERS: LineUp = {
 
 
 def standardised_training_set(
-    rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED
+    rows: DataFrame, roles: Roles, ids: Sequence[str], seed: int = DEFAULT_SEED, n_folds: int = N_FOLDS
 ) -> tuple[TrainingSet, Scaling]:
     """All the complete ones of ``rows``, neither deduplicated nor balanced, and the scaling applied to them."""
     usable = complete(rows, roles)
     scaling = Scaling.fit(usable, roles.measures)
-    return TrainingSet.of(scaling.model_inputs(usable), roles, ids, seed), scaling
+    return TrainingSet.of(scaling.model_inputs(usable), roles, ids, seed, n_folds), scaling
 
 
 def fit_standardised(
