@@ -2,8 +2,8 @@
 
 Equal vectors are folded first. Each distinct vector is list-decoded to all filters that it passes, and the join on
 filters moves only ids. Vectors follow only to the filters that they share with another, where cosines are verified
-in double precision. A pair is counted in the first filter that both pass, and a tile hands on only counts and a
-spanning forest, so no step has a row per pair.
+in double precision. A pair is counted in the largest filter that both pass, so a family of near copies is compared
+once and not in each of its filters. A tile hands on only counts and a spanning forest: no step has a row per pair.
 """
 
 from __future__ import annotations
@@ -89,13 +89,24 @@ def _decoded(distinct: DataFrame, filters: CapFilters) -> DataFrame:
 
 
 def _shared_filters(passes: DataFrame, distinct: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each vector in each filter that it shares, with its shared filters that come ``earlier``."""
-    sizes = passes.groupBy("group", "filter").agg(F.count("*").alias("n_members"))
-    shared = workspace.stage(sizes.where("n_members > 1"))
-    lists = passes.join(shared, ["group", "filter"]).groupBy("node")
-    lists = lists.agg(F.sort_array(F.collect_list(F.struct("filter", "n_members"))).alias("filters"))
-    members = distinct.join(lists, "node").select("*", F.posexplode("filters").alias("place", "entry"))
-    return members.select(*distinct.columns, "entry.*", F.slice("filters.filter", 1, F.col("place")).alias("earlier"))
+    """The vectors in each filter that may hold a pair of its own, with their shared filters that come ``earlier``.
+
+    Filters are ordered by falling size, and a vector's first is its ``home``. Members with the same home elsewhere
+    have met there. So the largest such set is not compared within itself, and only the rest are outsiders.
+    """
+    bucket = ["group", "filter"]
+    shared = workspace.stage(passes.groupBy(*bucket).count().where("count > 1"))
+    in_order = F.sort_array(F.collect_list(F.struct("count", "filter")), asc=False)["filter"]
+    lists = workspace.stage(passes.join(shared, bucket).groupBy("node", "group").agg(in_order.alias("filters")))
+    members = lists.selectExpr("*", "posexplode(filters) AS (place, filter)").selectExpr(
+        "node", *bucket, "slice(filters, 1, place) AS earlier", "if(place > 0, filters[0], NULL) AS home"
+    )
+    by_home = members.groupBy(*bucket, "home").count().groupBy(*bucket)
+    largest = F.max(F.when(F.col("home").isNotNull(), F.struct("count", "home")))
+    buckets = by_home.agg(F.sum("count").alias("n_members"), largest.alias("largest"))
+    buckets = buckets.withColumn("n_probes", F.expr("n_members - coalesce(largest.count, 0)")).where("n_probes > 0")
+    members = members.join(workspace.stage(buckets), bucket).join(distinct.drop("group"), "node")
+    return members.withColumn("is_outsider", F.expr("coalesce(home != largest.home, true)")).drop("home", "largest")
 
 
 def _verified(members: DataFrame, dimension: int, min_cosine: float) -> DataFrame:
@@ -104,13 +115,14 @@ def _verified(members: DataFrame, dimension: int, min_cosine: float) -> DataFram
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_tiles(batches):
             node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-            units = unit_rows(as_matrix(rows["embedding"], dimension))
+            units, is_insider = unit_rows(as_matrix(rows["embedding"], dimension)), ~np.asarray(rows["is_outsider"])
             n_links, root = np.zeros_like(node), node.copy()
             for probes, targets in tile_sides(rows):
                 linked = (units[probes] @ units[targets].T >= min_cosine) & (probes[:, None] != targets)
                 if linked.any():
                     linked &= ~_overlap(rows["earlier"].take(probes), rows["earlier"].take(targets))
-                    n_links[probes] = linked @ copies[targets]
+                    n_links[probes] += linked @ copies[targets]
+                    n_links[targets] += copies[probes] @ linked * is_insider[targets]
                     start, stop = min(probes[0], targets[0]), max(probes[-1], targets[-1]) + 1
                     one, other = np.nonzero(linked)
                     reached = smallest_reachable(stop - start, probes[one] - start, targets[other] - start)
@@ -118,8 +130,7 @@ def _verified(members: DataFrame, dimension: int, min_cosine: float) -> DataFram
             is_linked = (n_links > 0) | (root != node)
             yield pa.record_batch({"node": node, "n_links": n_links, "root": root}).filter(is_linked)
 
-    members = members.withColumn("n_probes", F.col("n_members"))
-    tiles = deal_tiles(members, ["group", "filter"], F.lit(True), F.lit(dimension))
+    tiles = deal_tiles(members, ["group", "filter"], F.col("is_outsider"), F.lit(dimension))
     return tiles.mapInArrow(verify, "node long, n_links long, root long")
 
 

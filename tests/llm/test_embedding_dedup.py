@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabrisk.llm import tiles
+from tabrisk.llm import embedding_dedup, tiles
 from tabrisk.llm.cap_filters import CapFilters, ProductCode
 from tabrisk.llm.embedding_dedup import embedding_components
 from tabrisk.llm.vectors import unit_rows
@@ -45,6 +45,20 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, tile_side):
     assert sorted(found.collect()) == [(i, linked[i].sum(), component[i], component[i] == i) for i in range(600)]
 
 
+def test_a_family_of_near_copies_is_not_compared_again_in_each_of_its_filters(spark, monkeypatch):
+    n_probes, deal = [], embedding_dedup.deal_tiles
+
+    def counting(*arguments):
+        dealt = deal(*arguments)
+        n_probes.append(dealt.where("is_probe").count())
+        return dealt
+
+    monkeypatch.setattr(embedding_dedup, "deal_tiles", counting)
+    points = 1 + np.random.default_rng(0).normal(0, 0.02, (300, 64))
+    found = embedding_components(small_table(spark, zip(range(300), points.tolist(), [0] * 300), SCHEMA))
+    assert tuples(found.select("n_links", "component_id").distinct()) == [(299, 0)] and n_probes[0] < 2 * 300
+
+
 def test_odd_vectors_repeated_rows_and_other_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0]]
     rows = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)] + [(30, [1.0], None), (31, [1.0], None)]
