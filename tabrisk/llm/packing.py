@@ -25,7 +25,7 @@ from tabrisk.llm.tokens import default_tokenizer_file, load_encoder
 from tabrisk.runtime import Workspace, join_side, ship_library, small_table
 
 SEQUENCE_TOKENS = 1024
-PIECES_PER_RANKING = 20_000
+PIECES_PER_RANKING = 1_000
 
 _CHUNK_BYTES = 16 << 20
 
