@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,11 +98,13 @@ class DualTreeSearch:
 
     For a query node (q, a) and a data node (r, b) of centre and radius, no inner product exceeds
     q·r + a|r| + b|q| + ab. The pair is pruned if that is below the worst k-th score among the node's queries.
+    ``floors`` are k-th scores that the queries have reached elsewhere; matches below them may be left out.
     Integer vectors get exact integer scores.
     """
 
-    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool):
+    def __init__(self, queries: CoverTree, k: int, skip_own_id: bool, floors: Sequence[float] | None = None):
         self.queries, self.k, self.skip_own_id = queries, k, skip_own_id
+        self._floors = np.full(len(queries.ids), -np.inf) if floors is None else np.array(floors)
         self._nothing = np.iinfo(np.int64).min if queries.points.dtype.kind == "i" else -np.inf
         self.scores = np.full((len(queries.ids), k), self._nothing)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
@@ -118,15 +120,31 @@ class DualTreeSearch:
         found = self.scores > self._nothing
         return self.queries.ids[np.nonzero(found)[0]], self.ids[found], self.scores[found]
 
-    def _visit(self, data: CoverTree, askers: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Test all pairs of two batches of nodes. Surviving leaves are scored, and the next batches are yielded."""
+    def kth_scores(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The score that a match must reach to count, for each query."""
+        return np.maximum(self.scores[rows, -1], self._floors[rows])
+
+    def may_improve_in(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Which of these balls some leaf of the query tree cannot prune."""
+        leaves, is_open = np.flatnonzero(self.queries.size <= LEAF_SIZE), np.zeros(len(centres), bool)
+        for start in range(0, len(leaves), _CENTRES_PER_STEP):
+            is_open |= self._survivors(leaves[start : start + _CENTRES_PER_STEP], centres, radii)[0].any(axis=0)
+        return is_open
+
+    def _survivors(self, askers: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pair of a query node and a ball of data survives pruning, and the product of their centres."""
         queries = self.queries
-        q, r = queries.points[queries.start[askers]].astype(float), data.points[data.start[nodes]].astype(float)
+        q, r = queries.points[queries.start[askers]].astype(float), centres.astype(float)
         q_norm, r_norm, products = np.linalg.norm(q, axis=1), np.linalg.norm(r, axis=1), q @ r.T
-        reach = np.outer(q_norm + queries.radius[askers], r_norm + data.radius[nodes]) * (1 + _ROUNDING_SLACK)
-        worst = np.minimum.reduceat(self.scores[queries.rows(askers), -1], offsets_of(queries.size[askers])[:-1])
-        alive = products + reach - np.outer(q_norm, r_norm) >= worst[:, None]
+        reach = np.outer(q_norm + queries.radius[askers], r_norm + radii) * (1 + _ROUNDING_SLACK)
+        worst = np.minimum.reduceat(self.kth_scores(queries.rows(askers)), offsets_of(queries.size[askers])[:-1])
+        highest = np.maximum(products + reach - np.outer(q_norm, r_norm), self._nothing)
+        return highest >= worst[:, None], products
 
+    def _visit(self, data: CoverTree, askers: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Test all pairs of two batches of nodes. Surviving leaves are scored, and the next batches are yielded."""
+        queries = self.queries
+        alive, products = self._survivors(askers, data.points[data.start[nodes]], data.radius[nodes])
         below = list(data.descents(nodes))
         for rows, query_batches in queries.descents(askers):
             promise = products[rows].max(axis=0)

@@ -1,26 +1,30 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data.
 
-Both sides are hashed by id into blocks of bounded size, so equal vectors never crowd one task. Each block's tree is
-built once. A task then walks one query tree against a lane of data trees in turn, so that the matches from one prune
-the next, and only k rows per query and lane are shuffled to be merged.
+Both sides share the top level of their trees, the cells of ``cover_cells``. Each query subtree first searches one
+block of its own cell, which puts a floor under its queries' k-th scores. It is then sent only to the cells whose
+covering radius allows a score above the worst floor of one of its nodes, so a pruned pair costs no shuffle. Inside a
+task the same bound prunes the lower levels, and only k rows per query and task are shuffled to be merged.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tabrisk.llm import cover_cells
 from tabrisk.llm.cover_tree import CoverTree, DualTreeSearch
-from tabrisk.llm.vectors import as_matrix, is_finite
-from tabrisk.runtime import Workspace, ship_library, small_table
+from tabrisk.llm.vectors import is_finite
+from tabrisk.runtime import Workspace, join_side, ship_library, small_table
 
-VALUES_PER_BLOCK = 1 << 20
-BLOCKS_PER_LANE = 8
+# A task holds about this many blocks of queries, its party, and as many of data, its lane.
+BLOCKS_PER_LANE = 4
 
 
 def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, *, skip_own_id: bool = True) -> DataFrame:
@@ -47,29 +51,67 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, *, skip_
     if not (n_queries and n_data):
         return _best(small_table(spark, [], schema), k)
 
+    def walk(party: pa.Table, lane: pa.Table) -> list[DualTreeSearch]:
+        searches = [
+            DualTreeSearch(CoverTree.from_bytes(visitor["tree"]), k, skip_own_id, visitor.get("floors"))
+            for visitor in party.to_pylist()
+        ]
+        for host in lane.to_pylist():
+            tree = CoverTree.from_bytes(host["tree"])
+            for search in searches:
+                search.search(tree)
+        return searches
+
+    def match(party: pa.Table, lane: pa.Table) -> pa.Table:
+        columns = zip(*(search.matches() for search in walk(party, lane)))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, columns))))
+
     dimension = max(*widths, 1)
-    n_query_blocks, n_data_blocks = (math.ceil(n * dimension / VALUES_PER_BLOCK) for n in (n_queries, n_data))
-    to_fill_cores = min(n_data_blocks, spark.sparkContext.defaultParallelism // n_query_blocks)
-    n_lanes = max(math.ceil(n_data_blocks / BLOCKS_PER_LANE), to_fill_cores)
+    centres = spark.sparkContext.broadcast(cover_cells.draw_centres(data, n_data, dimension))
+    with Workspace(spark, "top-k") as workspace:
+        askers = cover_cells.build_subtrees(_one_per_id(queries), centres, cover_cells.best_scoring_centre, workspace)
+        hosts = cover_cells.build_subtrees(_one_per_id(data), centres, cover_cells.nearest_centre, workspace)
+        itineraries = workspace.stage(_itineraries(askers, hosts, centres, walk))
+        visits = itineraries.withColumn("cell", F.explode("open_cells")).drop("open_cells")
+        return workspace.keep(_best(_by_tile(visits, hosts, dimension, match, schema), k))
 
-    def search(query_block: pa.Table, lane: pa.Table) -> pa.Table:
-        if not query_block.num_rows:
-            return pa.table({})
-        walk = DualTreeSearch(CoverTree.from_bytes(query_block["tree"][0].as_py()), k, skip_own_id)
-        for tree in lane["tree"]:
-            walk.search(CoverTree.from_bytes(tree.as_py()))
-        return pa.table(list(walk.matches()), ["query_id", "vec_id", "score"])
 
-    with Workspace(spark, "top-k") as workspace:
-        query_trees = workspace.stage(_trees(queries, n_query_blocks, dimension)).select(
-            "block", _each_of(n_lanes).alias("lane"), "tree"
-        )
-        data_trees = workspace.stage(_trees(data, n_data_blocks, dimension)).select(
-            _each_of(n_query_blocks).alias("query_block"), (F.col("block") % n_lanes).alias("lane"), "tree"
-        )
-        left = _grouped(query_trees, n_query_blocks * n_lanes, "block", "lane")
-        right = _grouped(data_trees, n_query_blocks * n_lanes, "query_block", "lane")
-        return workspace.keep(_best(left.cogroup(right).applyInArrow(search, schema), k))
+def _itineraries(askers: DataFrame, hosts: DataFrame, centres: Broadcast, walk: Callable) -> DataFrame:
+    """Each query subtree with the ``floors`` that the first block of its cell gives, and the ``open_cells`` left."""
+    radii = dict(hosts.groupBy("cell").max("radius").collect())
+    occupied, radius = np.array(list(radii), np.int32), np.array(list(radii.values()))
+
+    def scout(party: pa.Table, first_block: pa.Table) -> pa.Table:
+        if not (searches := walk(party, first_block)):
+            return pa.table({})
+        open_cells = [occupied[search.may_improve_in(centres.value[occupied], radius)] for search in searches]
+        found = {"floors": [search.kth_scores() for search in searches], "open_cells": open_cells}
+        return pa.table({name: party[name] for name in ("ticket", "size", "tree")} | found)
+
+    at_home = askers.select("cell", F.xxhash64("cell", "block").alias("ticket"), "size", "tree")
+    schema = "ticket long, size long, tree binary, floors array<double>, open_cells array<int>"
+    return _by_tile(at_home, hosts.where("block = 0"), centres.value.shape[1], scout, schema)
+
+
+def _by_tile(visits: DataFrame, hosts: DataFrame, dimension: int, search: Callable, schema: str) -> DataFrame:
+    """Bring each party of a cell's visitors together with each lane of its blocks."""
+    traffic = dict(visits.groupBy("cell").sum("size").collect())
+    last_block = dict(hosts.groupBy("cell").max("block").collect())
+    party_size = BLOCKS_PER_LANE * cover_cells.VALUES_PER_BLOCK / dimension
+    shapes = [
+        (cell, math.ceil(n_visitors / party_size), last_block.get(cell, 0) // BLOCKS_PER_LANE + 1)
+        for cell, n_visitors in traffic.items()
+    ]
+    n_tiles = sum(n_parties * n_lanes for _, n_parties, n_lanes in shapes)
+    grid = join_side(small_table(visits.sparkSession, shapes, "cell int, n_parties int, n_lanes int"), len(shapes))
+    parties = visits.join(grid, "cell").selectExpr(
+        *visits.columns, "int(pmod(ticket, n_parties)) AS party", "explode(sequence(0, n_lanes - 1)) AS lane"
+    )
+    lanes = hosts.join(grid, "cell").selectExpr(
+        "cell", "tree", "explode(sequence(0, n_parties - 1)) AS party", "block % n_lanes AS lane"
+    )
+    parties, lanes = (cover_cells.costly_groups(side, n_tiles, "cell", "party", "lane") for side in (parties, lanes))
+    return parties.cogroup(lanes).applyInArrow(search, schema)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -82,28 +124,5 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding"))
 
 
-def _trees(vectors: DataFrame, n_blocks: int, dimension: int) -> DataFrame:
-    """A row per ``block``, with its ``tree``."""
-
-    def build(block: pa.Table) -> pa.Table:
-        ids, points = block["vec_id"].to_numpy(), as_matrix(block["embedding"].combine_chunks(), dimension)
-        distinct, first = np.unique(ids, return_index=True)
-        if len(distinct) < len(ids):
-            order = np.lexsort(points.T[::-1])
-            first = order[np.unique(ids[order], return_index=True)[1]]
-        if points.dtype.kind == "i":
-            points = points.astype(np.min_scalar_type(min(points.min(), ~points.max(), -1)))
-        return pa.table({"block": block["block"][:1], "tree": [CoverTree.build(distinct, points[first]).to_bytes()]})
-
-    blocks = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    return _grouped(blocks, n_blocks, "block").applyInArrow(build, "block int, tree binary")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _grouped(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Groups cost far more than their bytes suggest, so their partitions are counted here and not merged later."""
-    n_partitions = min(n_groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(n_partitions, *keys).groupBy(*keys)
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))

@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
-from tabrisk.llm import top_k
+from tabrisk.llm import cover_cells, top_k
 from tabrisk.llm.cover_tree import BASE, CoverTree, DualTreeSearch
 from tabrisk.runtime import small_table
 from tests.llm.rows import with_clashing_columns
@@ -52,7 +52,7 @@ def test_most_pairs_are_pruned_when_vectors_cluster():
 
 @pytest.mark.parametrize("dimension", [2, 48])
 def test_many_blocks_with_ties_and_a_third_of_all_vectors_equal(spark, monkeypatch, dimension):
-    monkeypatch.setattr(top_k, "VALUES_PER_BLOCK", 70 * dimension)
+    monkeypatch.setattr(cover_cells, "VALUES_PER_BLOCK", 70 * dimension)
     monkeypatch.setattr(top_k, "BLOCKS_PER_LANE", 3)
     points = np.random.default_rng(1).integers(-4, 5, (900, dimension))
     points[::3], points[1] = 4, 0
@@ -60,6 +60,28 @@ def test_many_blocks_with_ties_and_a_third_of_all_vectors_equal(spark, monkeypat
     assert search(spark, data[:150], data) == brute_force(data[:150], data, 5)
 
 
+def test_queries_are_sent_to_few_cells_when_vectors_cluster(spark, monkeypatch):
+    by_tile, traffic = top_k._by_tile, []
+
+    def counting(visits, hosts, *rest):
+        traffic.append((visits.groupBy().sum("size").first()[0], hosts.select("cell").distinct().count()))
+        return by_tile(visits, hosts, *rest)
+
+    monkeypatch.setattr(top_k, "_by_tile", counting)
+    monkeypatch.setattr(cover_cells, "VALUES_PER_BLOCK", 50 * 16)
+    data = list(enumerate(clustered(2000, 16).tolist()))
+    assert search(spark, data[:200], data) == brute_force(data[:200], data, 5)
+    n_visits, n_cells = traffic[-1]
+    assert n_cells >= 30 and n_visits < 0.2 * 200 * n_cells
+
+
+def test_floors_prune_but_keep_matches_that_tie_with_them():
+    queries = CoverTree.build(np.array([0]), np.array([[2, 0]]))
+    walk = DualTreeSearch(queries, 1, skip_own_id=False, floors=[10.0])
+    centres = np.array([[5, 9], [4, 0], [4, 0], [-9, 0]])
+    assert walk.may_improve_in(centres, np.array([0, 1, 0.9, 2])).tolist() == [True, True, False, False]
+
+
 def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):
     data = [(i, [2**30, i]) for i in range(1, 5)]
     assert search(spark, data[:1], data, 2) == [(1, 1, 4, 2**60 + 4), (1, 2, 3, 2**60 + 3)]
@@ -73,7 +95,7 @@ def test_odd_vectors_repeated_ids_and_fewer_candidates_than_wanted(spark):
 
 
 def test_empty_sides_and_empty_blocks(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "VALUES_PER_BLOCK", 1)
+    monkeypatch.setattr(cover_cells, "VALUES_PER_BLOCK", 1)
     data = [(i, [i, 1, -i]) for i in range(3)]
     assert search(spark, data, data) == brute_force(data, data, 5)
     assert search(spark, [], [(1, [1])]) == search(spark, [(1, [1])], []) == []
