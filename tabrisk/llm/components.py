@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.llm.batches import scramble
+from tabrisk.llm.hot_keys import salted_join
 from tabrisk.runtime import Workspace, ship_library
 
 MAX_EDGES_PER_TASK = 1_000_000
@@ -34,8 +35,8 @@ def connected_components(edges: DataFrame, workspace: Workspace, level: int = 0)
     links = trees.join(homes, "node").select(F.col("home").alias("a"), F.col("root").alias("b")).distinct()
     merged = connected_components(links, workspace, level + 1).toDF("home", "top")
     nodes = homes.join(merged, "home", "left").select("node", F.coalesce("top", "home").alias("top"))
-    smallest = nodes.groupBy("top").agg(F.min("node").alias("component"))
-    return workspace.stage(nodes.join(workspace.stage(smallest), "top").drop("top"))
+    smallest = workspace.stage(nodes.groupBy("top").agg(F.min("node").alias("component"), F.count("*").alias("n")))
+    return workspace.stage(salted_join(nodes, smallest, smallest.select("top", "n")).select("node", "component"))
 
 
 def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

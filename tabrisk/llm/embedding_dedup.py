@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructType
 from tabrisk.llm.cap_filters import CapFilters
 from tabrisk.llm.components import connected_components, smallest_reachable
 from tabrisk.llm.corpus import spread
+from tabrisk.llm.hot_keys import salted_join
 from tabrisk.llm.tiles import deal_tiles, tile_sides, whole_tiles
 from tabrisk.llm.vectors import as_matrix, is_finite, unit_rows
 from tabrisk.runtime import Workspace, ship_library
@@ -60,7 +61,7 @@ def embedding_components(
         counts = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = workspace.stage(distinct.join(counts, "node", "left").join(components, "node", "left"))
         component = F.coalesce("component", "node", "vec_id")
-        result = rows.join(nodes, ["group", "embedding"], "left").select(
+        result = salted_join(rows, nodes, nodes.select("group", "embedding", "copies"), "left").select(
             "vec_id",
             (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
             component.alias("component_id"),
@@ -97,7 +98,7 @@ def _shared_filters(passes: DataFrame, distinct: DataFrame, workspace: Workspace
     bucket = ["group", "filter"]
     shared = workspace.stage(passes.groupBy(*bucket).count().where("count > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("count", "filter")), asc=False)["filter"]
-    lists = workspace.stage(passes.join(shared, bucket).groupBy("node", "group").agg(in_order.alias("filters")))
+    lists = workspace.stage(salted_join(passes, shared, shared).groupBy("node", "group").agg(in_order.alias("filters")))
     members = lists.selectExpr("*", "posexplode(filters) AS (place, filter)").selectExpr(
         "node", *bucket, "slice(filters, 1, place) AS earlier", "if(place > 0, filters[0], NULL) AS home"
     )
@@ -105,7 +106,8 @@ def _shared_filters(passes: DataFrame, distinct: DataFrame, workspace: Workspace
     largest = F.max(F.when(F.col("home").isNotNull(), F.struct("count", "home")))
     buckets = by_home.agg(F.sum("count").alias("n_members"), largest.alias("largest"))
     buckets = buckets.withColumn("n_probes", F.expr("n_members - coalesce(largest.count, 0)")).where("n_probes > 0")
-    members = members.join(workspace.stage(buckets), bucket).join(distinct.drop("group"), "node")
+    buckets = workspace.stage(buckets)
+    members = salted_join(members, buckets, buckets.select(*bucket, "n_members")).join(distinct.drop("group"), "node")
     return members.withColumn("is_outsider", F.expr("coalesce(home != largest.home, true)")).drop("home", "largest")
 
 

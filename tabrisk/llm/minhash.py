@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tabrisk.llm.batches import binary_rows, chunks, flat_bytes, offsets_of
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.corpus import spread, text_or_empty
+from tabrisk.llm.hot_keys import lookup_join, salted_join
 from tabrisk.llm.shingles import shingle_sets, signatures
 from tabrisk.llm.tiles import deal_tiles, tile_sides, whole_tiles
 from tabrisk.runtime import Workspace, join_side, ship_library, staged
@@ -82,8 +83,9 @@ class MinHash:
 
     def _link(self, texts: DataFrame, signed: DataFrame, workspace: Workspace) -> DataFrame:
         equal = signed.groupBy("digest", "n_shingles", "signature")
-        distinct = workspace.stage(equal.agg(F.min("doc_id").alias("node")))
-        copies = signed.join(distinct.select("digest", "node"), "digest").selectExpr("node AS a", "doc_id AS b")
+        distinct = workspace.stage(equal.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")))
+        firsts, loads = distinct.select("digest", "node"), distinct.select("digest", "n_copies")
+        copies = salted_join(signed.select("digest", "doc_id"), firsts, loads).selectExpr("node AS a", "doc_id AS b")
         members = workspace.stage(self._bucket_members(distinct, workspace))
         most_shared = F.mode(F.nullif("centre", F.col("node")), deterministic=True)
         stars = workspace.stage(members.groupBy(F.col("node").alias("b")).agg(most_shared.alias("a")))
@@ -122,20 +124,21 @@ class MinHash:
         values = F.substring("signature", F.col("band") * 2 * self.band_size + 1, 2 * self.band_size)
         members = bands.select("node", "n_shingles", "band", F.xxhash64("band", values).alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
-        shared = workspace.stage(buckets.where("n > 1").drop("n"))
-        return members.join(join_side(shared, shared.count()), "bucket")
+        shared = workspace.stage(buckets.where("n > 1"))
+        return lookup_join(members, shared.drop("n"), shared.count(), shared.select("bucket", "n"))
 
     def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose full sets reach the threshold."""
+        """The pairs ``(a, b)`` whose full sets reach the threshold. A centre ``a`` may be in any number of them."""
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sides = zip(_unpacked(batch["set_a"]), _unpacked(batch["set_b"]))
                 yield batch.select(["a", "b"]).filter([self._are_linked(one, [other])[0] for one, other in sides])
 
-        for end in "ba":
-            pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}"), end)
-        return pairs.mapInArrow(confirm, "a long, b long")
+        pairs = pairs.dropna()
+        centres, spokes = (sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}") for end in "ab")
+        with_sets = salted_join(pairs.join(spokes, "b"), centres, pairs.groupBy("a").count())
+        return with_sets.mapInArrow(confirm, "a long, b long")
 
     def _are_linked(self, shingles: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         """Whether a set reaches the threshold with each of the others, in whole numbers."""
@@ -204,8 +207,8 @@ def _unsettled_tiles(placed: DataFrame, payload: DataFrame, values_per_row: Colu
         F.max("longest").alias("longest"),
     )
     mixed = workspace.stage(buckets.where("n_probes > 0"))
-    members = placed.drop("n_shingles").join(join_side(mixed, mixed.count()), "bucket").join(payload, "node")
-    return deal_tiles(members, ["bucket"], F.col("component") != F.col("largest"), values_per_row)
+    members = lookup_join(placed.drop("n_shingles"), mixed, mixed.count(), mixed.select("bucket", "n_members"))
+    return deal_tiles(members.join(payload, "node"), ["bucket"], F.col("component") != F.col("largest"), values_per_row)
 
 
 def _unpacked(sets: pa.Array) -> list[np.ndarray]:

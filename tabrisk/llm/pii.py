@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.llm.corpus import spread, text_or_empty
+from tabrisk.llm.hot_keys import lookup_join
 from tabrisk.runtime import Workspace, join_side
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
 _LETTER = r"[a-z\p{L}\p{M}\p{N}]"
+_PLACE = ["digest", "copies", "start", "end", "kind"]
 _SIEVE_WORDS = 1 << 20
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string, hidden_to: bigint>>"
 
@@ -98,12 +100,12 @@ def sanitise(
         risky = workspace.stage(disclosures.where(F.col("disclosure") >= max_disclosure - 1e-12).select("term"))
         uses = workspace.stage(_uses(texts, risky))
         placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
-        spans = mentions.select("digest", "start", "end", "kind", placeholder)
+        spans = mentions.select(*_PLACE, placeholder)
         per_text = workspace.keep(_gathered(spans.unionByName(_term_spans(texts, uses, risky, broader_terms))))
 
     n_spans = per_text.agg(F.sum(F.size("spans"))).first()[0] or 0
     rows = docs.select(F.struct("*").alias("doc"), _digest(text_or_empty()), text_or_empty().alias("text"))
-    found = rows.join(join_side(per_text, n_spans), "digest", "left")
+    found = lookup_join(rows, per_text.drop("copies"), n_spans, per_text.select("digest", "copies"), "left")
     # In UTF-32 a code point's place is a byte offset, so cutting a piece does not scan the text before it.
     found = found.withColumn("wide", F.when(F.col("spans").isNotNull(), F.encode("text", "UTF-32")))
     clean_text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(_replaced(F.col("wide"), F.col("spans")))
@@ -184,7 +186,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, pairs: DataFrame, n_docs
 
 
 def _uses(texts: DataFrame, risky: DataFrame) -> DataFrame:
-    """Which texts use a risky term, and in which ``spelling``.
+    """Which texts use a risky term, in which ``spelling``, and how many ``copies`` they have.
 
     The risky terms grow with the corpus, so only a bitmap of their hashes, of at most ``_SIEVE_WORDS`` words, is
     broadcast. It sieves out nearly all other terms before the join.
@@ -195,17 +197,17 @@ def _uses(texts: DataFrame, risky: DataFrame) -> DataFrame:
     spellings = texts.select(_digest(F.col("text")), "text").select("digest", _distinct_terms(F.col("text")))
     spellings = spellings.toDF("digest", "spelling").withColumn("term", F.lower("spelling"))
     likely = spellings.select("*", word_no).join(sieve, "word_no").where(F.col("bits").bitwiseAND(bit) != 0)
-    return likely.select(*spellings.columns).distinct().join(risky, "term").drop("term")
+    return likely.groupBy(*spellings.columns).agg(F.count("*").alias("copies")).join(risky, "term").drop("term")
 
 
 def _term_spans(texts: DataFrame, uses: DataFrame, risky: DataFrame, broader_terms: DataFrame | None) -> DataFrame:
     """Search each affected text for just the spellings that it is known to hold."""
     choices = F.array_join(F.collect_list("spelling"), "|")
     pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), choices, F.lit(f")(?!{_LETTER})")).alias("pattern")
-    patterns = join_side(uses.groupBy("digest").agg(pattern), uses.count())
-    affected = texts.select(_digest(F.col("text")), "text").join(patterns, "digest")
+    patterns, loads = uses.groupBy("digest").agg(pattern), uses.select("digest", "copies").distinct()
+    affected = lookup_join(texts.select(_digest(F.col("text")), "text"), patterns, uses.count(), loads)
     searches = affected.select("digest", F.lit(TERM_KIND).alias("kind"), _matches(F.col("pattern")).alias("matches"))
-    spans = _located(searches, 0).select("digest", "start", "end", "kind", F.lower("value").alias("term"))
+    spans = _located(searches, 0).select(*_PLACE, F.lower("value").alias("term"))
     if broader_terms is None:
         return spans.drop("term").withColumn("replacement", F.lit(REMOVED))
     offered = broader_terms.select(F.lower("term").alias("narrow"), "broader", F.lower("broader").alias("term"))
@@ -220,8 +222,8 @@ def _gathered(spans: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("digest").orderBy("start", F.desc("end"), is_term, "kind")
     hidden_to = F.coalesce(F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     needed = spans.withColumn("hidden_to", hidden_to).where(~is_term | (F.col("end") > F.col("hidden_to")))
-    span = F.struct("start", "end", "kind", "replacement", "hidden_to")
-    return needed.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "replacement", "hidden_to")))
+    return needed.groupBy("digest").agg(in_order.alias("spans"), F.max("copies").alias("copies"))
 
 
 def _replaced(wide: Column, spans: Column) -> Column:
