@@ -8,13 +8,15 @@ and a source with a third of all rows sends no more histogram rows from a task t
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.llm.corpus import WORD
-from tabrisk.runtime import Workspace, join_side
+from tabrisk.llm.hot_keys import lookup_join
+from tabrisk.runtime import Workspace, join_side, small_table, staged
 
 BITS_PER_LEVEL = 10
 
@@ -23,10 +25,19 @@ _BUDGET = ["stratum", "share"]
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point order with null last.
+
+    Sources are numbered range by range, so there may be as many as the web has hosts.
+    """
+    in_order = F.asc_nulls_last("source")
+    sources = docs.select("source").distinct().repartitionByRange(in_order)
+    sources = staged(sources.withColumn("range_no", F.spark_partition_id()))
+    sizes = dict(sorted(sources.groupBy("range_no").count().collect()))
+    starts = zip(sizes, itertools.accumulate(sizes.values(), initial=0))
+    ranges = join_side(small_table(docs.sparkSession, starts, "range_no int, start long"), len(sizes))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range_no").orderBy(in_order)) - 1
     weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return sources.join(ranges, "range_no").select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -43,18 +54,20 @@ def plan_mix(
         raise ValueError("A mix needs at least one epoch, and shares that are not negative.")
     with Workspace(docs.sparkSession, "mix") as workspace:
         sizes = workspace.stage(docs.select(_stratum(), _size().alias("size"), _ticket(F.lit(seed)).alias("ticket")))
-        targets = workspace.stage(_targets(sizes, weights, shares, max_epochs))
+        sources = workspace.stage(_weighted_sources(sizes, weights, max_epochs))
+        targets = workspace.stage(_targets(sources, shares))
         n_budgets = targets.count()
         boundaries = targets.where("left > 0").select(*_BUDGET, "left", F.lit(0).cast("long").alias("bucket"))
         for shift in range(_TICKET_BITS, 0, -BITS_PER_LEVEL):
-            open_buckets = join_side(boundaries.select(*_BUDGET, "left", "bucket"), n_budgets)
-            boundaries = workspace.stage(_refine(sizes, open_buckets, shift))
+            open_buckets = boundaries.select(*_BUDGET, "left", "bucket")
+            offered = lookup_join(sizes.where("size > 0"), open_buckets, n_budgets, sources.select("stratum", "n_docs"))
+            boundaries = workspace.stage(_refine(offered, shift))
             if boundaries.where("first_ticket < last_ticket").isEmpty():
                 break
         is_nearer_with_it = (2 * F.col("left") >= F.col("size")).cast("long")
         thresholds = boundaries.select(*_BUDGET, (F.col("first_ticket") + is_nearer_with_it).alias("threshold"))
         plan = targets.join(join_side(thresholds, n_budgets), _BUDGET, "left").fillna(0, "threshold")
-        columns = ["stratum.source", "share", "source_size", "target", "epochs", "threshold"]
+        columns = ["stratum.source", "share", "n_docs", "source_size", "target", "epochs", "threshold"]
         return workspace.keep(plan.select(*columns, F.lit(seed).alias("seed")))
 
 
@@ -65,7 +78,7 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     and get equal copies. A row without an id draws its ticket from its text. Other columns pass through; any
     with the new names are replaced. An empty table gives no rows.
     """
-    budgets = join_side(plan.select(_stratum(), F.struct("*").alias("budget")), plan.count())
+    budgets = plan.select(_stratum(), F.struct("*").alias("budget"))
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", _stratum(), _size().alias("size"))
     copies = F.col("budget.epochs") + (_ticket(F.col("budget.seed")) < F.col("budget.threshold")).cast("int")
     added = {
@@ -78,7 +91,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     doc = F.col("doc")
     for name, value in added.items():
         doc = doc.withField(name, value)
-    return rows.join(budgets, "stratum", "left").select(doc.alias("doc")).select("doc.*")
+    budgeted = lookup_join(rows, budgets, plan.count(), plan.select(_stratum(), "n_docs").distinct(), "left")
+    return budgeted.select(doc.alias("doc")).select("doc.*")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -100,30 +114,45 @@ def _ticket(seed: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(seed, identity), 64 - _TICKET_BITS)
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, shares: Sequence[float], max_epochs: int) -> DataFrame:
-    """Each source's target, as whole ``epochs`` and the words ``left`` for the threshold to supply.
-
-    Sources fill up in order of their cap per weight. Assuming that the first few are full leaves some level of
-    words per weight for the rest; resharing until no cap is exceeded ends at the highest of these levels.
-    """
+def _weighted_sources(sizes: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame:
+    """Each source's ``n_docs``, ``source_size``, the ``cap`` on its target, and its ``weight`` if that is positive."""
     given = weights.where((F.col("weight") > 0) & ~F.isnan("weight")).groupBy(_stratum())
-    sources = (
+    return (
         sizes.groupBy("stratum")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
         .join(given.agg(F.max("weight").cast("double").alias("weight")), "stratum", "left")
-        .withColumn("share", F.explode(F.lit(sorted({float(share) for share in shares}))))
+        .withColumn("cap", F.col("source_size") * max_epochs)
     )
-    cap, weight = F.col("source_size") * max_epochs, F.col("weight")
-    everyone = Window.partitionBy("share")
-    in_order = everyone.orderBy((cap / weight).asc_nulls_last(), "stratum")
-    in_full = F.sum(cap).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    reverse = everyone.orderBy((cap / weight).desc_nulls_first(), F.desc("stratum"))
-    open_weight = F.sum(weight).over(reverse.rowsBetween(Window.unboundedPreceding, 0))
-    budget = F.col("share") * F.sum("source_size").over(everyone)
-    levels = sources.withColumn("level", (budget - in_full) / open_weight)
-    target = F.when(weight.isNull(), 0.0).otherwise(F.least(cap.cast("double"), weight * F.max("level").over(everyone)))
-    return levels.withColumn("target", target).selectExpr(
+
+
+def _level(sources: DataFrame, share: float) -> float:
+    """The words per unit of weight at which the sources, each up to its cap, supply that share of all words.
+
+    Each step reshares what the full sources leave among the others. That is Newton's method on a concave function,
+    so a few aggregations settle any number of sources.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        in_full, open_weight = F.when(is_full, F.col("cap")).otherwise(0), F.when(~is_full, F.col("weight"))
+        total, taken, weight = sources.agg(F.sum("source_size"), F.sum(in_full), F.sum(open_weight)).first()
+        if not weight or (reshared := (share * total - taken) / weight) <= level:
+            return level
+        level = reshared
+
+
+def _targets(sources: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """Each source's target for each share, as whole ``epochs`` and the words ``left`` for the threshold to supply."""
+    levels = [
+        F.struct(F.lit(share).alias("share"), F.lit(_level(sources, share)).alias("level"))
+        for share in sorted(set(map(float, shares)))
+    ]
+    weight = F.coalesce("weight", F.lit(0.0))
+    target = F.least(F.col("cap").cast("double"), weight * F.col("level"))
+    budgets = sources.select("*", F.inline(F.array(*levels)))
+    return budgets.withColumn("target", target).selectExpr(
         *_BUDGET,
+        "n_docs",
         "source_size",
         "target",
         "int(bigint(round(target)) div greatest(source_size, 1)) AS epochs",
@@ -131,9 +160,9 @@ def _targets(sizes: DataFrame, weights: DataFrame, shares: Sequence[float], max_
     )
 
 
-def _refine(sizes: DataFrame, boundaries: DataFrame, shift: int) -> DataFrame:
+def _refine(offered: DataFrame, shift: int) -> DataFrame:
     """Split each boundary ``bucket`` by the next bits, and find the part in which the words ``left`` run out."""
-    inside = sizes.where("size > 0").join(boundaries, "stratum").where(F.shiftright("ticket", shift) == F.col("bucket"))
+    inside = offered.where(F.shiftright("ticket", shift) == F.col("bucket"))
     finer = F.shiftright("ticket", max(shift - BITS_PER_LEVEL, 0)).alias("bucket")
     histogram = inside.groupBy(*_BUDGET, "left", finer).agg(
         F.sum("size").alias("size"), F.min("ticket").alias("first_ticket"), F.max("ticket").alias("last_ticket")

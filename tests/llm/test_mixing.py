@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabrisk.llm import mixing
-from tabrisk.runtime import small_table
+from tabrisk.runtime import session_settings, small_table
 from tests.checks import tuples
 from tests.llm.rows import assert_passes_through, with_clashing_columns
 
@@ -60,6 +60,17 @@ def test_reruns_agree_in_any_partitioning_and_copies_become_rows(spark):
     assert mixing.repeat_copies(once).count() == once.agg(F.sum("copies")).first()[0]
 
 
+def test_thousands_of_sources_are_numbered_in_ranges_and_reshared_without_a_sort(spark):
+    sizes = {f"host{i}": 1 + i * i % 97 for i in range(3_000)}
+    docs = small_table(spark, [(i, "w " * sizes[source], source) for i, source in enumerate(sizes)], SCHEMA)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = mixing.cyclic_weights(docs, [5, 2, 1])
+    expected = {source: [5, 2, 1][place % 3] for place, source in enumerate(sorted(sizes))}
+    assert dict(weights.collect()) == expected
+    targets = dict(mixing.plan_mix(docs, weights).select("source", "target").collect())
+    assert targets == pytest.approx(reshared(sizes, expected, sum(sizes.values())))
+
+
 def test_sources_without_a_weight_get_nothing(spark):
     weights = [("hot", 1.0), ("a", 0.0), ("B", None), ("absent", 9.0)]
     plan = mixing.plan_mix(corpus(spark), small_table(spark, weights, "source string, weight double"))
