@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions.answers import finite, valid_answer
@@ -20,19 +21,20 @@ _SKETCH_BITS = 19
 
 def column_profile(rows: DataFrame, roles: Roles) -> DataFrame:
     """One row per answer: its missing values, its codes other than 0 and 1, and statistics of the rest."""
-    long = unpivot_by_position(rows, [], [finite(name) for name in roles.answers])
-    is_valid = (F.col("position") >= len(roles.coded)) | F.col("value").isin(0, 1)
-    per_column = long.withColumn("valid", F.when(is_valid, F.col("value"))).groupBy("position")
-    statistics = per_column.agg(
+    per_measure = unpivot_by_position(rows, [], [finite(name) for name in roles.measures]).groupBy(
+        (F.col("position") + len(roles.coded)).alias("position")
+    )
+    of_measures = per_measure.agg(
         (F.count("*") - F.count("value")).alias("n_missing"),
-        (F.count("value") - F.count("valid")).alias("n_off_level"),
-        F.count("valid").alias("n_valid"),
-        F.count_distinct("valid").alias("n_distinct"),
-        F.min("valid").alias("min_value"),
-        F.max("valid").alias("max_value"),
-        F.avg("valid").alias("mean"),
-        sample_sd("valid").alias("sd"),
+        F.count("value").alias("n_valid"),
+        F.count_distinct("value").alias("n_distinct"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean"),
+        sample_sd("value").alias("sd"),
     )
+    of_codes = _by_position(rows.groupBy(), [_code_profile(finite(name)) for name in roles.coded])
+    statistics = of_codes.unionByName(of_measures, allowMissingColumns=True)
     role_names = ["label", *["flag"] * len(roles.flags), *["measure"] * len(roles.measures)]
     columns = small_table(
         rows.sparkSession,
@@ -45,11 +47,10 @@ def column_profile(rows: DataFrame, roles: Roles) -> DataFrame:
 
 def predictor_drift(rows: DataFrame, roles: Roles, period: str) -> DataFrame:
     """Each predictor's mean per period, and its ``shift`` from the first period in that period's spreads."""
-    values = [valid_answer(name, roles) for name in roles.predictors]
-    long = unpivot_by_position(rows.where(F.col(period).isNotNull()), [period], values)
-    moments = long.groupBy(period, "position").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"), sample_sd("value").alias("sd")
-    )
+    of_flags = [_code_moments(valid_answer(name, roles)) for name in roles.flags]
+    of_measures = [(F.count(x), F.avg(x), sample_sd(x)) for x in (valid_answer(name, roles) for name in roles.measures)]
+    summaries = [F.struct(n.alias("n"), mean.alias("mean"), sd.alias("sd")) for n, mean, sd in of_flags + of_measures]
+    moments = _by_position(rows.where(F.col(period).isNotNull()).groupBy(period), summaries)
     over_time = Window.partitionBy("position").orderBy(period)
     shift = F.try_divide(F.col("mean") - F.first("mean").over(over_time), F.first("sd").over(over_time))
     feature = name_at("position", roles.predictors).alias("feature")
@@ -77,3 +78,31 @@ def approx_distinct_answers(rows: DataFrame, roles: Roles, period: str, scope: s
     both = sketches.withColumn("scope", F.lit(scope)).unionByName(overall, allowMissingColumns=True)
     estimate = F.least(F.hll_sketch_estimate("sketch"), F.col("n_rows"))
     return both.select("scope", period, "n_rows", estimate.alias("n_distinct"))
+
+
+def _by_position(groups: GroupedData, summaries: Sequence[Column]) -> DataFrame:
+    """Aggregate a struct per column, and only then give each a row, with its ``position``."""
+    wide = groups.agg(F.array(*summaries).alias("summaries"))
+    long = wide.select("*", F.posexplode("summaries").alias("position", "summary"))
+    return long.select(*wide.columns[:-1], "position", "summary.*")
+
+
+def _code_moments(code: Column) -> tuple[Column, Column, Column]:
+    """Aggregates: the number of zeros and ones, their mean and their sample standard deviation."""
+    zeros, ones = F.count_if(code == 0), F.count_if(code == 1)
+    mean = F.try_divide(ones, zeros + ones)
+    return zeros + ones, mean, F.sqrt(F.try_divide(mean * zeros, zeros + ones - 1))
+
+
+def _code_profile(code: Column) -> Column:
+    n_valid, mean, sd = _code_moments(code)
+    return F.struct(
+        (F.count("*") - F.count(code)).alias("n_missing"),
+        (F.count(code) - n_valid).alias("n_off_level"),
+        n_valid.alias("n_valid"),
+        (F.ceil(mean) - F.floor(mean) + 1).alias("n_distinct"),
+        F.floor(mean).cast("double").alias("min_value"),
+        F.ceil(mean).cast("double").alias("max_value"),
+        mean.alias("mean"),
+        sd.alias("sd"),
+    )
