@@ -27,7 +27,9 @@ from tabrisk.runtime import Workspace, join_side, ship_library, small_table
 SEQUENCE_TOKENS = 1024
 PIECES_PER_RANKING = 1_000
 
+# A word is encoded once per chunk. Working arrays, many times the size of their text, are made per slice.
 _CHUNK_BYTES = 16 << 20
+_SLICE_BYTES = 1 << 19
 
 
 def token_pieces(
@@ -43,17 +45,22 @@ def token_pieces(
     content = Path(tokenizer_file or default_tokenizer_file()).read_text("utf-8")
     definition = docs.sparkSession.sparkContext.broadcast(content)
 
+    def pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        totals = np.diff(offsets) + 1
+        n_pieces = -(-totals // max_tokens)
+        rows = np.repeat(np.arange(len(totals)), n_pieces)
+        starts = max_tokens * ranges(np.zeros_like(totals), n_pieces)
+        lengths = np.minimum(totals[rows] - starts, max_tokens)
+        content = binary_array(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets_of(lengths))
+        columns = [doc_ids.take(rows), starts, lengths, totals[rows], content]
+        return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES, "text"):
-            ids, offsets = load_encoder(definition.value).encode(chunk["text"])
-            totals = np.diff(offsets) + 1
-            n_pieces = -(-totals // max_tokens)
-            rows = np.repeat(np.arange(len(totals)), n_pieces)
-            starts = max_tokens * ranges(np.zeros_like(totals), n_pieces)
-            lengths = np.minimum(totals[rows] - starts, max_tokens)
-            content = binary_array(np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), offsets_of(lengths))
-            columns = [chunk["doc_id"].take(rows), starts, lengths, totals[rows], content]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+            slices = list(chunks([chunk], _SLICE_BYTES, "text"))
+            encoded = load_encoder(definition.value).encode_slices([rows["text"] for rows in slices])
+            for rows, (ids, offsets) in zip(slices, encoded, strict=True):
+                yield pieces(rows["doc_id"], ids, offsets)
 
     texts = spread(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode, "doc_id long, start long, length long, doc_tokens long, ids binary")

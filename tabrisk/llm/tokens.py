@@ -7,6 +7,7 @@ import itertools
 import json
 import os
 import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,9 +61,25 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset among them."""
+        return next(self.encode_slices([texts]))
+
+    def encode_slices(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for each slice of a batch. They share their distinct parts, but only one's ids exist at a time."""
         if not self._can_cut:
-            each = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(each), offsets_of([len(ids) for ids in each])
+            for texts in slices:
+                each = [self._ids(text) for text in texts.to_pylist()]
+                yield np.concatenate(each), offsets_of([len(ids) for ids in each])
+            return
+        parts, first_parts = zip(*map(self._cut, slices))
+        numbered = pa.chunked_array(parts).dictionary_encode().chunks
+        distinct = self._encode_parts(numbered[-1].dictionary if numbered else parts[0])
+        numbers = pa.chunked_array([chunk.indices for chunk in numbered], pa.int32())
+        for start, firsts in zip(offsets_of(list(map(len, parts))), first_parts):
+            ids = distinct.take(numbers.slice(start, firsts[-1]).combine_chunks())
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts end to end, and each text's offset among them."""
         data, offsets = flat_bytes(texts)
         pairs = np.ndarray((max(len(data) - 1, 0),), ">u2", data, strides=(1,))
         is_cut = np.zeros(len(data) + 1, bool)
@@ -71,9 +88,7 @@ class Encoder:
         is_cut[marks] = False
         is_cut[marks + 1] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        parts = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_parts(parts.dictionary).take(parts.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+        return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
