@@ -57,7 +57,7 @@ def draw_centres(vectors: DataFrame, n_vectors: int, dimension: int) -> np.ndarr
 
 
 def build_subtrees(vectors: DataFrame, centres: Broadcast, placement: Placement, workspace: Workspace) -> DataFrame:
-    """A row per ``cell`` and ``block`` in it: its ``size``, its ``radius`` around the cell's centre, and its ``tree``."""
+    """A row per ``cell`` and ``block`` in it: its ``size``, ``radius`` around the cell's centre, and ``tree``."""
     n_cells, dimension = centres.value.shape
 
     @F.arrow_udf("int")
