@@ -4,32 +4,38 @@ Besides a weight, every term has a short vector, and every pair of terms in a te
 vectors to the log-odds. So an insult next to the name of a group can weigh more than the two do apart. The sum
 over all pairs takes time linear in the number of terms.
 
-A text's terms are its words and their stems, which lets inflections share what was learned, hashed to 32 bits.
+A text's terms are its words and their stems, which lets inflections share what was learned. Every term is hashed
+to a row of a table of fixed width, so the model's size is bounded whatever the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.batches import Words, binary_rows, chunks, flat_bytes, letters, offsets_of, run_heads
+from tabrisk.llm.batches import Words, chunks, letters, offsets_of, run_heads
 from tabrisk.llm.corpus import spread, text_or_empty
 from tabrisk.runtime import Workspace, join_side, ship_library
 
 STEM_LENGTHS = (3, 4, 5, 6)
+TABLE_BITS = 20
 
 _CHUNK_BYTES = 1 << 18
-_ROWS_PER_STEP = 256
+_ROW_BITS = 8
+_ROWS_PER_STEP = 1 << _ROW_BITS
+_TERMS_PER_LOT = 1 << 23
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` and ``factors`` have a row for each of the sorted hashes in ``terms``."""
+    """``weights`` and ``factors`` have a row for each of the sorted hashes in ``terms``; all others are zero."""
 
     terms: np.ndarray
     bias: float
@@ -49,19 +55,20 @@ class FactorizationMachine:
     """How to learn a ``ToxicityModel``.
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their ids, and from their whole
-    texts. Spark counts their terms by class and keeps the ``max_terms`` that are most tied to the label, if their
-    likelihood-ratio statistic reaches ``min_evidence``. The fit then needs one bit per example and kept term.
+    texts. Every term in them gets a weight and a factor, since one that says nothing alone may matter in a pair.
+    The examples are sparse rows, which are read a lot at a time.
     ``sparsity`` and ``shrinkage`` are the L1 penalty on weights and the L2 penalty on factors, against the summed loss.
+    ``pruning`` is an L1 penalty on each factor's length, so that a long text is not learned by heart from its pairs.
+    Near zero, the L1 penalties grow with the root of a term's number of examples, as its chance ties to the label do.
     In half of each batch the share ``dropout`` of the terms is hidden, so that one insult comes to suffice even though
     most examples have several.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 4_096
-    min_evidence: float = 11.0
     n_factors: int = 8
     sparsity: float = 0.3
     shrinkage: float = 2.0
+    pruning: float = 1.5
     dropout: float = 0.75
     n_steps: int = 1_500
     learning_rate: float = 0.1
@@ -78,12 +85,11 @@ class FactorizationMachine:
             examples = workspace.stage(self._examples(docs, labels))
             n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
             prior = float(np.log((n_toxic + 1) / (n_examples - n_toxic + 1)))
-            terms = self._telling_terms(examples, n_examples, n_toxic) if 0 < n_toxic < n_examples else np.zeros(0)
-            if not len(terms):
-                return ToxicityModel(terms, prior, np.zeros(0), np.zeros((0, self.n_factors)))
-            table = _presence_bits(examples, terms).toArrow().sort_by([("bits", "ascending"), ("toxic", "ascending")])
-        bits = flat_bytes(table["bits"].combine_chunks())[0].reshape(n_examples, -1)
-        return ToxicityModel(terms, *self._descend(bits, table["toxic"].to_numpy(), len(terms), prior))
+            if not 0 < n_toxic < n_examples:
+                return ToxicityModel(np.zeros(0), prior, np.zeros(0), np.zeros((0, self.n_factors)))
+            counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow().sort_by("term")
+            terms, n_uses = counts["term"].to_numpy(), counts["count"].to_numpy()
+            return self._descend(*self._batches(examples, int(n_uses.sum())), terms, n_uses, prior)
 
     def _examples(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         marked = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -100,47 +106,104 @@ class FactorizationMachine:
         labelled = texts.join(join_side(chosen, self.max_examples), "doc_id").drop("doc_id")
         return labelled.mapInArrow(with_terms, "toxic int, terms array<int>").distinct()
 
-    def _telling_terms(self, examples: DataFrame, n_examples: int, n_toxic: int) -> np.ndarray:
-        uses = examples.select("toxic", F.explode("terms").alias("term"))
-        counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-        n, toxic = F.col("n"), F.col("toxic")
-        apart = _log_likelihood(toxic, n) + _log_likelihood(n_toxic - toxic, n_examples - n)
-        evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_examples)))
-        ranked = counts.select("term", F.greatest(evidence, F.lit(0.0)).alias("evidence"))
-        best = ranked.where(F.col("evidence") >= self.min_evidence).orderBy(F.desc("evidence"), "term")
-        return np.sort(best.limit(self.max_terms).toArrow()["term"].to_numpy())
+    def _batches(self, examples: DataFrame, n_uses: int) -> tuple[Iterator[pa.Table], int]:
+        """Random batches that make whole passes over the examples, and their number, which is ``n_steps`` at least."""
+        random = np.random.default_rng(self.seed)
+        keyed = examples.withColumn("key", F.xxhash64(F.lit(self.seed), "toxic", "terms"))
+        lot_no = F.pmod("key", F.lit(n_uses // _TERMS_PER_LOT + 1))
+        steps = {lot: math.ceil(n / _ROWS_PER_STEP) for lot, n in keyed.groupBy(lot_no).count().collect()}
+        n_passes = math.ceil(self.n_steps / sum(steps.values()))
+
+        @lru_cache(1)
+        def read(lot: int) -> pa.Table:
+            return keyed.where(lot_no == lot).toArrow().sort_by("key")
+
+        def batches() -> Iterator[pa.Table]:
+            for lot in sorted(steps) * n_passes:
+                rows = read(lot)
+                yield from map(rows.take, np.array_split(random.permutation(rows.num_rows), steps[lot]))
+
+        return batches(), n_passes * sum(steps.values())
 
     def _descend(
-        self, bits: np.ndarray, labels: np.ndarray, n_terms: int, prior: float
-    ) -> tuple[float, np.ndarray, np.ndarray]:
-        """Minimise the penalised log-loss by Adam on random batches, with a step that falls to zero."""
+        self, batches: Iterable[pa.Table], n_steps: int, terms: np.ndarray, n_uses: np.ndarray, prior: float
+    ) -> ToxicityModel:
+        """Minimise the penalised log-loss by proximal RMSProp, with a step that falls to zero.
+
+        A step touches only its batch's terms. Each pays the share of its penalties that the batch has of its examples.
+        """
         random = np.random.default_rng(self.seed)
-        bias, weights = np.full(1, prior, np.float32), np.zeros(n_terms, np.float32)
-        factors = random.normal(0, 0.01, (n_terms, self.n_factors)).astype(np.float32)
-        parameters = bias, weights, factors
-        moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        for step in range(1, self.n_steps + 1):
-            rows = random.integers(len(labels), size=_ROWS_PER_STEP)
-            present = np.unpackbits(bits[rows], axis=1, count=n_terms)
-            cells = np.flatnonzero(present[: _ROWS_PER_STEP // 2].view(bool))
-            present = present.astype(np.float32)
-            present.flat[cells] = random.random(len(cells)) >= self.dropout
-            sums = present @ factors
-            log_odds = bias + present @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
-            errors = ((_sigmoid(log_odds) - labels[rows]) / _ROWS_PER_STEP).astype(np.float32)
-            per_term = errors @ present
-            gradients = (
-                errors.sum(keepdims=True),
-                per_term + self.sparsity / len(labels) * np.sign(weights),
-                present.T @ (errors[:, None] * sums) + (self.shrinkage / len(labels) - per_term[:, None]) * factors,
-            )
-            rate = self.learning_rate * (1 - step / self.n_steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        bias, weights = _Parameters(np.full((1, 1), prior)), _Parameters(np.zeros((1, len(terms))))
+        factors = _Parameters(0.01 * random.standard_normal((self.n_factors, len(terms)), np.float32))
+        n_uses, place = n_uses.astype(np.float32), np.searchsorted(terms, np.arange(1 << TABLE_BITS))
+        for step, batch in enumerate(batches, 1):
+            n_rows, lists = batch.num_rows, batch["terms"].combine_chunks()
+            cells = lists.flatten().to_numpy() << _ROW_BITS
+            cells |= np.arange(n_rows, dtype=np.int32).repeat(lists.value_lengths())
+            cells.sort()
+            heads = np.flatnonzero(run_heads(cells >> _ROW_BITS))
+            used, n_here = place[cells[heads] >> _ROW_BITS], np.diff(heads, append=len(cells))
+            share, noise = n_here.astype(np.float32) / (n_uses[used] * n_rows), np.sqrt(n_uses[used])
+            cells &= _ROWS_PER_STEP - 1
+            shown = np.flatnonzero((cells >= n_rows // 2) | (random.random(len(cells), np.float32) >= self.dropout))
+            term_no, text_no = np.arange(len(used)).repeat(n_here)[shown], cells[shown].astype(np.intp)
+
+            lengths = factors.lengths[used]
+            paired = np.flatnonzero((lengths > 0)[term_no])
+            sums = _sum_by(text_no[paired], factors.values.take(used[term_no[paired]], axis=1), n_rows)
+            alone = np.bincount(text_no, (weights.values[0][used] - lengths**2 / 2)[term_no], n_rows)
+            log_odds = bias.values[0] + alone + (sums**2).sum(axis=0) / 2
+            errors = (_sigmoid(log_odds) - batch["toxic"].to_numpy()) / n_rows
+            per_term = np.bincount(term_no, errors[text_no], len(used)).astype(np.float32)
+
+            rate = self.learning_rate * (1 - (step - 1) / n_steps)
+            bias.move(np.zeros(1, int), errors.sum().reshape(1, 1), step, rate)
+            # A zero stays zero unless its gradient outweighs its L1 penalty, so most terms need no update in a step.
+            l1 = self.sparsity * share
+            at = np.flatnonzero((weights.lengths[used] > 0) | (np.abs(per_term) > l1 * (1 + noise)))
+            weights.move(used[at], per_term[None, at], step, rate, l1[at], noise[at])
+
+            # Small factors hardly pull on each other, so their L1 penalty sets in gradually, while pairs emerge.
+            l1, pulls = self.pruning * min(2 * step / n_steps, 1) * share, errors * sums
+            steepest = np.bincount(term_no, np.linalg.norm(pulls, axis=0)[text_no], len(used))
+            moves = (lengths > 0) | (steepest > l1 * (1 + noise))
+            at, moving = np.flatnonzero(moves), np.flatnonzero(moves[term_no])
+            gradient = _sum_by((np.cumsum(moves) - 1)[term_no[moving]], pulls.take(text_no[moving], axis=1), len(at))
+            gradient -= per_term[at] * factors.values.take(used[at], axis=1)
             # Factors act through every pair in a text, so they move more slowly than weights.
-            for values, pace, gradient, (mean, square) in zip(parameters, (1, 1, 0.1), gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                values -= rate * pace * mean / (np.sqrt(square) + 1e-4)
-        return float(bias[0]), weights.astype(float), factors.astype(float)
+            factors.move(used[at], gradient, step, rate / 10, l1[at], noise[at], self.shrinkage * share[at])
+        nonzero = (weights.lengths > 0) | (factors.lengths > 0)
+        learned = weights.values[0, nonzero], factors.values.T[nonzero]
+        return ToxicityModel(terms[nonzero], bias.values.item(), *learned)
+
+
+class _Parameters:
+    """A column of ``values`` per term, with its length and the running mean square of its gradients."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values.astype(np.float32)
+        self.lengths = np.linalg.norm(self.values, axis=0)
+        self._squares, self._last_step = np.zeros((2, values.shape[1]), np.float32)
+
+    def move(
+        self,
+        at: np.ndarray,
+        gradient: np.ndarray,
+        step: int,
+        rate: float,
+        l1: np.ndarray | float = 0.0,
+        noise: np.ndarray | float = 0.0,
+        l2: np.ndarray | float = 0.0,
+    ) -> None:
+        """Move the columns ``at`` downhill and shrink them. Near zero, ``l1`` is paid ``noise`` times more."""
+        squares = np.exp(0.001 * (self._last_step[at] - step)) * self._squares[at] + 0.001 * (gradient**2).mean(axis=0)
+        self._squares[at], self._last_step[at] = squares, step
+        stride = rate * (1 - 0.999**step) ** 0.5 / (np.sqrt(squares) + 1e-4)
+        values = self.values.take(at, axis=1) - stride * gradient
+        lengths, penalty = np.linalg.norm(values, axis=0), l1 * (1 + noise * np.exp(-self.lengths[at]))
+        self.lengths[at] = shrunk = np.maximum(lengths - stride * penalty, 0) / (1 + stride * l2)
+        for row, moved in zip(self.values, values * (shrunk / np.maximum(lengths, 1e-20))):
+            row[at] = moved
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -164,9 +227,10 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and one of its terms, in order of the texts."""
     words = Words(*letters(texts))
     owners = words.text_no.astype(np.uint64) << np.uint64(32)
-    keys = [owners | words.hashes() >> np.uint64(32)]
+    surplus = np.uint64(64 - TABLE_BITS)
+    keys = [owners | words.hashes() >> surplus]
     for length in STEM_LENGTHS:
-        keys.append((owners | ~words.hashes(length) >> np.uint64(32))[words.lengths >= length])
+        keys.append((owners | ~words.hashes(length) >> surplus)[words.lengths >= length])
     keys = np.sort(np.concatenate(keys))
     keys = keys[run_heads(keys)]
     return (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.int32)
@@ -181,22 +245,9 @@ def _known_terms(text_no: np.ndarray, terms: np.ndarray, known: np.ndarray) -> t
     return text_no[found], places[found]
 
 
-def _presence_bits(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_STEP):
-                rows = batch.slice(start, _ROWS_PER_STEP)
-                owners = np.repeat(np.arange(rows.num_rows), rows["terms"].value_lengths())
-                present = np.zeros((rows.num_rows, len(terms)), bool)
-                present[_known_terms(owners, rows["terms"].flatten().to_numpy(), terms)] = True
-                yield pa.record_batch({"toxic": rows["toxic"], "bits": binary_rows(np.packbits(present, axis=1))})
-
-    return examples.mapInArrow(pack, "toxic int, bits binary")
-
-
-def _log_likelihood(toxic: Column, n: Column) -> Column:
-    """Of ``toxic`` cases among ``n`` at their own rate."""
-    return sum(F.when(count > 0, count * F.log(F.try_divide(count, n))).otherwise(0.0) for count in (toxic, n - toxic))
+def _sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """Adds up the columns of ``values`` that belong to the same group."""
+    return np.array([np.bincount(groups, row, n_groups) for row in values], np.float32)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -38,11 +38,28 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     def corpus(seeds):
         return [f"{prose(seed, 4)} {pair}" for seed in seeds for pair in cases]
 
-    learned = fit(spark, corpus(range(100)), list(cases.values()) * 100, min_evidence=0)
+    learned = fit(spark, corpus(range(100)), list(cases.values()) * 100)
     scores = learned.probabilities(pa.array(corpus(range(100, 125))))
     assert (scores >= 0.7).tolist() == list(cases.values()) * 25
 
 
+def test_thousands_of_rare_insults_are_all_learned(spark):
+    insults = ["".join(word) for word in np.random.default_rng(0).choice(list("bcfgjklmpquvwxyz"), (1500, 8))]
+    clean = [prose(seed, 3) for seed in range(9000)]
+    toxic = [f"{text} {insult}" for text, insult in zip(clean, itertools.cycle(insults))]
+    learned = fit(spark, clean + toxic, [0] * 9000 + [1] * 9000)
+    assert len(learned.terms) > 4096
+    assert learned.probabilities(pa.array(insults)).min() >= 0.7 > learned.probabilities(pa.array(clean)).max()
+
+
+def test_every_pass_takes_every_example_from_every_lot(spark, monkeypatch):
+    monkeypatch.setattr("tabrisk.llm.toxicity._TERMS_PER_LOT", 400)
+    examples = spark.range(900).selectExpr("int(id % 2) AS toxic", "array(int(id)) AS terms")
+    batches, n_steps = FactorizationMachine(n_steps=12)._batches(examples, 900)
+    taken = [batch["terms"].combine_chunks().flatten().to_numpy() for batch in batches]
+    assert len(taken) == n_steps and np.bincount(np.concatenate(taken)).tolist() == [2] * 900
+
+
 def test_held_out_inflections_odd_texts_and_the_far_end_of_a_long_one(spark, model):
     long_text = prose(0, 100_000)
     toxic = ["GRUMPISH!", "such grumpishness", long_text + " grumpish", "GRUMPISH!"]
