@@ -1,7 +1,7 @@
 """Finding and hiding personal data, in built-in Spark functions only.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Hiding those is not enough
-if a nearby word, such as a rare surname, occurs only with one of them. Following Sánchez and Batet (2016), an
+if another word, such as a rare surname, occurs only with one of them. Following Sánchez and Batet (2016), an
 entity c holds IC(c) = -log p(c) of information, and a term t discloses PMI(c; t) = log p(c | t) - log p(c) of it.
 Both are estimated from document counts over the whole corpus. A term that discloses too large a share of any entity
 is generalised or removed wherever it stands.
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.llm.corpus import spread, text_or_empty
-from tabrisk.llm.hot_keys import lookup_join
-from tabrisk.runtime import Workspace, join_side
+from tabrisk.llm.hot_keys import lookup_join, salted_join
+from tabrisk.runtime import Workspace
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -77,27 +77,25 @@ def sanitise(
     identifiers: Sequence[Identifier] = IDENTIFIERS,
     max_disclosure: float = 0.99,
     min_support: int = 3,
-    reach: int = 200,
     broader_terms: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``spans``, the personal data in each text, and ``clean_text``, the text with all of it replaced.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its ``replacement``. Spans of
-    different identifiers may overlap. A term co-occurs with an entity if it stands within ``reach`` characters, with
-    no other match of that kind between them. It gets spans of the kind ``term`` if that happens in ``min_support``
-    different texts, and it discloses at least the share ``max_disclosure`` of the entity's information. It is
-    replaced by its entry in ``broader_terms`` (``term``, ``broader``), unless that discloses too much as well, and
-    otherwise by ``REMOVED``.
+    different identifiers may overlap. A term co-occurs with an entity if both stand anywhere in the same text. It gets
+    spans of the kind ``term`` if that happens in ``min_support`` different texts, and it discloses at least the share
+    ``max_disclosure`` of the entity's information. It is replaced by its entry in ``broader_terms`` (``term``,
+    ``broader``), unless that discloses too much as well, and otherwise by ``REMOVED``.
 
     Every row is kept and only ``text`` is read. A null text has no spans and stays null; repeated rows each count
     and get equal results. Other columns pass through; any with the two new names are replaced.
     """
     texts = spread(docs).select(text_or_empty().alias("text"))
     with Workspace(docs.sparkSession, "personal-data") as workspace:
-        mentions = workspace.stage(find_mentions(texts, identifiers, reach))
-        pairs = workspace.stage(_co_occurrences(mentions, min_support))
-        disclosures = _disclosures(texts, mentions, pairs, docs.count())
-        risky = workspace.stage(disclosures.where(F.col("disclosure") >= max_disclosure - 1e-12).select("term"))
+        mentions = workspace.stage(find_mentions(texts, identifiers))
+        holders = workspace.stage(_holders(mentions, docs.count(), max_disclosure, min_support))
+        candidates = workspace.stage(_candidates(texts, holders, min_support))
+        risky = workspace.stage(_risky_terms(texts, holders, candidates, min_support))
         uses = workspace.stage(_uses(texts, risky))
         placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
         spans = mentions.select(*_PLACE, placeholder)
@@ -113,8 +111,8 @@ def sanitise(
     return found.select(doc.withField("clean_text", clean_text).alias("doc")).select("doc.*")
 
 
-def find_mentions(texts: DataFrame, identifiers: Sequence[Identifier], reach: int) -> DataFrame:
-    """Each valid identifier in each distinct text: its place, its ``entity``, and the ``context`` around it."""
+def find_mentions(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
+    """Each valid identifier in each distinct text: its place and its ``entity``."""
     text = F.col("text")
     searches = [
         F.struct(
@@ -123,7 +121,7 @@ def find_mentions(texts: DataFrame, identifiers: Sequence[Identifier], reach: in
         )
         for each in identifiers
     ]
-    located = _located(texts.select(_digest(text), "text").select("digest", F.inline(F.array(*searches))), reach)
+    located = _located(texts.select(_digest(text), "text").select("digest", F.inline(F.array(*searches))))
     value, entity = F.col("value"), F.lit(None)
     for each in identifiers:
         if_valid = F.when(each.is_valid(value), each.canonical(value))
@@ -140,49 +138,57 @@ def _distinct_terms(text: Column) -> Column:
 
 
 def _matches(pattern: Column) -> Column:
-    """The pattern's matches in ``text``, each with the gaps before and after it, and a last entry without a match."""
-    gaps = F.split("text", pattern)
-    zipped = F.arrays_zip(F.regexp_extract_all("text", pattern, 0), gaps, F.slice(gaps, 2, F.size(gaps)))
-    return zipped.cast("array<struct<value: string, before: string, after: string>>")
+    """The pattern's matches in ``text``, each with the gap before it, and a last entry without a match."""
+    zipped = F.arrays_zip(F.regexp_extract_all("text", pattern, 0), F.split("text", pattern))
+    return zipped.cast("array<struct<value: string, before: string>>")
 
 
-def _located(searches: DataFrame, reach: int) -> DataFrame:
+def _located(searches: DataFrame) -> DataFrame:
     """A row per match, placed by summing the lengths before it. ``copies`` counts the rows with that text."""
     found = searches.select("digest", "kind", F.posexplode("matches").alias("match_no", "match"))
-    before, after = F.col("match.before"), F.col("match.after")
-    # One character more is taken and dropped with the rest of its word, so that no cut word counts as a term.
-    near_before = F.regexp_replace(F.right(before, F.lit(reach + 1)), f"^{_LETTER}++", "")
-    near_after = F.reverse(F.regexp_replace(F.reverse(F.left(after, F.lit(reach + 1))), f"^{_LETTER}++", ""))
-    context = F.concat_ws(
-        " ",
-        F.when(F.length(before) > reach, near_before).otherwise(before),
-        F.when(F.length(after) > reach, near_after).otherwise(after),
-    )
-    columns = ["digest", "kind", "match_no", "match.value", F.length(before).alias("gap"), context.alias("context")]
+    columns = ["digest", "kind", "match_no", "match.value", F.length("match.before").alias("gap")]
     narrow = found.where("match.value IS NOT NULL").select(*columns)
     distinct = narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies"))
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("digest", "kind").orderBy("match_no"))
     return distinct.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).drop("match_no", "gap")
 
 
-def _co_occurrences(mentions: DataFrame, min_support: int) -> DataFrame:
-    """The number of documents in which a term stands near an entity, for pairs seen in enough different texts."""
-    near = mentions.select("entity", "digest", "copies", _distinct_terms(F.lower("context")).alias("term")).distinct()
-    pairs = near.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-    return pairs.where(F.col("support") >= min_support).drop("support")
+def _holders(mentions: DataFrame, n_docs: int, max_disclosure: float, min_support: int) -> DataFrame:
+    """The distinct texts of each entity that stands in enough of them. One in every document holds no secret.
 
-
-def _disclosures(texts: DataFrame, mentions: DataFrame, pairs: DataFrame, n_docs: int) -> DataFrame:
-    """Per term, the largest share PMI / IC that it discloses of an entity. One in every document holds no secret."""
-    candidates = join_side(pairs.select("term"), pairs.count())
-    per_term = texts.select(_distinct_terms(F.lower("text")).alias("term")).groupBy("term")
-    per_term = per_term.agg(F.count("*").alias("n_term")).join(candidates, "term", "left_semi")
-    per_entity = mentions.select("entity", "digest", "copies").distinct().groupBy("entity")
-    per_entity = per_entity.agg(F.sum("copies").alias("n_entity"))
-    information = F.log(n_docs / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") / F.col("n_term")) + information
-    counted = pairs.join(per_entity, "entity").join(per_term, "term")
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+    PMI / IC reaches ``max_disclosure`` just if p(c | t) >= p(c) ** (1 - max_disclosure). So a risky term stands in at
+    most ``leeway`` times as many documents as it shares with the entity, and hence in at most ``max_n_term``.
+    Entities with the same texts are disclosed by the same terms, so one of them stands for all, as in a mailing list.
+    """
+    held = mentions.select("entity", "digest", "copies").distinct()
+    text_set = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)]).alias("text_set")
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("support"), text_set)
+    entities = entities.where((F.col("support") >= min_support) & (F.col("n_entity") < n_docs))
+    entities = entities.groupBy("n_entity", "support", "text_set").agg(F.min("entity").alias("entity"))
+    leeway = F.pow(n_docs / F.col("n_entity"), 1 - max_disclosure + 1e-12)
+    bounds = entities.select("entity", leeway.alias("leeway"), (leeway * F.col("n_entity")).alias("max_n_term"))
+    return salted_join(held, bounds, entities.select("entity", "support"))
+
+
+def _candidates(texts: DataFrame, holders: DataFrame, min_support: int) -> DataFrame:
+    """The terms whose number of documents, ``n_term``, allows them to disclose some entity."""
+    max_n_term = holders.agg(F.max("max_n_term")).first()[0]
+    terms = texts.select(_distinct_terms(F.lower("text")).alias("term"))
+    counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    return counts.where(F.col("n_term").between(min_support, F.lit(max_n_term)))
+
+
+def _risky_terms(texts: DataFrame, holders: DataFrame, candidates: DataFrame, min_support: int) -> DataFrame:
+    """The terms that disclose too much of an entity, by the documents in which both stand."""
+    loads = holders.select("digest", "copies").distinct()
+    holding = lookup_join(texts.select(_digest(F.col("text")), "text"), loads.select("digest"), holders.count(), loads)
+    terms = holding.select("digest", _distinct_terms(F.lower("text")).alias("term"))
+    terms = lookup_join(terms, candidates, candidates.count(), candidates).distinct()
+    pairs = terms.join(holders, "digest").where(F.col("n_term") <= F.col("max_n_term"))
+    counted = pairs.groupBy("entity", "leeway", "term", "n_term")
+    counted = counted.agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
+    discloses = F.col("n_term") <= F.col("leeway") * F.col("n_both")
+    return counted.where(discloses & (F.col("support") >= min_support)).select("term").distinct()
 
 
 def _uses(texts: DataFrame, risky: DataFrame) -> DataFrame:
@@ -207,7 +213,7 @@ def _term_spans(texts: DataFrame, uses: DataFrame, risky: DataFrame, broader_ter
     patterns, loads = uses.groupBy("digest").agg(pattern), uses.select("digest", "copies").distinct()
     affected = lookup_join(texts.select(_digest(F.col("text")), "text"), patterns, uses.count(), loads)
     searches = affected.select("digest", F.lit(TERM_KIND).alias("kind"), _matches(F.col("pattern")).alias("matches"))
-    spans = _located(searches, 0).select(*_PLACE, F.lower("value").alias("term"))
+    spans = _located(searches).select(*_PLACE, F.lower("value").alias("term"))
     if broader_terms is None:
         return spans.drop("term").withColumn("replacement", F.lit(REMOVED))
     offered = broader_terms.select(F.lower("term").alias("narrow"), "broader", F.lower("broader").alias("term"))

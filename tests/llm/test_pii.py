@@ -1,5 +1,6 @@
 """All addresses, numbers and names here are made up."""
 
+import math
 import random
 import re
 
@@ -74,6 +75,36 @@ def test_the_threshold_is_on_mutual_information_over_information_content(spark):
     assert found[1].clean_text.startswith("Write to Quillfeather of [REDACTED] at [EMAIL]")
 
 
+def test_a_name_in_the_heading_is_tied_to_the_address_in_the_signature(spark):
+    bodies = [prose(seed, 400) for seed in range(3)]
+    letters = [f"Quillfeather\n{body} cc{i}@example.org q@example.org" for i, body in enumerate(bodies)]
+    found = by_id(sanitise(documents(spark, letters + bodies)))
+    assert [found[i].clean_text for i in range(6)] == [f"[REDACTED]\n{x} [EMAIL] [EMAIL]" for x in bodies] + bodies
+
+
+def test_hidden_terms_equal_a_count_over_all_pairs_of_entity_and_term(spark):
+    draw, texts = random.Random(0), []
+    for seed in range(200):
+        people = draw.sample(range(60), draw.randint(0, 3))
+        addresses = [f"p{i}@example.org p{i}@example.net" for i in people if draw.random() < 0.7]
+        texts += [" ".join([*(f"name{i}" for i in people), prose(seed, 60), *addresses])] * draw.randint(1, 3)
+    holding = {}
+    for doc_id, text in enumerate(texts):
+        for word in text.split():
+            holding.setdefault(word, set()).add(doc_id)
+    entities = [holding.pop(word) for word in list(holding) if "@" in word]
+
+    def discloses(term, entity):
+        both, information = term & entity, math.log(len(texts) / len(entity))
+        return len({texts[i] for i in both}) >= 3 and 1 + math.log(len(both) / len(term)) / information >= 0.9
+
+    expected = {word for word, term in holding.items() if any(discloses(term, entity) for entity in entities)}
+    assert 10 < len(expected) < 60
+    for row in sanitise(documents(spark, texts), max_disclosure=0.9).collect():
+        hidden = [row.text[start:end] for kind, start, end in spans_of(row) if kind == "term"]
+        assert hidden == [word for word in row.text.split() if word in expected]
+
+
 def test_a_term_is_generalised_only_to_one_that_is_safe(spark):
     rows = [("Eastmarsh", "a town"), ("quillfeather", "Eastmarsh")]
     broader = small_table(spark, rows, "term string, broader string")
