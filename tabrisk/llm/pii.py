@@ -75,7 +75,7 @@ def sanitise(
     docs: DataFrame,
     *,
     identifiers: Sequence[Identifier] = IDENTIFIERS,
-    max_disclosure: float = 0.99,
+    max_disclosure: float = 0.95,
     min_support: int = 3,
     broader_terms: DataFrame | None = None,
 ) -> DataFrame:

@@ -61,7 +61,7 @@ def corpus_with_a_telling_name():
 
 def test_terms_that_reveal_an_entity_go_even_where_it_is_absent(spark):
     texts = corpus_with_a_telling_name()
-    found = by_id(sanitise(documents(spark, texts), max_disclosure=0.96))
+    found = by_id(sanitise(documents(spark, texts)))
     assert found[0].clean_text == "😀 [REDACTED]'s garden, not Quillfeathers"
     assert spans_of(found[0]) == [("term", 2, 14)]
     assert found[1].clean_text.startswith("Write to [REDACTED] of [REDACTED] at [EMAIL] about the ")
