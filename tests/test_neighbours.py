@@ -9,12 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabrisk.models import knn
 from tabrisk.models.knn import NearestNeighbours
 from tabrisk.operators import neighbours, space
 from tabrisk.queries import neighbours as neighbour_queries
 from tabrisk.queries.neighbours_sql import NEAREST_RESPONSES
 from tabrisk.roles import Roles
-from tabrisk.runtime import small_table
+from tabrisk.runtime import ship_library, small_table
+from tabrisk.sources import files
 from tests.checks import rows_of, run_sql
 
 ON_A_LINE = Roles("label", (), ("x",))
@@ -68,6 +70,21 @@ def test_a_crowd_of_equal_rows_votes_as_one_weighted_point(spark):
     assert model.votes(small_table(spark, [(1, 0.1)], "id int, x double"), "id").first().n_votes == 10_000
 
 
+def test_scoring_in_waves_is_exact_and_keeps_no_neighbour_lists(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(knn, "NEIGHBOURS_PER_CORE", 40_000)
+    random = np.random.default_rng(1)
+    voters = pd.DataFrame({"x": random.normal(size=300), "label": random.integers(0, 2, 300)})
+    asked = pd.DataFrame({"id": range(3000), "x": random.normal(size=3000)})
+    model = NearestNeighbours(100).enrol(spark.createDataFrame(voters), ON_A_LINE)
+    ship_library(spark)
+    monkeypatch.setattr("tabrisk.runtime.shared_folder", lambda _: str(tmp_path))
+    scored = model.score(spark.createDataFrame(asked))
+    assert 0 < files.size_in_bytes(spark, str(tmp_path)) < 4 * model.k * len(asked)
+    nearest = all_distances(asked[["x"]].to_numpy(), voters[["x"]].to_numpy())
+    votes = nearest <= np.sort(nearest, axis=1)[:, [model.k - 1]] + space.TIE_TOLERANCE
+    np.testing.assert_array_equal(rows_of(scored, "id").prob, votes @ voters.label.to_numpy() / votes.sum(axis=1))
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_approximate_join_measures_how_much_it_may_skip(spark, monkeypatch, caplog):
     monkeypatch.setattr(neighbours, "TRIAL_QUERIES", 60)
