@@ -22,3 +22,18 @@ def test_only_rows_that_a_shuffled_value_turns_go_down_again(monkeypatch):
     assert model._lost_by_tree(0, rows, donors, labels).tolist() == expected and any(expected)
     assert sum(sent) < (rows != donors).sum() / 3
     assert not model._lost_by_tree(0, rows[:0], donors[:0], labels[:0]).any()
+
+
+def test_all_turned_rows_of_a_wide_table_go_down_together_as_packed_words(monkeypatch):
+    random = np.random.default_rng(1)
+    width, n_rows, n_nodes = 30, 300, 1 << 9
+    features, splits, votes = (random.integers(0, n, (1, n_nodes), np.uint8) for n in (width, 20, 2))
+    model = forest.ForestModel((), np.tile(np.arange(20) + 0.5, (width, 1)), features, splits, votes > 0, None, 0)
+    rows, labels = random.integers(0, 21, (n_rows, width), np.uint8), random.integers(0, 2, n_rows, np.uint8)
+    donors = random.permutation(rows)
+    shuffled = [np.where(np.arange(width) == at, donors, rows) for at in range(width)]
+    before, *after = ((model.predict(inputs.T) == labels).sum() for inputs in (rows, *shuffled))
+    sent, descend = [], forest.descend
+    monkeypatch.setattr(forest, "descend", lambda *arguments: sent.append(arguments[1]) or descend(*arguments))
+    assert model._lost_by_tree(0, rows, donors, labels).tolist() == [before - n_right for n_right in after]
+    assert [len(words) for words in sent] == [3]
