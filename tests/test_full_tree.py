@@ -57,3 +57,21 @@ def test_packed_rows_pass_the_same_tests_as_their_values(sizes):
     values = rows[np.arange(2000), features]
     limits = np.maximum(values + random.integers(-1, 2, 2000), 0)
     np.testing.assert_array_equal(exceeds(packing.pack(rows.T), packing.tests(features, limits)), values > limits)
+
+
+@pytest.mark.parametrize(("n_flags", "mean_copies"), [(9, 0.5), (40, 30_000)])
+def test_flags_are_weighed_without_a_histogram(monkeypatch, n_flags, mean_copies):
+    monkeypatch.delattr(full_tree.Grower, "_counted")
+    monkeypatch.setattr(full_tree, "ROWS_PER_SLICE", 37)
+    random = np.random.default_rng(0)
+    inputs = random.integers(0, 2, (n_flags, 300), np.uint8)
+    no, yes = random.poisson(mean_copies, (2, 300)) * random.integers(0, 2, (2, 300))
+    expected = vote_slowly(inputs, no.astype(float), yes.astype(float), 3, np.random.default_rng(1))
+    np.testing.assert_array_equal(full_tree.Grower(inputs, 3).votes(no, yes, np.random.default_rng(1)), expected)
+
+
+def test_more_flags_than_fit_a_word_all_take_part():
+    random = np.random.default_rng(0)
+    inputs, (no, yes) = random.integers(0, 2, (130, 300), np.uint8), random.poisson(0.5, (2, 300))
+    expected = vote_slowly(inputs, no, yes, 3, np.random.default_rng(1))
+    np.testing.assert_array_equal(full_tree.Grower(inputs, 3).votes(no, yes, np.random.default_rng(1)), expected)
