@@ -301,3 +301,8 @@ def test_any_table_can_be_prepared_with_scaling_from_its_train_rows_alone(spark)
     train = rows_of(prepared.table("train"))
     assert prepared.roles.measures == ("dose", "grade")
     assert (train.dose.mean(), train.dose.std()) == pytest.approx((0, 1))
+
+
+def test_later_steps_reuse_the_blocks_that_the_models_were_fitted_on(prepared):
+    assert prepared.training_set("train").blocks is prepared.training_set("train").blocks
+    assert prepared.training_set("subsample").size == prepared.stage("subsample").n_rows

@@ -186,3 +186,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(spark)
+
+
+def test_many_small_deliveries_are_read_by_a_few_tasks_per_core(spark, tmp_path):
+    for file_id in range(1500):
+        (tmp_path / f"{file_id}.csv").write_text(f"y,x\n1,{file_id}\n")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small deliveries")
+    try:
+        records = rows_of(deliveries.parse_records(deliveries.lines_of_folder(spark, str(tmp_path), ROLES), ROLES))
+        assert not deliveries.skipped_files(spark, str(tmp_path)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(records.file_id) == list(range(1500)) and (records.x == records.file_id).all()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small deliveries"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= 5 * context.defaultParallelism
